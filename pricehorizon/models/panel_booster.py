@@ -1,0 +1,82 @@
+"""Boosted trees for the few hundred rows of one panel.
+
+MLlib runs a Spark job for every level of every tree, which suits one pooled model but not
+thousands of tiny ones. For those, Spark spreads the fits and each runs within its task.
+"""
+
+import math
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+
+class _Leaf(NamedTuple):
+    """A leaf's value and best split. ``rows`` are its training rows, sorted once per feature."""
+
+    rows: np.ndarray
+    reached: np.ndarray
+    depth: int
+    value: float
+    gain: float = 0.0
+    feature: int = 0
+    threshold: float = 0.0
+
+
+@dataclass(frozen=True)
+class PanelBooster:
+    """Squared-error boosting that always splits the best leaf next, with penalised leaf values."""
+
+    trees: int = 200
+    learning_rate: float = 0.05
+    max_depth: int = 5
+    row_share: float = 1.0
+    feature_share: float = 1.0
+    min_leaf_rows: int = 1
+    max_leaves: int | None = None
+    min_split_gain: float = 0.0
+    l1_penalty: float = 0.0
+    l2_penalty: float = 0.0
+    seed: int = 42
+
+    def fit_predict(self, values: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Learn from the first ``len(labels)`` rows; return every row's prediction and each feature's gain."""
+        columns, size = np.nan_to_num(values).T, len(labels)
+        order = columns[:, :size].argsort(axis=1)
+        predicted, gains = np.full(len(values), labels.mean()), np.zeros(len(columns))
+        draw = np.random.default_rng(self.seed)
+        for _ in range(self.trees):
+            residuals = labels - predicted[:size]
+            features = draw.permutation(len(columns))[: math.ceil(self.feature_share * len(columns))]
+            drawn = draw.permutation(size) < self.row_share * size
+            inputs = columns[features]
+            leaves = [self._leaf(inputs, residuals, order[features], drawn, np.ones(len(values), bool), 0)]
+            while len(leaves) < (self.max_leaves or size) and leaves[-1].gain > self.min_split_gain:
+                best = leaves.pop()
+                gains[features[best.feature]] += best.gain
+                goes_left = inputs[best.feature] <= best.threshold
+                for side in (goes_left, ~goes_left):
+                    leaves.append(self._leaf(inputs, residuals, best.rows, side, best.reached & side, best.depth + 1))
+                leaves.sort(key=lambda leaf: leaf.gain)
+            for leaf in leaves:
+                predicted[leaf.reached] += self.learning_rate * leaf.value
+        return predicted, gains
+
+    def _shrink(self, totals):
+        return np.sign(totals) * np.maximum(np.abs(totals) - self.l1_penalty, 0.0) if self.l1_penalty else totals
+
+    def _leaf(self, inputs, residuals, parent_rows, kept, reached, depth: int) -> _Leaf:
+        rows = parent_rows[kept[parent_rows]].reshape(len(inputs), -1)
+        size, total, least = rows.shape[1], residuals[rows[0]].sum(), self.min_leaf_rows
+        value = self._shrink(total) / (size + self.l2_penalty)
+        if depth == self.max_depth or size < 2 * least:
+            return _Leaf(rows, reached, depth, value)
+        cuts = np.arange(least, size - least + 1)
+        left = residuals[rows].cumsum(axis=1)[:, least - 1 : size - least]
+        scores = self._shrink(left) ** 2 / (cuts + self.l2_penalty)
+        scores += self._shrink(total - left) ** 2 / (size - cuts + self.l2_penalty)
+        ordered = np.take_along_axis(inputs, rows[:, least - 1 : size - least + 1], axis=1)
+        scores *= ordered[:, :-1] < ordered[:, 1:]
+        feature, cut = divmod(int(scores.argmax()), len(cuts))
+        gain = scores[feature, cut] - value * self._shrink(total)
+        return _Leaf(rows, reached, depth, value, gain, feature, ordered[feature, cut])

@@ -1,0 +1,188 @@
+"""The four-model suite, run for every panel on that panel's history alone.
+
+The unit of work is one learner on one panel, so the trials of a single panel also run in
+parallel. Tasks only fit and predict; choosing trials, features and weights is done by joins,
+windows and aggregates over their predictions, with the operators of the pooled suite.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from pricehorizon.columns import MONTH, TARGET_RETURN
+from pricehorizon.models.elastic_net import ElasticNetSearch
+from pricehorizon.models.panel_booster import PanelBooster
+from pricehorizon.models.per_panel import search_history, usable_panels
+from pricehorizon.models.stacking import RIDGE_PENALTIES, STACK_SEARCH, return_column
+from pricehorizon.models.trees import SELECTED_FEATURES
+from pricehorizon.models.tuning import DEPTHWISE_RANGES, LEAFWISE_RANGES, Budget, Range, propose
+from pricehorizon.operators.correction import correct, search_weights_by_fold, with_momentum_signal
+from pricehorizon.operators.features import FEATURE_NAMES
+from pricehorizon.operators.scoring import by_model, with_outcomes
+from pricehorizon.operators.splits import TRAIN_PERCENT, fold_bounds
+from pricehorizon.runtime import materialize, spread
+
+MIN_KNOWN_ROWS = 24
+
+# The untuned boosters, and their search ranges with the penalties that the pooled booster lacks.
+_UNTUNED = {"depthwise": PanelBooster(l2_penalty=1.0), "leafwise": PanelBooster(min_leaf_rows=20, max_leaves=31)}
+_PENALTIES = dict.fromkeys(("l1_penalty", "l2_penalty"), Range(0.0001, 10.0, log=True))
+_RANGES = {
+    "depthwise": DEPTHWISE_RANGES | _PENALTIES | {"min_split_gain": Range(0.0, 5.0)},
+    "leafwise": LEAFWISE_RANGES | _PENALTIES,
+}
+_MEMBERS = ("depthwise_member", "leafwise_member", "elastic_member")
+
+# A fit: which learner, under which model name, on the panel's train or all its known rows, and
+# whether the folds of those rows are fitted too.
+_FIT = "learner string, model_name string, scope string, validates boolean"
+
+
+@dataclass(frozen=True)
+class PanelSuites:
+    """What was chosen for each panel, and its models' corrected forecasts of held-out and of open months."""
+
+    choices: DataFrame
+    holdout: DataFrame
+    future: DataFrame
+
+
+def _fit(learner: Column | str, model_name: str, scope: str, validates: bool = True) -> Column:
+    return F.struct(F.lit(learner), F.lit(model_name), F.lit(scope), F.lit(validates)).cast(f"struct<{_FIT}>")
+
+
+def _fit_predict(learner: PanelBooster | ElasticNetSearch, values: np.ndarray, labels: np.ndarray):
+    if isinstance(learner, PanelBooster):
+        return learner.fit_predict(values, labels)
+    search = replace(learner, features=range(values.shape[1]))
+    model = search_history(search, np.column_stack([values[: len(labels)], labels])).model
+    return model.predict_values(values), np.abs(model.weights)
+
+
+def _run_fits(panels: DataFrame, keys: Sequence[str], fits: Sequence[Column], learners: Mapping) -> DataFrame:
+    """Run each fit on the ``selected`` features of each packed panel.
+
+    Gives its ``predictions`` of the folds' validation rows and of all rows after those it learned from.
+    """
+    task = [*keys, "learner", "model_name", "scope"]
+
+    def fit_panel(fit) -> tuple:
+        values, learner = np.stack(fit.values)[:, fit.selected], learners[fit.learner]
+        size = len(fit.labels) if fit.scope == "known" else len(fit.labels) * TRAIN_PERCENT // 100
+        stretches = [*enumerate(fold_bounds(size) if fit.validates else []), (None, (size, len(values)))]
+        predictions = []
+        for fold_no, (start, end) in stretches:
+            predicted, gains = _fit_predict(learner, values[:end], fit.labels[:start])
+            predictions += [(place, fold_no, predicted[place]) for place in range(start, end)]
+        return gains, predictions
+
+    def fit_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            gains, predictions = zip(*map(fit_panel, batch.itertuples()))
+            yield batch[task].assign(gains=pd.Series(gains), predictions=pd.Series(predictions))
+
+    tasks = spread(panels.select("*", F.inline(F.array(*fits))), task)
+    results = "gains array<double>, predictions array<struct<place: int, fold_no: int, predicted_return: double>>"
+    return materialize(tasks.mapInPandas(fit_all, f"{tasks.select(*task).schema.toDDL()}, {results}"))
+
+
+def _predictions(results: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per prediction of ``_run_fits``, joined to the outcomes of the row it is for."""
+    return results.select(*keys, "learner", "model_name", "scope", F.inline("predictions")).join(rows, [*keys, "place"])
+
+
+def _best_trials(results: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The result of each panel's trial with the least mean error over its folds."""
+    best = (
+        _predictions(results, rows, keys)
+        .where(F.isnotnull("fold_no"))
+        .groupBy(*keys, "learner")
+        .agg(F.avg((F.col("predicted_return") - F.col("actual_return")) ** 2).alias("cv_mse"))
+        .groupBy(*keys)
+        .agg(F.min_by("learner", F.struct(F.round("cv_mse", 12), "learner")).alias("learner"))
+    )
+    return materialize(results.join(best, [*keys, "learner"]))
+
+
+def _blend(members: pd.DataFrame) -> pd.DataFrame:
+    """Blend one panel's member predictions by the ridge fit with the least leave-one-out error on its folds."""
+    inputs, learns = members[list(map(return_column, _MEMBERS))].to_numpy(), members["fold_no"].notna().to_numpy()
+    inputs, labels = inputs - inputs[learns].mean(axis=0), members["actual_return"].to_numpy()[learns]
+    cases, fits = inputs[learns], []
+    for penalty in RIDGE_PENALTIES:
+        solver = np.linalg.solve(cases.T @ cases + penalty * np.eye(len(_MEMBERS)), cases.T)
+        blended = labels.mean() + inputs @ (solver @ labels)
+        leverage = 1 / len(cases) + (cases * solver.T).sum(axis=1)
+        fits.append((np.mean(((labels - blended[learns]) / (1 - leverage)) ** 2), penalty, blended))
+    return members.assign(predicted_return=min(fits)[2])
+
+
+def _with_stack(predictions: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace the members' predictions by their blend."""
+    case = [*keys, "scope", "place", "fold_no"]
+    members = by_model(predictions, [*case, "actual_return"], _MEMBERS, "predicted_return", "return")
+    blended = members.groupBy(*keys, "scope").applyInPandas(_blend, f"{members.schema.toDDL()}, predicted_return double")
+    stacked = blended.select(*case, F.lit("stacked").alias("model_name"), "predicted_return")
+    standalone = predictions.where(~F.col("model_name").isin(*_MEMBERS)).drop("learner")
+    return standalone.unionByName(stacked.join(rows, [*keys, "place"]))
+
+
+def fit_panel_suites(
+    table: DataFrame, keys: Sequence[str], budget: Budget = Budget(), features: Sequence[str] = FEATURE_NAMES
+) -> PanelSuites:
+    """Tune, select, stack, correct and forecast for each panel with at least ``MIN_KNOWN_ROWS`` known months."""
+    known_first = Window.partitionBy(*keys).orderBy(F.isnull(TARGET_RETURN), MONTH)
+    placed = usable_panels(table, keys, MIN_KNOWN_ROWS).withColumn("place", F.row_number().over(known_first) - 1)
+    outcomes = (MONTH, "target_date", "current_price", "actual_price", "actual_return", "momentum_signal")
+    rows = materialize(with_momentum_signal(with_outcomes(placed), keys).select(*keys, "place", *outcomes))
+    history = F.sort_array(F.collect_list(F.struct("place", TARGET_RETURN, F.array(*features).alias("values"))))
+    panels = materialize(
+        placed.groupBy(*keys).agg(history["values"].alias("values"), F.array_compact(history[TARGET_RETURN]).alias("labels"))
+    )
+    trials = {
+        name: {f"{name}_{number}": trial for number, trial in enumerate(propose(base, _RANGES[name], budget), 1)}
+        for name, base in _UNTUNED.items()
+    }
+    learners = _UNTUNED | trials["depthwise"] | trials["leafwise"] | {"elastic": ElasticNetSearch(), "light": STACK_SEARCH}
+
+    def tune(name: str, chosen: DataFrame) -> DataFrame:
+        results = _run_fits(chosen, keys, [_fit(trial, name, "train") for trial in trials[name]], learners)
+        return _best_trials(results, rows, keys)
+
+    depthwise = tune("depthwise", panels.withColumn("selected", F.sequence(F.lit(0), F.lit(len(features) - 1))))
+    by_gain = F.sort_array(F.transform("gains", lambda gain, place: F.struct(-gain, place.alias("place"))))
+    choices = depthwise.select(
+        *keys, F.col("learner").alias("depthwise"), F.slice(by_gain["place"], 1, SELECTED_FEATURES).alias("selected")
+    )
+    leafwise = tune("leafwise", panels.join(choices, list(keys)))
+    choices = choices.join(leafwise.select(*keys, F.col("learner").alias("leafwise")), list(keys))
+
+    members = dict(zip(_MEMBERS, (F.col("depthwise"), F.col("leafwise"), "light")))
+    remaining = [
+        _fit("elastic", "elastic", "train"),
+        *[_fit(name, name, "known", validates=False) for name in ("depthwise", "leafwise", "elastic")],
+        *[_fit(learner, name, scope) for name, learner in members.items() for scope in ("train", "known")],
+    ]
+    results = _run_fits(panels.join(choices, list(keys)), keys, remaining, learners)
+    predictions = _predictions(results.unionByName(depthwise).unionByName(leafwise), rows, keys)
+    predictions = materialize(_with_stack(predictions, rows, keys))
+
+    model = [*keys, "model_name"]
+    searched = search_weights_by_fold(predictions.where("scope = 'train' AND fold_no IS NOT NULL"), model)
+    weighted = predictions.join(searched.where("is_best").select(*model, "correction_weight"), model)
+    corrected = correct(weighted.where(F.isnull("fold_no")), F.col("correction_weight")).drop("place", "fold_no")
+    names = F.lit(list(features))
+    settings = F.create_map(*[F.lit(text) for item in trials.values() for name in item for text in (name, str(item[name]))])
+    return PanelSuites(
+        choices=choices.select(
+            *keys,
+            F.transform("selected", lambda place: names[place]).alias("selected_features"),
+            *[settings[F.col(name)].alias(f"{name}_settings") for name in trials],
+        ),
+        holdout=corrected.where("scope = 'train' AND actual_return IS NOT NULL").drop("scope"),
+        future=corrected.where("scope = 'known'").drop("scope"),
+    )

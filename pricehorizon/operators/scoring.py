@@ -39,18 +39,18 @@ def price_outcomes(panels: DataFrame) -> DataFrame:
     )
 
 
-def priced_forecasts(forecasts: DataFrame, outcomes: DataFrame) -> DataFrame:
+def priced_forecasts(forecasts: DataFrame, panels: DataFrame) -> DataFrame:
     """The forecasts made in a month that has a price, with that month's outcome and the ``predicted_price``."""
     return (
-        forecasts.join(outcomes.where(F.isnotnull("current_price")), list(ORIGIN))
+        forecasts.join(price_outcomes(panels).where(F.isnotnull("current_price")), list(ORIGIN))
         .withColumn("actual_return", relative_change("actual_price", "current_price"))
         .withColumn("predicted_price", price_after("current_price", "predicted_return"))
     )
 
 
-def scored_forecasts(forecasts: DataFrame, outcomes: DataFrame) -> DataFrame:
+def scored_forecasts(forecasts: DataFrame, panels: DataFrame) -> DataFrame:
     """The ``priced_forecasts`` whose actual return is known."""
-    return priced_forecasts(forecasts, outcomes).where(F.isnotnull("actual_return"))
+    return priced_forecasts(forecasts, panels).where(F.isnotnull("actual_return"))
 
 
 def with_outcomes(feature_rows: DataFrame) -> DataFrame:
@@ -125,12 +125,19 @@ def by_model(forecasts: DataFrame, keys: Sequence[str], models: Sequence[str], v
     return forecasts.where(name.isin(*models)).groupBy(*keys).agg(*columns)
 
 
-def side_by_side(forecasts: DataFrame, outcomes: DataFrame, models: Sequence[str]) -> DataFrame:
-    """The models' price forecasts for each panel month, next to the current and the actual price."""
+def side_by_side(forecasts: DataFrame, panels: DataFrame, models: Sequence[str]) -> DataFrame:
+    """The models' price forecasts for each panel month, next to the current and the actual price.
+
+    The two prices are looked up separately, since a panel may have the target month but not the first.
+    """
     returns = by_model(forecasts, ORIGIN, models, "predicted_return", "return")
+    current = panels.select(*ORIGIN, F.col(PRICE).alias("current_price"))
+    actual = panels.select(*PANEL, F.add_months(MONTH, -HORIZON).alias(MONTH), F.col(PRICE).alias("actual_price"))
     prices = [price_after("current_price", f"{model}_return").alias(f"{model}_price") for model in models]
-    return returns.join(outcomes, list(ORIGIN), "left").select(
-        *ORIGIN, target_date(), "current_price", "actual_price", *prices
+    return (
+        returns.join(current, list(ORIGIN), "left")
+        .join(actual, list(ORIGIN), "left")
+        .select(*ORIGIN, target_date(), "current_price", "actual_price", *prices)
     )
 
 

@@ -12,17 +12,17 @@ from pricehorizon.operators.scoring import FORECAST, ORIGIN
 from pricehorizon.sources.tables import read_table
 
 
-def _forecasts_and_outcomes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _forecasts_and_panels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     log, panels = read_table(spark, data_dir, "forecast_log"), read_table(spark, data_dir, "raw_panels")
-    return scoring.current_forecasts(log), scoring.price_outcomes(panels)
+    return scoring.current_forecasts(log), panels
 
 
 def _priced(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.priced_forecasts(*_forecasts_and_outcomes(spark, data_dir))
+    return scoring.priced_forecasts(*_forecasts_and_panels(spark, data_dir))
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.scored_forecasts(*_forecasts_and_outcomes(spark, data_dir))
+    return scoring.scored_forecasts(*_forecasts_and_panels(spark, data_dir))
 
 
 def forecast_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def forecasts_side_by_side(
     spark: SparkSession, data_dir: str, models: Sequence[str] = ("trend", "demand", "carry", "trial")
 ) -> DataFrame:
     """The models' price forecasts next to each other and to the current and the actual price."""
-    return scoring.side_by_side(*_forecasts_and_outcomes(spark, data_dir), models)
+    return scoring.side_by_side(*_forecasts_and_panels(spark, data_dir), models)
 
 
 def momentum_corrected_forecasts(

@@ -19,14 +19,9 @@ def _features(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> Dat
     return feature_table(read_table(spark, data_dir, "raw_panels"), PANEL).selectExpr(*PANEL, MONTH, *columns)
 
 
-def materialized_features(spark: SparkSession, data_dir: str, columns: Sequence[str] = _MODEL_COLUMNS) -> DataFrame:
-    """The feature table, reduced to its keys and ``columns``, ready to be read many times."""
-    return materialize(_features(spark, data_dir, columns))
-
-
 def split_features(spark: SparkSession, data_dir: str, columns: Sequence[str] = _MODEL_COLUMNS) -> Split:
-    """The chronological split of ``materialized_features``."""
-    return Split.of(materialized_features(spark, data_dir, columns))
+    """The chronological split of the feature table, reduced to its keys and ``columns``."""
+    return Split.of(materialize(_features(spark, data_dir, columns)))
 
 
 def stored_linear_model(train: Period, model_dir: str) -> Model:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricehorizon.columns import HORIZON, MONTH, PRICE, doubles
 from pricehorizon.functions.months import target_date
-from pricehorizon.operators.scoring import FORECAST, ORIGIN, price_outcomes, return_errors, scored_forecasts
+from pricehorizon.operators.scoring import FORECAST, ORIGIN, return_errors, scored_forecasts
 from pricehorizon.operators.versions import latest_versions
 from pricehorizon.runtime import materialize, run_together
 from pricehorizon.sources.stored_table import StoredTable
@@ -44,7 +44,7 @@ def live_accuracy(log: DataFrame, panels: DataFrame, output_dir: str) -> LiveTab
         origins = F.broadcast(targets.select(F.add_months("target_date", -HORIZON).alias(MONTH)))
         both_ends = F.broadcast(origins.union(targets))
         standing = forecasts.read(matching=origins).where(F.isnotnull("predicted_return"))
-        scored = scored_forecasts(standing, price_outcomes(prices.read(matching=both_ends)))
+        scored = scored_forecasts(standing, prices.read(matching=both_ends))
         accuracy.replace(batch, return_errors(scored, accuracy_key), scope=targets)
 
     return LiveTable(accuracy, log.unionByName(panels.select(*ORIGIN, PRICE), allowMissingColumns=True), merge)
