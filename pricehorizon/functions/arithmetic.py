@@ -1,12 +1,25 @@
 """Arithmetic in which null is the only marker of a missing or undefined value."""
 
-from pyspark.sql import Column
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def finite(name: str) -> Column:
-    """The named double column with NaN and both infinities turned into null."""
-    return F.expr(f"if(abs(`{name}`) < double('Infinity'), `{name}`, NULL)")
+def rewrite_columns(rows: DataFrame, names: Collection[str], template: str) -> DataFrame:
+    """Replace each named column by the SQL ``template``, in which ``{0}`` stands for the column.
+
+    On wide tables this builds a plan several times faster than one Column object per name.
+    """
+    quoted = {name: f"`{name}`" for name in rows.columns}
+    return rows.selectExpr(*[f"{template.format(sql)} AS {sql}" if name in names else sql for name, sql in quoted.items()])
+
+
+def finite_only(rows: DataFrame, names: Collection[str] | None = None) -> DataFrame:
+    """Turn NaN and both infinities into null in the named columns, by default in all double columns."""
+    if names is None:
+        names = [name for name, kind in rows.dtypes if kind == "double"]
+    return rewrite_columns(rows, names, "if(abs({0}) < double('Infinity'), {0}, NULL)")
 
 
 def relative_change(value: Column | str, base: Column | str) -> Column:

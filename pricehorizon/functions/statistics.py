@@ -1,7 +1,5 @@
 """Aggregate statistics that stay defined on short, constant and partly missing series."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +36,13 @@ def sample_kurtosis(value: Column | str) -> Column:
     return F.when(n >= 4, F.when(varies(value), corrected).otherwise(0.0))
 
 
+def sorted_quantile(ordered: Column, share: float) -> Column:
+    """The linearly interpolated quantile of a sorted array; null if it is empty."""
+    position = share * (F.size(ordered) - 1)
+    below, above = (F.get(ordered, place.cast("int")) for place in (F.floor(position), F.ceil(position)))
+    return below + (above - below) * (position - F.floor(position))
+
+
 def pair_statistics(x: str, y: str, min_span: float = 0.0) -> list[Column]:
     """``pair_count`` and Pearson ``correlation`` over the rows that have both values.
 
@@ -55,9 +60,3 @@ def pair_statistics(x: str, y: str, min_span: float = 0.0) -> list[Column]:
 def strength(correlation: str = "correlation") -> Column:
     """A correlation's size, cut to nine decimals so that noise cannot decide a ranking."""
     return F.round(F.abs(correlation), 9)
-
-
-def gaussian_kernel(distance: Column, bandwidth: Column) -> Column:
-    """The density of a normal distribution with deviation ``bandwidth`` at ``distance``."""
-    scaled = F.try_divide(distance, bandwidth)
-    return F.try_divide(F.exp(-0.5 * scaled * scaled), bandwidth * math.sqrt(2 * math.pi))

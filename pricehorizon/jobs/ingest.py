@@ -43,12 +43,12 @@ def run_ingest(spark: SparkSession, input_dir: str, output_dir: str) -> DataFram
     ``missing_values`` per study and series. Returns the panels.
     """
     entries = read_entries(spark, input_dir)
-    months = materialize(feeds.resample_feed(read_feeds(spark, input_dir)))
+    days = materialize(feeds.source_days(read_feeds(spark, input_dir)))
     panels, _ = run_together(
         spark,
         [
-            lambda: write_csv(feeds.monthly_panels(entries, months), output_dir, PANELS),
-            lambda: write_table(feeds.silent_entries(entries, months), output_dir, "skipped_series"),
+            lambda: write_csv(feeds.monthly_panels(entries, days), output_dir, PANELS),
+            lambda: write_table(feeds.silent_entries(entries, days), output_dir, "skipped_series"),
         ],
     )
     write_table(missing_values(panels, feeds.STUDY), output_dir, "missing_values")

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from pricehorizon.functions import indicators
-from pricehorizon.functions.arithmetic import finite
+from pricehorizon.functions.arithmetic import finite_only
 from pricehorizon.functions.statistics import sample_deviation, varies
-from pricehorizon.operators.distribution import QUARTILES, exact_quantiles
+from pricehorizon.operators.distribution import QUARTILES, binned_density, exact_quantiles
 from pricehorizon.operators.feeds import MARKET
 from pricehorizon.operators.long_history import asof_join, carry_forward, look_back
 from pricehorizon.operators.skew import key_loads, salted_join
@@ -26,12 +26,12 @@ INDICATOR_REACH = 12
 
 def current_bars(bars: DataFrame) -> DataFrame:
     """The close of each bar's latest version."""
-    return latest_versions(bars, BAR, "loaded_at", [CLOSE])
+    # Joins infer this filter anyway; stating it lets all uses within one query share a single shuffle.
+    return latest_versions(bars.where("source_id IS NOT NULL AND bar_ts IS NOT NULL"), BAR, "loaded_at", [CLOSE])
 
 
 def _with_return(bars: DataFrame, window: WindowSpec) -> DataFrame:
-    returns = bars.withColumn("return_1", indicators.growth(F.col(CLOSE), window))
-    return returns.withColumn("return_1", finite("return_1"))
+    return finite_only(bars.withColumn("return_1", indicators.growth(F.col(CLOSE), window)), ["return_1"])
 
 
 def with_indicators(bars: DataFrame, window: WindowSpec) -> DataFrame:
@@ -83,7 +83,8 @@ def close_summary(bars: DataFrame) -> DataFrame:
         F.min(CLOSE).alias("min_close"),
         F.max(CLOSE).alias("max_close"),
     )
-    return moments.join(exact_quantiles(closes, TICKER, CLOSE, QUARTILES), list(TICKER), "left").select(
+    quartiles = exact_quantiles(closes, TICKER, CLOSE, QUARTILES, loads=key_loads(bars, TICKER))
+    return moments.join(quartiles, list(TICKER), "left").select(
         *TICKER, "value_count", "mean_close", "std_dev", "min_close", *QUARTILES, "max_close"
     )
 
@@ -105,6 +106,11 @@ def sketched_quantiles(bars: DataFrame, rank_error: float = 0.001) -> DataFrame:
     )
 
 
+def close_density(bars: DataFrame) -> DataFrame:
+    """The density curve of each source's closes, within 1% of its highest point."""
+    return binned_density(current_bars(bars), TICKER, CLOSE, spread_by=TIME, loads=key_loads(bars, TICKER))
+
+
 def study_bars_asof(bars: DataFrame, catalog: DataFrame, series: str = "price", quoted: str = "equity") -> DataFrame:
     """Each study's bars of ``series`` with the latest close of its ``quoted`` series, and their ratio."""
     closes = current_bars(bars).where(F.isnotnull(CLOSE))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pricehorizon.columns import HORIZON, MONTH, PRICE, SERIES, TARGET_PRICE, TARGET_RETURN, doubles
 from pricehorizon.functions import indicators
-from pricehorizon.functions.arithmetic import finite
+from pricehorizon.functions.arithmetic import finite_only
 from pricehorizon.functions.indicators import difference, growth, timeline
 from pricehorizon.functions.months import month_angle
 from pricehorizon.operators.monthly import forward_fill
@@ -167,9 +167,9 @@ def add_features(panels: DataFrame, keys: Sequence[str], features: Sequence[Feat
     rows, known = panels, set(panels.columns)
     while layer := [item for item in features if item.name not in known and known.issuperset(item.inputs)]:
         inputs = {name: F.col(name) for name in {name for item in layer for name in item.inputs}}
-        rows = rows.withColumns({item.name: item.formula(window, *map(inputs.get, item.inputs)) for item in layer})
-        rows = rows.withColumns({item.name: finite(item.name) for item in layer})
-        known.update(item.name for item in layer)
+        formulas = {item.name: item.formula(window, *map(inputs.get, item.inputs)) for item in layer}
+        rows = finite_only(rows.withColumns(formulas), formulas)
+        known.update(formulas)
     return rows.selectExpr(*panels.columns, *[item.name for item in features if item.name in known])
 
 

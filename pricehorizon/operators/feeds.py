@@ -1,16 +1,18 @@
 """From raw market and macro feeds to each study's aligned monthly panel.
 
-Feeds are reduced per source before any study is joined in: versions to observations, observations
-to days and days to months. Each step is an aggregate, so a busy source shrinks on the map side,
+Feeds are reduced per source before any study is joined in: versions to observations, and
+observations to daily totals. Each step is an aggregate, so a busy source shrinks on the map side,
 and a source that many studies share is reduced only once.
 """
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricehorizon.columns import MONTH, SERIES
+from pricehorizon.functions.arithmetic import rewrite_columns
 from pricehorizon.functions.indicators import timeline
 from pricehorizon.functions.months import month_of
 from pricehorizon.operators.monthly import complete_months, forward_fill
@@ -28,8 +30,8 @@ OBSERVATION = (*SOURCE, "observed_at")
 DEFAULT_START = datetime.date(2000, 1, 1)
 DEFAULT_END = datetime.date(2024, 12, 31)
 
-# A catalog entry fans out to every month of its source, so few entries make a source hot.
-ENTRIES_PER_SALT = 50
+# A catalog entry fans out to every day of its source, so few entries make a source hot.
+ENTRIES_PER_SALT = 16
 
 
 def market_feed(bars: DataFrame) -> DataFrame:
@@ -93,24 +95,9 @@ def prefer_adjusted(totals: DataFrame, period: str) -> DataFrame:
     )
 
 
-def source_months(days: DataFrame) -> DataFrame:
-    """Monthly totals per source, with the month's ``days`` kept for ranges that cut through it."""
-    return (
-        prefer_adjusted(days, "day")
-        .groupBy(*SOURCE, month_of("day").alias(MONTH))
-        .agg(
-            F.min("day").alias("first_observed"),
-            F.max("day").alias("last_observed"),
-            F.sum("value_total").alias("value_total"),
-            F.sum("value_count").alias("value_count"),
-            F.collect_list(F.struct("day", "value_total", "value_count")).alias("days"),
-        )
-    )
-
-
-def resample_feed(feed: DataFrame) -> DataFrame:
-    """``source_months`` straight from the rows of a feed."""
-    return source_months(daily_totals(current_observations(feed)))
+def source_days(feed: DataFrame) -> DataFrame:
+    """The daily totals of each source's chosen values, straight from the rows of a feed."""
+    return prefer_adjusted(daily_totals(current_observations(feed)), "day")
 
 
 def catalog_entries(catalog: DataFrame, studies: DataFrame) -> DataFrame:
@@ -128,72 +115,57 @@ def catalog_entries(catalog: DataFrame, studies: DataFrame) -> DataFrame:
     return entries.join(ranges, list(STUDY), "left").withColumn("last_day", last_day)
 
 
-def totals_in_range(entries: DataFrame, months: DataFrame) -> DataFrame:
-    """What each entry loads: one row per whole month, and one per day of a month that its range cuts."""
-    joined = salted_join(entries, months, SOURCE, spread_by="study_id", rows_per_salt=ENTRIES_PER_SALT)
-    pieces = F.when(
-        F.expr("first_observed >= first_day AND last_observed <= last_day"),
-        F.array(F.struct(F.col("first_observed").alias("day"), "value_total", "value_count")),
-    ).otherwise(F.col("days"))
-    return (
-        joined.where("first_observed <= last_day AND last_observed >= first_day")
-        .select(*ENTRY, "first_day", "last_day", MONTH, F.inline(pieces))
-        .where("day BETWEEN first_day AND last_day")
-    )
+def totals_in_range(entries: DataFrame, days: DataFrame) -> DataFrame:
+    """The ``source_days`` that each entry loads. Callers aggregate them before any further shuffle."""
+    joined = salted_join(entries, days, SOURCE, spread_by="study_id", rows_per_salt=ENTRIES_PER_SALT)
+    return joined.where("day BETWEEN first_day AND last_day").withColumn(MONTH, month_of("day"))
 
 
-def _mean_where(condition: str) -> Column:
-    return F.expr(
-        f"try_divide(sum(value_total) FILTER (WHERE {condition}), sum(value_count) FILTER (WHERE {condition}))"
-    )
-
-
-def entry_means(entries: DataFrame, months: DataFrame) -> DataFrame:
+def entry_means(entries: DataFrame, days: DataFrame) -> DataFrame:
     """Each entry's monthly means in long form, from its first to its last observed month, unfilled."""
     means = (
-        totals_in_range(entries, months)
-        .repartition(*ENTRY)
+        totals_in_range(entries, days)
         .groupBy(*ENTRY, MONTH)
-        .agg(F.sum("value_count").alias("value_count"), _mean_where("true").alias("mean_value"))
+        .agg(
+            F.sum("value_count").alias("value_count"),
+            F.try_divide(F.sum("value_total"), F.sum("value_count")).alias("mean_value"),
+        )
     )
     completed = complete_months(means, ENTRY, blank=["value_count", "mean_value"])
     return completed.fillna({"value_count": 0}).drop("is_added")
 
 
-def aligned_months(entries: DataFrame, months: DataFrame) -> DataFrame:
+def aligned_months(entries: DataFrame, days: DataFrame) -> DataFrame:
     """The full outer alignment of a study's twelve series: one column each, one row per observed month."""
-    totals = totals_in_range(entries.where(F.col("series").isin(*SERIES)), months)
-    return totals.groupBy(*STUDY, "first_day", MONTH).agg(
-        *[_mean_where(f"series = '{name}'").alias(name) for name in SERIES]
-    )
+    placed = entries.withColumn("place", F.array_position(F.lit(list(SERIES)), F.col("series"))).where("place > 0")
+    mean = "try_divide(sum(value_total) FILTER (WHERE place = {0}), sum(value_count) FILTER (WHERE place = {0}))"
+    columns = [F.expr(mean.format(place)).alias(name) for place, name in enumerate(SERIES, 1)]
+    return totals_in_range(placed, days).groupBy(*STUDY, "first_day", MONTH).agg(*columns)
 
 
-def monthly_panels(entries: DataFrame, months: DataFrame) -> DataFrame:
+def monthly_panels(entries: DataFrame, days: DataFrame) -> DataFrame:
     """Each study's series on a complete monthly calendar, filled forward.
 
     A month that starts before the study does still opens the calendar, but it is not returned
     and nothing is filled from it.
     """
     in_study = f"{MONTH} >= first_day"
-    cells = aligned_months(entries, months).withColumns(
-        {name: F.expr(f"if({in_study}, {name}, NULL)") for name in SERIES}
-    )
+    cells = rewrite_columns(aligned_months(entries, days), SERIES, f"if({in_study}, {{0}}, NULL)")
     return complete_months(forward_fill(cells, STUDY, SERIES), STUDY).where(in_study).select(*STUDY, MONTH, *SERIES)
 
 
-def silent_entries(entries: DataFrame, months: DataFrame) -> DataFrame:
+def silent_entries(entries: DataFrame, days: DataFrame) -> DataFrame:
     """The catalog entries that deliver no value, with the first ``reason`` that applies."""
-    delivered = totals_in_range(entries, months).groupBy(*ENTRY).agg(F.sum("value_count").alias("delivered"))
-    silent = entries.join(delivered, list(ENTRY), "left").where("delivered IS NULL OR delivered = 0")
-    sources = months.select(*SOURCE, F.lit(True).alias("has_source")).distinct()
+    joined = salted_join(entries, days, SOURCE, spread_by="study_id", how="left", rows_per_salt=ENTRIES_PER_SALT)
+    delivered = F.expr("sum(value_count) FILTER (WHERE day BETWEEN first_day AND last_day)")
     reason = (
         F.when(F.isnull("first_day"), "no_study")
-        .when(F.isnull("has_source"), "no_source")
-        .when(F.isnull("delivered"), "out_of_range")
-        .otherwise("no_values")
+        .when(F.count("day") == 0, "no_source")
+        .when(F.isnull(delivered), "out_of_range")
+        .when(delivered == 0, "no_values")
     )
-    looked_up = salted_join(silent, sources, SOURCE, spread_by="study_id", how="left", loads=key_loads(entries, SOURCE))
-    return looked_up.select(*ENTRY, *SOURCE, reason.alias("reason"))
+    judged = joined.groupBy(*ENTRY, *SOURCE, "first_day").agg(reason.alias("reason"))
+    return judged.where(F.isnotnull("reason")).drop("first_day")
 
 
 def source_prices(feed: DataFrame) -> DataFrame:

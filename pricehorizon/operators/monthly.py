@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricehorizon.columns import MONTH
+from pricehorizon.functions.arithmetic import rewrite_columns
 from pricehorizon.functions.indicators import timeline
 from pricehorizon.functions.months import month_number, month_of
 
@@ -29,21 +30,18 @@ def complete_months(monthly: DataFrame, keys: Sequence[str], blank: Sequence[str
     number = month_number(MONTH)
     missing = F.coalesce(F.lead(number).over(timeline(keys)) - number - 1, F.lit(0))
     step = F.col("_step")
-    return (
+    repeated = (
         monthly.withColumn("_missing", missing)
         .withColumn("_step", F.explode(F.sequence(F.lit(0), "_missing")))
-        .withColumns(
-            {MONTH: F.add_months(MONTH, step), "is_added": step > 0}
-            | {name: F.expr(f"if(_step = 0, `{name}`, NULL)") for name in blank}
-        )
-        .drop("_missing", "_step")
+        .withColumns({MONTH: F.add_months(MONTH, step), "is_added": step > 0})
     )
+    return rewrite_columns(repeated, blank, "if(is_added, NULL, {0})").drop("_missing", "_step")
 
 
 def forward_fill(monthly: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Give each null the key's last earlier value in that column. Leading gaps stay."""
-    so_far = timeline(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return monthly.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in columns})
+    so_far = f"PARTITION BY {', '.join(f'`{key}`' for key in keys)} ORDER BY {MONTH} ROWS UNBOUNDED PRECEDING"
+    return rewrite_columns(monthly, columns, f"last({{0}}) IGNORE NULLS OVER ({so_far})")
 
 
 def month_on_month(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql.types import NumericType
 from pricehorizon.columns import MONTH, PRICE
 from pricehorizon.functions import indicators
 from pricehorizon.functions.indicators import timeline
-from pricehorizon.functions.statistics import sample_deviation, sample_kurtosis, sample_skewness
+from pricehorizon.functions.statistics import sample_deviation, sample_kurtosis, sample_skewness, sorted_quantile
 from pricehorizon.operators.distribution import QUARTILES
 from pricehorizon.operators.features import add_features, over_time
+from pricehorizon.runtime import spread
 
 RETURN = "return_1m"
 _RETURN = over_time(RETURN, indicators.growth, PRICE, 1)
@@ -50,21 +51,28 @@ def missing_values(panels: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def describe(panels: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per panel and series: count, mean, deviation, extremes, exact quartiles, skewness and excess kurtosis."""
-    quartiles = F.percentile("value", list(QUARTILES.values()))
+    names = numeric_series(panels, keys)
+    ordered = F.array(*[F.sort_array(F.collect_list(name)) for name in names])
     return (
-        panels.repartition(*keys)
-        .unpivot(list(keys), numeric_series(panels, keys), "series", "value")
-        .groupBy(*keys, "series")
+        spread(panels, keys)
+        .groupBy(*keys)
+        .agg(ordered.alias("ordered"))
+        .select(*keys, F.posexplode("ordered").alias("place", "ordered"))
+        .withColumns({name: sorted_quantile(F.col("ordered"), share) for name, share in QUARTILES.items()})
+        .withColumn("value", F.explode_outer("ordered"))
+        .groupBy(*keys, "place")
         .agg(
+            F.lit(names)[F.col("place")].alias("series"),
             F.count("value").alias("value_count"),
             F.avg("value").alias("mean_value"),
             sample_deviation("value").alias("std_dev"),
             F.min("value").alias("min_value"),
-            *[quartiles[place].alias(name) for place, name in enumerate(QUARTILES)],
+            *[F.first(name).alias(name) for name in QUARTILES],
             F.max("value").alias("max_value"),
             sample_skewness("value").alias("skewness"),
             sample_kurtosis("value").alias("kurtosis"),
         )
+        .drop("place")
     )
 
 

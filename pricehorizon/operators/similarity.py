@@ -104,15 +104,15 @@ def _candidates(distinct: DataFrame, hashing: _Hashing) -> DataFrame:
 
 
 def _compare(candidates: DataFrame, distinct: DataFrame) -> DataFrame:
-    """The exact ``pair_count`` and ``correlation`` of each candidate pair, by fingerprints."""
+    """The exact ``pair_count`` and ``correlation`` of each candidate pair."""
     for side in "ab":
-        candidates = candidates.join(
-            distinct.toDF(*[f"{name}_{side}" for name in distinct.columns]), f"history_no_{side}"
-        )
+        histories = distinct.toDF(*[f"{name}_{side}" for name in distinct.columns])
+        candidates = spread(candidates, [f"history_no_{side}"]).join(histories, f"history_no_{side}")
     return (
         candidates.selectExpr("*", "posexplode(values_a) AS (place, a)")
         .withColumn("b", F.get("values_b", F.col("place") + F.col("first_a") - F.col("first_b")))
-        .groupBy("fingerprint_a", "fingerprint_b")
+        .where("a IS NOT NULL AND b IS NOT NULL")
+        .groupBy("history_no_a", "history_no_b")
         .agg(*pair_statistics("a", "b"))
     )
 
@@ -141,9 +141,17 @@ def correlated_pairs(
     pairs = _compare(_candidates(distinct, hashing), distinct).where(
         (F.col("pair_count") >= min_months) & (F.col("correlation") >= min_correlation)
     )
+    owners = histories.select(key, "fingerprint").join(distinct, "fingerprint")
     for side in "ab":
-        owners = histories.select(F.col(key).alias(side), F.col("fingerprint").alias(f"fingerprint_{side}"))
-        pairs = salted_join(owners, pairs, [f"fingerprint_{side}"], spread_by=side, rows_per_salt=_MEMBERS_PER_SALT)
-    return pairs.where("fingerprint_a != fingerprint_b OR a < b").select(
+        history_no = f"history_no_{side}"
+        pairs = salted_join(
+            owners.select(F.col(key).alias(side), F.col("history_no").alias(history_no)),
+            pairs,
+            [history_no],
+            spread_by=side,
+            loads=distinct.selectExpr(f"history_no AS {history_no}", "copies AS load"),
+            rows_per_salt=_MEMBERS_PER_SALT,
+        )
+    return pairs.where("history_no_a != history_no_b OR a < b").select(
         F.least("a", "b").alias("key_a"), F.greatest("a", "b").alias("key_b"), "pair_count", "correlation"
     )

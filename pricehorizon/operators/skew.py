@@ -19,9 +19,8 @@ def key_loads(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def hot_keys(loads: DataFrame, keys: Sequence[str], threshold: int) -> DataFrame:
-    """The rows of ``loads`` above ``threshold``, bounded in number, with keys as a fixed-size ``_key`` hash."""
-    hashed = loads.where(F.col("load") > threshold).withColumn("_key", F.xxhash64(*keys)).drop(*keys)
-    return hashed.orderBy(F.desc("load"), "_key").limit(MAX_HOT_KEYS)
+    """The heaviest rows of ``loads`` above ``threshold``: a list short enough to broadcast."""
+    return loads.where(F.col("load") > threshold).orderBy(F.desc("load"), *keys).limit(MAX_HOT_KEYS)
 
 
 def salted_join(
@@ -42,13 +41,12 @@ def salted_join(
     nor keys that are small on input and large on output.
     """
     loads = key_loads(rows, keys) if loads is None else loads
-    salts = F.least(F.ceil(F.max("load") / rows_per_salt), F.lit(4 * shuffle_partitions(rows.sparkSession)))
-    hot = F.broadcast(hot_keys(loads, keys, rows_per_salt).groupBy("_key").agg(salts.alias("_salts")))
+    salts = F.least(F.ceil(F.col("load") / rows_per_salt), F.lit(4 * shuffle_partitions(rows.sparkSession)))
+    hot = F.broadcast(hot_keys(loads, keys, rows_per_salt).select(*keys, salts.alias("_salts")))
     shares = F.coalesce("_salts", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", F.xxhash64(*keys)).join(hot, "_key", "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_salts")
+        return side.join(hot, list(keys), "left").withColumn("_salt", salt).drop("_salts")
 
     dealt = with_salt(rows, F.pmod(F.xxhash64(spread_by), shares))
     copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), shares - 1)))

@@ -6,7 +6,6 @@ from pricehorizon.columns import MONTH
 from pricehorizon.functions.arithmetic import relative_change
 from pricehorizon.operators import bars
 from pricehorizon.operators.bars import CLOSE, TICKER, TIME
-from pricehorizon.operators.distribution import binned_density
 from pricehorizon.operators.monthly import month_on_month
 from pricehorizon.operators.similarity import correlated_pairs
 from pricehorizon.sources.tables import read_table
@@ -48,7 +47,7 @@ def approx_bar_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_bar_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """A density curve of every source's closes, within 1% of its highest point."""
-    return binned_density(bars.current_bars(_bars(spark, data_dir)), TICKER, CLOSE, spread_by=TIME)
+    return bars.close_density(_bars(spark, data_dir))
 
 
 def approx_correlated_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pricehorizon.columns import MONTH
+from pricehorizon.functions.arithmetic import finite_only
 from pricehorizon.sources.folders import InputError, is_finished, is_parquet, require_columns, require_input
-from pricehorizon.sources.tables import finite_only
 
 # Standard CSV quoting, with blanks kept because text keys compare exactly.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}

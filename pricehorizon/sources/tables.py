@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricehorizon.columns import SERIES, doubles
-from pricehorizon.functions.arithmetic import finite
+from pricehorizon.functions.arithmetic import finite_only
 from pricehorizon.sources.folders import require_input
 
 SCHEMAS = {
@@ -29,11 +29,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def finite_only(rows: DataFrame) -> DataFrame:
-    """Turn NaN and infinities into null in every double column."""
-    return rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})
-
-
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table exactly as it is stored."""
     path = table_path(data_dir, name)

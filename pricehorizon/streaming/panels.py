@@ -10,7 +10,7 @@ from pricehorizon.models.learner import Model, forecast
 from pricehorizon.operators.features import feature_table
 from pricehorizon.operators.profile import return_alerts
 from pricehorizon.operators.versions import latest_versions
-from pricehorizon.runtime import run_together, spread
+from pricehorizon.runtime import materialize, run_together, spread
 from pricehorizon.sources import panel_files
 from pricehorizon.sources.stored_table import StoredTable
 from pricehorizon.streaming.live_table import LiveTable
@@ -72,7 +72,7 @@ def live_file_months(deliveries: DataFrame, output_dir: str) -> LiveTable:
     )
 
     def merge(batch: str, files: DataFrame) -> None:
-        lines = panel_files.check_lines(files)
+        lines = materialize(panel_files.check_lines(files))
         offered = panel_files.counted_files(files)
         rivals = offered.unionByName(counted.read(matching=offered.select("file_path")))
         winners = panel_files.newest_deliveries(rivals).join(offered.select("file_id"), "file_id", "left_semi")

@@ -9,9 +9,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from pricehorizon.columns import SERIES
+from pricehorizon.functions.arithmetic import finite_only
 from pricehorizon.operators.splits import shift_month
 from pricehorizon.runtime import small_table
-from pricehorizon.sources.tables import SCHEMAS, finite_only, table_path
+from pricehorizon.sources.tables import SCHEMAS, table_path
 
 NAN, INF = float("nan"), float("inf")
 
