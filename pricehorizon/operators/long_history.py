@@ -71,6 +71,7 @@ def carry_forward(
         marked.unionByName(openings, allowMissingColumns=True)
         .withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in carried})
         .where(F.isnotnull(time))
+        .drop("_block")
     )
 
 

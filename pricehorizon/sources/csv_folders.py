@@ -12,6 +12,9 @@ from pricehorizon.sources.folders import InputError, is_finished, is_parquet, re
 # Standard CSV quoting, with blanks kept because text keys compare exactly.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Reading text back: it may span lines, and only with another null marker does "" stay an empty string.
+_EXACT_TEXT = {"multiLine": True, "nullValue": "\0"}
+
 
 def write_csv(rows: DataFrame, output_dir: str, name: str, date: str = MONTH) -> DataFrame:
     """Write the CSV folder ``name`` below ``output_dir`` and return it as read from there."""
@@ -19,8 +22,8 @@ def write_csv(rows: DataFrame, output_dir: str, name: str, date: str = MONTH) ->
     dated = rows.selectExpr(date, f"* EXCEPT ({date})")
     dated.write.mode("overwrite").options(**_DIALECT).csv(path)
     has_text = any(kind == "string" for _, kind in rows.dtypes)
-    stored = rows.sparkSession.read.schema(dated.schema).options(**_DIALECT).csv(path, multiLine=has_text)
-    return stored.selectExpr(*rows.columns)
+    reader = rows.sparkSession.read.schema(dated.schema).options(**_DIALECT, **(_EXACT_TEXT if has_text else {}))
+    return reader.csv(path).selectExpr(*rows.columns)
 
 
 def _read_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:

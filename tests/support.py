@@ -1,7 +1,9 @@
 """Helpers for building small inputs and comparing results."""
 
 import datetime
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -12,6 +14,7 @@ from pricehorizon.columns import SERIES
 from pricehorizon.functions.arithmetic import finite_only
 from pricehorizon.operators.splits import shift_month
 from pricehorizon.runtime import small_table
+from pricehorizon.sources.stored_table import StoredTable
 from pricehorizon.sources.tables import SCHEMAS, table_path
 
 NAN, INF = float("nan"), float("inf")
@@ -88,3 +91,34 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, tolerance: fl
     for name in actual.columns.difference(exact):
         got, wanted = (np.array(rows[name].tolist(), dtype=float) for rows in (actual, expected))
         np.testing.assert_allclose(got, wanted, rtol=tolerance, atol=tolerance, err_msg=name)
+
+
+@contextmanager
+def session_settings(spark, settings: dict[str, str]):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+class Stop(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def stop_before_writing(table_name: str):
+    """Within the block, any write to the named stored table stops the run."""
+    write = StoredTable._write
+
+    def write_or_stop(stored: StoredTable, *arguments) -> None:
+        if stored.folder.endswith(f"/{table_name}"):
+            raise Stop(table_name)
+        write(stored, *arguments)
+
+    with mock.patch.object(StoredTable, "_write", write_or_stop):
+        yield
