@@ -11,8 +11,8 @@ def rewrite_columns(rows: DataFrame, names: Collection[str], template: str) -> D
 
     On wide tables this builds a plan several times faster than one Column object per name.
     """
-    quoted = {name: f"`{name}`" for name in rows.columns}
-    return rows.selectExpr(*[f"{template.format(sql)} AS {sql}" if name in names else sql for name, sql in quoted.items()])
+    rewritten = template + " AS {0}"
+    return rows.selectExpr(*[(rewritten if name in names else "{0}").format(f"`{name}`") for name in rows.columns])
 
 
 def finite_only(rows: DataFrame, names: Collection[str] | None = None) -> DataFrame:

@@ -12,7 +12,6 @@ from pricehorizon.operators.monthly import complete_months
 from pricehorizon.runtime import materialize, run_together, small_table, spread
 from pricehorizon.sources import panel_files
 from pricehorizon.sources.csv_folders import read_declared, write_csv
-from pricehorizon.sources.folders import is_parquet
 from pricehorizon.sources.tables import write_table
 
 FEATURES = "features"
@@ -27,10 +26,9 @@ def read_panels(spark: SparkSession, panels_path: str, key: str = "panel_id") ->
 
 
 def read_features(spark: SparkSession, features_path: str, key: str = "panel_id") -> DataFrame:
-    """A stored feature table, ready to be read many times; CSV is therefore parsed only once."""
+    """A stored feature table, parsed and checked once for the many fits that read it."""
     required = [key, MONTH, PRICE, TARGET_PRICE, TARGET_RETURN, *FEATURE_NAMES]
-    table = read_declared(spark, features_path, feature_table_schema(key), required, "the feature table")
-    return table if is_parquet(features_path) else materialize(table)
+    return materialize(read_declared(spark, features_path, feature_table_schema(key), required, "the feature table"))
 
 
 def run_features(spark: SparkSession, panels_path: str, output_dir: str, key: str = "panel_id") -> DataFrame:

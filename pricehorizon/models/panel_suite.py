@@ -5,8 +5,9 @@ parallel. Tasks only fit and predict; choosing trials, features and weights is d
 windows and aggregates over their predictions, with the operators of the pooled suite.
 """
 
+import json
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -20,9 +21,9 @@ from pricehorizon.models.per_panel import search_history, usable_panels
 from pricehorizon.models.stacking import RIDGE_PENALTIES, STACK_SEARCH, return_column
 from pricehorizon.models.trees import SELECTED_FEATURES
 from pricehorizon.models.tuning import DEPTHWISE_RANGES, LEAFWISE_RANGES, Budget, Range, propose
-from pricehorizon.operators.correction import correct, search_weights_by_fold, with_momentum_signal
+from pricehorizon.operators.correction import correct, search_weights_by_fold
 from pricehorizon.operators.features import FEATURE_NAMES
-from pricehorizon.operators.scoring import by_model, with_outcomes
+from pricehorizon.operators.scoring import by_model, for_scoring
 from pricehorizon.operators.splits import TRAIN_PERCENT, fold_bounds
 from pricehorizon.runtime import materialize, spread
 
@@ -36,10 +37,8 @@ _RANGES = {
     "leafwise": LEAFWISE_RANGES | _PENALTIES,
 }
 _MEMBERS = ("depthwise_member", "leafwise_member", "elastic_member")
-
-# A fit: which learner, under which model name, on the panel's train or all its known rows, and
-# whether the folds of those rows are fitted too.
-_FIT = "learner string, model_name string, scope string, validates boolean"
+_MEMBER_RETURNS = tuple(map(return_column, _MEMBERS))
+_RESULTS = "gains array<double>, predictions array<struct<place: int, fold_no: int, predicted_return: double>>"
 
 
 @dataclass(frozen=True)
@@ -51,11 +50,13 @@ class PanelSuites:
     future: DataFrame
 
 
-def _fit(learner: Column | str, model_name: str, scope: str, validates: bool = True) -> Column:
-    return F.struct(F.lit(learner), F.lit(model_name), F.lit(scope), F.lit(validates)).cast(f"struct<{_FIT}>")
+def _task(learner: Column | str, model_name: str, scope: str, validates: bool = True) -> Column:
+    """A learner to fit on a panel's ``train`` or ``known`` rows and, if it ``validates``, on their folds."""
+    fields = {"learner": learner, "model_name": model_name, "scope": scope, "validates": validates}
+    return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
 
 
-def _fit_predict(learner: PanelBooster | ElasticNetSearch, values: np.ndarray, labels: np.ndarray):
+def _fit_predict(learner: PanelBooster | ElasticNetSearch, values: np.ndarray, labels: np.ndarray) -> tuple:
     if isinstance(learner, PanelBooster):
         return learner.fit_predict(values, labels)
     search = replace(learner, features=range(values.shape[1]))
@@ -63,54 +64,25 @@ def _fit_predict(learner: PanelBooster | ElasticNetSearch, values: np.ndarray, l
     return model.predict_values(values), np.abs(model.weights)
 
 
-def _run_fits(panels: DataFrame, keys: Sequence[str], fits: Sequence[Column], learners: Mapping) -> DataFrame:
-    """Run each fit on the ``selected`` features of each packed panel.
+def _run_task(task, learner: PanelBooster | ElasticNetSearch) -> tuple:
+    """The features' gains, and predictions of the folds' validation rows and of all rows after the scope.
 
-    Gives its ``predictions`` of the folds' validation rows and of all rows after those it learned from.
+    Only the standalone depthwise model sees every feature.
     """
-    task = [*keys, "learner", "model_name", "scope"]
-
-    def fit_panel(fit) -> tuple:
-        values, learner = np.stack(fit.values)[:, fit.selected], learners[fit.learner]
-        size = len(fit.labels) if fit.scope == "known" else len(fit.labels) * TRAIN_PERCENT // 100
-        stretches = [*enumerate(fold_bounds(size) if fit.validates else []), (None, (size, len(values)))]
-        predictions = []
-        for fold_no, (start, end) in stretches:
-            predicted, gains = _fit_predict(learner, values[:end], fit.labels[:start])
-            predictions += [(place, fold_no, predicted[place]) for place in range(start, end)]
-        return gains, predictions
-
-    def fit_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            gains, predictions = zip(*map(fit_panel, batch.itertuples()))
-            yield batch[task].assign(gains=pd.Series(gains), predictions=pd.Series(predictions))
-
-    tasks = spread(panels.select("*", F.inline(F.array(*fits))), task)
-    results = "gains array<double>, predictions array<struct<place: int, fold_no: int, predicted_return: double>>"
-    return materialize(tasks.mapInPandas(fit_all, f"{tasks.select(*task).schema.toDDL()}, {results}"))
-
-
-def _predictions(results: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per prediction of ``_run_fits``, joined to the outcomes of the row it is for."""
-    return results.select(*keys, "learner", "model_name", "scope", F.inline("predictions")).join(rows, [*keys, "place"])
-
-
-def _best_trials(results: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The result of each panel's trial with the least mean error over its folds."""
-    best = (
-        _predictions(results, rows, keys)
-        .where(F.isnotnull("fold_no"))
-        .groupBy(*keys, "learner")
-        .agg(F.avg((F.col("predicted_return") - F.col("actual_return")) ** 2).alias("cv_mse"))
-        .groupBy(*keys)
-        .agg(F.min_by("learner", F.struct(F.round("cv_mse", 12), "learner")).alias("learner"))
-    )
-    return materialize(results.join(best, [*keys, "learner"]))
+    values = np.stack(task.values)
+    if task.model_name != "depthwise":
+        values = values[:, task.selected]
+    size = len(task.labels) if task.scope == "known" else len(task.labels) * TRAIN_PERCENT // 100
+    predictions = []
+    for fold_no, (start, end) in [*enumerate(fold_bounds(size) if task.validates else []), (None, (size, len(values)))]:
+        predicted, gains = _fit_predict(learner, values[:end], task.labels[:start])
+        predictions += [(place, fold_no, predicted[place]) for place in range(start, end)]
+    return gains, predictions
 
 
 def _blend(members: pd.DataFrame) -> pd.DataFrame:
     """Blend one panel's member predictions by the ridge fit with the least leave-one-out error on its folds."""
-    inputs, learns = members[list(map(return_column, _MEMBERS))].to_numpy(), members["fold_no"].notna().to_numpy()
+    inputs, learns = members[list(_MEMBER_RETURNS)].to_numpy(), members["fold_no"].notna().to_numpy()
     inputs, labels = inputs - inputs[learns].mean(axis=0), members["actual_return"].to_numpy()[learns]
     cases, fits = inputs[learns], []
     for penalty in RIDGE_PENALTIES:
@@ -121,68 +93,103 @@ def _blend(members: pd.DataFrame) -> pd.DataFrame:
     return members.assign(predicted_return=min(fits)[2])
 
 
-def _with_stack(predictions: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace the members' predictions by their blend."""
-    case = [*keys, "scope", "place", "fold_no"]
-    members = by_model(predictions, [*case, "actual_return"], _MEMBERS, "predicted_return", "return")
-    blended = members.groupBy(*keys, "scope").applyInPandas(_blend, f"{members.schema.toDDL()}, predicted_return double")
-    stacked = blended.select(*case, F.lit("stacked").alias("model_name"), "predicted_return")
-    standalone = predictions.where(~F.col("model_name").isin(*_MEMBERS)).drop("learner")
-    return standalone.unionByName(stacked.join(rows, [*keys, "place"]))
+class _Panels:
+    """The usable panels twice over: ``packed`` into one row each for fitting, and as ``rows`` for scoring.
+
+    A row's ``place`` is its position in its packed panel, where the known rows come first.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], features: Sequence[str], learners: Mapping):
+        self.keys, self.learners = list(keys), learners
+        known_first = Window.partitionBy(*keys).orderBy(F.isnull(TARGET_RETURN), MONTH)
+        placed = usable_panels(table, keys, MIN_KNOWN_ROWS).withColumn("place", F.row_number().over(known_first) - 1)
+        self.rows = materialize(for_scoring(placed, keys, "place"))
+        history = F.sort_array(F.collect_list(F.struct("place", TARGET_RETURN, F.array(*features).alias("values"))))
+        values, labels = history["values"], F.array_compact(history[TARGET_RETURN])
+        self.packed = materialize(placed.groupBy(*keys).agg(values.alias("values"), labels.alias("labels")))
+
+    def fit(self, tasks: Sequence[Column], choices: DataFrame | None = None) -> DataFrame:
+        """One result per panel and task, given the ``choices`` made for each panel so far."""
+        learners, task_key = self.learners, [*self.keys, "learner", "model_name", "scope"]
+
+        def run_tasks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                results = [_run_task(task, learners[task.learner]) for task in batch.itertuples()]
+                yield batch[task_key].join(pd.DataFrame(results, columns=["gains", "predictions"]))
+
+        panels = self.packed if choices is None else self.packed.join(choices, self.keys)
+        work = spread(panels.select("*", F.inline(F.array(*tasks))), task_key)
+        return materialize(work.mapInPandas(run_tasks, f"{work.select(*task_key).schema.toDDL()}, {_RESULTS}"))
+
+    def predictions(self, results: DataFrame) -> DataFrame:
+        """One row per prediction in ``results``, with the outcomes of the row it is for."""
+        predicted = results.select(*self.keys, "learner", "model_name", "scope", F.inline("predictions"))
+        return predicted.join(self.rows, [*self.keys, "place"])
+
+    def tune(self, model_name: str, trials: Sequence[str], choices: DataFrame | None = None) -> DataFrame:
+        """The result of each panel's trial with the least error over its folds, which are equally long."""
+        results = self.fit([_task(trial, model_name, "train") for trial in trials], choices)
+        best = (
+            self.predictions(results)
+            .where(F.isnotnull("fold_no"))
+            .groupBy(*self.keys, "learner")
+            .agg(F.avg((F.col("predicted_return") - F.col("actual_return")) ** 2).alias("cv_mse"))
+            .groupBy(*self.keys)
+            .agg(F.min_by("learner", F.struct(F.round("cv_mse", 12), "learner")).alias("learner"))
+        )
+        return materialize(results.join(best, [*self.keys, "learner"]))
+
+    def stack(self, predictions: DataFrame) -> DataFrame:
+        """Replace the predictions of the stack's members by their blend."""
+        case = [*self.keys, "scope", "place", "fold_no"]
+        members = by_model(predictions, [*case, "actual_return"], _MEMBERS, "predicted_return", "return")
+        schema = f"{members.schema.toDDL()}, predicted_return double"
+        blended = members.groupBy(*self.keys, "scope").applyInPandas(_blend, schema)
+        stacked = blended.select(*case, F.lit("stacked").alias("model_name"), "predicted_return")
+        standalone = predictions.where(~F.col("model_name").isin(*_MEMBERS)).drop("learner")
+        return materialize(standalone.unionByName(stacked.join(self.rows, [*self.keys, "place"])))
+
+    def correct(self, predictions: DataFrame) -> DataFrame:
+        """The final predictions, corrected with the weight that did best on each model's training folds."""
+        model = [*self.keys, "model_name"]
+        searched = search_weights_by_fold(predictions.where("scope = 'train' AND fold_no IS NOT NULL"), model)
+        weights = searched.where("is_best").select(*model, "correction_weight")
+        final = predictions.where(F.isnull("fold_no")).drop("place", "fold_no")
+        return correct(final.join(weights, model), F.col("correction_weight"))
+
+
+def _trials(name: str, budget: Budget) -> dict[str, PanelBooster]:
+    """The boosters to try, each under the JSON text of its settings."""
+    return {json.dumps(asdict(trial)): trial for trial in propose(_UNTUNED[name], _RANGES[name], budget)}
 
 
 def fit_panel_suites(
     table: DataFrame, keys: Sequence[str], budget: Budget = Budget(), features: Sequence[str] = FEATURE_NAMES
 ) -> PanelSuites:
     """Tune, select, stack, correct and forecast for each panel with at least ``MIN_KNOWN_ROWS`` known months."""
-    known_first = Window.partitionBy(*keys).orderBy(F.isnull(TARGET_RETURN), MONTH)
-    placed = usable_panels(table, keys, MIN_KNOWN_ROWS).withColumn("place", F.row_number().over(known_first) - 1)
-    outcomes = (MONTH, "target_date", "current_price", "actual_price", "actual_return", "momentum_signal")
-    rows = materialize(with_momentum_signal(with_outcomes(placed), keys).select(*keys, "place", *outcomes))
-    history = F.sort_array(F.collect_list(F.struct("place", TARGET_RETURN, F.array(*features).alias("values"))))
-    panels = materialize(
-        placed.groupBy(*keys).agg(history["values"].alias("values"), F.array_compact(history[TARGET_RETURN]).alias("labels"))
-    )
-    trials = {
-        name: {f"{name}_{number}": trial for number, trial in enumerate(propose(base, _RANGES[name], budget), 1)}
-        for name, base in _UNTUNED.items()
-    }
-    learners = _UNTUNED | trials["depthwise"] | trials["leafwise"] | {"elastic": ElasticNetSearch(), "light": STACK_SEARCH}
-
-    def tune(name: str, chosen: DataFrame) -> DataFrame:
-        results = _run_fits(chosen, keys, [_fit(trial, name, "train") for trial in trials[name]], learners)
-        return _best_trials(results, rows, keys)
+    depthwise_trials, leafwise_trials = _trials("depthwise", budget), _trials("leafwise", budget)
+    linear = {"elastic": ElasticNetSearch(), "light_elastic": STACK_SEARCH}
+    panels = _Panels(table, keys, features, _UNTUNED | depthwise_trials | leafwise_trials | linear)
 
-    depthwise = tune("depthwise", panels.withColumn("selected", F.sequence(F.lit(0), F.lit(len(features) - 1))))
+    depthwise = panels.tune("depthwise", list(depthwise_trials))
     by_gain = F.sort_array(F.transform("gains", lambda gain, place: F.struct(-gain, place.alias("place"))))
-    choices = depthwise.select(
-        *keys, F.col("learner").alias("depthwise"), F.slice(by_gain["place"], 1, SELECTED_FEATURES).alias("selected")
-    )
-    leafwise = tune("leafwise", panels.join(choices, list(keys)))
-    choices = choices.join(leafwise.select(*keys, F.col("learner").alias("leafwise")), list(keys))
+    selected = F.slice(by_gain["place"], 1, SELECTED_FEATURES)
+    choices = depthwise.select(*keys, selected.alias("selected"), F.col("learner").alias("depthwise_settings"))
+
+    leafwise = panels.tune("leafwise", list(leafwise_trials), choices)
+    choices = choices.join(leafwise.select(*keys, F.col("learner").alias("leafwise_settings")), list(keys))
 
-    members = dict(zip(_MEMBERS, (F.col("depthwise"), F.col("leafwise"), "light")))
+    members = zip(_MEMBERS, (F.col("depthwise_settings"), F.col("leafwise_settings"), "light_elastic"))
     remaining = [
-        _fit("elastic", "elastic", "train"),
-        *[_fit(name, name, "known", validates=False) for name in ("depthwise", "leafwise", "elastic")],
-        *[_fit(learner, name, scope) for name, learner in members.items() for scope in ("train", "known")],
+        _task("elastic", "elastic", "train"),
+        *[_task(name, name, "known", validates=False) for name in ("depthwise", "leafwise", "elastic")],
+        *[_task(learner, name, scope) for name, learner in members for scope in ("train", "known")],
     ]
-    results = _run_fits(panels.join(choices, list(keys)), keys, remaining, learners)
-    predictions = _predictions(results.unionByName(depthwise).unionByName(leafwise), rows, keys)
-    predictions = materialize(_with_stack(predictions, rows, keys))
-
-    model = [*keys, "model_name"]
-    searched = search_weights_by_fold(predictions.where("scope = 'train' AND fold_no IS NOT NULL"), model)
-    weighted = predictions.join(searched.where("is_best").select(*model, "correction_weight"), model)
-    corrected = correct(weighted.where(F.isnull("fold_no")), F.col("correction_weight")).drop("place", "fold_no")
-    names = F.lit(list(features))
-    settings = F.create_map(*[F.lit(text) for item in trials.values() for name in item for text in (name, str(item[name]))])
+    results = panels.fit(remaining, choices).unionByName(depthwise).unionByName(leafwise)
+    corrected = panels.correct(panels.stack(panels.predictions(results)))
+    named = F.transform("selected", lambda place: F.lit(list(features))[place])
     return PanelSuites(
-        choices=choices.select(
-            *keys,
-            F.transform("selected", lambda place: names[place]).alias("selected_features"),
-            *[settings[F.col(name)].alias(f"{name}_settings") for name in trials],
-        ),
+        choices=choices.withColumn("selected_features", named).drop("selected"),
         holdout=corrected.where("scope = 'train' AND actual_return IS NOT NULL").drop("scope"),
         future=corrected.where("scope = 'known'").drop("scope"),
     )

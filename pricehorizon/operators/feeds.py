@@ -6,7 +6,6 @@ and a source that many studies share is reduced only once.
 """
 
 import datetime
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pricehorizon.functions.arithmetic import rewrite_columns
 from pricehorizon.functions.indicators import timeline
 from pricehorizon.functions.months import month_of
 from pricehorizon.operators.monthly import complete_months, forward_fill
-from pricehorizon.operators.skew import key_loads, salted_join
+from pricehorizon.operators.skew import salted_join
 from pricehorizon.operators.versions import latest_versions
 
 MARKET = "market"
@@ -164,8 +163,8 @@ def silent_entries(entries: DataFrame, days: DataFrame) -> DataFrame:
         .when(F.isnull(delivered), "out_of_range")
         .when(delivered == 0, "no_values")
     )
-    judged = joined.groupBy(*ENTRY, *SOURCE, "first_day").agg(reason.alias("reason"))
-    return judged.where(F.isnotnull("reason")).drop("first_day")
+    checked = joined.groupBy(*ENTRY, *SOURCE, "first_day").agg(reason.alias("reason"))
+    return checked.where(F.isnotnull("reason")).drop("first_day")
 
 
 def source_prices(feed: DataFrame) -> DataFrame:

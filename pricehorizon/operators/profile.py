@@ -107,7 +107,7 @@ def extreme_returns(panels: DataFrame, keys: Sequence[str], threshold: float = 3
 
 
 def return_alerts(panels: DataFrame, keys: Sequence[str], threshold: float = 3.0, min_history: int = 12) -> DataFrame:
-    """Like ``extreme_returns``, but each month is judged only by the returns that came before it."""
+    """Like ``extreme_returns``, but each month is compared only with the returns that came before it."""
     history = timeline(keys).rowsBetween(Window.unboundedPreceding, -1)
     scored = price_returns(panels, keys).withColumns(
         {"history_count": F.count(RETURN).over(history), "zscore": indicators.zscore(F.col(RETURN), history)}

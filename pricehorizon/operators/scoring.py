@@ -65,6 +65,13 @@ def with_outcomes(feature_rows: DataFrame) -> DataFrame:
     )
 
 
+def for_scoring(feature_rows: DataFrame, keys: Sequence[str], *kept: Column | str) -> DataFrame:
+    """Feature rows reduced to the ``kept`` columns and what correcting and scoring a forecast needs."""
+    return with_momentum_signal(with_outcomes(feature_rows), keys).select(
+        *keys, MONTH, "target_date", "current_price", "actual_price", "actual_return", "momentum_signal", *kept
+    )
+
+
 def with_price_errors(forecasts: DataFrame) -> DataFrame:
     """Add ``price_error``, positive for a forecast that was too high, and the signed ``error_fraction``."""
     error = F.col("predicted_price") - F.col("actual_price")

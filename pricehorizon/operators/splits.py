@@ -82,7 +82,7 @@ class Period:
         return Period(self.table, dict(list(self.month_rows.items())[start:end]), self.gap)
 
     def before(self, position: int) -> "Period":
-        """What a model may learn from when it is judged on the months from ``position`` on."""
+        """What a model may learn from when it is tested on the months from ``position`` on."""
         return self.part(0, max(0, position - self.gap))
 
     def up_to(self, last_month: datetime.date) -> "Period":

@@ -19,7 +19,8 @@ steps AS (
 SELECT source_id, bar_ts, close_price, return_1,
        CASE WHEN count(return_1) OVER w12 = 12 THEN stddev_samp(return_1) OVER w12 END AS vol_12,
        CASE WHEN count(move) OVER w6 = 6
-            THEN 100 - 100 / (1 + sum(abs(move) + move) OVER w6 / nullif(sum(abs(move) - move) OVER w6, 0)) END AS rsi_6,
+            THEN 100 - 100 / (1 + sum(abs(move) + move) OVER w6 / nullif(sum(abs(move) - move) OVER w6, 0))
+       END AS rsi_6,
        CASE WHEN list_max(recent) > list_min(recent)
             THEN (close_price - list_avg(recent)) / list_stddev_samp(recent) END AS zscore_12,
        (len(list_filter(recent, lambda x: x < close_price))
@@ -42,7 +43,8 @@ QUALIFY max(bar_return) OVER source > min(bar_return) OVER source AND abs(zscore
 
 BAR_CLOSE_SUMMARY = f"""
 WITH {BARS}
-SELECT source_id, count(close_price) AS value_count, avg(close_price) AS mean_close, stddev_samp(close_price) AS std_dev,
+SELECT source_id, count(close_price) AS value_count, avg(close_price) AS mean_close,
+       stddev_samp(close_price) AS std_dev,
        min(close_price) AS min_close, quantile_cont(close_price, 0.25) AS q25, quantile_cont(close_price, 0.5) AS q50,
        quantile_cont(close_price, 0.75) AS q75, max(close_price) AS max_close
 FROM bars GROUP BY source_id

@@ -5,7 +5,9 @@ from pricehorizon.plans.shared_sql import PANELS, each_series
 
 _LONG = f"""
 {PANELS},
-long AS (SELECT panel_id, month_start, unnest({list(SERIES)}) AS series, unnest([{each_series("{0}")}]) AS x FROM panels)
+long AS (
+    SELECT panel_id, month_start, unnest({list(SERIES)}) AS series, unnest([{each_series("{0}")}]) AS x FROM panels
+)
 """
 
 RETURNS = f"""
@@ -28,7 +30,9 @@ FROM marked GROUP BY panel_id, series
 
 DESCRIBE_SERIES = f"""
 WITH {_LONG},
-centred AS (SELECT *, x - avg(x) OVER s AS d, count(x) OVER s AS n FROM long WINDOW s AS (PARTITION BY panel_id, series))
+centred AS (
+    SELECT *, x - avg(x) OVER s AS d, count(x) OVER s AS n FROM long WINDOW s AS (PARTITION BY panel_id, series)
+)
 SELECT panel_id, series, n AS value_count, avg(x) AS mean_value,
        CASE WHEN n < 2 THEN NULL WHEN min(x) = max(x) THEN 0 ELSE sqrt(sum(d * d) / (n - 1)) END AS std_dev,
        min(x) AS min_value, quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75,
@@ -73,7 +77,8 @@ bins AS (
            max(price) + widening AS high, unnest(range(50))::INT AS bin_no
     FROM panels WHERE price IS NOT NULL GROUP BY panel_id
 )
-SELECT panel_id, bin_no, low + bin_no * (high - low) / 50 AS bin_low, low + (bin_no + 1) * (high - low) / 50 AS bin_high,
+SELECT panel_id, bin_no, low + bin_no * (high - low) / 50 AS bin_low,
+       low + (bin_no + 1) * (high - low) / 50 AS bin_high,
        count(price) FILTER (least(49, floor((50 * (price - low)) / (high - low))) = bin_no) AS month_count
 FROM bins JOIN panels USING (panel_id) GROUP BY panel_id, bin_no, low, high
 """
@@ -158,7 +163,9 @@ wanted AS (
     SELECT *, unnest(range(-12, 13))::INT AS lag_months
     FROM (SELECT panel_id, unnest({list(SERIES[1:])}) AS series FROM raw_panels GROUP BY panel_id)
 ),
-shifted AS (SELECT wanted.*, i - lag_months AS i, target_change AS y FROM wanted JOIN numbered USING (panel_id, series)),
+shifted AS (
+    SELECT wanted.*, i - lag_months AS i, target_change AS y FROM wanted JOIN numbered USING (panel_id, series)
+),
 pairs AS (SELECT shifted.*, change AS x FROM shifted JOIN numbered USING (panel_id, series, i))
 SELECT panel_id, series, lag_months, count(x) AS pair_count,
        CASE WHEN max(x) - min(x) >= 1e-9 AND max(y) - min(y) >= 1e-9 THEN corr(x, y) END AS correlation

@@ -41,7 +41,10 @@ def _asset(x: str) -> dict[str, str]:
     return columns | {f"{x}_spread": f"{_return(x, 3)} - {_return('price', 3)}"}
 
 
-_TARGETS = {"target_price_3m": "lead(price, 3) OVER w", "target_return_3m": "lead(price, 3) OVER w / nullif(price, 0) - 1"}
+_TARGETS = {
+    "target_price_3m": "lead(price, 3) OVER w",
+    "target_return_3m": "lead(price, 3) OVER w / nullif(price, 0) - 1",
+}
 
 _MOMENTUM = {
     **{f"return_{rows}m": _return("price", rows) for rows in (1, 3, 6, 12)},
@@ -114,9 +117,8 @@ _RANGE = {
     "dist_from_low": f"(price - min(price) OVER w12) / nullif({_rolling('min', 'price', 12)}, 0)",
 }
 
-_FEATURES = (
-    _MOMENTUM | _CROSS_ASSET | _MACRO_CHANGE | _INTERACTION_SEASON | _RATIO | _ROLLING_RETURN | _TREND | _ZSCORE | _RANGE
-)
+_FEATURES = _MOMENTUM | _CROSS_ASSET | _MACRO_CHANGE | _INTERACTION_SEASON | _RATIO
+_FEATURES |= _ROLLING_RETURN | _TREND | _ZSCORE | _RANGE
 
 
 def _named(columns: dict[str, str]) -> str:

@@ -72,6 +72,6 @@ def correction_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def ridge_blend_weights(
     spark: SparkSession, data_dir: str, models: Sequence[str] = ("trend", "demand", "carry")
 ) -> DataFrame:
-    """The weights that blend the models into one forecast, for four penalties judged by leave-one-out error."""
+    """The weights that blend the models into one forecast, for four penalties scored by leave-one-out error."""
     cases = scoring.by_model(_scored(spark, data_dir), [*ORIGIN, "actual_return"], models, "predicted_return", "return")
     return blends_table(spark, ridge_blends(cases, models, "actual_return"), models)

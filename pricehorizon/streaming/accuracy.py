@@ -21,8 +21,12 @@ def live_accuracy(log: DataFrame, panels: DataFrame, output_dir: str) -> LiveTab
     """
     spark, accuracy_key = log.sparkSession, ("model_name", "target_date")
     figures = f"forecast_count bigint, {doubles(['mean_error', 'mae_return', 'rmse_return'])}"
-    forecasts = StoredTable(spark, f"{output_dir}/current_forecasts", SCHEMAS["forecast_log"], FORECAST, "issued_at")
-    prices = StoredTable(spark, f"{output_dir}/prices", f"panel_id bigint, {MONTH} date, {PRICE} double", ORIGIN)
+    forecasts = StoredTable(
+        spark, f"{output_dir}/current_forecasts", SCHEMAS["forecast_log"], FORECAST, version="issued_at", dated_by=MONTH
+    )
+    prices = StoredTable(
+        spark, f"{output_dir}/prices", f"panel_id bigint, {MONTH} date, {PRICE} double", ORIGIN, dated_by=MONTH
+    )
     accuracy = StoredTable(
         spark, f"{output_dir}/monthly_accuracy", f"model_name string, target_date date, {figures}", accuracy_key
     )

@@ -1,5 +1,7 @@
 """Streams over the market and macro feeds."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ def live_monthly_closes(bars: DataFrame, output_dir: str) -> LiveTable:
         f"source_id string, {MONTH} date, {TIME} timestamp_ntz, {CLOSE} double, loaded_at timestamp_ntz",
         (*month_key, TIME),
         version="loaded_at",
+        dated_by=MONTH,
     )
     months = StoredTable(
         spark,
@@ -73,5 +76,4 @@ def live_indicator_board(bars: DataFrame, output_dir: str) -> LiveTable:
 def live_panels(bars: DataFrame, observations: DataFrame, entries: DataFrame, output_dir: str) -> LiveTable:
     """Every study's filled monthly panel from both feeds. Either may run ahead; ``entries`` are static."""
     store = PanelStore(bars.sparkSession, output_dir)
-    entries = materialize(entries)
-    return LiveTable(store.panels, both_feeds(bars, observations), lambda batch, rows: store.merge(batch, rows, entries))
+    return LiveTable(store.panels, both_feeds(bars, observations), partial(store.merge, entries=materialize(entries)))

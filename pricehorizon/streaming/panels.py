@@ -61,9 +61,8 @@ def live_file_months(deliveries: DataFrame, output_dir: str) -> LiveTable:
     """The months of each path's newest accepted CSV file. A resent file replaces its earlier version whole."""
     spark = deliveries.sparkSession
     rejected = quarantine_table(spark, output_dir)
-    counted = StoredTable(
-        spark, f"{output_dir}/counted_files", "file_path string, received_at timestamp_ntz, file_id bigint", ["file_path"]
-    )
+    delivery = "file_path string, received_at timestamp_ntz, file_id bigint"
+    counted = StoredTable(spark, f"{output_dir}/counted_files", delivery, ["file_path"])
     months = StoredTable(
         spark,
         f"{output_dir}/file_months",

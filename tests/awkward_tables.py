@@ -92,7 +92,8 @@ def series_catalog() -> list[tuple]:
         ("bond_yield", "other", "TICKS"),
         ("Price", "macro", "Größe"),
     ]
-    rows = [(study, *entry) for study in (0, 1, 2, 3, 4, 5, 6, 99) for entry in entries if (study, entry[0]) != (4, "equity")]
+    rows = [(study, *entry) for study in (0, 1, 2, 3, 4, 5, 6, 99) for entry in entries]
+    rows.remove((4, "equity", "market", "TICKS"))
     rows += [(study, "price", "market", "TICKS" if study == 2 else "MONTHLY") for study in (0, 1, 2, 4, 99)]
     return rows + rows[::5]
 
@@ -104,7 +105,9 @@ def raw_panels() -> list[tuple]:
         return {name: random_walk(100 * seed + place, length).round(2) for place, name in enumerate(names)}
 
     def spoiled(series: dict) -> dict:
-        return {name: [draw.choice(_ODD_VALUES) if draw.random() < 0.03 else x for x in xs] for name, xs in series.items()}
+        return {
+            name: [draw.choice(_ODD_VALUES) if draw.random() < 0.03 else x for x in xs] for name, xs in series.items()
+        }
 
     late_gold = walks(3, 58) | {"gold": [None] * 55 + [5.0, 6.0, 7.0]}
     shocked = walks(4, 60, ["price", "oil"])
@@ -138,10 +141,12 @@ def forecast_log() -> list[tuple]:
 
 
 def panel_files() -> list[tuple]:
-    long_lines = [f"{oil:.3f},{month(n)},x,{price:.4e}" for n, (oil, price) in enumerate(zip(random_walk(5, 50), random_walk(6, 50)))]
+    oil, price = random_walk(5, 50), random_walk(6, 50)
+    long_lines = [f"{oil[n]:.3f},{month(n)},x,{price[n]:.4e}" for n in range(50)]
     long_text = "\r\n".join(["oil,Date,remark,price", *long_lines[:20], *long_lines[22:], "1.5,2022-08-01,again,90"])
     # Deliberately corrupted lines.
-    numbers = ["", "NaN", "nan", "+1.5", "-.5", "7.", "1E+2", "1e999", "Infinity", "1d", "0x10", " 1", "1 ", "١٢", "1\r\r", "."]
+    numbers = ["", "NaN", "nan", "+1.5", "-.5", "7.", "1E+2"]
+    numbers += ["1e999", "Infinity", "1d", "0x10", " 1", "1 ", "١٢", "1\r\r", "."]
     dates = ["2020-1-01", "2020-01-02", "2020-13-01", "0000-01-01", "2020-01-01 ", "", "Date"]
     dirty = [f"{month(n)},{number}" for n, number in enumerate(numbers)] + [f"{date},1" for date in dates]
     deliveries = [
@@ -165,7 +170,8 @@ def panel_files() -> list[tuple]:
 
 def lineitem() -> list[tuple]:
     draw = random.Random(5)
-    rows = [(draw.choice([1, 1, 2, 3, None]), _value(draw), moment(f"{month(draw.randrange(40))} 13:00")) for _ in range(150)]
+    parts = [1, 1, 2, 3, None]
+    rows = [(draw.choice(parts), _value(draw), moment(f"{month(draw.randrange(40))} 13:00")) for _ in range(150)]
     rows += [(4, 0.1, moment(str(month(n // 3)))) for n in range(70) if n % 4]
     return [*rows, (5, 1.0, None), (6, None, moment("2020-01-01"))]
 

@@ -13,7 +13,10 @@ from pricehorizon.runtime import small_table
 from pricehorizon.sources.tables import read_table
 from tests.support import assert_same_rows, frame, moment, session_settings, tuples
 
-KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+KEEP_PARTITIONS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 @pytest.fixture(scope="module")
@@ -62,8 +65,8 @@ def test_the_block_size_changes_no_result(spark, awkward_data, block):
 
 def test_asof_join_takes_an_equal_time_but_never_a_later_one(spark):
     noon, later = moment("2020-01-05 12:00"), moment("2020-01-05 12:00:00.000001")
-    asked = [(1, "a", moment("2020-01-05")), (2, "a", noon), (3, "a", noon), (4, "a", moment("2031-01-01")), (5, None, noon)]
-    rows = small_table(spark, asked, "id int, key string, at timestamp_ntz")
+    asked = [(1, "a", moment("2020-01-05")), (2, "a", noon), (3, "a", noon), (4, "a", moment("2031-01-01"))]
+    rows = small_table(spark, [*asked, (5, None, noon)], "id int, key string, at timestamp_ntz")
     quotes = small_table(spark, [("a", noon, 1.0), ("a", later, 2.0)], "key string, at timestamp_ntz, quote double")
     joined = asof_join(rows, quotes, ["key"], "at", "quote")
     assert tuples(joined, "id", "filled_value") == [(1, None), (2, 1.0), (3, 1.0), (4, 2.0), (5, None)]

@@ -37,11 +37,11 @@ def test_fold_bounds():
     assert fold_bounds(5) == []
 
 
-def test_a_gap_keeps_outcomes_out_of_the_months_they_are_judged_on(split):
+def test_a_gap_keeps_outcomes_out_of_the_months_they_are_tested_on(split):
     gapped = Split.of(split.known.table, gap=3)
     assert gapped.test.months == split.test.months
-    for fit, judged in [(gapped.train, gapped.test), *((fold.fit, fold.validate) for fold in gapped.train.folds())]:
-        assert shift_month(fit.months[-1], 3) < judged.months[0]
+    for fit, later in [(gapped.train, gapped.test), *((fold.fit, fold.validate) for fold in gapped.train.folds())]:
+        assert shift_month(fit.months[-1], 3) < later.months[0]
 
 
 def test_moments_do_not_depend_on_partitions_or_the_depth_of_the_sum(split, train):
@@ -84,8 +84,8 @@ def test_the_search_scores_its_grid_by_refitting_each_fold(spark, data, train):
     for percent, step in [(10, 49), (50, 0), (100, 12), grid["cv_mse"].idxmin()]:
         penalty = top / (len(train) * percent / 100) * 0.001 ** (step / 49)
         errors = [
-            np.mean((predict(fit, judged, penalty, percent / 100, train) - judged[TARGET_RETURN]) ** 2)
-            for fit, judged in folds_of(train)
+            np.mean((predict(fit, later, penalty, percent / 100, train) - later[TARGET_RETURN]) ** 2)
+            for fit, later in folds_of(train)
         ]
         assert grid.loc[(percent, step), ["penalty", "cv_mse"]].tolist() == pytest.approx([penalty, np.mean(errors)])
 
@@ -99,13 +99,13 @@ def test_cross_validation_refits_and_rescales_each_fold(spark, data, train):
         (
             number,
             len(fit),
-            len(judged),
-            judged[MONTH].min(),
-            judged[MONTH].max(),
-            np.mean((judged[TARGET_RETURN] - fit[TARGET_RETURN].mean()) ** 2),
-            np.mean((judged[TARGET_RETURN] - predict(fit, judged)) ** 2),
+            len(later),
+            later[MONTH].min(),
+            later[MONTH].max(),
+            np.mean((later[TARGET_RETURN] - fit[TARGET_RETURN].mean()) ** 2),
+            np.mean((later[TARGET_RETURN] - predict(fit, later)) ** 2),
         )
-        for number, (fit, judged) in enumerate(folds_of(train))
+        for number, (fit, later) in enumerate(folds_of(train))
     ]
     found = frame(linear.elastic_net_cross_validation(spark, data))
     expected = pd.DataFrame(expected, columns=found.columns[:-1])

@@ -16,7 +16,9 @@ from pricehorizon.plans.catalog import QUERIES
 from tests.support import assert_same_rows, frame, sql_frame
 
 MODULES = (feeds_sql, files_sql, features_sql, exploration_sql, bars_sql, design_sql, forecast_log_sql, streams_sql)
-STATEMENTS = {name: vars(module)[name.upper()] for module in MODULES for name in QUERIES if name.upper() in vars(module)}
+STATEMENTS = {
+    name: vars(module)[name.upper()] for module in MODULES for name in QUERIES if name.upper() in vars(module)
+}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

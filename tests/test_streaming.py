@@ -60,7 +60,8 @@ def newest_per_panel(rows):
 
 @pytest.mark.parametrize("table", EXPECTED)
 def test_order_repeats_and_restarts_change_nothing(deliver, awkward_data, table):
-    assert_same_rows(frame(run_with_mishaps(deliver, table).drop("recent_bars")), sql_frame(awkward_data, EXPECTED[table]))
+    found = frame(run_with_mishaps(deliver, table).drop("recent_bars"))
+    assert_same_rows(found, sql_frame(awkward_data, EXPECTED[table]))
 
 
 def test_streamed_forecasts_survive_the_same_mishaps(spark, deliver, awkward_data, features_path, tmp_path):
