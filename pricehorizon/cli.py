@@ -3,6 +3,7 @@
 import argparse
 import datetime
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -50,6 +51,8 @@ JOBS: dict[str, Callable] = {
 # How each job parameter is given on the command line.
 _OPTIONS = {
     "key": {"help": "the column that identifies a panel: panel_id, or study_id after the ingest job"},
+    "aliases": {"type": json.loads, "help": 'header names to read as series, such as {"Brent": "oil"}'},
+    "gap": {"type": int, "help": "months to leave out before each validation or holdout period; default 0"},
     "stage": {"choices": list(end_to_end.STAGES), "help": "run only this stage"},
     "year": {"type": int, "help": "the calendar year to forecast"},
     "cutoff": {"type": datetime.date.fromisoformat, "help": "loads before this date form the initial table"},

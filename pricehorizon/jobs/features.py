@@ -1,6 +1,7 @@
 """The feature jobs: from monthly panels, stored or delivered as files, to the table that the models read."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from pricehorizon.sources.tables import write_table
 FEATURES = "features"
 OUTPUTS = (FEATURES, "row_counts")
 
+# A sender's own column names, each with the series it stands for.
+Aliases = Mapping[str, str] | None
+
 log = logging.getLogger(__name__)
 
 
@@ -46,19 +50,19 @@ def run_features(spark: SparkSession, panels_path: str, output_dir: str, key: st
     return table
 
 
-def _check_deliveries(spark: SparkSession, files_path: str) -> tuple[DataFrame, DataFrame]:
+def _check_deliveries(spark: SparkSession, files_path: str, aliases: Aliases) -> tuple[DataFrame, DataFrame]:
     """The checked files, and their checked lines parsed once for all that follows."""
     deliveries = panel_files.read_deliveries(spark, files_path)
-    lines = panel_files.check_lines(panel_files.check_files(spread(deliveries, ["file_id"])))
-    return panel_files.check_files(deliveries), materialize(lines)
+    lines = panel_files.check_lines(panel_files.check_files(spread(deliveries, ["file_id"]), aliases))
+    return panel_files.check_files(deliveries, aliases), materialize(lines)
 
 
-def run_file_load(spark: SparkSession, files_path: str, output_dir: str) -> DataFrame:
+def run_file_load(spark: SparkSession, files_path: str, output_dir: str, aliases: Aliases = None) -> DataFrame:
     """Type the lines of delivered CSV files, setting bad files and lines aside.
 
     Writes ``panel_lines`` and ``quarantine``. Returns the accepted lines, resent files included.
     """
-    files, lines = _check_deliveries(spark, files_path)
+    files, lines = _check_deliveries(spark, files_path, aliases)
     accepted, _ = run_together(
         spark,
         [
@@ -69,13 +73,13 @@ def run_file_load(spark: SparkSession, files_path: str, output_dir: str) -> Data
     return accepted
 
 
-def run_file_features(spark: SparkSession, files_path: str, output_dir: str) -> DataFrame:
+def run_file_features(spark: SparkSession, files_path: str, output_dir: str, aliases: Aliases = None) -> DataFrame:
     """Derive the feature table from the newest accepted version of each delivered CSV file.
 
     A file's header decides which feature groups it gets; the others stay empty.
     Writes ``features`` (CSV) and ``quarantine``. Returns the feature table.
     """
-    files, lines = _check_deliveries(spark, files_path)
+    files, lines = _check_deliveries(spark, files_path, aliases)
     months = panel_files.file_months(lines, panel_files.counted_files(files))
     panels = complete_months(months, ["file_id"], blank=SERIES).drop("is_added")
     table, _ = run_together(

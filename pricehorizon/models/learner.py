@@ -58,6 +58,13 @@ class NoModel:
         return rows.where(F.lit(False)).withColumn(output, F.lit(None).cast("double"))
 
 
+class NoChange:
+    """The yardstick forecast that the price stays where it is."""
+
+    def predict(self, rows: DataFrame, output: str) -> DataFrame:
+        return rows.withColumn(output, F.lit(0.0))
+
+
 def fit_if_possible(learner: Learner, period: Period) -> Model:
     """The fitted model, or ``NoModel`` for an empty period."""
     return learner.fit(period) if period.size else NoModel()

@@ -1,5 +1,6 @@
 """Boosted trees and random forests, trained by MLlib over all panels together."""
 
+import math
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -22,6 +23,9 @@ SELECTED_FEATURES = 15
 _VECTOR = "_features"
 _PREDICTION = "_prediction"
 
+# A fit runs a job per tree level, and tasks smaller than this cost more to start than to run.
+_MIN_TASK_ROWS = 8_000
+
 # After its first tree, MLlib fits the gradient of the squared error, which is twice the residual.
 _GRADIENT_SCALE = 2
 
@@ -58,7 +62,7 @@ class _TreeLearner(Learner):
         shared_folder(period.table.sparkSession)
         estimator = self.estimator().setParams(featuresCol=_VECTOR, labelCol=TARGET_RETURN, predictionCol=_PREDICTION)
         examples = _with_vector(period.rows, self.features).select(_VECTOR, TARGET_RETURN)
-        return TreeModel(self.features, estimator.fit(examples))
+        return TreeModel(self.features, estimator.fit(examples.coalesce(math.ceil(period.size / _MIN_TASK_ROWS))))
 
     def fit_each(self, periods: Sequence[Period]) -> list[TreeModel]:
         """A fit is a long chain of short Spark jobs, so several run side by side to keep executors busy."""

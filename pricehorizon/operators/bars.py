@@ -11,9 +11,10 @@ from pricehorizon.functions.arithmetic import finite_only
 from pricehorizon.functions.statistics import sample_deviation, varies
 from pricehorizon.operators.distribution import QUARTILES, binned_density, exact_quantiles
 from pricehorizon.operators.feeds import MARKET
-from pricehorizon.operators.long_history import asof_join, carry_forward, look_back
+from pricehorizon.operators.long_history import asof_join, carry_forward, cut_into_blocks, look_back
 from pricehorizon.operators.skew import key_loads, salted_join
 from pricehorizon.operators.versions import latest_versions
+from pricehorizon.runtime import materialize
 
 TICKER = ("source_id",)
 TIME = "bar_ts"
@@ -30,6 +31,10 @@ def current_bars(bars: DataFrame) -> DataFrame:
     return latest_versions(bars.where("source_id IS NOT NULL AND bar_ts IS NOT NULL"), BAR, "loaded_at", [CLOSE])
 
 
+def _current_blocks(bars: DataFrame) -> DataFrame:
+    return cut_into_blocks(current_bars(bars), TICKER, TIME, like=bars)
+
+
 def _with_return(bars: DataFrame, window: WindowSpec) -> DataFrame:
     return finite_only(bars.withColumn("return_1", indicators.growth(F.col(CLOSE), window)), ["return_1"])
 
@@ -49,19 +54,19 @@ def with_indicators(bars: DataFrame, window: WindowSpec) -> DataFrame:
 
 def rolling_indicators(bars: DataFrame) -> DataFrame:
     """The indicators of every current bar."""
-    return look_back(current_bars(bars), TICKER, TIME, INDICATOR_REACH, with_indicators)
+    return look_back(_current_blocks(bars), TICKER, TIME, INDICATOR_REACH, with_indicators)
 
 
 def filled_closes(bars: DataFrame) -> DataFrame:
     """Every current bar with its own or the last earlier close, and the time that close came from."""
-    filled = carry_forward(current_bars(bars), TICKER, TIME, CLOSE)
+    filled = carry_forward(_current_blocks(bars), TICKER, TIME, CLOSE)
     return filled.select(*BAR, F.col("filled_value").alias("filled_close"), "filled_from")
 
 
 def return_outliers(bars: DataFrame, threshold: float = 3.0) -> DataFrame:
     """The bars whose return lies more than ``threshold`` deviations from their source's mean return."""
-    closes = current_bars(bars).where(F.isnotnull(CLOSE))
-    returns = look_back(closes, TICKER, TIME, 1, _with_return).withColumnRenamed("return_1", "bar_return")
+    closes = _current_blocks(bars).where(F.isnotnull(CLOSE))
+    returns = materialize(look_back(closes, TICKER, TIME, 1, _with_return).withColumnRenamed("return_1", "bar_return"))
     moments = returns.groupBy(*TICKER).agg(
         F.avg("bar_return").alias("mean"), F.when(varies("bar_return"), F.stddev_samp("bar_return")).alias("deviation")
     )

@@ -1,66 +1,82 @@
 """Ordered operators for keys whose history is too long for one task.
 
-A plain window sends all rows of a key to one task. Here a history is cut into blocks of time,
-days unless the caller says otherwise. Blocks are processed independently, and only a few rows
-per block are brought together to join the blocks up. Results equal those of the plain window.
+A plain window sends all rows of a key to one task. Here long histories are cut into blocks of
+similar size, wherever in time their rows crowd. Blocks are processed independently, and only a
+few rows per block are brought together to join them up. Results equal those of the plain window.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pricehorizon.runtime import materialize
+
+BLOCK_ROWS = 5_000
+
+# The times at which histories are cut are broadcast, so on large tables the blocks grow instead.
+MAX_CUTS = 32_767
+
+
+def cut_into_blocks(
+    rows: DataFrame, keys: Sequence[str], time: str, like: DataFrame | None = None, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Add ``_block``, which numbers consecutive stretches of about ``block_rows`` rows of each key.
+
+    A block starts at every row whose key and time hash to a low value, so the cuts follow the data
+    and come out the same when a task is retried. ``like`` may give a cheaper table with about the
+    same keys and times to find them in.
+    """
+    like = (rows if like is None else like).select(*keys, time)
+    size = like.count()
+    spacing = max(block_rows, 2 * size // MAX_CUTS)
+    most_cuts = min(MAX_CUTS, 2 * size // spacing + 1)
+    draw = F.xxhash64(*keys, time)
+    cuts = (
+        like.where(draw <= 2**64 // spacing - 2**63 - 1)
+        .distinct()
+        .orderBy(draw, *keys, time)
+        .limit(most_cuts)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(time)).alias("_cuts"))
+    )
+    placed = rows.join(F.broadcast(cuts), list(keys), "left").withColumn("_block", F.lit(0))
+    # A binary search for the number of cuts at or before the row's time.
+    for step in (2**power for power in reversed(range(most_cuts.bit_length()))):
+        advance = f"if(get(_cuts, _block + {step - 1}) <= `{time}`, {step}, 0)"
+        placed = placed.withColumn("_block", F.expr(f"_block + {advance}"))
+    return placed.drop("_cuts")
+
 
 def look_back(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    reach: int,
-    derive: Callable[[DataFrame, WindowSpec], DataFrame],
-    block: Column | None = None,
+    blocks: DataFrame, keys: Sequence[str], time: str, reach: int, derive: Callable[[DataFrame, WindowSpec], DataFrame]
 ) -> DataFrame:
-    """Apply ``derive``, whose columns depend on at most ``reach`` earlier rows, along each key's history.
+    """Apply ``derive``, whose columns depend on at most ``reach`` earlier rows, to the result of ``cut_into_blocks``.
 
     Only a block's first ``reach`` rows look outside it, and only at the last ``reach`` rows of
     earlier blocks. These two edges meet in one window per key; all other rows stay in their block.
     """
     in_block = Window.partitionBy(*keys, "_block").orderBy(time)
-    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = rows.withColumn("_block", F.to_date(time) if block is None else block).withColumns(
-        {"_place": F.row_number().over(in_block), "_size": F.count("*").over(whole_block)}
+    placed = blocks.withColumns(
+        {"_opens": F.row_number().over(in_block) <= reach, "_closes": F.isnull(F.lead(time, reach).over(in_block))}
     )
-    opens = F.col("_place") <= reach
-    closes = F.col("_place") > F.col("_size") - reach
-    inner = derive(placed.where(F.col("_size") > reach), in_block).where(~opens)
-    edges = derive(placed.where(opens | closes), Window.partitionBy(*keys).orderBy(time)).where(opens)
-    return inner.unionByName(edges).drop("_block", "_place", "_size")
+    inner = derive(placed, in_block).where("NOT _opens")
+    edges = derive(placed.where("_opens OR _closes"), Window.partitionBy(*keys).orderBy(time)).where("_opens")
+    return inner.unionByName(edges).drop("_block", "_opens", "_closes")
 
 
-def carry_forward(
-    rows: DataFrame, keys: Sequence[str], time: str, value: str, block: Column | None = None
-) -> DataFrame:
-    """Add the key's last ``value`` at or before each row as ``filled_value``, and its time as ``filled_from``.
+def carry_forward(blocks: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+    """Give each row of ``cut_into_blocks`` the key's last ``value`` so far: ``filled_value``, dated ``filled_from``.
 
-    Every block with a gap receives one extra opening row that holds what the earlier blocks left.
+    Every block receives one extra opening row that holds what the earlier blocks left.
     """
     carried = ("filled_from", "filled_value")
-    marked = rows.withColumns(
-        {
-            "_block": F.to_date(time) if block is None else block,
-            "filled_from": F.when(F.isnotnull(value), F.col(time)),
-            "filled_value": F.col(value),
-        }
-    )
-    closings = marked.groupBy(*keys, "_block").agg(
-        F.max("filled_from").alias("filled_from"),
-        F.max_by("filled_value", "filled_from").alias("filled_value"),
-        F.bool_or(F.isnull(value)).alias("has_gap"),
-    )
+    marked = blocks.withColumns({"filled_from": F.when(F.isnotnull(value), F.col(time)), "filled_value": F.col(value)})
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     openings = (
-        closings.withColumns({name: F.last(name, ignorenulls=True).over(earlier_blocks) for name in carried})
-        .where("has_gap")
-        .drop("has_gap")
+        marked.groupBy(*keys, "_block")
+        .agg(*[F.max_by(name, "filled_from").alias(name) for name in carried])
+        .withColumns({name: F.last(name, ignorenulls=True).over(earlier_blocks) for name in carried})
     )
     so_far = (
         Window.partitionBy(*keys, "_block")
@@ -75,12 +91,14 @@ def carry_forward(
     )
 
 
-def asof_join(rows: DataFrame, quotes: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+def asof_join(
+    rows: DataFrame, quotes: DataFrame, keys: Sequence[str], time: str, value: str, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Give each row the key's latest quoted ``value`` at or before its time, as ``carry_forward`` names it.
 
     Each distinct key and time is looked up once, however many rows ask for it.
     """
     asked = rows.select(*keys, time).distinct().withColumn("_asked", F.lit(True))
-    merged = quotes.select(*keys, time, value).unionByName(asked, allowMissingColumns=True)
-    answers = carry_forward(merged, keys, time, value).where("_asked").drop("_asked", value)
-    return rows.join(answers, [*keys, time], "left")
+    merged = materialize(quotes.select(*keys, time, value).unionByName(asked, allowMissingColumns=True))
+    filled = carry_forward(cut_into_blocks(merged, keys, time, block_rows=block_rows), keys, time, value)
+    return rows.join(filled.where("_asked").drop("_asked", value), [*keys, time], "left")

@@ -50,6 +50,12 @@ def market_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.entry_means(entries, feeds.source_days(_market_feed(spark, data_dir)))
 
 
+def aligned_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each study's twelve series side by side before any filling, which shows what was really observed."""
+    days = feeds.source_days(read_feeds(spark, data_dir))
+    return feeds.aligned_months(read_entries(spark, data_dir), days).drop("first_day")
+
+
 def missing_series_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog entries that would deliver no data to their study, and why."""
     return feeds.silent_entries(read_entries(spark, data_dir), feeds.source_days(read_feeds(spark, data_dir)))

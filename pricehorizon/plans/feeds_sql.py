@@ -31,6 +31,12 @@ loaded AS (
 
 _MONTHS_SPANNED = "unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start"
 
+ALIGNED_MONTHLY_SERIES = f"""
+WITH {_LOADED}
+SELECT study_id, month_start, {each_series("avg(value) FILTER (series = '{0}') AS {0}")}
+FROM loaded WHERE series IN {SERIES} GROUP BY study_id, month_start
+"""
+
 INGEST_MONTHLY_PANELS = f"""
 WITH {_LOADED},
 named AS (SELECT * FROM loaded WHERE series IN {SERIES}),

@@ -14,9 +14,13 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 12
 
-# No result depends on these settings. The JVM never compiles a method above 8,000 bytes, which
-# the wide feature projections exceed; with that limit Spark splits them, a third faster in all.
-SESSION_SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.sql.codegen.hugeMethodLimit": 8000}
+# Recommended for any session; no result depends on them.
+SESSION_SETTINGS = {
+    # The JVM never compiles a longer method, so Spark should split the wide feature projections.
+    "spark.sql.codegen.hugeMethodLimit": 8000,
+    # Spark then removes its own checkpoints once they are unused, which long-running streams need.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": True,
+}
 
 
 def get_session(name: str = "pricehorizon") -> SparkSession:

@@ -38,14 +38,14 @@ def _read_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame
 
 
 def read_declared(spark: SparkSession, path: str, schema: str, required: Sequence[str], description: str) -> DataFrame:
-    """Read a Parquet table (``*.parquet``), a CSV file (``*.csv``) or a job's CSV folder.
+    """Read a Parquet table, a CSV file (``*.csv``) or a job's CSV folder.
 
     Columns are matched by name. Unknown ones are ignored, and those that are neither present
     nor ``required`` come back as nulls.
     """
     require_input(spark, path, description)
     declared = StructType.fromDDL(schema)
-    rows = spark.read.parquet(path) if is_parquet(path) else _read_csv(spark, path, declared)
+    rows = spark.read.parquet(path) if is_parquet(spark, path) else _read_csv(spark, path, declared)
     present = set(rows.columns)
     require_columns(present, required, f"{description} at {path}")
     typed = [

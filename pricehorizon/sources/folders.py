@@ -32,9 +32,10 @@ def finished_at(spark: SparkSession, folder: str) -> int | None:
     return file_system.getFileStatus(marker).getModificationTime() if file_system.exists(marker) else None
 
 
-def is_parquet(location: str) -> bool:
-    """Whether a location names a Parquet table rather than CSV files."""
-    return location.rstrip("/").endswith(".parquet")
+def is_parquet(spark: SparkSession, location: str) -> bool:
+    """Whether a location is a Parquet table, by its own name or those of its files."""
+    file_system, parts = _locate(spark, f"{location}/*.parquet")
+    return location.rstrip("/").endswith(".parquet") or bool(file_system.globStatus(parts))
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricehorizon.functions.indicators import timeline
 from pricehorizon.operators import distribution, skew
 from pricehorizon.operators.bars import TICKER, TIME, current_bars, with_indicators
-from pricehorizon.operators.long_history import asof_join, carry_forward, look_back
+from pricehorizon.operators.long_history import asof_join, carry_forward, cut_into_blocks, look_back
 from pricehorizon.runtime import small_table
 from pricehorizon.sources.tables import read_table
 from tests.support import assert_same_rows, frame, moment, session_settings, tuples
@@ -54,21 +54,30 @@ def test_global_rank_counts_on_across_partitions(spark, lopsided):
     assert in_order["rank"].tolist() == list(range(1, len(ranked) + 1))
 
 
-@pytest.mark.parametrize("block", ["hour(bar_ts) + 24 * unix_date(date(bar_ts))", "year(bar_ts)"])
-def test_the_block_size_changes_no_result(spark, awkward_data, block):
+@pytest.mark.parametrize("block_rows", [1, 7, 40])
+def test_the_block_size_changes_no_result(spark, awkward_data, block_rows):
     bars = current_bars(read_table(spark, awkward_data, "market_bars"))
-    in_blocks = look_back(bars, TICKER, TIME, 12, with_indicators, F.expr(block))
-    assert_same_rows(frame(in_blocks), frame(with_indicators(bars, timeline(TICKER, TIME))), tolerance=0)
-    by_block, by_day = (carry_forward(bars, TICKER, TIME, "close_price", cut) for cut in (F.expr(block), None))
-    assert_same_rows(frame(by_block), frame(by_day), tolerance=0)
+    blocks, window = cut_into_blocks(bars, TICKER, TIME, block_rows=block_rows), timeline(TICKER, TIME)
+    in_blocks = look_back(blocks, TICKER, TIME, 12, with_indicators)
+    assert_same_rows(frame(in_blocks), frame(with_indicators(bars, window)), tolerance=0)
+    filled = bars.withColumn("filled_value", F.last("close_price", ignorenulls=True).over(window))
+    assert_same_rows(frame(carry_forward(blocks, TICKER, TIME, "close_price").drop("filled_from")), frame(filled))
 
 
-def test_asof_join_takes_an_equal_time_but_never_a_later_one(spark):
+def test_a_burst_within_one_second_is_cut_into_ordered_blocks(lopsided):
+    ticks = lopsided.withColumn("at", F.timestamp_micros("id"))
+    hot = frame(cut_into_blocks(ticks, ["key"], "at", block_rows=50)).query("key == 0").sort_values("id")
+    assert len(hot) == 3000 and hot["_block"].is_monotonic_increasing
+    assert hot["_block"].value_counts().max() < 500
+
+
+@pytest.mark.parametrize("block_rows", [1, 100])
+def test_asof_join_takes_an_equal_time_but_never_a_later_one(spark, block_rows):
     noon, later = moment("2020-01-05 12:00"), moment("2020-01-05 12:00:00.000001")
     asked = [(1, "a", moment("2020-01-05")), (2, "a", noon), (3, "a", noon), (4, "a", moment("2031-01-01"))]
     rows = small_table(spark, [*asked, (5, None, noon)], "id int, key string, at timestamp_ntz")
     quotes = small_table(spark, [("a", noon, 1.0), ("a", later, 2.0)], "key string, at timestamp_ntz, quote double")
-    joined = asof_join(rows, quotes, ["key"], "at", "quote")
+    joined = asof_join(rows, quotes, ["key"], "at", "quote", block_rows)
     assert tuples(joined, "id", "filled_value") == [(1, None), (2, 1.0), (3, 1.0), (4, 2.0), (5, None)]
 
 

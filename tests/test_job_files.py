@@ -82,9 +82,9 @@ def test_csv_keeps_every_value_exactly(spark, tmp_path):
 def test_files_are_loaded_from_a_folder(spark, tmp_path):
     # Made-up deliveries; the second is deliberately corrupted.
     (tmp_path / "in" / "desk a").mkdir(parents=True)
-    (tmp_path / "in" / "desk a" / "good.csv").write_bytes(b"\xef\xbb\xbfoil,Date,price\r\n2,2020-01-01,3\r\n4,soon,5")
+    (tmp_path / "in" / "desk a" / "good.csv").write_bytes(b"\xef\xbb\xbfBrent,Date,price\r\n2,2020-01-01,3\r\n4,soon,5")
     (tmp_path / "in" / "binary.csv").write_bytes(b"\xff\xfe\x00\x01")
-    loaded = run_file_load(spark, str(tmp_path / "in"), str(tmp_path))
+    loaded = run_file_load(spark, str(tmp_path / "in"), str(tmp_path), aliases={"Brent": "oil"})
     assert tuples(loaded, "line_no", MONTH, "price", "oil", "gold") == [(2, month(0), 3.0, 2.0, None)]
     assert sorted(pd.read_parquet(tmp_path / "quarantine")["reason"]) == ["bad_date", "no_date"]
 

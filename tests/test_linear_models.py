@@ -10,7 +10,7 @@ from pricehorizon.operators.splits import Period, Split, fold_bounds, shift_mont
 from pricehorizon.plans import forecast_log, forecast_log_sql, linear
 from pricehorizon.sources.folders import InputError
 from tests import brute_force
-from tests.support import assert_same_rows, frame, sql_frame
+from tests.support import assert_same_rows, frame, sql_frame, tuples
 
 FEATURES = list(FEATURE_NAMES)
 
@@ -112,6 +112,22 @@ def test_cross_validation_refits_and_rescales_each_fold(spark, data, train):
     assert_same_rows(found, expected.assign(cv_mse=expected["fold_mse"].mean()), tolerance=1e-8)
 
 
+def test_holdout_metrics_use_the_weight_that_did_best_on_the_folds(spark, data, feature_rows, train):
+    def misses(fit, rows) -> np.ndarray:
+        """Each row's error under each of the seventeen weights."""
+        signal = rows.eval("accel_1m + 0.5 * divergence_1v3").to_numpy()
+        return predict(fit, rows) + np.outer(0.05 * np.arange(17), signal) - rows[TARGET_RETURN].to_numpy()
+
+    test = feature_rows.query("split_name == 'test'")
+    step = sum((misses(*fold) ** 2).mean(axis=1) for fold in folds_of(train)).argmin()
+    expected = [("elastic", 0.05 * step, misses(train, test)[step]), ("no_change", 0.0, -test[TARGET_RETURN])]
+    found = linear.elastic_net_holdout_metrics(spark, data)
+    assert tuples(found, "model_name", "correction_weight", "rmse_return", "mae_price") == [
+        pytest.approx((name, weight, brute_force.rmse(errors), np.abs(errors * test["price"]).mean()))
+        for name, weight, errors in expected
+    ]
+
+
 def test_a_stored_model_scores_held_out_and_future_rows(spark, data, feature_rows, train):
     rows = feature_rows.query("split_name != 'train'")
     expected = rows.assign(
