@@ -1,7 +1,7 @@
 """What all learners and models have in common, and time-ordered cross-validation on top of it."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Protocol
@@ -13,6 +13,10 @@ from pricehorizon.columns import MONTH, TARGET_RETURN
 from pricehorizon.functions.arithmetic import price_after
 from pricehorizon.operators.scoring import with_outcomes
 from pricehorizon.operators.splits import Period, fold_members
+from pricehorizon.runtime import run_together
+
+# With more rows per core than this, one fit keeps a cluster busy on its own.
+_SATURATING_ROWS = 100_000
 
 
 class Model(Protocol):
@@ -65,6 +69,18 @@ class NoChange:
         return rows.withColumn(output, F.lit(0.0))
 
 
+def fit_together(period: Period, fits: Sequence[Callable]) -> list:
+    """Run independent fits on ``period``, side by side if one alone would leave executors idle.
+
+    A tree fit is a long chain of short jobs and caches its own copy of the rows. On small data
+    overlapping them hides the waiting; on large data it would only multiply the copies.
+    """
+    spark = period.table.sparkSession
+    if period.size > _SATURATING_ROWS * spark.sparkContext.defaultParallelism:
+        return [fit() for fit in fits]
+    return run_together(spark, fits)
+
+
 def fit_if_possible(learner: Learner, period: Period) -> Model:
     """The fitted model, or ``NoModel`` for an empty period."""
     return learner.fit(period) if period.size else NoModel()

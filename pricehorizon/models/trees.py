@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricehorizon.columns import TARGET_RETURN
-from pricehorizon.models.learner import Learner
+from pricehorizon.models.learner import Learner, fit_together
 from pricehorizon.operators.features import FEATURE_NAMES
 from pricehorizon.operators.splits import Period
-from pricehorizon.runtime import run_together, shared_folder, small_table, work_folder
+from pricehorizon.runtime import shared_folder, small_table, work_folder
 
 SELECTED_FEATURES = 15
 
@@ -65,10 +65,10 @@ class _TreeLearner(Learner):
         return TreeModel(self.features, estimator.fit(examples.coalesce(math.ceil(period.size / _MIN_TASK_ROWS))))
 
     def fit_each(self, periods: Sequence[Period]) -> list[TreeModel]:
-        """A fit is a long chain of short Spark jobs, so several run side by side to keep executors busy."""
         if not periods:
             return []
-        return run_together(periods[0].table.sparkSession, [partial(self.fit, period) for period in periods])
+        largest = max(periods, key=lambda period: period.size)
+        return fit_together(largest, [partial(self.fit, period) for period in periods])
 
 
 @dataclass(frozen=True)
@@ -106,8 +106,8 @@ class Booster(_TreeLearner):
 class Forest(_TreeLearner):
     """A random forest of regression trees."""
 
-    trees: int = 60
-    max_depth: int = 8
+    trees: int = 50
+    max_depth: int = 7
     min_leaf_rows: int = 10
     seed: int = 42
 

@@ -67,7 +67,7 @@ def test_the_block_size_changes_no_result(spark, awkward_data, block_rows):
 def test_a_burst_within_one_second_is_cut_into_ordered_blocks(lopsided):
     ticks = lopsided.withColumn("at", F.timestamp_micros("id"))
     hot = frame(cut_into_blocks(ticks, ["key"], "at", block_rows=50)).query("key == 0").sort_values("id")
-    assert len(hot) == 3000 and hot["_block"].is_monotonic_increasing
+    assert len(hot) == ticks.where("key = 0").count() and hot["_block"].is_monotonic_increasing
     assert hot["_block"].value_counts().max() < 500
 
 

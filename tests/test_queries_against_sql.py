@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, compared with that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pricehorizon.plans import (
@@ -21,13 +23,26 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module", params=["data", "awkward_data"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, request, folder):
+    """The selected queries, started a few at a time because each one alone leaves most cores idle."""
+    selected = [item for item in request.session.items if item.originalname == "test_query_equals_its_sql"]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(lambda query: frame(query(spark, folder)), QUERIES[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("tables", ["data", "awkward_data"])
-def test_query_equals_its_sql(spark, request, tables, name):
-    folder = request.getfixturevalue(tables)
+def test_query_equals_its_sql(folder, results, name):
     expected = sql_frame(folder, STATEMENTS[name])
     assert len(expected) > 0
-    assert_same_rows(frame(QUERIES[name](spark, folder)), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 @pytest.mark.parametrize("column, change", [("vol_12m", 1e-6), ("vol_12m", float("nan")), ("panel_id", 1)])
