@@ -16,6 +16,7 @@ from pricehorizon.models.tuning import Budget, Range
 from pricehorizon.plans.catalog import QUERIES
 from pricehorizon.runtime import get_session
 from pricehorizon.sources.folders import InputError
+from pricehorizon.sources.stored_table import StoredTable
 from pricehorizon.sources.tables import write_table
 
 
@@ -24,6 +25,11 @@ def run_query(spark: SparkSession, input_dir: str, output_dir: str, query: str)
     write_table(QUERIES[query](spark, input_dir), output_dir, query)
 
 
+def run_export(spark: SparkSession, stored_table: str, output_dir: str) -> None:
+    """Write the current rows of a table that a refresh job or a stream keeps as the plain Parquet table ``export``."""
+    write_table(StoredTable.open(spark, stored_table).read(), output_dir, "export")
+
+
 # Every job is a function of a session, an input location, an output location and its options.
 JOBS: dict[str, Callable] = {
     "run": end_to_end.run_stages,
@@ -45,6 +51,7 @@ JOBS: dict[str, Callable] = {
     "refresh-panels": refresh.run_panel_refresh,
     "refresh-features": refresh.run_feature_refresh,
     "stream": streams.run_stream,
+    "export": run_export,
     "query": run_query,
 }
 
@@ -56,7 +63,7 @@ _OPTIONS = {
     "stage": {"choices": list(end_to_end.STAGES), "help": "run only this stage"},
     "year": {"type": int, "help": "the calendar year to forecast"},
     "cutoff": {"type": datetime.date.fromisoformat, "help": "loads before this date form the initial table"},
-    "before": {"type": datetime.date.fromisoformat, "help": "leave out what is dated on or after this date"},
+    "until": {"type": datetime.date.fromisoformat, "help": "leave out what is dated on or after this date"},
     "query": {"choices": list(QUERIES), "metavar": "NAME", "help": f"one of: {', '.join(QUERIES)}"},
     "table": {"choices": list(streams.LIVE_TABLES), "help": "the table to keep current"},
     "every": {"help": "keep running with this pause between batches, such as '5 minutes'"},

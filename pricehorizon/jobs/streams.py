@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricehorizon.jobs.ingest import read_entries
 from pricehorizon.models.elastic_net import LinearModel
-from pricehorizon.sources.tables import stream_table, table_path
+from pricehorizon.sources.tables import stream_table
 from pricehorizon.streaming.accuracy import live_accuracy
 from pricehorizon.streaming.feeds import live_indicator_board, live_monthly_closes, live_panels
 from pricehorizon.streaming.panels import live_file_months, live_forecasts, live_return_alerts
@@ -28,7 +28,7 @@ def run_stream(spark: SparkSession, input_dir: str, output_dir: str, table: str,
     this one ended. ``newest_forecasts`` scores with the linear model saved in the output folder.
     """
     keep_current, streamed = LIVE_TABLES[table]
-    inputs = [stream_table(spark, table_path(input_dir, name), name) for name in streamed]
+    inputs = [stream_table(spark, input_dir, name) for name in streamed]
     if keep_current is live_panels:
         inputs.append(read_entries(spark, input_dir))
     if keep_current is live_forecasts:

@@ -30,7 +30,7 @@ def refresh_features_incrementally(
 ) -> DataFrame:
     """The feature table, stored for the months before ``cutoff`` and then extended by all later ones."""
     panels_path, folder = table_path(data_dir, "raw_panels"), work_folder(spark, "features")
-    run_feature_refresh(spark, panels_path, folder, before=cutoff)
+    run_feature_refresh(spark, panels_path, folder, until=cutoff)
     refreshed = features.pack_features(run_feature_refresh(spark, panels_path, folder))
     return refreshed.selectExpr("* EXCEPT (change_kind)", "change_kind")
 

@@ -102,5 +102,5 @@ def refresh_panels_incrementally(
 ) -> DataFrame:
     """Monthly panels, stored as of ``cutoff`` and then brought up to date with all later loads."""
     folder = work_folder(spark, "panels")
-    run_panel_refresh(spark, data_dir, folder, before=cutoff)
+    run_panel_refresh(spark, data_dir, folder, until=cutoff)
     return run_panel_refresh(spark, data_dir, folder)

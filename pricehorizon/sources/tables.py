@@ -41,13 +41,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return finite_only(scan_table(spark, data_dir, name))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of an input table as a stream of the Parquet files that land in ``folder``."""
-    require_input(spark, folder, f"the landing folder of {name}")
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """An input table as a stream of its Parquet files, those present and those that land later."""
+    require_input(spark, table_path(data_dir, name), f"the table {name}")
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return finite_only(reader.parquet(folder))
+    # Written as a pattern, the path may also be a single file, which a file stream otherwise refuses.
+    return finite_only(reader.parquet(table_path(data_dir, f"{{{name}}}")))
 
 
 def write_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:

@@ -49,6 +49,6 @@ def live_accuracy(log: DataFrame, panels: DataFrame, output_dir: str) -> LiveTab
         both_ends = F.broadcast(origins.union(targets))
         standing = forecasts.read(matching=origins).where(F.isnotnull("predicted_return"))
         scored = scored_forecasts(standing, prices.read(matching=both_ends))
-        accuracy.replace(batch, return_errors(scored, accuracy_key), scope=targets)
+        accuracy.synchronise(batch, return_errors(scored, accuracy_key), scope=targets)
 
     return LiveTable(accuracy, log.unionByName(panels.select(*ORIGIN, PRICE), allowMissingColumns=True), merge)

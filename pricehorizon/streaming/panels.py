@@ -27,7 +27,7 @@ def _per_panel(
     histories = panels.groupBy(*PANEL).agg(F.collect_set(F.struct(MONTH, *series)).alias("months"))
 
     def merge(batch: str, changed: DataFrame) -> None:
-        table.replace(batch, derive(changed.select(*PANEL, F.inline("months"))), scope=changed.select(*PANEL))
+        table.synchronise(batch, derive(changed.select(*PANEL, F.inline("months"))), scope=changed.select(*PANEL))
 
     return LiveTable(table, histories, merge)
 
@@ -79,7 +79,7 @@ def live_file_months(deliveries: DataFrame, output_dir: str) -> LiveTable:
             spark,
             [
                 lambda: rejected.upsert(batch, panel_files.quarantine(files, lines)),
-                lambda: months.replace(batch, panel_files.file_months(lines, winners), winners.select("file_path")),
+                lambda: months.synchronise(batch, panel_files.file_months(lines, winners), winners.select("file_path")),
                 lambda: counted.upsert(batch, winners),
             ],
         )

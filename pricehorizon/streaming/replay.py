@@ -24,11 +24,13 @@ def replay_table(
     """Stream all rows of an input table in about ``batches`` batches.
 
     A file stream cannot split a file. A table of enough files is streamed where it lies; any
-    other is first copied below ``staging_dir`` as files that each cover a range of arrival times.
+    other is first copied into a new ``staging_dir`` as files that each cover a range of arrival times.
     """
     rows = scan_table(spark, data_dir, name)
-    folder, files = table_path(data_dir, name), len(rows.inputFiles())
-    if files < batches:
-        folder, files = f"{staging_dir}/{name}", batches * max(1, rows.rdd.getNumPartitions())
-        rows.repartitionByRange(files, _ARRIVAL[name], *rows.columns[:2]).write.mode("ignore").parquet(folder)
-    return stream_table(spark, folder, name, math.ceil(files / batches))
+    files = len(rows.inputFiles())
+    if files >= batches:
+        return stream_table(spark, data_dir, name, math.ceil(files / batches))
+    files_per_batch = max(1, rows.rdd.getNumPartitions())
+    in_arrival_order = rows.repartitionByRange(batches * files_per_batch, _ARRIVAL[name], *rows.columns[:2])
+    in_arrival_order.write.parquet(table_path(staging_dir, name))
+    return stream_table(spark, staging_dir, name, files_per_batch)
