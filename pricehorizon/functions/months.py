@@ -18,6 +18,12 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def months_spanned(first: str, last: str) -> Column:
+    """The array of months from ``first`` to a ``last`` that is not before it."""
+    steps = F.sequence(F.lit(0), month_number(last) - month_number(first))
+    return F.transform(steps, lambda step: F.add_months(first, step))
+
+
 def target_date(horizon: int = HORIZON) -> Column:
     """The month that a forecast made in a row's month is about."""
     return F.add_months(MONTH, horizon).alias("target_date")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pricehorizon.columns import HORIZON, MONTH, PRICE, SERIES, TARGET_PRICE, TARGET_RETURN, doubles
 from pricehorizon.functions import indicators
-from pricehorizon.functions.arithmetic import finite_only
+from pricehorizon.functions.arithmetic import finite_only, rewrite_columns
 from pricehorizon.functions.indicators import difference, growth, timeline
 from pricehorizon.functions.months import month_angle
 from pricehorizon.operators.monthly import forward_fill
@@ -139,6 +139,9 @@ FEATURES = (
 )
 FEATURE_NAMES = tuple(feature.name for feature in FEATURES)
 
+# The most earlier rows that any feature looks at.
+FEATURE_REACH = 12
+
 # What the feature table holds after its keys and month.
 FEATURE_TABLE_COLUMNS = (*SERIES, TARGET_PRICE, TARGET_RETURN, *FEATURE_NAMES)
 
@@ -209,6 +212,22 @@ def feature_table(panels: DataFrame, keys: Sequence[str]) -> DataFrame:
     return clean_features(add_features(panels, keys), keys)
 
 
+def extend_feature_table(recent: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that change when panels gain months, without going over their whole history.
+
+    ``recent`` has the new months and at least ``FEATURE_REACH`` rows before them. ``stored`` has the
+    feature rows whose targets may still be open, and always each panel's last. That row is complete,
+    so filling from it completes every new month that has a price.
+    """
+    row_key, targets = [*keys, MONTH], [TARGET_PRICE, TARGET_RETURN]
+    carried = [*SERIES, *FEATURE_NAMES]
+    kept = stored.selectExpr(*row_key, f"struct({', '.join(carried)}) AS _stored")
+    derived = add_features(recent, keys).where(F.isnotnull(PRICE)).join(kept, row_key, "left")
+    from_stored_on = derived.withColumn("_follows", F.count("_stored").over(timeline(keys)) > 0).where("_follows")
+    merged = rewrite_columns(from_stored_on, carried, "coalesce(_stored.{0}, {0})")
+    return forward_fill(merged.selectExpr(*row_key, *targets, *carried), keys, carried)
+
+
 def pack_features(rows: DataFrame) -> DataFrame:
     """Replace the 65 feature columns by one array, ``features``, in their declared order."""
     names = ", ".join(FEATURE_NAMES)

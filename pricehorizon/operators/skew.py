@@ -58,9 +58,10 @@ def global_rank(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
 
     The rows are sorted by range and stored; each partition then counts on from the ones before it.
     """
-    placed = materialize(
-        rows.orderBy(*order).withColumns({"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    )
+    # Sorting reads its input twice, the first time to choose the ranges.
+    ordered = materialize(rows).orderBy(*order)
+    places = {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(ordered.withColumns(places))
     offsets, ranked = [], 0
     for part, first_place, size in sorted(placed.groupBy("_part").agg(F.min("_place"), F.count("*")).collect()):
         offsets.append((part, ranked + 1 - first_place))
