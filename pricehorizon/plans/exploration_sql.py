@@ -204,3 +204,23 @@ SELECT *, if(lag_months = 0, 0,
 FROM curve
 WINDOW shorter AS (PARTITION BY panel_id ORDER BY lag_months ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 """
+
+# The exploration job's findings, but for the counts of stationary series.
+PANEL_FINDINGS = f"""
+WITH volatility AS ({YEARLY_VOLATILITY}), gaps AS ({MISSING_PROFILE}), ranks AS ({RANK_PRICE_DRIVERS}),
+seasons AS ({SEASONAL_DECOMPOSITION}), extremes AS ({EXTREME_MONTHS}), lags AS ({PRICE_AUTOCORRELATION}),
+spans AS (
+    SELECT panel_id AS id, count(*) AS month_count, min(month_start) AS first_month, max(month_start) AS last_month
+    FROM raw_panels GROUP BY panel_id
+)
+SELECT id AS panel_id, month_count, first_month, last_month,
+       (SELECT sum(missing_count)::BIGINT FROM gaps WHERE panel_id = id) AS missing_cells,
+       mean_value AS price_mean, skewness AS price_skewness, kurtosis AS price_kurtosis,
+       (SELECT arg_min(series, driver_rank) FROM ranks
+        WHERE panel_id = id AND series <> 'price' AND correlation IS NOT NULL) AS top_driver,
+       (SELECT max(seasonal) - min(seasonal) FROM seasons WHERE panel_id = id) AS seasonal_range,
+       (SELECT count(*) FROM extremes WHERE panel_id = id) AS extreme_count,
+       (SELECT acf FROM lags WHERE panel_id = id AND lag_months = 1) AS change_acf_1,
+       (SELECT vol_12m FROM volatility WHERE panel_id = id AND month_start = last_month) AS last_vol_12m
+FROM spans JOIN ({DESCRIBE_SERIES}) ON panel_id = id AND series = 'price'
+"""
