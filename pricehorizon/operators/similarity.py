@@ -141,7 +141,7 @@ def correlated_pairs(
     pairs = _compare(_candidates(distinct, hashing), distinct).where(
         (F.col("pair_count") >= min_months) & (F.col("correlation") >= min_correlation)
     )
-    owners = histories.select(key, "fingerprint").join(distinct, "fingerprint")
+    owners = salted_join(histories.select(key, "fingerprint"), distinct, ["fingerprint"], spread_by=key)
     for side in "ab":
         history_no = f"history_no_{side}"
         pairs = salted_join(
