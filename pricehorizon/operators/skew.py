@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricehorizon.runtime import materialize, shuffle_partitions, small_table
+from pricehorizon.runtime import materialize, shuffle_partitions, small_table, spread
 
 # Lists of hot keys are broadcast, so their length is fixed. A key that misses the list holds at
 # most 1 / MAX_HOT_KEYS of the rows and takes the ordinary path, with the same result.
@@ -50,7 +50,8 @@ def salted_join(
 
     dealt = with_salt(rows, F.pmod(F.xxhash64(spread_by), shares))
     copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), shares - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    salted_keys = [*keys, "_salt"]
+    return spread(dealt, salted_keys).join(copied, salted_keys, how).drop("_salt")
 
 
 def global_rank(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:

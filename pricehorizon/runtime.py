@@ -18,6 +18,8 @@ CONCURRENT_ACTIONS = 12
 SESSION_SETTINGS = {
     # The JVM never compiles a longer method, so Spark should split the wide feature projections.
     "spark.sql.codegen.hugeMethodLimit": 8000,
+    # The feature table's windows alone nearly fill the default cache of generated classes.
+    "spark.sql.codegen.cache.maxEntries": 2000,
     # Spark then removes its own checkpoints once they are unused, which long-running streams need.
     "spark.cleaner.referenceTracking.cleanCheckpoints": True,
 }
