@@ -3,11 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricehorizon.llm.documents import sha256
+from pricehorizon.llm.documents import WORD, sha256
 from pricehorizon.llm.exact_dedup import ExactDeduplicator
 from pricehorizon.llm.language import LanguageProfiles
 from pricehorizon.llm.line_dedup import remove_repeated_lines
 from pricehorizon.llm.mixing import Mixture, cyclic_weights
+from pricehorizon.llm.near_dedup import NearDuplicates
+from pricehorizon.llm.piece_lattice import Vocabulary
+from pricehorizon.llm.segmentation import sample_segmentations
+from pricehorizon.llm.substring_dedup import RepeatedPassages
+from pricehorizon.llm.suffix_dedup import remove_duplicate_bytes
 from pricehorizon.runtime import work_folder
 from pricehorizon.sources.tables import table_path
 
@@ -49,3 +54,35 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many boilerplate lines each document loses, and a digest of what is left."""
     cleaned = remove_repeated_lines(read_documents(spark, data_dir).select("doc_id", "text"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", sha256("text").alias("kept_sha256"))
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, at a similarity of 0.85."""
+    return NearDuplicates(similarity=0.85).classes(read_documents(spark, data_dir))
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document loses to repeats of 400 bytes or more, and a digest of what is left."""
+    return remove_duplicate_bytes(read_documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        sha256("kept_bytes").alias("kept_sha256"),
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier passages of 20 words or more, and a digest of the rest."""
+    cleaned = RepeatedPassages().remove(read_documents(spark, data_dir).select("doc_id", "text"))
+    return cleaned.withColumn("kept", F.regexp_extract_all("text", F.lit(WORD), 0)).select(
+        "doc_id",
+        (F.size("kept") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        sha256(F.array_join("kept", " ")).alias("kept_sha256"),
+    )
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two distinct SentencePiece encodings of each document with their scores, each decoded again."""
+    return sample_segmentations(read_documents(spark, data_dir), Vocabulary.load())
