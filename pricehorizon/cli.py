@@ -46,7 +46,6 @@ JOBS: dict[str, Callable] = {
     "backtest": baseline.run_year_backtest,
     "outlook": baseline.run_outlook,
     "panel-elastic-nets": per_panel.run_panel_elastic_nets,
-    "panel-suites": per_panel.run_panel_suites,
     "upsert-macro": refresh.run_macro_upsert,
     "refresh-panels": refresh.run_panel_refresh,
     "refresh-features": refresh.run_feature_refresh,
