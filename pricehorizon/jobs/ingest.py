@@ -1,6 +1,8 @@
 """The ingest job: from the two feeds to one aligned, filled monthly panel per study."""
 
 import logging
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,7 @@ from pricehorizon.operators import feeds
 from pricehorizon.operators.profile import missing_values
 from pricehorizon.runtime import materialize, run_together
 from pricehorizon.sources.csv_folders import write_csv
+from pricehorizon.sources.folders import InputError
 from pricehorizon.sources.tables import read_table, write_table
 
 PANELS = "panels"
@@ -17,9 +20,16 @@ OUTPUTS = (PANELS, "skipped_series", "missing_values")
 log = logging.getLogger(__name__)
 
 
-def panel_schema(key: str) -> str:
+def panel_schema(key: str, series: Sequence[str] = SERIES) -> str:
     """The declared schema of monthly panels with one numeric key."""
-    return f"{key} bigint, {MONTH} date, {doubles(SERIES)}"
+    return f"{key} bigint, {MONTH} date, {doubles(column_names(series))}"
+
+
+def column_names(series: Sequence[str]) -> Sequence[str]:
+    """The series, checked to be usable as column names."""
+    if unusable := [name for name in series if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII)]:
+        raise InputError(f"A series' name must be letters, digits and underscores: {', '.join(unusable)}.")
+    return series
 
 
 def read_feeds(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -36,19 +46,19 @@ def read_entries(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def run_ingest(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Build every study's monthly panel from the studies, the catalog and both feeds.
+def run_ingest(spark: SparkSession, input_dir: str, output_dir: str, series: Sequence[str] = SERIES) -> DataFrame:
+    """Build every study's monthly panel of ``series`` from the studies, the catalog and both feeds.
 
     Writes ``panels`` (CSV), ``skipped_series`` for entries that deliver nothing and
     ``missing_values`` per study and series. Returns the panels.
     """
-    entries = read_entries(spark, input_dir)
-    days = materialize(feeds.source_days(read_feeds(spark, input_dir)))
+    series, entries = column_names(series), read_entries(spark, input_dir)
+    months = materialize(feeds.source_months(read_feeds(spark, input_dir)))
     panels, _ = run_together(
         spark,
         [
-            lambda: write_csv(feeds.monthly_panels(entries, days), output_dir, PANELS),
-            lambda: write_table(feeds.silent_entries(entries, days), output_dir, "skipped_series"),
+            lambda: write_csv(feeds.monthly_panels(entries, months, series), output_dir, PANELS),
+            lambda: write_table(feeds.silent_entries(entries, months), output_dir, "skipped_series"),
         ],
     )
     write_table(missing_values(panels, feeds.STUDY), output_dir, "missing_values")

@@ -1,11 +1,12 @@
 """From raw market and macro feeds to each study's aligned monthly panel.
 
 Feeds are reduced per source before any study is joined in: versions to observations, and
-observations to daily totals. Each step is an aggregate, so a busy source shrinks on the map side,
+observations to monthly totals. Each step is an aggregate, so a busy source shrinks on the map side,
 and a source that many studies share is reduced only once.
 """
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pricehorizon.columns import MONTH, SERIES
 from pricehorizon.functions.arithmetic import rewrite_columns
 from pricehorizon.functions.indicators import timeline
-from pricehorizon.functions.months import month_of
+from pricehorizon.functions.months import month_number, month_of, months_spanned
 from pricehorizon.operators.monthly import complete_months, forward_fill
 from pricehorizon.operators.skew import salted_join
 from pricehorizon.operators.versions import latest_versions
@@ -29,8 +30,12 @@ OBSERVATION = (*SOURCE, "observed_at")
 DEFAULT_START = datetime.date(2000, 1, 1)
 DEFAULT_END = datetime.date(2024, 12, 31)
 
-# A catalog entry fans out to every day of its source, so few entries make a source hot.
-ENTRIES_PER_SALT = 16
+IN_STUDY = f"{MONTH} >= first_day"
+
+# A catalog entry fans out to every month of its source, so few entries make a source hot.
+ENTRIES_PER_SALT = 64
+
+_TOTALS = ("value_total", "value_count", "adjusted_total", "adjusted_count")
 
 
 def market_feed(bars: DataFrame) -> DataFrame:
@@ -77,26 +82,28 @@ def period_totals(observations: DataFrame, period: Column) -> DataFrame:
     )
 
 
-def daily_totals(observations: DataFrame) -> DataFrame:
-    """``period_totals`` by ``day``, the finest unit that a study's range can cut."""
-    return period_totals(observations, F.to_date("observed_at").alias("day"))
+def monthly_totals(observations: DataFrame) -> DataFrame:
+    """``period_totals`` by month, with those of its ``days`` for the studies whose range cuts the month."""
+    days = period_totals(observations, F.to_date("observed_at").alias("day"))
+    return days.groupBy(*SOURCE, month_of("day").alias(MONTH)).agg(
+        *[F.sum(name).alias(name) for name in _TOTALS], F.collect_list(F.struct("day", *_TOTALS)).alias("days")
+    )
 
 
-def prefer_adjusted(totals: DataFrame, period: str) -> DataFrame:
-    """Use the adjusted values throughout every source that has any, and say so in ``is_adjusted``."""
-    history = timeline(SOURCE, period).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return totals.withColumn("is_adjusted", F.max("adjusted_count").over(history) > 0).selectExpr(
-        *SOURCE,
-        period,
-        "is_adjusted",
-        "if(is_adjusted, adjusted_total, value_total) AS value_total",
-        "if(is_adjusted, adjusted_count, value_count) AS value_count",
-    )
+def mark_adjusted(months: DataFrame) -> DataFrame:
+    """Add ``is_adjusted``: whether the source has any adjusted value, which it then uses throughout."""
+    history = timeline(SOURCE).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return months.withColumn("is_adjusted", F.max("adjusted_count").over(history) > 0)
 
 
-def source_days(feed: DataFrame) -> DataFrame:
-    """The daily totals of each source's chosen values, straight from the rows of a feed."""
-    return prefer_adjusted(daily_totals(current_observations(feed)), "day")
+def _chosen(figure: str, totals: str = "") -> str:
+    """SQL for the ``total`` or ``count`` of the values that the source uses."""
+    return f"if(is_adjusted, {totals}adjusted_{figure}, {totals}value_{figure})"
+
+
+def source_months(feed: DataFrame) -> DataFrame:
+    """Each source's monthly totals and its choice of values, straight from the rows of a feed."""
+    return mark_adjusted(monthly_totals(current_observations(feed)))
 
 
 def catalog_entries(catalog: DataFrame, studies: DataFrame) -> DataFrame:
@@ -114,67 +121,124 @@ def catalog_entries(catalog: DataFrame, studies: DataFrame) -> DataFrame:
     return entries.join(ranges, list(STUDY), "left").withColumn("last_day", last_day)
 
 
-def totals_in_range(entries: DataFrame, days: DataFrame) -> DataFrame:
-    """The ``source_days`` that each entry loads. Callers aggregate them before any further shuffle."""
-    joined = salted_join(entries, days, SOURCE, spread_by="study_id", rows_per_salt=ENTRIES_PER_SALT)
-    return joined.where("day BETWEEN first_day AND last_day").withColumn(MONTH, month_of("day"))
+def entry_cells(entries: DataFrame, months: DataFrame) -> DataFrame:
+    """Per entry and month with an observation in its range: ``value_count`` and ``mean_value``.
 
-
-def entry_means(entries: DataFrame, days: DataFrame) -> DataFrame:
-    """Each entry's monthly means in long form, from its first to its last observed month, unfilled."""
-    means = (
-        totals_in_range(entries, days)
-        .groupBy(*ENTRY, MONTH)
-        .agg(
-            F.sum("value_count").alias("value_count"),
-            F.try_divide(F.sum("value_total"), F.sum("value_count")).alias("mean_value"),
+    Days are looked at only in the two months that the range cuts.
+    """
+    is_whole = f"{MONTH} >= first_day AND last_day({MONTH}) <= last_day"
+    loaded_days = "filter(days, item -> item.day BETWEEN first_day AND last_day)"
+
+    def in_range(figure: str, zero: str) -> str:
+        of_days = f"aggregate({loaded_days}, {zero}, (sum, item) -> sum + coalesce({_chosen(figure, 'item.')}, {zero}))"
+        return f"if({is_whole}, {_chosen(figure)}, {of_days})"
+
+    return (
+        salted_join(entries, months, SOURCE, spread_by="study_id", rows_per_salt=ENTRIES_PER_SALT)
+        .where(f"({is_whole}) OR size({loaded_days}) > 0")
+        .selectExpr(
+            *ENTRY,
+            "first_day",
+            MONTH,
+            f"{in_range('count', '0L')} AS value_count",
+            f"try_divide({in_range('total', '0D')}, {in_range('count', '0L')}) AS mean_value",
         )
     )
-    completed = complete_months(means, ENTRY, blank=["value_count", "mean_value"])
-    return completed.fillna({"value_count": 0}).drop("is_added")
 
 
-def aligned_months(entries: DataFrame, days: DataFrame) -> DataFrame:
-    """The full outer alignment of a study's twelve series: one column each, one row per observed month."""
-    placed = entries.withColumn("place", F.array_position(F.lit(list(SERIES)), F.col("series"))).where("place > 0")
-    mean = "try_divide(sum(value_total) FILTER (WHERE place = {0}), sum(value_count) FILTER (WHERE place = {0}))"
-    columns = [F.expr(mean.format(place)).alias(name) for place, name in enumerate(SERIES, 1)]
-    return totals_in_range(placed, days).groupBy(*STUDY, "first_day", MONTH).agg(*columns)
+def entry_means(entries: DataFrame, months: DataFrame) -> DataFrame:
+    """Each entry's monthly means in long form, from its first to its last observed month, unfilled."""
+    completed = complete_months(entry_cells(entries, months), ENTRY, blank=["value_count", "mean_value"])
+    return completed.fillna({"value_count": 0}).drop("first_day", "is_added")
+
+
+def cells_by_series(series: Sequence[str]) -> list[Column]:
+    """The aggregates that turn one study's ``entry_cells`` of one month into a column per series."""
+    return [F.max(F.when(F.col("series") == name, F.col("mean_value"))).alias(name) for name in series]
 
 
-def monthly_panels(entries: DataFrame, days: DataFrame) -> DataFrame:
-    """Each study's series on a complete monthly calendar, filled forward.
+def aligned_months(entries: DataFrame, months: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
+    """The full outer alignment of a study's ``series``: one column each, one row per observed month."""
+    cells = entry_cells(entries.where(F.col("series").isin(*series)), months)
+    return cells.groupBy(*STUDY, "first_day", MONTH).agg(*cells_by_series(series))
+
+
+def monthly_panels(entries: DataFrame, months: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
+    """Each study's ``series`` on a complete monthly calendar, filled forward.
 
     A month that starts before the study does still opens the calendar, but it is not returned
     and nothing is filled from it.
     """
-    in_study = f"{MONTH} >= first_day"
-    cells = rewrite_columns(aligned_months(entries, days), SERIES, f"if({in_study}, {{0}}, NULL)")
-    return complete_months(forward_fill(cells, STUDY, SERIES), STUDY).where(in_study).select(*STUDY, MONTH, *SERIES)
+    cells = rewrite_columns(aligned_months(entries, months, series), series, f"if({IN_STUDY}, {{0}}, NULL)")
+    return complete_months(forward_fill(cells, STUDY, series), STUDY).where(IN_STUDY).select(*STUDY, MONTH, *series)
+
+
+def catalog_panels(entries: DataFrame, months: DataFrame) -> DataFrame:
+    """``monthly_panels`` for all series that the catalog names, in long form as ``series`` and ``value``.
+
+    Names are only data here, so there may be any number of them and they may hold any character.
+    """
+    by_month = F.map_from_entries(F.collect_list(F.when(F.expr(IN_STUDY), F.struct(MONTH, "mean_value"))))
+    delivered = entry_cells(entries, months).groupBy(*ENTRY)
+    delivered = delivered.agg(F.min(MONTH).alias("first"), F.max(MONTH).alias("last"), by_month.alias("means"))
+    study = Window.partitionBy(*STUDY)
+    spanned = entries.join(delivered, list(ENTRY), "left").withColumns(
+        {"first": F.min("first").over(study), "last": F.max("last").over(study)}
+    )
+    calendar = spanned.withColumn(MONTH, F.explode(months_spanned("first", "last"))).where(IN_STUDY)
+    cells = calendar.select(*ENTRY, MONTH, F.try_element_at("means", F.col(MONTH)).alias("value"))
+    return forward_fill(cells, ENTRY, ["value"])
+
+
+def _running_counts(months: DataFrame) -> DataFrame:
+    """Per source, a ``calendar`` from its ``first_month`` on that tells how many days there were up to any date.
+
+    For the ``observed`` days and for those ``valued``, a month has a bit per day and the count of all earlier ones.
+    """
+    kinds = {"observed": "true", "valued": f"{_chosen('count', 'item.')} > 0"}
+    bits = "coalesce(aggregate(days, 0L, (bits, item) -> bits | if({}, shiftleft(1L, day(item.day)), 0L)), 0L)"
+    marked = complete_months(months, SOURCE, blank=["days"]).withColumns(
+        {kind: F.expr(bits.format(condition)) for kind, condition in kinds.items()}
+    )
+    earlier = {f"{kind}_before": F.sum(F.bit_count(kind)).over(timeline(SOURCE)) - F.bit_count(kind) for kind in kinds}
+    calendar = F.sort_array(F.collect_list(F.struct(MONTH, *kinds, *earlier))).alias("calendar")
+    return marked.withColumns(earlier).groupBy(*SOURCE).agg(F.min(MONTH).alias("first_month"), calendar)
+
+
+def _days_up_to(day: Column, kind: str) -> Column:
+    place = month_number(day) - month_number("first_month")
+    month = F.get("calendar", F.least(place, F.size("calendar") - 1))
+    last_bit = F.when(place < F.size("calendar"), F.dayofmonth(day)).otherwise(31)
+    later_days = F.call_function("shiftright", month[kind], last_bit + 1)
+    return F.zeroifnull(month[f"{kind}_before"] + F.bit_count(month[kind]) - F.bit_count(later_days))
+
+
+def silent_entries(entries: DataFrame, months: DataFrame) -> DataFrame:
+    """The catalog entries that deliver no value, with the first ``reason`` that applies.
+
+    An entry meets one row of its source and compares the running counts at the two ends of its range.
+    """
 
+    def has_no_days(kind: str) -> Column:
+        return _days_up_to(F.col("last_day"), kind) <= _days_up_to(F.date_sub("first_day", 1), kind)
 
-def silent_entries(entries: DataFrame, days: DataFrame) -> DataFrame:
-    """The catalog entries that deliver no value, with the first ``reason`` that applies."""
-    joined = salted_join(entries, days, SOURCE, spread_by="study_id", how="left", rows_per_salt=ENTRIES_PER_SALT)
-    delivered = F.expr("sum(value_count) FILTER (WHERE day BETWEEN first_day AND last_day)")
     reason = (
         F.when(F.isnull("first_day"), "no_study")
-        .when(F.count("day") == 0, "no_source")
-        .when(F.isnull(delivered), "out_of_range")
-        .when(delivered == 0, "no_values")
+        .when(F.isnull("calendar"), "no_source")
+        .when(has_no_days("observed"), "out_of_range")
+        .when(has_no_days("valued"), "no_values")
     )
-    checked = joined.groupBy(*ENTRY, *SOURCE, "first_day").agg(reason.alias("reason"))
-    return checked.where(F.isnotnull("reason")).drop("first_day")
+    joined = salted_join(entries, _running_counts(months), SOURCE, spread_by="study_id", how="left")
+    return joined.select(*ENTRY, *SOURCE, reason.alias("reason")).where(F.isnotnull("reason"))
 
 
 def source_prices(feed: DataFrame) -> DataFrame:
     """One mean price per market source and calendar month, adjusted where the source allows, unfilled."""
     totals = period_totals(current_observations(feed), month_of("observed_at").alias(MONTH))
-    months = complete_months(prefer_adjusted(totals, MONTH), SOURCE, blank=["value_total", "value_count"])
-    return months.selectExpr(
+    return complete_months(mark_adjusted(totals), SOURCE, blank=_TOTALS).selectExpr(
         "source_id",
         MONTH,
         "if(is_adjusted, 'adj_close', 'close_price') AS price_column",
-        "coalesce(value_count, 0) AS bar_count",
-        "try_divide(value_total, value_count) AS mean_price",
+        f"coalesce({_chosen('count')}, 0) AS bar_count",
+        f"try_divide({_chosen('total')}, {_chosen('count')}) AS mean_price",
     )

@@ -41,24 +41,24 @@ def market_monthly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def macro_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's macro indicators as monthly means within its own date range, in long form."""
     entries = read_entries(spark, data_dir).where(F.col("feed") == feeds.MACRO)
-    return feeds.entry_means(entries, feeds.source_days(_macro_feed(spark, data_dir)))
+    return feeds.entry_means(entries, feeds.source_months(_macro_feed(spark, data_dir)))
 
 
 def market_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's market series as monthly means within its own date range, in long form."""
     entries = read_entries(spark, data_dir).where(F.col("feed") == feeds.MARKET)
-    return feeds.entry_means(entries, feeds.source_days(_market_feed(spark, data_dir)))
+    return feeds.entry_means(entries, feeds.source_months(_market_feed(spark, data_dir)))
 
 
 def aligned_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's twelve series side by side before any filling, which shows what was really observed."""
-    days = feeds.source_days(read_feeds(spark, data_dir))
-    return feeds.aligned_months(read_entries(spark, data_dir), days).drop("first_day")
+    months = feeds.source_months(read_feeds(spark, data_dir))
+    return feeds.aligned_months(read_entries(spark, data_dir), months).drop("first_day")
 
 
 def missing_series_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog entries that would deliver no data to their study, and why."""
-    return feeds.silent_entries(read_entries(spark, data_dir), feeds.source_days(read_feeds(spark, data_dir)))
+    return feeds.silent_entries(read_entries(spark, data_dir), feeds.source_months(read_feeds(spark, data_dir)))
 
 
 def feed_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:

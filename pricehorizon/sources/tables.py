@@ -1,5 +1,7 @@
 """The input tables and their declared schemas. Non-finite numbers become null on the way in."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricehorizon.columns import SERIES, doubles
@@ -41,6 +43,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return finite_only(scan_table(spark, data_dir, name))
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The ``file`` names of an input table, each with a ``revision`` that changes when the file does."""
+    path = table_path(data_dir, name)
+    require_input(spark, path, f"the table {name}")
+    listed = spark.read.load(path, format="binaryFile")
+    return listed.selectExpr("path AS file", "concat(unix_millis(modificationTime), '-', length) AS revision")
+
+
+def read_files(spark: SparkSession, name: str, files: Sequence[str]) -> DataFrame:
+    """Some files of an input table, ready for use."""
+    return finite_only(spark.read.schema(SCHEMAS[name]).parquet(*files))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of its Parquet files, those present and those that land later."""
     require_input(spark, table_path(data_dir, name), f"the table {name}")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricehorizon.columns import MONTH, doubles
 from pricehorizon.functions.indicators import timeline
 from pricehorizon.functions.months import month_of
-from pricehorizon.jobs.refresh import PanelStore
+from pricehorizon.jobs.panel_store import OBSERVED, PanelStore
 from pricehorizon.operators.bars import BAR, CLOSE, INDICATOR_REACH, TICKER, TIME, with_indicators
 from pricehorizon.operators.feeds import both_feeds
 from pricehorizon.operators.monthly import monthly_means
@@ -38,6 +38,7 @@ def live_monthly_closes(bars: DataFrame, output_dir: str) -> LiveTable:
         f"{output_dir}/monthly_closes",
         f"source_id string, {MONTH} date, bar_count bigint, value_count bigint, mean_close double",
         month_key,
+        dated_by=MONTH,
     )
 
     def merge(batch: str, arrived: DataFrame) -> None:
@@ -76,4 +77,5 @@ def live_indicator_board(bars: DataFrame, output_dir: str) -> LiveTable:
 def live_panels(bars: DataFrame, observations: DataFrame, entries: DataFrame, output_dir: str) -> LiveTable:
     """Every study's filled monthly panel from both feeds. Either may run ahead; ``entries`` are static."""
     store = PanelStore(bars.sparkSession, output_dir)
-    return LiveTable(store.panels, both_feeds(bars, observations), partial(store.merge, entries=materialize(entries)))
+    merge = partial(store.merge, entries=materialize(entries))
+    return LiveTable(store.panels, both_feeds(bars, observations), merge, bookkeeping=(OBSERVED,))

@@ -20,6 +20,7 @@ class LiveTable:
     table: StoredTable
     stream: DataFrame
     merge: Callable[[str, DataFrame], None]
+    bookkeeping: tuple[str, ...] = ()
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the stream; ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
@@ -29,14 +30,13 @@ class LiveTable:
         return writer.start(checkpointLocation=f"{self.table.folder}_checkpoint")
 
     def catch_up(self) -> DataFrame:
-        """Process everything that has arrived, stop, and return the table's rows."""
+        """Process everything that has arrived, stop, and return the table without its ``bookkeeping`` columns."""
         self.start(availableNow=True).awaitTermination()
-        return self.table.read()
+        return self.table.read().drop(*self.bookkeeping)
 
     def _apply(self, rows: DataFrame, batch_id: int) -> None:
         rows.persist()
         try:
-            # Counting reads the batch in full, which also commits the state of a stateful stream.
             if rows.count():
                 self.merge(f"batch{batch_id}", rows)
         finally:
