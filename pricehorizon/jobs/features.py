@@ -1,7 +1,7 @@
 """The feature jobs: from monthly panels, stored or delivered as files, to the table that the models read."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from pricehorizon.operators.monthly import complete_months
 from pricehorizon.runtime import materialize, run_together, small_table, spread
 from pricehorizon.sources import panel_files
 from pricehorizon.sources.csv_folders import read_declared, write_csv
+from pricehorizon.sources.folders import is_parquet
 from pricehorizon.sources.tables import write_table
 
 FEATURES = "features"
@@ -24,15 +25,18 @@ Aliases = Mapping[str, str] | None
 log = logging.getLogger(__name__)
 
 
-def read_panels(spark: SparkSession, panels_path: str, key: str = "panel_id") -> DataFrame:
+def read_panels(
+    spark: SparkSession, panels_path: str, key: str = "panel_id", series: Sequence[str] = SERIES
+) -> DataFrame:
     """Monthly panels from a Parquet table or the ingest job's CSV folder. Only the price is required."""
-    return read_declared(spark, panels_path, panel_schema(key), [key, MONTH, PRICE], "the monthly panels")
+    return read_declared(spark, panels_path, panel_schema(key, series), [key, MONTH, PRICE], "the monthly panels")
 
 
 def read_features(spark: SparkSession, features_path: str, key: str = "panel_id") -> DataFrame:
-    """A stored feature table, parsed and checked once for the many fits that read it."""
+    """A stored feature table. CSV is converted to Parquet once, so that each fit scans only what it needs."""
     required = [key, MONTH, PRICE, TARGET_PRICE, TARGET_RETURN, *FEATURE_NAMES]
-    return materialize(read_declared(spark, features_path, feature_table_schema(key), required, "the feature table"))
+    table = read_declared(spark, features_path, feature_table_schema(key), required, "the feature table")
+    return table if is_parquet(spark, features_path) else write_table(table, work_folder(spark, FEATURES), FEATURES)
 
 
 def run_features(spark: SparkSession, panels_path: str, output_dir: str, key: str = "panel_id") -> DataFrame:
@@ -73,20 +77,24 @@ def run_file_load(spark: SparkSession, files_path: str, output_dir: str, aliases
     return accepted
 
 
+def delivered_panels(
+    spark: SparkSession, files_path: str, output_dir: str, aliases: Aliases = None
+) -> tuple[DataFrame, DataFrame]:
+    """Each path's newest accepted file as an unfilled panel on a complete calendar, and the checked files.
+
+    Rejected files and lines are written to ``quarantine``.
+    """
+    files, lines = _check_deliveries(spark, files_path, aliases)
+    write_table(panel_files.quarantine(files, lines), output_dir, "quarantine")
+    months = panel_files.file_months(lines, panel_files.counted_files(files))
+    return complete_months(months, ["file_id"], blank=SERIES).drop("is_added"), files
+
+
 def run_file_features(spark: SparkSession, files_path: str, output_dir: str, aliases: Aliases = None) -> DataFrame:
     """Derive the feature table from the newest accepted version of each delivered CSV file.
 
     A file's header decides which feature groups it gets; the others stay empty.
     Writes ``features`` (CSV) and ``quarantine``. Returns the feature table.
     """
-    files, lines = _check_deliveries(spark, files_path, aliases)
-    months = panel_files.file_months(lines, panel_files.counted_files(files))
-    panels = complete_months(months, ["file_id"], blank=SERIES).drop("is_added")
-    table, _ = run_together(
-        spark,
-        [
-            lambda: write_csv(feature_table(panels, ["file_id"]), output_dir, FEATURES),
-            lambda: write_table(panel_files.quarantine(files, lines), output_dir, "quarantine"),
-        ],
-    )
-    return table
+    panels, _ = delivered_panels(spark, files_path, output_dir, aliases)
+    return write_csv(feature_table(panels, ["file_id"]), output_dir, FEATURES)

@@ -176,9 +176,9 @@ def add_features(panels: DataFrame, keys: Sequence[str], features: Sequence[Feat
     return rows.selectExpr(*panels.columns, *[item.name for item in features if item.name in known])
 
 
-def _columns_by_series(present: Sequence[str]) -> dict[frozenset[str], list[str]]:
+def _columns_by_series(present: Sequence[str], series: Sequence[str]) -> dict[frozenset[str], list[str]]:
     """The series and feature columns among ``present``, grouped by the series they are made from."""
-    made_from = {MONTH: frozenset()} | {name: frozenset([name]) for name in SERIES}
+    made_from = {MONTH: frozenset()} | {name: frozenset([name]) for name in series}
     for feature in FEATURES:
         made_from[feature.name] = frozenset().union(*map(made_from.get, feature.inputs))
     groups: dict[frozenset[str], list[str]] = {}
@@ -188,28 +188,28 @@ def _columns_by_series(present: Sequence[str]) -> dict[frozenset[str], list[str]
     return groups
 
 
-def clean_features(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def clean_features(rows: DataFrame, keys: Sequence[str], series: Sequence[str] = SERIES) -> DataFrame:
     """Drop months without a price, fill series and features forward, then drop incomplete months.
 
     Targets are left as they are. A series without any value in a panel is absent: it and its
     features stay null there and drop no row.
     """
-    groups = _columns_by_series(rows.columns)
+    groups = _columns_by_series(rows.columns, series)
     whole_panel = timeline(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    absent = {f"_no_{name}": F.count(name).over(whole_panel) == 0 for name in SERIES if name in rows.columns}
+    absent = {f"_no_{name}": F.count(name).over(whole_panel) == 0 for name in series if name in rows.columns}
     priced = rows.withColumns(absent).where(F.isnotnull(PRICE))
     filled = forward_fill(priced, keys, [name for names in groups.values() for name in names])
     checks = []
-    for series, names in groups.items():
-        excused = " OR ".join(f"_no_{name}" for name in sorted(series))
+    for sources, names in groups.items():
+        excused = " OR ".join(f"_no_{name}" for name in sorted(sources))
         complete = " AND ".join(f"{name} IS NOT NULL" for name in names)
         checks.append(f"({excused} OR ({complete}))")
     return filled.where(" AND ".join(checks)).drop(*absent)
 
 
-def feature_table(panels: DataFrame, keys: Sequence[str]) -> DataFrame:
+def feature_table(panels: DataFrame, keys: Sequence[str], series: Sequence[str] = SERIES) -> DataFrame:
     """The cleaned table that the models read: series, targets and one column per feature."""
-    return clean_features(add_features(panels, keys), keys)
+    return clean_features(add_features(panels, keys), keys, series)
 
 
 def extend_feature_table(recent: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -106,16 +106,7 @@ def extreme_returns(panels: DataFrame, keys: Sequence[str], threshold: float = 3
     return scored.where(F.abs("zscore") > threshold)
 
 
-def return_alerts(panels: DataFrame, keys: Sequence[str], threshold: float = 3.0, min_history: int = 12) -> DataFrame:
-    """Like ``extreme_returns``, but each month is compared only with the returns that came before it."""
-    history = timeline(keys).rowsBetween(Window.unboundedPreceding, -1)
-    scored = price_returns(panels, keys).withColumns(
-        {"history_count": F.count(RETURN).over(history), "zscore": indicators.zscore(F.col(RETURN), history)}
-    )
-    return scored.where((F.col("history_count") >= min_history) & (F.abs("zscore") > threshold)).drop(PRICE)
-
-
-def _fenced_returns(panels: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fenced_returns(panels: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Returns with their panel's quartiles and the ``side`` of the boxplot fences they lie beyond, if any."""
     returns = price_returns(panels, keys).where(F.isnotnull(RETURN))
     quartiles = F.percentile(RETURN, list(QUARTILES.values())).over(Window.partitionBy(*keys))
@@ -128,22 +119,18 @@ def _fenced_returns(panels: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def boxplot(panels: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Quartiles and whiskers of each panel's returns, and the number of returns beyond the whiskers."""
+def boxplot(fenced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From ``fenced_returns``: each panel's quartiles and whiskers, and the number of returns beyond the whiskers."""
     inside = F.when(F.isnull("side"), F.col(RETURN))
-    return (
-        _fenced_returns(panels, keys)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("return_count"),
-            *[F.first(name).alias(name) for name in QUARTILES],
-            F.min(inside).alias("whisker_low"),
-            F.max(inside).alias("whisker_high"),
-            *[F.count_if(F.col("side") == side).alias(f"{side}_outliers") for side in ("low", "high")],
-        )
+    return fenced.groupBy(*keys).agg(
+        F.count("*").alias("return_count"),
+        *[F.first(name).alias(name) for name in QUARTILES],
+        F.min(inside).alias("whisker_low"),
+        F.max(inside).alias("whisker_high"),
+        *[F.count_if(F.col("side") == side).alias(f"{side}_outliers") for side in ("low", "high")],
     )
 
 
-def boxplot_outliers(panels: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The months and returns that lie beyond the boxplot's fences."""
-    return _fenced_returns(panels, keys).where(F.isnotnull("side")).select(*keys, MONTH, RETURN, "side")
+def boxplot_outliers(fenced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From ``fenced_returns``: the months and returns that lie beyond the fences."""
+    return fenced.where(F.isnotnull("side")).select(*keys, MONTH, RETURN, "side")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricehorizon.columns import PANEL, PRICE
+from pricehorizon.jobs.added_series import run_catalog_exploration
 from pricehorizon.jobs.explore import run_exploration
 from pricehorizon.operators import correlation, distribution, profile
 from pricehorizon.operators.autocorrelation import autocorrelation, partial_autocorrelation
@@ -21,6 +22,11 @@ def explore_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_exploration(spark, table_path(data_dir, "raw_panels"), work_folder(spark, "exploration"))
 
 
+def explore_catalog_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest and exploration for every series that a study's catalog names, with one row of findings each."""
+    return run_catalog_exploration(spark, data_dir, work_folder(spark, "catalog"))
+
+
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Present and missing values of every series, with late starts told apart from later holes."""
     return profile.missing_values(_panels(spark, data_dir), PANEL)
@@ -58,9 +64,9 @@ def price_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boxplot figures of each panel's monthly returns; the months beyond the fences are written out."""
-    panels = _panels(spark, data_dir)
-    write_table(profile.boxplot_outliers(panels, PANEL), work_folder(spark, "boxplot"), "boxplot_outliers")
-    return profile.boxplot(panels, PANEL)
+    fenced = profile.fenced_returns(_panels(spark, data_dir), PANEL)
+    write_table(profile.boxplot_outliers(fenced, PANEL), work_folder(spark, "boxplot"), "boxplot_outliers")
+    return profile.boxplot(fenced, PANEL)
 
 
 def extreme_months(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricehorizon.jobs.explore import run_file_exploration
 from pricehorizon.jobs.features import run_file_features, run_file_load
 from pricehorizon.operators.features import pack_features
 from pricehorizon.runtime import spread, work_folder
@@ -23,3 +24,8 @@ def panel_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def features_from_panel_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature job on each path's newest accepted file, with the 65 features as one array."""
     return pack_features(run_file_features(spark, table_path(data_dir, "panel_files"), work_folder(spark, "files")))
+
+
+def explore_panel_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exploration job on each path's newest accepted file, with the file's headline findings."""
+    return run_file_exploration(spark, table_path(data_dir, "panel_files"), work_folder(spark, "files"))

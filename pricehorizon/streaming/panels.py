@@ -1,54 +1,89 @@
 """Streams over monthly panels, delivered as rows or as CSV files."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricehorizon.columns import MONTH, PANEL, PRICE, SERIES, doubles
 from pricehorizon.models.learner import Model, forecast
-from pricehorizon.operators.features import feature_table
-from pricehorizon.operators.profile import return_alerts
-from pricehorizon.operators.versions import latest_versions
+from pricehorizon.operators.alerts import RETURN_SUMMARY, return_alerts, summarise_returns
+from pricehorizon.operators.features import FEATURE_NAMES, FEATURE_REACH, extend_feature_table, feature_table
 from pricehorizon.runtime import materialize, run_together, spread
 from pricehorizon.sources import panel_files
 from pricehorizon.sources.stored_table import StoredTable
 from pricehorizon.streaming.live_table import LiveTable
 
 
-def _per_panel(
-    panels: DataFrame, series: Sequence[str], table: StoredTable, derive: Callable[[DataFrame], DataFrame]
-) -> LiveTable:
-    """Keep ``derive`` of each panel's whole history in ``table``.
+class _Histories:
+    """The panels' stored months, and for each panel a ``tail`` of fixed size from which later months go on.
 
-    The histories, at most one row per calendar month, live in Spark's state store. It hands a
-    batch only the panels that changed, with late months already among the others.
+    The months themselves are read again only for a panel whose tail does not fit what has arrived.
+    Tails are written last, so a batch that is replayed finds those it found the first time.
     """
-    histories = panels.groupBy(*PANEL).agg(F.collect_set(F.struct(MONTH, *series)).alias("months"))
 
-    def merge(batch: str, changed: DataFrame) -> None:
-        table.synchronise(batch, derive(changed.select(*PANEL, F.inline("months"))), scope=changed.select(*PANEL))
-
-    return LiveTable(table, histories, merge)
+    def __init__(self, table: StoredTable, series: Sequence[str], tail: str):
+        self.series = series
+        months = f"panel_id bigint, {MONTH} date, {doubles(series)}"
+        self.months = StoredTable(table.spark, f"{table.folder}_months", months, (*PANEL, MONTH), dated_by=MONTH)
+        self.tails = StoredTable(table.spark, f"{table.folder}_tails", f"panel_id bigint, newest date, {tail}", PANEL)
+
+    def take_in(self, batch: str, arrived: DataFrame, fits_tail: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Store a batch. Returns the tails that it continues, their new months, and all months of its other panels."""
+        arrived = arrived.select(*PANEL, MONTH, *self.series).distinct()
+        self.months.upsert(batch, arrived)
+        tails = self.tails.read(matching=arrived.select(*PANEL).distinct())
+        follows_on = F.coalesce((F.col(MONTH) > F.col("newest")) & fits_tail, F.lit(False))
+        verdicts = arrived.join(tails, list(PANEL), "left").groupBy(*PANEL).agg(F.every(follows_on).alias("follows_on"))
+        verdicts = materialize(verdicts)
+        continued, others = (verdicts.where(F.col("follows_on") == fits).select(*PANEL) for fits in (True, False))
+        whole = arrived.limit(0) if others.isEmpty() else self.months.read(matching=others)
+        return tails.join(continued, list(PANEL)), arrived.join(continued, list(PANEL)), whole
 
 
 def live_return_alerts(panels: DataFrame, output_dir: str) -> LiveTable:
     """The months whose return was extreme against the panel's past. A late month can add or retract alerts."""
     schema = f"panel_id bigint, {MONTH} date, return_1m double, history_count bigint, zscore double"
-    alerts = StoredTable(panels.sparkSession, f"{output_dir}/return_alerts", schema, (*PANEL, MONTH))
-    return _per_panel(panels, [PRICE], alerts, lambda months: return_alerts(months, PANEL))
+    alerts = StoredTable(panels.sparkSession, f"{output_dir}/return_alerts", schema, (*PANEL, MONTH), dated_by=MONTH)
+    histories = _Histories(alerts, [PRICE], RETURN_SUMMARY)
+
+    def merge(batch: str, arrived: DataFrame) -> None:
+        tails, appended, whole = histories.take_in(batch, arrived, F.lit(True))
+        months = materialize(appended.unionByName(whole).join(tails.drop("newest"), list(PANEL), "left"))
+        alerts.synchronise(batch, return_alerts(months, PANEL), scope=months.select(*PANEL, MONTH))
+        histories.tails.upsert(batch, summarise_returns(months, PANEL))
+
+    return LiveTable(alerts, panels, merge)
 
 
 def live_forecasts(panels: DataFrame, model: Model, output_dir: str) -> LiveTable:
-    """Each panel's three-month price forecast from its newest complete month, by a model that stays fixed."""
+    """Each panel's three-month price forecast from its newest complete month, by a model that stays fixed.
+
+    A panel's tail holds its last feature row and the months that later features look back to.
+    """
     schema = f"panel_id bigint, {MONTH} date, target_date date, current_price double, predicted_price double"
     newest = StoredTable(panels.sparkSession, f"{output_dir}/newest_forecasts", schema, PANEL)
+    carried = (*SERIES, *FEATURE_NAMES)
+    tail = f"recent array<struct<{MONTH} date, {doubles(SERIES)}>>, last struct<{MONTH} date, {doubles(carried)}>"
+    histories = _Histories(newest, SERIES, tail)
+    # A series that starts only now makes the earlier feature rows incomplete.
+    starts_no_series = F.expr(" AND ".join(f"({name} IS NULL OR last.{name} IS NOT NULL)" for name in SERIES))
+    age = F.row_number().over(Window.partitionBy(*PANEL).orderBy(F.desc(MONTH)))
+
+    def merge(batch: str, arrived: DataFrame) -> None:
+        tails, appended, whole = map(materialize, histories.take_in(batch, arrived, starts_no_series))
+        recent = tails.select(*PANEL, F.inline("recent")).unionByName(appended)
+        extended = extend_feature_table(recent, tails.select(*PANEL, "last.*"), PANEL)
+        last_rows = materialize(extended.unionByName(feature_table(whole, PANEL)).withColumn("age", age).where("age = 1"))
+        newest.synchronise(batch, forecast(model, last_rows), scope=arrived.select(*PANEL).distinct())
 
-    def newest_forecast(months: DataFrame) -> DataFrame:
-        forecasts = forecast(model, feature_table(months, PANEL))
-        return latest_versions(forecasts, PANEL, MONTH, [MONTH, "target_date", "current_price", "predicted_price"])
+        last = last_rows.select(*PANEL, F.struct(MONTH, *carried).alias("last"))
+        aged = recent.unionByName(whole).join(last, list(PANEL)).withColumn("age", age)
+        needed = aged.where(f"age <= {FEATURE_REACH} OR {MONTH} = last.{MONTH}").groupBy(*PANEL, "last")
+        new_tails = needed.agg(F.max(MONTH).alias("newest"), F.collect_list(F.struct(MONTH, *SERIES)).alias("recent"))
+        histories.tails.synchronise(batch, new_tails, scope=arrived.select(*PANEL).distinct())
 
-    return _per_panel(panels, SERIES, newest, newest_forecast)
+    return LiveTable(newest, panels, merge)
 
 
 def quarantine_table(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -68,6 +103,7 @@ def live_file_months(deliveries: DataFrame, output_dir: str) -> LiveTable:
         f"{output_dir}/file_months",
         f"file_path string, {MONTH} date, file_id bigint, {doubles(SERIES)}",
         ("file_path", MONTH),
+        dated_by=MONTH,
     )
 
     def merge(batch: str, files: DataFrame) -> None:

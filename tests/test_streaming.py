@@ -1,6 +1,7 @@
 """Streams end with the batch result although rows arrive shuffled and a run is killed within a batch."""
 
 import random
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,16 +13,19 @@ from pricehorizon.models.elastic_net import LinearModel
 from pricehorizon.models.learner import forecast
 from pricehorizon.operators.features import feature_table
 from pricehorizon.plans import linear, streams, streams_sql
+from pricehorizon.sources.stored_table import StoredTable
 from pricehorizon.sources.tables import read_table
 from pricehorizon.streaming.panels import live_return_alerts, quarantine_table
 from pricehorizon.streaming.replay import replay_table
 from tests.awkward_tables import all_tables
 from tests.support import (
+    NAN,
     assert_same_rows,
     frame,
     moment,
     month,
     panel_records,
+    random_walk,
     sql_frame,
     stop_before_writing,
     tuples,
@@ -77,6 +81,21 @@ def test_streamed_forecasts_equal_the_stored_models_scores(spark, small_data):
     assert_same_rows(found, newest_per_panel(frame(linear.saved_model_scoring(spark, small_data)))[found.columns])
 
 
+@pytest.mark.parametrize("table", ["return_alerts", "newest_forecasts"])
+def test_appended_months_need_no_history(spark, deliver, features_path, tmp_path, table):
+    prices = random_walk(1, 60)
+    prices[25:42], prices[57:] = NAN, 300
+    months = panel_records(1, price=prices, oil=random_walk(2, 60))
+    run_linear_fit(spark, features_path, str(tmp_path))
+    deliver(table, raw_panels=months[:40])
+    with mock.patch.object(StoredTable, "read", autospec=True, side_effect=StoredTable.read) as read:
+        found = frame(deliver(table, raw_panels=months[40:]))
+    assert not any(call.args[0].folder.endswith("_months") for call in read.call_args_list)
+    assert len(found) and not (tmp_path / f"{table}_checkpoint" / "state").exists()
+    run_linear_fit(spark, features_path, str(tmp_path / "at once"))
+    assert_same_rows(found, frame(run_stream(spark, str(tmp_path / "in"), str(tmp_path / "at once"), table)))
+
+
 def test_a_late_month_retracts_an_alert(deliver):
     months = panel_records(1, price=[10, *[100, 101] * 8, 120])
     assert tuples(deliver("return_alerts", raw_panels=months[1:]), MONTH) == [(month(17),)]
