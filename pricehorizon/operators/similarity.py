@@ -1,7 +1,7 @@
 """Finding the series that move almost together, without comparing every pair.
 
 The correlation of two centred series is the cosine of their angle, so random hyperplanes put
-close series into the same hash bucket (Charikar, 2002). Only series that share a bucket are
+close series into the same hash bucket (Charikar, 2002). Only series that share buckets are
 compared, and each of those exactly: a reported pair is always right, but a pair can be missed.
 """
 
@@ -9,10 +9,11 @@ import functools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched, count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricehorizon.columns import MONTH
@@ -24,53 +25,83 @@ from pricehorizon.runtime import materialize, spread
 
 # Every row of a bucket meets all the others, so a bucket is split early.
 _MEMBERS_PER_SALT = 200
+_SERIES_AT_ONCE = 200
+# Unrelated series often share one bucket by chance, and seldom two.
+_MEETINGS = 2
+# Sparser series are hashed as if they had this share of their months; the bands would grow without bound.
+_LEAST_COVERAGE = 0.45
 
 
 @dataclass(frozen=True)
 class _Hashing:
-    """Hashes ``bands`` signatures of ``bits`` bits from each ``span``-month stretch that starts every ``step``."""
+    """Hashes signatures of ``bits`` bits from overlapping stretches of months.
 
-    span: int
-    step: int
+    Series cover different years, so the stretches are laid such that any ``min_months`` contain one.
+    ``least_coverage`` is that of the sparsest series, which any other must still be able to meet.
+    """
+
+    min_months: int
+    min_correlation: float
+    recall: float
     bits: int
-    bands: int
+    least_coverage: float
     seed: int
 
-    @classmethod
-    def sized(cls, series: int, min_months: int, min_correlation: float, recall: float, seed: int) -> "_Hashing":
-        """Enough bits to keep buckets nearly empty, and enough bands for a borderline pair to meet in one stretch.
+    @property
+    def step(self) -> int:
+        return max(1, self.min_months * 2 // 5)
+
+    @property
+    def span(self) -> int:
+        return self.min_months - self.step
+
+    def bands(self, coverage: float) -> int:
+        """How many signatures a series needs so that a borderline pair meets often enough.
 
-        Series cover different years, so stretches overlap such that any ``min_months`` contain one.
+        Months that only one of two series has shrink their cosine by the root of both coverages. In
+        return they need longer to share ``min_months``, and so have more stretches in common.
         """
-        bits = math.ceil(math.log2(max(series, 2))) + 4
-        meets = (1 - math.acos(min_correlation) / math.pi) ** bits
-        step = max(1, min_months * 2 // 5)
-        return cls(min_months - step, step, bits, math.ceil(-math.log(1 - recall) / meets), seed)
+        shared = max(coverage, _LEAST_COVERAGE) * max(self.least_coverage, _LEAST_COVERAGE)
+        meets = (1 - math.acos(self.min_correlation * math.sqrt(shared)) / math.pi) ** self.bits
+        stretches = (self.min_months / shared - self.span) / self.step
+        expected = next(mean for mean in count(1, 0.1) if 1 - _poisson_below(_MEETINGS, mean) >= self.recall)
+        return math.ceil(expected / (meets * stretches))
 
     def buckets(self, histories: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The buckets of each history: by stretch, and as a whole (stretch -1) for the sake of sparse ones."""
+        most_bands = self.bands(self.least_coverage)
 
         @functools.cache
         def plane_row(month: int) -> np.ndarray:
-            return np.random.default_rng([self.seed, month]).standard_normal(self.bands * self.bits)
+            return np.random.default_rng([self.seed, month]).standard_normal(most_bands * self.bits, np.float32)
 
-        powers, band_numbers = 1 << np.arange(self.bits), np.arange(self.bands) << self.bits
-        for batch in histories:
+        powers, band_numbers = 1 << np.arange(self.bits), np.arange(most_bands) << self.bits
+        for rows in batched((row for batch in histories for row in batch.itertuples(index=False)), _SERIES_AT_ONCE):
             found = []
-            for history_no, first, values in batch.itertuples(index=False):
-                present = np.flatnonzero(~np.isnan(values))
+            for history_no, first, values, coverage in rows:
+                present, bands = np.flatnonzero(~np.isnan(values)), min(self.bands(coverage), most_bands)
                 months, values = first + present, values[present]
-                planes = np.stack([plane_row(int(month)) for month in months])
-                stretches = {-1: months >= first}
+                planes = np.stack([plane_row(int(month))[: bands * self.bits] for month in months], dtype=float)
+                stretches = {-1: slice(None)}
                 for start in range((first - self.span) // self.step * self.step, months[-1], self.step):
-                    stretches[start] = (months >= start) & (months < start + self.span)
+                    stretches[start] = slice(*np.searchsorted(months, [start, start + self.span]))
                 for stretch, inside in stretches.items():
-                    if 2 * inside.sum() >= self.span and np.ptp(values[inside]) > 0:
+                    if 3 * len(values[inside]) > self.span and np.ptp(values[inside]) > 0:
                         sides = (values[inside] - values[inside].mean()) @ planes[inside] > 0
-                        found.append((history_no, stretch, sides.reshape(self.bands, -1) @ powers + band_numbers))
+                        found.append((history_no, stretch, sides.reshape(bands, -1) @ powers + band_numbers[:bands]))
             yield pd.DataFrame(found, columns=["history_no", "stretch", "buckets"])
 
 
+def _poisson_below(limit: int, mean: float) -> float:
+    return math.exp(-mean) * sum(mean**hits / math.factorial(hits) for hits in range(limit))
+
+
+def _coverage(values: str) -> Column:
+    """The share of a history's values that another follows. Scattered gaps lower it; one long gap hardly does."""
+    followed = F.filter(values, lambda value, place: value.isNotNull() & F.get(values, place + 1).isNotNull())
+    return (F.size(followed) + 1) / F.size(F.array_compact(values))
+
+
 def _histories(monthly: DataFrame, key: str, value: str, min_months: int) -> DataFrame:
     """One row per series that is long enough and not constant: its values by month, and their fingerprint."""
     return (
@@ -87,8 +118,8 @@ def _histories(monthly: DataFrame, key: str, value: str, min_months: int) -> Dat
 
 
 def _candidates(distinct: DataFrame, hashing: _Hashing) -> DataFrame:
-    """Pairs of histories that share a bucket, and each history that several series have, paired with itself."""
-    hashed = spread(distinct.select("history_no", "first", "values"), ["history_no"]).mapInPandas(
+    """Pairs of histories that share buckets, and each history that several series have, paired with itself."""
+    hashed = spread(distinct.select("history_no", "first", "values", "coverage"), ["history_no"]).mapInPandas(
         hashing.buckets, "history_no bigint, stretch int, buckets array<bigint>"
     )
     members = materialize(hashed).select("history_no", "stretch", F.explode("buckets").alias("bucket"))
@@ -100,7 +131,8 @@ def _candidates(distinct: DataFrame, hashing: _Hashing) -> DataFrame:
         rows_per_salt=_MEMBERS_PER_SALT,
     )
     copied = distinct.where("copies > 1").selectExpr("history_no AS history_no_a", "history_no AS history_no_b")
-    return meetings.where("history_no_a < history_no_b").select(*copied.columns).distinct().unionByName(copied)
+    met = meetings.where("history_no_a < history_no_b").groupBy(*copied.columns).count()
+    return met.where(F.col("count") >= _MEETINGS).drop("count").unionByName(copied)
 
 
 def _compare(candidates: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -128,16 +160,20 @@ def correlated_pairs(
 ) -> DataFrame:
     """Pairs ``key_a < key_b`` whose monthly values correlate at least so much over at least so many months.
 
-    ``recall`` is the chance of finding a pair that only just qualifies; closer or longer pairs fare
-    better. Series with identical histories are hashed and compared as one.
+    ``recall`` is the chance of finding a pair that only just qualifies, as long as gaps leave its
+    series about half their months; closer or longer pairs fare better. Series with identical
+    histories are hashed and compared as one.
     """
     histories = materialize(_histories(monthly, key, value, min_months))
     distinct = materialize(
         histories.groupBy("fingerprint")
         .agg(F.first("first").alias("first"), F.first("values").alias("values"), F.count("*").alias("copies"))
-        .withColumn("history_no", F.monotonically_increasing_id())
+        .withColumns({"history_no": F.monotonically_increasing_id(), "coverage": _coverage("values")})
     )
-    hashing = _Hashing.sized(distinct.count(), min_months, min_correlation, recall, seed)
+    series, least_coverage = distinct.agg(F.count("*"), F.min("coverage")).first()
+    # Enough bits to keep the buckets nearly empty.
+    bits = math.ceil(math.log2(max(series, 2))) + 5
+    hashing = _Hashing(min_months, min_correlation, recall, bits, least_coverage or 1.0, seed)
     pairs = _compare(_candidates(distinct, hashing), distinct).where(
         (F.col("pair_count") >= min_months) & (F.col("correlation") >= min_correlation)
     )
