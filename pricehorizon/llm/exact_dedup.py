@@ -30,6 +30,8 @@ _STATE_SETTINGS = {
     f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE}.rocksdb.boundedMemoryUsage": "true",
+    # Otherwise every partition's store reserves megabytes of disk, however little it holds.
+    f"{_STATE}.rocksdb.allowFAllocate": "false",
 }
 # Up to this many files are picked out by name when texts are fetched; beyond it all are scanned.
 _MAX_NAMED_FILES = 1000
