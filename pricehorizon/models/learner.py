@@ -4,15 +4,16 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from statistics import fmean
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricehorizon.columns import MONTH, TARGET_RETURN
 from pricehorizon.functions.arithmetic import price_after
 from pricehorizon.operators.scoring import with_outcomes
-from pricehorizon.operators.splits import Period, fold_members
+from pricehorizon.operators.splits import Fold, Period, fold_members
 from pricehorizon.runtime import run_together
 
 # With more rows per core than this, one fit keeps a cluster busy on its own.
@@ -104,6 +105,16 @@ def out_of_fold(period: Period, fold_models: Mapping[str, Sequence[Model]]) -> D
     return reduce(DataFrame.unionByName, parts)
 
 
+def baseline_mse(period: Period) -> float:
+    """The mean over the folds, of which there must be some, of the error of predicting the mean fit target."""
+
+    def error(fold: Fold) -> Column:
+        fit, validate = (F.when(part.condition, F.col(TARGET_RETURN)) for part in (fold.fit, fold.validate))
+        return F.var_pop(validate) + (F.avg(validate) - F.avg(fit)) ** 2
+
+    return fmean(period.rows.agg(*map(error, period.folds())).first())
+
+
 def score_folds(period: Period, fold_models: Sequence[Model]) -> DataFrame:
     """Per fold: its size, span and ``fold_mse``, the ``baseline_mse`` of predicting its mean fit target,
     and as ``cv_mse`` the unweighted mean over the folds."""

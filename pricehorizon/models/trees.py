@@ -6,13 +6,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark import SparkContext
 from pyspark.ml import Estimator, PredictionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricehorizon.columns import TARGET_RETURN
+from pricehorizon.models.leaf_limit import limit_leaves
 from pricehorizon.models.learner import Learner, fit_together
 from pricehorizon.operators.features import FEATURE_NAMES
 from pricehorizon.operators.splits import Period
@@ -23,8 +25,10 @@ SELECTED_FEATURES = 15
 _VECTOR = "_features"
 _PREDICTION = "_prediction"
 
-# A fit runs a job per tree level, and tasks smaller than this cost more to start than to run.
-_MIN_TASK_ROWS = 8_000
+# A fit runs a job per tree level, so small tasks cost more to start than to run. Tasks have the
+# least size until there are plenty of them, and then grow to the greatest.
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 8_000, 250_000
+_PLENTY_OF_TASKS = 256
 
 # After its first tree, MLlib fits the gradient of the squared error, which is twice the residual.
 _GRADIENT_SCALE = 2
@@ -36,6 +40,17 @@ def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn(_VECTOR, array_to_vector(F.expr(f"array({values})")))
 
 
+def _examples(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return _with_vector(rows, features).select(_VECTOR, TARGET_RETURN)
+
+
+def _in_fixed_order(examples: DataFrame, size: int) -> DataFrame:
+    """MLlib draws its samples by partition and position, so both are made to depend on the content alone."""
+    tasks = max(min(math.ceil(size / _MIN_TASK_ROWS), _PLENTY_OF_TASKS), math.ceil(size / _MAX_TASK_ROWS))
+    keyed = examples.withColumn("_content", F.xxhash64(_VECTOR, TARGET_RETURN))
+    return keyed.repartition(tasks, "_content").sortWithinPartitions("_content").drop("_content")
+
+
 @dataclass(frozen=True)
 class TreeModel:
     """A fitted MLlib ensemble together with the names of its inputs."""
@@ -49,6 +64,21 @@ class TreeModel:
         return predicted.drop(_VECTOR).withColumnRenamed(_PREDICTION, output)
 
 
+class BoostedModel(TreeModel):
+    """A fitted booster. Its first trees are what a fit with fewer trees would have given."""
+
+    def errors_by_trees(self, rows: DataFrame) -> list[float]:
+        """The mean squared error on ``rows`` after each tree, all from one pass."""
+        return self.ensemble.evaluateEachIteration(_examples(rows, self.features), "squared")
+
+    def first_trees(self, count: int) -> "BoostedModel":
+        """The booster cut off after ``count`` trees."""
+        jvm, whole = SparkContext._jvm, self.ensemble._java_obj
+        parts = whole.trees()[:count], whole.treeWeights()[:count]
+        shorter = jvm.org.apache.spark.ml.regression.GBTRegressionModel(whole.uid(), *parts, whole.numFeatures())
+        return BoostedModel(self.features, self.ensemble._copyValues(GBTRegressionModel(shorter)))
+
+
 @dataclass(frozen=True)
 class _TreeLearner(Learner):
     features: Sequence[str] = FEATURE_NAMES
@@ -61,8 +91,8 @@ class _TreeLearner(Learner):
         # MLlib checkpoints its residuals only when the session has a checkpoint folder.
         shared_folder(period.table.sparkSession)
         estimator = self.estimator().setParams(featuresCol=_VECTOR, labelCol=TARGET_RETURN, predictionCol=_PREDICTION)
-        examples = _with_vector(period.rows, self.features).select(_VECTOR, TARGET_RETURN)
-        return TreeModel(self.features, estimator.fit(examples.coalesce(math.ceil(period.size / _MIN_TASK_ROWS))))
+        examples = _in_fixed_order(_examples(period.rows, self.features), period.size)
+        return TreeModel(self.features, estimator.fit(examples))
 
     def fit_each(self, periods: Sequence[Period]) -> list[TreeModel]:
         if not periods:
@@ -75,8 +105,8 @@ class _TreeLearner(Learner):
 class Booster(_TreeLearner):
     """Gradient-boosted regression trees with squared error, limited in depth and optionally in leaves.
 
-    ``max_leaves`` is enforced by requiring that share of the rows in every leaf.
-    ``row_share`` is drawn per tree and ``feature_share`` per split.
+    With ``max_leaves``, trees grow no deeper than that many leaves need and then lose their weakest
+    splits. ``row_share`` is drawn per tree and ``feature_share`` per split.
     """
 
     trees: int = 200
@@ -88,16 +118,25 @@ class Booster(_TreeLearner):
     max_leaves: int | None = None
     seed: int = 42
 
+    @property
+    def depth(self) -> int:
+        """The depth to which the trees grow."""
+        return min(self.max_depth, (self.max_leaves - 1).bit_length()) if self.max_leaves else self.max_depth
+
+    def fit(self, period: Period) -> BoostedModel:
+        ensemble = super().fit(period).ensemble
+        if self.max_leaves:
+            ensemble = limit_leaves(period.table.sparkSession, ensemble, self.max_leaves)
+        return BoostedModel(self.features, ensemble)
+
     def estimator(self) -> GBTRegressor:
-        limits_leaves = self.max_leaves is not None and self.max_leaves < 2**self.max_depth
         return GBTRegressor(
             maxIter=self.trees,
             stepSize=self.learning_rate / _GRADIENT_SCALE,
-            maxDepth=self.max_depth,
+            maxDepth=self.depth,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
             minInstancesPerNode=self.min_leaf_rows,
-            minWeightFractionPerNode=1 / (self.max_leaves + 0.5) if limits_leaves else 0.0,
             seed=self.seed,
         )
 
