@@ -10,7 +10,20 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from pricehorizon.jobs import baseline, end_to_end, explore, features, ingest, per_panel, refresh, streams, training
+from pricehorizon.jobs import (
+    added_series,
+    baseline,
+    end_to_end,
+    explore,
+    features,
+    ingest,
+    per_panel,
+    point_in_time,
+    refresh,
+    scoring,
+    streams,
+    training,
+)
 from pricehorizon.models.suite import Recipe
 from pricehorizon.models.tuning import Budget, Range
 from pricehorizon.plans.catalog import QUERIES
@@ -38,12 +51,18 @@ JOBS: dict[str, Callable] = {
     "load-files": features.run_file_load,
     "file-features": features.run_file_features,
     "explore": explore.run_exploration,
+    "explore-files": explore.run_file_exploration,
+    "explore-catalog": added_series.run_catalog_exploration,
+    "evaluate-series": added_series.run_series_evaluation,
     "train": training.run_training,
     "forecast": training.run_forecast,
+    "save-models": scoring.run_suite_fit,
+    "score-files": scoring.run_file_scoring,
     "save-linear-model": training.run_linear_fit,
     "baseline-forecast": baseline.run_baseline_forecast,
     "baseline-validation": baseline.run_validation,
     "backtest": baseline.run_year_backtest,
+    "point-in-time-backtest": point_in_time.run_point_in_time_backtest,
     "outlook": baseline.run_outlook,
     "panel-elastic-nets": per_panel.run_panel_elastic_nets,
     "upsert-macro": refresh.run_macro_upsert,
@@ -58,6 +77,8 @@ JOBS: dict[str, Callable] = {
 _OPTIONS = {
     "key": {"help": "the column that identifies a panel: panel_id, or study_id after the ingest job"},
     "aliases": {"type": json.loads, "help": 'header names to read as series, such as {"Brent": "oil"}'},
+    "series": {"nargs": "+", "metavar": "NAME", "help": "the series of a panel; default: the usual twelve"},
+    "models": {"help": "the folder that save-models wrote"},
     "gap": {"type": int, "help": "months to leave out before each validation or holdout period; default 0"},
     "stage": {"choices": list(end_to_end.STAGES), "help": "run only this stage"},
     "year": {"type": int, "help": "the calendar year to forecast"},
@@ -67,7 +88,20 @@ _OPTIONS = {
     "table": {"choices": list(streams.LIVE_TABLES), "help": "the table to keep current"},
     "every": {"help": "keep running with this pause between batches, such as '5 minutes'"},
 }
-_SEARCH_PARAMETERS = {"budget": lambda budget: budget, "recipe": Recipe}
+
+
+def _add_recipe_options(command: argparse.ArgumentParser) -> None:
+    trees = [Budget.trees.low, Budget.trees.high]
+    command.add_argument("--trials", type=int, default=Budget.trials, help="settings to try per booster")
+    command.add_argument("--trees", type=int, nargs=2, default=trees, metavar=("FEWEST", "MOST"))
+    command.add_argument("--families", type=int, default=Budget.families, help="fits per fold that the trials share")
+    command.add_argument("--untuned", action="store_true", help="use the boosters' default settings without a search")
+    command.add_argument("--correction-weight", type=float, help="a fixed momentum weight in place of its search")
+
+
+def _pop_recipe(options: dict) -> Recipe:
+    budget = Budget(options.pop("trials"), Range(*options.pop("trees"), log=True), options.pop("families"))
+    return Recipe(None if options.pop("untuned") else budget, correction_weight=options.pop("correction_weight", None))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -80,10 +114,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("input", metavar=source.name.upper())
         command.add_argument("output", metavar="OUTPUT_DIR")
         for option in options:
-            if option.name in _SEARCH_PARAMETERS:
-                trees = [Budget.trees.low, Budget.trees.high]
-                command.add_argument("--trials", type=int, default=Budget.trials, help="settings to try per booster")
-                command.add_argument("--trees", type=int, nargs=2, default=trees, metavar=("FEWEST", "MOST"))
+            if option.name == "recipe":
+                _add_recipe_options(command)
             elif option.name in _OPTIONS:
                 required = option.default is option.empty
                 command.add_argument(f"--{option.name}", required=required, **_OPTIONS[option.name])
@@ -95,9 +127,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser = _parser()
     options = {name: value for name, value in vars(parser.parse_args(arguments)).items() if value is not None}
     job, source, output_dir = JOBS[options.pop("job")], options.pop("input"), options.pop("output")
-    for name in _SEARCH_PARAMETERS.keys() & inspect.signature(job).parameters:
+    if "recipe" in inspect.signature(job).parameters:
         try:
-            options[name] = _SEARCH_PARAMETERS[name](Budget(options.pop("trials"), Range(*options.pop("trees"))))
+            options["recipe"] = _pop_recipe(options)
         except ValueError as problem:
             parser.error(str(problem))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -7,7 +7,7 @@ moments, so the 1,500 fits of a search cost one pass over the data instead of on
 
 import datetime
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -165,7 +165,10 @@ class Setting(NamedTuple):
 
 @dataclass(frozen=True)
 class SearchResult:
-    """Every setting tried, the best of them and its refit. Without folds the default setting is fitted."""
+    """Every setting tried, the best of them and its refit. Without folds the default setting is fitted.
+
+    The model counts as converged only if every fit of the search did.
+    """
 
     settings: Sequence[Setting]
     best: Setting | None
@@ -193,7 +196,7 @@ class ElasticNetSearch(Learner):
         scaling = whole.scaling(self.features)
         strongest_pull = np.abs(_Problem(whole.mean_products(scaling)).pull).max()
         scaled = [(fit.mean_products(scaling), validate.mean_products(scaling)) for fit, validate in folds]
-        settings = []
+        settings, converged = [], True
         for percent in self.l1_percents:
             ratio = percent / 100
             path = strongest_pull / ratio * self.smallest_share ** np.linspace(0, 1, self.penalties)
@@ -201,11 +204,12 @@ class ElasticNetSearch(Learner):
             for fit, validate in scaled:
                 problem = _Problem(fit)
                 for step, penalty in enumerate(path):
-                    problem.solve(penalty, ratio)
+                    converged &= problem.solve(penalty, ratio)
                     errors[step] += problem.error_on(validate) / len(folds)
             settings += [Setting(percent, step, float(path[step]), float(errors[step])) for step in range(len(path))]
         best = min(settings, key=lambda setting: setting.cv_mse)
-        return SearchResult(settings, best, ElasticNet(self.features, best.penalty, best.l1_percent / 100).solve(whole))
+        model = ElasticNet(self.features, best.penalty, best.l1_percent / 100).solve(whole)
+        return SearchResult(settings, best, replace(model, converged=model.converged and converged))
 
     def search_each(self, periods: Sequence[Period]) -> list[SearchResult]:
         """One search per period, all from a single pass over their table."""
@@ -226,6 +230,7 @@ class MonthlyRefits:
 
     features: Sequence[str]
     fits: Sequence[tuple[datetime.date, int, LinearModel]]
+    month_column: str = MONTH
 
     @classmethod
     def of(cls, learner: ElasticNet, split: Split) -> "MonthlyRefits":
@@ -241,10 +246,11 @@ class MonthlyRefits:
             (month, size, fit.intercept, np.nan_to_num(fit.scaling.means), fit.weights * fit.scaling.factors)
             for month, size, fit in self.fits
         ]
-        schema = f"{MONTH} date, fit_rows bigint, _intercept double, _means array<double>, _slopes array<double>"
+        figures = "fit_rows bigint, _intercept double, _means array<double>, _slopes array<double>"
+        models = small_table(rows.sparkSession, records, f"{self.month_column} date, {figures}")
         terms = [f"coalesce((`{name}` - _means[{i}]) * _slopes[{i}], 0D)" for i, name in enumerate(self.features)]
         return (
-            rows.join(F.broadcast(small_table(rows.sparkSession, records, schema)), MONTH)
+            rows.join(F.broadcast(models), self.month_column)
             .withColumn(output, F.expr(" + ".join(["_intercept", *terms])))
             .drop("_intercept", "_means", "_slopes")
         )

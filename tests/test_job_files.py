@@ -118,6 +118,9 @@ def test_the_command_line_passes_options_on(command, monkeypatch):
 
     monkeypatch.setitem(cli.JOBS, "record", job)
     command("record", "a", "b", "--year", 2024, "--trials", 5, "--trees", 10, 20)
-    assert calls == [("a", "b", 2024, "panel_id", Recipe(Budget(5, Range(10, 20))))]
+    assert calls == [("a", "b", 2024, "panel_id", Recipe(Budget(5, Range(10, 20, log=True))))]
+    command("record", "a", "b", "--year", 2024)
+    command("record", "a", "b", "--year", 2024, "--untuned", "--correction-weight", 0)
+    assert [call[-1] for call in calls[1:]] == [Recipe(), Recipe(budget=None, correction_weight=0)]
     with pytest.raises(SystemExit):
         command("record", "a", "b", "--year", 2024, "--trials", 1)
