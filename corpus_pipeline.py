@@ -18,8 +18,8 @@ from pricehorizon.llm.segmentation import sample_segmentations
 from pricehorizon.runtime import get_session, work_folder
 from pricehorizon.sources.folders import is_finished
 
-# Below this score, hardly any n-gram of a text is common in its nearest language.
-MIN_LANGUAGE_SCORE = 0.2
+# Prose in a learned language scores 0.7 or more; another language or encoded data scores about 0.3.
+MIN_LANGUAGE_SCORE = 0.6
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
