@@ -37,13 +37,17 @@ class BlockIndex:
         A window that hits a crowded block has one row, whose ``source_id`` and ``source_position`` are null.
         """
         partitions = partitions_for(texts, F.length("text"), _TEXT_BYTES_PER_PARTITION)
-        packed = texts.mapInArrow(lambda rows: self._pack(rows, partitions), "share int, is_probe boolean, entries binary")
+        # Sorted, a task that is run again after a loss forms the same chunks and sends the same parcels.
+        packed = texts.sortWithinPartitions("doc_id").mapInArrow(
+            lambda rows: self._pack(rows, partitions), "share int, is_probe boolean, entries binary"
+        )
         dealt = packed.repartitionById(partitions, "share").sortWithinPartitions("is_probe")
         return dealt.mapInArrow(self._look_up, "doc_id long, position int, source_id long, source_position int")
 
     def _pack(self, batches: Iterable[pa.RecordBatch], partitions: int) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _TEXT_BYTES_PER_CHUNK, max_rows=10_000):
-            windows = [rolling_hashes(word_hashes(text.split()), self.block_words) for text in chunk["text"].to_pylist()]
+            words = (word_hashes(text.split()) for text in chunk["text"].to_pylist())
+            windows = [rolling_hashes(hashed, self.block_words) for hashed in words]
             counts, hashes = np.array([len(found) for found in windows]), np.concatenate(windows)
             entries = np.empty(len(hashes), _ENTRY)
             entries["key"], entries["position"] = hashes, ranges(np.zeros_like(counts), counts)

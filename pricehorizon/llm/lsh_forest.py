@@ -56,8 +56,8 @@ class LshForest:
         entries = signed.dropna(subset="paths").select("doc_id", "paths", tree).select("doc_id", path)
         # Equal paths are ordered differently in every tree, and ranges can split any number of them.
         order = [F.col("path"), F.xxhash64("path", "doc_id")]
-        in_order = entries.repartitionByRange(shuffle_partitions(signed.sparkSession), *order).sortWithinPartitions(order)
-        return in_order.mapInArrow(self._walk, "doc_id long, leaf long, region long")
+        in_ranges = entries.repartitionByRange(shuffle_partitions(signed.sparkSession), *order)
+        return in_ranges.sortWithinPartitions(order).mapInArrow(self._walk, "doc_id long, leaf long, region long")
 
     def _sign(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         multipliers = scramble(np.arange(self.trees * FULL_DEPTH, dtype=np.uint64)).astype(np.uint32) | 1

@@ -102,7 +102,7 @@ class NearDuplicates:
         return members.groupBy("block").applyInArrow(spanning_links, "doc_id long, smallest long")
 
     def _contenders(self, crowds: DataFrame, texts: DataFrame) -> DataFrame:
-        """The members that share enough with their crowd, with their ``size`` and the shingles that are their ``own``."""
+        """The members that share enough with their crowd, with their ``size`` and their ``own`` shingles."""
 
         def shingled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in chunks(batches):

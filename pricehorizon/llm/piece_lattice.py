@@ -16,6 +16,9 @@ _SPACE_MARK = "\u2581"
 # Any normalisation that loses information changes this text.
 _FRAGILE_TEXT = " A\t\ufb01  "
 
+# Groups of positions, each with the ids of pieces that start there.
+_Matches = list[tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -136,7 +139,7 @@ class Lattice:
         tails = np.split(taken.take(places).astype(np.intp), np.searchsorted(places, self._text_edges[1:-1]))
         return [np.concatenate(parts) for parts in zip(prefixes, tails)]
 
-    def _link(self, vocabulary: Vocabulary, matches: list[tuple[np.ndarray, np.ndarray]], remaining: np.ndarray) -> None:
+    def _link(self, vocabulary: Vocabulary, matches: _Matches, remaining: np.ndarray) -> None:
         """Lay out the edges by their node's distance from its word's end, and sum the paths backwards."""
         self._degree = np.bincount(np.concatenate([nodes for nodes, _ in matches]), minlength=len(remaining))
         ordered = np.argsort(remaining.astype(np.min_scalar_type(remaining.max(initial=0))), kind="stable")
@@ -163,7 +166,7 @@ class Lattice:
         self._share[edge_starts[1:] - 1] = np.inf
 
 
-def _matches(vocabulary: Vocabulary, letters: np.ndarray, remaining: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+def _matches(vocabulary: Vocabulary, letters: np.ndarray, remaining: np.ndarray) -> _Matches:
     """The positions and ids of matching pieces, shortest first, and then byte pieces where none matches."""
     steps, spelled = vocabulary.trie
     found, unmatched = [], np.ones(len(letters), bool)

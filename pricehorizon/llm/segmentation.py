@@ -46,7 +46,8 @@ def sample_segmentations(
     Memory is linear in the longest text. Other columns are not read, and no rows give no rows.
     """
     doc_id = F.col(id_col).cast("long")
-    rows = documents.select(doc_id.alias("id"), F.xxhash64(F.lit(seed), doc_id).alias("key"), utf8(text_col).alias("text"))
+    key = F.xxhash64(F.lit(seed), doc_id)
+    rows = documents.select(doc_id.alias("id"), key.alias("key"), utf8(text_col).alias("text"))
     encode = partial(_encode, vocabulary=vocabulary, samples=samples)
     sampled = rows.mapInArrow(encode, f"id long, segmentations array<{_SAMPLE}>, round_trip boolean")
     return sampled.withColumnRenamed("id", id_col)
@@ -64,7 +65,7 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
 @dataclass(order=True)
 class _Branch:
-    """The paths that start with ``prefix`` and do not go on by a ``banned`` edge; ``cost`` is minus their best score."""
+    """The paths that start with ``prefix`` and then take no ``banned`` edge; ``cost`` is minus their best score."""
 
     cost: float
     prefix: np.ndarray = field(compare=False)

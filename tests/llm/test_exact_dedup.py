@@ -57,7 +57,8 @@ def test_a_batch_that_is_replayed_counts_once(spark, places):
 
 def test_odd_rows(spark, places):
     long_text = prose(1, 200_000)
-    rows = [(1, None), (2, ""), (None, ""), (3, "twice"), (3, "twice"), (4, long_text), (5, long_text), (6, long_text + ".")]
+    rows = [(1, None), (2, ""), (None, ""), (3, "twice"), (3, "twice")]
+    rows += [(4, long_text), (5, long_text), (6, long_text + ".")]
     land(spark, places[0], rows)
     kept = ExactDeduplicator(spark, *places).catch_up().kept_documents().collect()
     assert sorted(row.doc_id for row in kept) == [2, 3, 5, 6] and keeps_clashing_columns(kept)

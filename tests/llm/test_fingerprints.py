@@ -20,7 +20,8 @@ def truth(first, second):
 
 
 def test_small_texts_are_measured_exactly(spark):
-    pairs = [(prose(1, 80), edited(prose(1, 80), 1, 4)), (prose(2, 30), prose(2, 90)), ("Few words", "few\nwords"), ("a", "b")]
+    pairs = [(prose(1, 80), edited(prose(1, 80), 1, 4)), (prose(2, 30), prose(2, 90))]
+    pairs += [("Few words", "few\nwords"), ("a", "b")]
     assert estimates(spark, pairs) == [pytest.approx(truth(*pair)) for pair in pairs]
 
 

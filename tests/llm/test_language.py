@@ -46,7 +46,8 @@ def test_the_score_is_the_out_of_place_distance(spark, profiles):
 
 def test_odd_rows(spark, profiles):
     mostly_german = "the thing " * 2000 + "die Kinder spielen " * 100_000
-    rows = [(None, "und"), ("", "und"), ("12 + 3 = 15 ²", "und"), ("漢字", "de"), ("the", "en"), ("the", "en"), (mostly_german, "de")]
+    rows = [(None, "und"), ("", "und"), ("12 + 3 = 15 ²", "und"), ("漢字", "de")]
+    rows += [("the", "en"), ("the", "en"), (mostly_german, "de")]
     result = profiles.identify(with_clashing_columns(table(spark, rows, SCHEMA))).collect()
     assert len(result) == len(rows) and keeps_clashing_columns(result)
     assert all(row.lang_pred == row.lang for row in result)

@@ -5,7 +5,8 @@ NOTICE = "Subscribe to the newsletter of this café"
 
 
 def cleaned(spark, rows):
-    return {row.doc_id: (row.text, row.n_lines, row.n_dropped) for row in remove_repeated_lines(table(spark, rows)).collect()}
+    result = remove_repeated_lines(table(spark, rows)).collect()
+    return {row.doc_id: (row.text, row.n_lines, row.n_dropped) for row in result}
 
 
 def test_a_common_line_stays_only_in_the_largest_id(spark):

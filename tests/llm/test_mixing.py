@@ -23,7 +23,8 @@ def test_excess_is_reshared_until_no_source_is_over_its_cap(spark):
     assert Counter(row.copies for row in by_source["large"]) == {1: 70, 0: 20}
 
     mixed = mixture.apply(table(spark, rows[::-1], SCHEMA).repartition(5)).collect()
-    assert sorted((row.doc_id, row.copy) for row in mixed) == sorted((row.doc_id, n) for row in plan for n in range(row.copies))
+    planned = [(row.doc_id, copy) for row in plan for copy in range(row.copies)]
+    assert sorted((row.doc_id, row.copy) for row in mixed) == sorted(planned)
 
 
 def test_weights_cycle_in_code_point_order_with_null_last(spark):
@@ -33,7 +34,8 @@ def test_weights_cycle_in_code_point_order_with_null_last(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, "a b", None), (1, "a b", None), (None, "c", None), (2, None, "blank"), (3, prose(3, 100_000), "unweighted")]
+    rows = [(1, "a b", None), (1, "a b", None), (None, "c", None), (2, None, "blank")]
+    rows += [(3, prose(3, 100_000), "unweighted")]
     documents = with_clashing_columns(table(spark, rows, SCHEMA))
     mixture = Mixture(weights(spark, {None: 1, "blank": 1, "absent": 5}))
     assert Counter((row.doc_id, row.size, row.target, row.copies) for row in mixture.plan(documents).collect()) == {

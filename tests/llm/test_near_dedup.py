@@ -25,7 +25,8 @@ def corpus():
     texts = [edited(prose("family", 150), seed, seed % 5) for seed in range(150)]
     texts += [" ".join(chain[at : at + 120]) for at in range(0, 280, 7)]
     texts += [f"{template} {prose(at, 5 + at % 12)}" for at in range(60)]
-    texts += [None, "", " ", "two words", "TWO  words", "Éa", "éa", prose("long", 20_000), edited(prose("long", 20_000), 1, 50)]
+    texts += [None, "", " ", "two words", "TWO  words", "Éa", "éa"]
+    texts += [prose("long", 20_000), edited(prose("long", 20_000), 1, 50)]
     return dict(zip(random.Random(0).sample(range(-500, 500), len(texts)), texts))
 
 
@@ -59,7 +60,8 @@ def test_no_leaf_outgrows_its_bound(spark):
 
 def test_components_of_a_shuffled_path_a_hub_and_loops(spark):
     path = random.Random(1).sample(range(60), 60)
-    links = [*zip(path, path[1:]), *((900, spoke) for spoke in range(100, 400)), (1000, 1000), (2001, 2000), (2000, 2001)]
+    links = [*zip(path, path[1:]), *((900, spoke) for spoke in range(100, 400))]
+    links += [(1000, 1000), (2001, 2000), (2000, 2001)]
     found = dict(connected_components(table(spark, links, "one long, other long")).collect())
     expected = smallest_reachable({node for link in links for node in link}, links)
     assert found == {node: smallest for node, smallest in expected.items() if node != smallest}

@@ -23,7 +23,8 @@ def finished_run(spark, small_data, tmp_path_factory):
     longest = max((text for _, text, _, _ in rows), key=len)
     rows = [(doc_id, f"{text}\n{FOOTER}" if doc_id < 20 else text, *rest) for doc_id, text, *rest in rows]
     rows += [(-1, None, "en", "src0"), (-2, "", None, None), (-3, "1234 ?!", "en", "src0"), (-4, "漢字だけ", None, "src0")]
-    rows += [(9001, edited(longest, 1, 2), None, None), *[(9002, "It is the only one of the kind. " * 5000, "en", None)] * 2]
+    rows += [(9001, edited(longest, 1, 2), None, None)]
+    rows += [(9002, "It is the only one of the kind. " * 5000, "en", None)] * 2
     folder = tmp_path_factory.mktemp("pipeline")
     corpus_pipeline.run(spark, write_corpus(spark, folder, rows), str(folder))
     return folder

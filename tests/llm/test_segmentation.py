@@ -36,7 +36,8 @@ def all_segmentations(vocabulary, text):
 
 def test_asking_for_more_than_exist_gives_each_segmentation_once(spark, vocabulary):
     expected = all_segmentations(vocabulary, "the ox")
-    found = sample_segmentations(table(spark, [(1, "the ox")]), vocabulary, samples=len(expected) + 5).first().segmentations
+    sampled = sample_segmentations(table(spark, [(1, "the ox")]), vocabulary, samples=len(expected) + 5)
+    found = sampled.first().segmentations
     assert len(found) == len(expected) > 10 and all(sample.log_inclusion == 0 for sample in found)
     assert {tuple(sample.ids): math.exp(sample.log_prob) for sample in found} == pytest.approx(expected)
 
@@ -57,14 +58,15 @@ def test_draws_are_without_replacement_and_inclusion_weights_are_unbiased(spark,
 
 
 def test_odd_texts_decode_exactly_here_and_in_sentencepiece(spark, vocabulary):
-    texts = [None, "", " ", "  two  spaces \t\r\n", "naïve 漢字 \U0001f9ec \U00013000", "<s> <unk> \0", "a" * 5000, prose(1, 200_000)]
-    documents = with_clashing_columns(table(spark, enumerate([*texts, "a literal ▁ mark"])))
-    sampled = sample_segmentations(documents, vocabulary, samples=3).select("*", F.explode("segmentations.ids").alias("ids"))
+    texts = [None, "", " ", "  two  spaces \t\r\n", "naïve 漢字 \U0001f9ec \U00013000", "<s> <unk> \0"]
+    texts += ["a" * 5000, prose(1, 200_000), "a literal ▁ mark"]
+    documents = with_clashing_columns(table(spark, enumerate(texts)))
+    sampled = sample_segmentations(documents, vocabulary, samples=3).withColumn("ids", F.explode("segmentations.ids"))
     rows = sampled.select("doc_id", "round_trip", "ids", decode(F.col("ids"), vocabulary).alias("text")).collect()
     assert Counter(row.doc_id for row in rows) == {0: 1, 1: 1, 2: 2} | dict.fromkeys(range(3, 9), 3)
     assert len({(row.doc_id, *row.ids) for row in rows}) == len(rows) and all(row.round_trip for row in rows)
     model = sentencepiece.SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
-    assert all(row.text == model.decode(row.ids) == (texts[row.doc_id] or "") for row in rows if row.doc_id < len(texts))
+    assert all(row.text == model.decode(row.ids) == (texts[row.doc_id] or "") for row in rows)
 
 
 def test_draws_depend_on_the_row_alone(spark, flattened):
