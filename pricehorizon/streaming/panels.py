@@ -74,7 +74,8 @@ def live_forecasts(panels: DataFrame, model: Model, output_dir: str) -> LiveTabl
         tails, appended, whole = map(materialize, histories.take_in(batch, arrived, starts_no_series))
         recent = tails.select(*PANEL, F.inline("recent")).unionByName(appended)
         extended = extend_feature_table(recent, tails.select(*PANEL, "last.*"), PANEL)
-        last_rows = materialize(extended.unionByName(feature_table(whole, PANEL)).withColumn("age", age).where("age = 1"))
+        features = extended.unionByName(feature_table(whole, PANEL))
+        last_rows = materialize(features.withColumn("age", age).where("age = 1"))
         newest.synchronise(batch, forecast(model, last_rows), scope=arrived.select(*PANEL).distinct())
 
         last = last_rows.select(*PANEL, F.struct(MONTH, *carried).alias("last"))

@@ -101,17 +101,20 @@ def test_screening_finds_the_indicator_that_leads(spark, tmp_path):
 
 def test_the_file_audit(spark, tmp_path):
     # Made-up deliveries, deliberately corrupted.
-    good = "Date,price,oil\n2020-01-01,1,2\n2020-01-01,1,\n\n2020-04-01,3,4\n2020-05-02,1,1\n2020-06-01,x,1\n2020-07-01,1"
-    texts = [good, None, "Date,price,price", "price", "Date,oil"]
+    good = "Date,price,oil\n2020-01-01,1,2\n2020-01-01,1,\n\n2020-04-01,3,4\n"
+    texts = [good + "2020-05-02,1,1\n2020-06-01,x,1\n2020-07-01,1", None, "Date,price,price", "price", "Date,oil"]
     folder = write_inputs(spark, tmp_path, panel_files=[(n, "a.csv", LATE, text) for n, text in enumerate(texts)])
     absent = "aluminum,auto_sales,bond_yield,dollar,equity,fx,gold,manufacturing,ppi,stock"
-    rejected = [(n, status, *[None] * 7) for n, status in enumerate(["empty", "repeated_column", "no_date", "no_price"], 1)]
-    assert tuples(QUERIES["panel_file_audit"](spark, folder)) == [(0, "ok", absent, 3, 3, month(0), month(3), 1, 2), *rejected]
+    accepted, *rejected = tuples(QUERIES["panel_file_audit"](spark, folder))
+    assert accepted == (0, "ok", absent, 3, 3, month(0), month(3), 1, 2)
+    statuses = ["empty", "repeated_column", "no_date", "no_price"]
+    assert rejected == [(n, status, *[None] * 7) for n, status in enumerate(statuses, 1)]
 
 
 def test_the_forecast_reports(spark, tmp_path):
     log = [(1, month(0), "trend", 0.9, EARLY), (1, month(0), "trend", 0.5, LATE), (1, month(0), "carry", 0.125, EARLY)]
-    log += [(1, month(0), "demand", 0.3, EARLY), (1, month(0), "demand", None, LATE), (1, month(1), "trend", 0.25, LATE)]
+    log += [(1, month(0), "demand", 0.3, EARLY), (1, month(0), "demand", None, LATE)]
+    log += [(1, month(1), "trend", 0.25, LATE)]
     folder = write_inputs(spark, tmp_path, forecast_log=log, raw_panels=panel_records(1, price=[16, 8, 1, 20]))
     assert tuples(QUERIES["forecast_error_report"](spark, folder)) == [
         (1, month(0), "carry", month(3), 16, 20, 18, -2, -0.1),
@@ -159,7 +162,8 @@ def test_cross_asset_and_macro_features(result, panel):
 
     rate, output = panel["bond_yield"], one["manufacturing"]
     macro = [rate.diff(), rate.diff(3), rate.diff().diff(), output, three["manufacturing"], output.diff()]
-    assert_close(result("macro_change_features", MONTH), pd.concat([*macro, growth(panel[["auto_sales", "ppi"]], 12)], axis=1))
+    yearly = growth(panel[["auto_sales", "ppi"]], 12)
+    assert_close(result("macro_change_features", MONTH), pd.concat([*macro, yearly], axis=1))
 
 
 def test_summaries_and_correlations(result, panel):
