@@ -5,18 +5,21 @@ holds a whole block. Every rolling window of that length probes the index. Hits
 their diagonals and extended, by comparing the words themselves, to maximal exact repeats.
 
 Pairing every hit of a crowded block with all its places would be quadratic. Those hits are
-lengthened to whole windows first, each of which needs only its earliest place.
+lengthened to whole windows first, each of which needs only one earlier place.
 """
 
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import compress
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricehorizon.llm.arrays import chunks, rolling_hashes, true_runs, word_hashes
+from pricehorizon.llm.arrays import chunks, rolling_hashes, word_hashes
 from pricehorizon.llm.block_index import BlockIndex
 from pricehorizon.llm.documents import WHITESPACE, WORD, field, identified_texts, or_empty, unboxed
 from pricehorizon.llm.spans import between_spans, covered, merge_spans, with_spans
@@ -74,29 +77,37 @@ class RepeatedPassages:
         )
 
     def _window_hits(self, crowded: DataFrame, texts: DataFrame) -> DataFrame:
-        """Pair each whole window around a crowded hit with the earliest window that hashes alike."""
+        """Pair each whole window around a crowded hit with an earlier window that hashes alike.
+
+        That is the nearest in its own text, which keeps a periodic text on one diagonal, or else the first of all.
+        """
         listed = crowded.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("stretches"))
-        windows = texts.join(listed, "doc_id").mapInArrow(self._hash_windows, "key long, doc_id long, position int")
-        windows = settle(windows)
-        places = windows.groupBy("key").agg(F.min(F.struct("doc_id", "position")).alias("first"), F.count("*").alias("n"))
+        schema = "key long, doc_id long, position int, nearest int"
+        windows = settle(texts.join(listed, "doc_id").mapInArrow(self._hash_windows, schema))
+        within_text = windows.where("nearest >= 0").selectExpr("doc_id", "position", "doc_id", "nearest")
+        firsts = windows.where("nearest < 0")
+        first_of_all = F.min(F.struct("doc_id", "position")).alias("first")
+        places = firsts.groupBy("key").agg(first_of_all, F.count("*").alias("n"))
         earliest = settle(places.where("n > 1").select("key", "first.*").toDF("key", "source_id", "source_position"))
-        return windows.join(earliest, "key").where("doc_id != source_id or position != source_position")
+        return firsts.join(earliest, "key").where("doc_id != source_id").drop("key", "nearest").union(within_text)
 
     def _hash_windows(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        margin = self.min_words // 2
         for chunk in chunks(batches):
-            keys, ids, positions = [], [], []
-            for row in chunk.to_pylist():
-                words = row["text"].split()
-                wanted = np.zeros(len(words), bool)
-                for stretch in row["stretches"]:
-                    wanted[max(stretch["start"] - margin, 0) : stretch["end"] + margin] = True
-                for start, end in zip(*true_runs(wanted)):
-                    keys.append(rolling_hashes(word_hashes(words[start:end]), self.min_words).view(np.int64))
-                    ids.append(np.full(len(keys[-1]), row["doc_id"]))
-                    positions.append(np.arange(start, start + len(keys[-1]), dtype=np.int32))
-            if keys:
-                yield pa.record_batch(list(map(np.concatenate, (keys, ids, positions))), ["key", "doc_id", "position"])
+            columns = zip(*(self._windows_around(**row) for row in chunk.to_pylist()))
+            yield pa.record_batch(list(map(np.concatenate, columns)), ["key", "doc_id", "position", "nearest"])
+
+    def _windows_around(self, doc_id: int, text: bytes, stretches: list[dict]) -> tuple[np.ndarray, ...]:
+        words, margin = text.split(), self.min_words // 2
+        wanted = np.zeros(len(words), bool)
+        for stretch in stretches:
+            wanted[max(stretch["start"] - margin, 0) : stretch["end"] + margin] = True
+        places = np.flatnonzero(wanted).astype(np.int32)
+        keys = rolling_hashes(word_hashes(list(compress(words, wanted.tobytes()))), self.min_words).view(np.int64)
+        unbroken = np.flatnonzero(places[self.min_words - 1 :] - places[: len(keys)] < self.min_words)
+        order = unbroken[np.argsort(keys[unbroken], kind="stable")]
+        keys, places, nearest = keys[order], places[order], np.full(len(order), -1, np.int32)
+        np.copyto(nearest[1:], places[:-1], where=keys[1:] == keys[:-1])
+        return keys, np.full(len(keys), doc_id), places, nearest
 
     def _extend(self, stretches: DataFrame, texts: DataFrame) -> DataFrame:
         """Compare the words in and around each stretch with its source's, and keep the long equal runs."""
@@ -106,21 +117,20 @@ class RepeatedPassages:
         passages = _passages(places.select(F.explode(F.array("own", "source")).alias("place")).distinct(), texts)
         for side in ("own", "source"):
             places = places.join(passages.toDF(side, f"{side}_words"), side)
-        words = places.withColumns({name: F.split(name, " ") for name in ("own_words", "source_words")})
-
-        def differ(at: Column) -> Column:
-            return F.coalesce(F.get("own_words", at) != F.get("source_words", at), F.lit(True))
-
-        size = F.least(F.size("own_words"), F.size("source_words"))
-        compared = words.withColumn("breaks", F.filter(F.sequence(F.lit(-1), size), differ))
-        equal_runs = F.transform(
-            "breaks",
-            lambda at, index: F.struct(
-                (F.col("start") + at + 1).alias("start"), (F.col("start") + F.get("breaks", index + 1)).alias("end")
-            ),
-        )
-        each_run = compared.select("doc_id", "source_id", "shift", F.inline(equal_runs))
-        return each_run.where(F.col("end") - F.col("start") >= self.min_words)
+        compared = places.select("doc_id", "source_id", "shift", "start", "own_words", "source_words")
+        return compared.mapInArrow(self._equal_runs, "doc_id long, source_id long, shift int, start int, end int")
+
+    def _equal_runs(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        long_run = re.compile(rb"\x01{%d,}" % self.min_words)
+        for batch in batches:
+            found = [
+                (row, *run.span())
+                for row, (own, source) in enumerate(zip(batch["own_words"], batch["source_words"]))
+                for run in long_run.finditer(bytes(map(eq, own.as_py().split(), source.as_py().split())))
+            ]
+            rows, starts, ends = np.array(found, np.int32).reshape(-1, 3).T
+            offsets, diagonals = batch["start"].to_numpy()[rows], batch.select(["doc_id", "source_id", "shift"])
+            yield diagonals.take(rows).append_column("start", offsets + starts).append_column("end", offsets + ends)
 
 
 def _stretches(hits: DataFrame, words: int) -> DataFrame:
@@ -131,14 +141,20 @@ def _stretches(hits: DataFrame, words: int) -> DataFrame:
 
 
 def _place(doc_id: str, shift: Column) -> Column:
-    first, length = F.col("start") + shift + 1, F.col("end") - F.col("start")
-    return F.struct(F.col(doc_id).alias("doc_id"), first.alias("first"), length.alias("length"))
+    return F.struct(F.col(doc_id).alias("doc_id"), *((F.col(edge) + shift).alias(edge) for edge in ("start", "end")))
 
 
 def _passages(places: DataFrame, texts: DataFrame) -> DataFrame:
     """The words at each ``place``, joined by spaces. A text is split once for all its places."""
     wanted = places.groupBy(F.col("place.doc_id").alias("doc_id")).agg(F.collect_list("place").alias("places"))
-    words = F.regexp_extract_all(F.col("text").cast("string"), F.lit(WORD), 0)
-    once = texts.join(wanted, "doc_id").dropDuplicates(["doc_id"]).select("places", words.alias("words"))
-    passage = F.array_join(F.slice("words", F.col("place.first"), F.col("place.length")), " ")
-    return settle(once.select("words", F.explode("places").alias("place")).select("place", passage.alias("words")))
+    once = texts.join(wanted, "doc_id").dropDuplicates(["doc_id"])
+    return settle(once.mapInArrow(_excerpts, "place struct<doc_id: long, start: int, end: int>, words binary"))
+
+
+def _excerpts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches):
+        passages = []
+        for text, places in zip(chunk["text"].to_pylist(), chunk["places"].to_pylist()):
+            words = text.split()
+            passages += [b" ".join(words[place["start"] : place["end"]]) for place in places]
+        yield pa.record_batch({"place": chunk["places"].flatten(), "words": passages})
