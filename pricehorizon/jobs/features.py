@@ -10,7 +10,7 @@ from pricehorizon.columns import MONTH, PRICE, SERIES, TARGET_PRICE, TARGET_RETU
 from pricehorizon.jobs.ingest import panel_schema
 from pricehorizon.operators.features import FEATURE_NAMES, feature_table, feature_table_schema
 from pricehorizon.operators.monthly import complete_months
-from pricehorizon.runtime import materialize, run_together, small_table, spread
+from pricehorizon.runtime import materialize, run_together, small_table, spread, work_folder
 from pricehorizon.sources import panel_files
 from pricehorizon.sources.csv_folders import read_declared, write_csv
 from pricehorizon.sources.folders import is_parquet
