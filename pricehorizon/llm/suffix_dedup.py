@@ -8,7 +8,7 @@ An anchor with too many different pieces for one shard has them cut again around
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pricehorizon.llm.arrays import chunks, rolling_hashes, runs, starts_of, true_runs
 from pricehorizon.llm.documents import field, identified_texts, short_digest, unboxed, utf8
-from pricehorizon.llm.spans import between_spans, covered, with_spans
+from pricehorizon.llm.spans import between_spans, covered, merge_spans, with_spans
 from pricehorizon.llm.steps import settle
 from pricehorizon.llm.suffix_array import permuted_lcp, suffix_array
 from pricehorizon.runtime import spread
@@ -49,7 +49,8 @@ def remove_duplicate_bytes(
     searched nor cut. A long text is spread over many shards. An empty table gives an empty result.
     ``pieces_per_anchor`` bounds the shards and does not affect the result.
     """
-    spans = _repeated_spans(identified_texts(documents, id_col, text_col), min_bytes, pieces_per_anchor)
+    texts = identified_texts(documents, id_col, text_col).selectExpr("doc_id AS owner", "text", "1L AS copies")
+    spans = _repeated_spans(texts, min_bytes, min_bytes * 3 // 4, pieces_per_anchor).toDF("doc_id", "start", "end")
     rows = with_spans(documents, id_col, settle(spans)).withColumn("bytes", utf8(field(text_col)))
     parts = between_spans(F.col("spans"), F.length("bytes"), lambda *part: F.substring("bytes", *part).cast("string"))
     rows = rows.withColumn("kept", F.array_join(parts, ""))
@@ -65,45 +66,40 @@ def remove_duplicate_bytes(
     )
 
 
-def _repeated_spans(texts: DataFrame, window: int, pieces_per_anchor: int) -> DataFrame:
-    """``doc_id``, ``start`` and ``end`` of possibly overlapping spans that cover all repeated windows."""
-    pieces = _candidate_pieces(texts, window, pieces_per_anchor).withColumn("digest", short_digest("text"))
-    distinct = pieces.groupBy("anchor", "text").agg(F.count("*").alias("copies"))
-    shards = spread(distinct, ["anchor"]).sortWithinPartitions("anchor").withColumn("digest", short_digest("text"))
-    found = settle(shards.mapInArrow(partial(_search_shards, window=window), "digest binary, first int, end int"))
-    return pieces.join(found, "digest").select(
-        "doc_id", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("end")).alias("end")
-    )
+def _repeated_spans(texts: DataFrame, window: int, slack: int, pieces_per_anchor: int) -> DataFrame:
+    """``owner``, ``start`` and ``end`` of possibly overlapping spans that cover all repeated windows.
 
+    Each row of ``texts`` has an ``owner`` that names it and stands for so many ``copies``.
+    """
+    pieces = _pieces_of_shared_anchors(texts, window, slack)
+    distinct = pieces.groupBy("anchor", "variants", "text").agg(F.sum("copies").alias("copies"))
+    # Without slack the anchor is the whole window, and its pieces differ only in length.
+    is_crowded = (F.col("variants") > pieces_per_anchor) & F.lit(slack > 0)
+    digest = short_digest("text")
 
-def _candidate_pieces(texts: DataFrame, window: int, pieces_per_anchor: int) -> DataFrame:
-    """The pieces that may hold a repeat, under anchors that each have few different ones."""
-    crowded, slack, levels = texts.withColumn("start", F.lit(0)), window * 3 // 4, []
-    while not levels or not crowded.isEmpty():
-        pieces = _pieces_of_shared_anchors(crowded, window, slack)
-        # Without slack the anchor is the whole window, and its pieces differ only in length.
-        is_crowded = (F.col("variants") > pieces_per_anchor) & F.lit(slack > 0)
-        levels.append(pieces.where(~is_crowded))
-        crowded, slack = pieces.where(is_crowded).select("doc_id", "text", "start"), slack // 8
-    return reduce(DataFrame.unionByName, levels)
+    shards = spread(distinct.where(~is_crowded), ["anchor"]).sortWithinPartitions("anchor").withColumn("digest", digest)
+    found = shards.mapInArrow(partial(_search_shards, window=window), "digest binary, first int, end int")
+    if not pieces.where(is_crowded).isEmpty():
+        crowded = settle(distinct.where(is_crowded).select(digest.alias("owner"), "text", "copies"))
+        found = found.union(merge_spans(_repeated_spans(crowded, window, slack // 8, pieces_per_anchor), ["owner"]))
+    placed = pieces.withColumn("digest", digest).join(settle(found), "digest")
+    return placed.selectExpr("owner", "offset + first AS start", "offset + end AS end")
 
 
 def _pieces_of_shared_anchors(texts: DataFrame, window: int, slack: int) -> DataFrame:
     """Cut ``texts`` around anchors of ``window - slack`` bytes. Only pieces that are needed carry their bytes."""
-    schema = "doc_id long, start int, offset int, length int, anchor long, variant int, sites int"
+    schema = f"{texts.select('owner').schema.toDDL()}, offset int, length int, anchor long, variant int, sites long"
     cuts = settle(texts.mapInArrow(partial(_cut, window=window, slack=slack), schema))
     census = cuts.groupBy("anchor").agg(F.sum("sites").alias("sites"), F.count_distinct("variant").alias("variants"))
     shared = settle(census.where(F.col("sites") > 1).drop("sites"))
     listed = F.collect_set(F.struct("offset", "length", "anchor", "variants")).alias("cuts")
-    wanted = cuts.join(shared, "anchor").groupBy("doc_id", "start").agg(listed)
-    each_cut = texts.join(wanted, ["doc_id", "start"]).select("doc_id", "start", "text", F.inline("cuts"))
-    piece = F.substring("text", F.col("offset") + 1, F.col("length"))
-    start = F.col("start") + F.col("offset")
-    return settle(each_cut.select("doc_id", piece.alias("text"), start.alias("start"), "anchor", "variants"))
+    wanted = cuts.join(shared, "anchor").groupBy("owner").agg(listed)
+    each_cut = texts.join(wanted, "owner").select("owner", "text", "copies", F.inline("cuts"))
+    return settle(each_cut.withColumn("text", F.substring("text", F.col("offset") + 1, F.col("length"))).drop("length"))
 
 
 def _cut(batches: Iterable[pa.RecordBatch], window: int, slack: int) -> Iterator[pa.RecordBatch]:
-    """Each piece's place, anchor, a hash of its bytes, and at how many sites in it the anchor was chosen."""
+    """Each piece's place, anchor, a hash of its bytes, and at least how many sites the anchor has in it."""
     for chunk in chunks(batches, max_bytes=1 << 17):
         texts = chunk["text"].to_pylist()
         joined, edges = b"".join(texts), starts_of([len(text) for text in texts])
@@ -123,13 +119,12 @@ def _cut(batches: Iterable[pa.RecordBatch], window: int, slack: int) -> Iterator
         variants = [xxhash.xxh32_intdigest(joined[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
         yield pa.record_batch(
             {
-                "doc_id": chunk["doc_id"].take(rows),
-                "start": chunk["start"].take(rows),
+                "owner": chunk["owner"].take(rows),
                 "offset": (starts - edges[rows]).astype(np.int32),
                 "length": (ends - starts).astype(np.int32),
                 "anchor": hashes[sites[starts]].view(np.int64),
                 "variant": np.array(variants, np.uint32).view(np.int32),
-                "sites": np.where(sites[starts] == sites[stops - 1], 1, 2).astype(np.int32),
+                "sites": np.where(sites[starts] == sites[stops - 1], 1, 2) * chunk["copies"].to_numpy()[rows],
             }
         )
 
