@@ -25,7 +25,7 @@ from pricehorizon.llm.steps import settle
 from pricehorizon.llm.suffix_array import permuted_lcp, suffix_array
 from pricehorizon.runtime import spread
 
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
 PIECES_PER_ANCHOR = 512
 # In a shard, 0 ends the whole and this symbol ends each piece; bytes are the symbols above it.
 _SEPARATOR = 1
@@ -139,13 +139,13 @@ def _lowest_nearby(hashes: np.ndarray, slack: int) -> np.ndarray:
 
 
 def _search_shards(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Fill shards with whole anchors. Copies of a piece beyond the second could show nothing new."""
+    """Fill shards with whole anchors and search each."""
     shard, size = [], 0
     for _, pieces in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("anchor")):
         if size >= SHARD_BYTES:
             yield _search_shard(shard, window)
             shard, size = [], 0
-        added = [piece for piece in pieces for _ in range(min(piece["copies"], 2))]
+        added = list(pieces)
         shard += added
         size += sum(len(piece["text"]) for piece in added)
     if shard:
@@ -153,7 +153,11 @@ def _search_shards(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[p
 
 
 def _search_shard(pieces: list[dict], window: int) -> pa.RecordBatch:
-    """The spans of each piece that are covered by windows which occur twice in the shard."""
+    """The spans of each piece that are covered by windows which occur twice in the shard.
+
+    A piece is in the array once for all its copies. Were they there, each of its suffixes would have
+    a neighbour that shares the whole rest of the piece.
+    """
     lengths = np.array([len(piece["text"]) + 1 for piece in pieces])
     edges = starts_of(lengths)
     joined = b"".join(piece["text"] + b"\0" for piece in pieces) + b"\0"
@@ -162,8 +166,10 @@ def _search_shard(pieces: list[dict], window: int) -> pa.RecordBatch:
 
     previous, common = permuted_lcp(symbols, suffix_array(symbols))
     to_separator = np.repeat(edges[1:] - 1, lengths) - np.arange(edges[-1])
-    repeated = np.minimum(common[:-1], to_separator) >= window
+    fits = to_separator >= window
+    repeated = fits & (common[:-1] >= window)
     repeated[previous[:-1][repeated]] = True
+    repeated |= fits & np.repeat([piece["copies"] > 1 for piece in pieces], lengths)
     starts, stops = true_runs(repeated)
     rows = np.searchsorted(edges, starts, "right") - 1
     found = {
@@ -171,5 +177,4 @@ def _search_shard(pieces: list[dict], window: int) -> pa.RecordBatch:
         "first": (starts - edges[rows]).astype(np.int32),
         "end": (stops - edges[rows] + window - 1).astype(np.int32),
     }
-    is_first_copy = [row == 0 or pieces[row] is not pieces[row - 1] for row in rows]
-    return pa.record_batch(found).filter(np.array(is_first_copy, bool))
+    return pa.record_batch(found)
