@@ -16,7 +16,7 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricehorizon.llm.arrays import chunks, rolling_hashes, word_hashes
@@ -51,9 +51,10 @@ class RepeatedPassages:
         """
         texts = identified_texts(documents, self.id_col, self.text_col)
         block_words = (self.min_words + 1) // 2
-        stretches = settle(_stretches(BlockIndex(block_words, self.max_references).probe(texts), block_words))
-        lengthened = _stretches(self._window_hits(stretches.where("source_id is null"), texts), self.min_words)
-        repeats = self._extend(stretches.where("source_id is not null").unionByName(settle(lengthened)), texts)
+        hits = BlockIndex(block_words, self.max_references).probe(texts)
+        paired, crowded = _split_crowded(_stretches(hits, block_words), self.max_references)
+        lengthened = _stretches(self._window_hits(crowded, texts), self.min_words)
+        repeats = self._extend(paired.unionByName(settle(lengthened)), texts)
         return merge_spans(repeats, ["doc_id", "source_id", "shift"]).select(
             "doc_id", "start", "end", "source_id", (F.col("start") + F.col("shift")).alias("source_start")
         )
@@ -76,6 +77,11 @@ class RepeatedPassages:
             },
         )
 
+    @property
+    def _margin(self) -> int:
+        """How far a window can reach beyond a block that it holds."""
+        return self.min_words // 2
+
     def _window_hits(self, crowded: DataFrame, texts: DataFrame) -> DataFrame:
         """Pair each whole window around a crowded hit with an earlier window that hashes alike.
 
@@ -97,7 +103,7 @@ class RepeatedPassages:
             yield pa.record_batch(list(map(np.concatenate, columns)), ["key", "doc_id", "position", "nearest"])
 
     def _windows_around(self, doc_id: int, text: bytes, stretches: list[dict]) -> tuple[np.ndarray, ...]:
-        words, margin = text.split(), self.min_words // 2
+        words, margin = text.split(), self._margin
         wanted = np.zeros(len(words), bool)
         for stretch in stretches:
             wanted[max(stretch["start"] - margin, 0) : stretch["end"] + margin] = True
@@ -111,8 +117,8 @@ class RepeatedPassages:
 
     def _extend(self, stretches: DataFrame, texts: DataFrame) -> DataFrame:
         """Compare the words in and around each stretch with its source's, and keep the long equal runs."""
-        start = F.greatest(F.col("start") - self.min_words, -F.col("shift"), F.lit(0))
-        widened = stretches.withColumns({"start": start, "end": F.col("end") + self.min_words})
+        start = F.greatest(F.col("start") - self._margin, -F.col("shift"), F.lit(0))
+        widened = stretches.withColumns({"start": start, "end": F.col("end") + self._margin})
         places = widened.withColumns({"own": _place("doc_id", F.lit(0)), "source": _place("source_id", F.col("shift"))})
         passages = _passages(places.select(F.explode(F.array("own", "source")).alias("place")).distinct(), texts)
         for side in ("own", "source"):
@@ -140,6 +146,20 @@ def _stretches(hits: DataFrame, words: int) -> DataFrame:
     return gathered.agg(F.min("position").alias("start"), (F.max("position") + words).alias("end")).drop("stretch")
 
 
+def _split_crowded(stretches: DataFrame, max_references: int) -> tuple[DataFrame, DataFrame]:
+    """The stretches to extend as they are, and the spans whose hits must be lengthened first.
+
+    A passage that many texts share falls into their blocks in many ways, so a stretch can lie on many
+    diagonals although none of its blocks is crowded. It is then lengthened together with its sources.
+    """
+    same_words = Window.partitionBy("doc_id", F.floor(F.col("start") / _STRETCH_WORDS))
+    is_crowded = F.isnull("source_id") | (F.count("source_id").over(same_words) >= max_references)
+    marked = settle(stretches.withColumn("is_crowded", is_crowded))
+    both_sides = F.array(_place("doc_id", F.lit(0)), _place("source_id", F.col("shift")))
+    crowded = marked.where("is_crowded").select(F.inline(both_sides)).dropna().distinct()
+    return marked.where("not is_crowded").drop("is_crowded"), crowded
+
+
 def _place(doc_id: str, shift: Column) -> Column:
     return F.struct(F.col(doc_id).alias("doc_id"), *((F.col(edge) + shift).alias(edge) for edge in ("start", "end")))
 
