@@ -7,7 +7,10 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pricehorizon.runtime import materialize, shuffle_partitions
+from pricehorizon.runtime import materialize, shuffle_partitions, work_folder
+from pricehorizon.sources.tables import write_table
+
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @contextmanager
@@ -31,10 +34,16 @@ def settle(rows: DataFrame) -> DataFrame:
 
     A job of many steps then needs local disk for its largest step, not for all of them together.
     """
-    with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
         return materialize(rows)
 
 
+def settle_as_table(rows: DataFrame) -> DataFrame:
+    """``settle`` for very many narrow rows, which take far less room as Parquet. The table outlives the job."""
+    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        return write_table(rows, work_folder(rows.sparkSession, "step"), "rows")
+
+
 def partitions_for(rows: DataFrame, size: Column, size_per_partition: int) -> int:
     """Enough partitions to keep the sum of ``size`` in each near the given bound."""
     total = rows.agg(F.sum(size)).first()[0] or 0

@@ -23,7 +23,7 @@ from pricehorizon.llm.arrays import chunks, rolling_hashes, word_hashes
 from pricehorizon.llm.block_index import BlockIndex
 from pricehorizon.llm.documents import WHITESPACE, WORD, field, identified_texts, or_empty, unboxed
 from pricehorizon.llm.spans import between_spans, covered, merge_spans, with_spans
-from pricehorizon.llm.steps import settle
+from pricehorizon.llm.steps import settle, settle_as_table
 
 # Hits on one diagonal are compared together within stretches of this many words.
 _STRETCH_WORDS = 128
@@ -89,13 +89,14 @@ class RepeatedPassages:
         """
         listed = crowded.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("stretches"))
         schema = "key long, doc_id long, position int, nearest int"
-        windows = settle(texts.join(listed, "doc_id").mapInArrow(self._hash_windows, schema))
+        windows = settle_as_table(texts.join(listed, "doc_id").mapInArrow(self._hash_windows, schema))
         within_text = windows.where("nearest >= 0").selectExpr("doc_id", "position", "doc_id", "nearest")
         firsts = windows.where("nearest < 0")
         first_of_all = F.min(F.struct("doc_id", "position")).alias("first")
         places = firsts.groupBy("key").agg(first_of_all, F.count("*").alias("n"))
-        earliest = settle(places.where("n > 1").select("key", "first.*").toDF("key", "source_id", "source_position"))
-        return firsts.join(earliest, "key").where("doc_id != source_id").drop("key", "nearest").union(within_text)
+        earliest = places.where("n > 1").select("key", "first.*").toDF("key", "source_id", "source_position")
+        across_texts = firsts.join(settle_as_table(earliest), "key").where("doc_id != source_id")
+        return across_texts.drop("key", "nearest").union(within_text)
 
     def _hash_windows(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
