@@ -151,7 +151,8 @@ def _unsettled_crowds(placed: DataFrame, components: DataFrame) -> DataFrame:
     members = settle(_relabel(divided, components))
     is_mixed = (F.min("component") != F.max("component")).alias("is_mixed")
     census = members.groupBy("region").agg(F.struct(F.count("*"), "region").alias("rank"), is_mixed)
-    members = members.join(settle(census.where("is_mixed").drop("is_mixed")), "region")
+    # Stored, because Spark cannot split a large region across two joins that follow each other.
+    members = settle(members.join(settle(census.where("is_mixed").drop("is_mixed")), "region"))
     largest = F.max("rank").over(Window.partitionBy("doc_id"))
     crowds = members.withColumn("rank", largest).groupBy("region").agg(F.max("rank")["region"].alias("crowd"))
     return settle(members.join(settle(crowds), "region").select("crowd", "doc_id", "component").distinct())
