@@ -88,7 +88,8 @@ class ExactDeduplicator:
         """For every row taken in: its id, ``keep_id``, ``group_size``, ``kept``, ``digest`` and ``locator``."""
         # A batch that is replayed after a stop appends the same entries again.
         rows = self._log("rows").distinct()
-        groups = self._log("groups").groupBy("digest").agg(*(F.max(name).alias(name) for name in ("group_size", "keeper")))
+        latest = [F.max(name).alias(name) for name in ("group_size", "keeper")]
+        groups = self._log("groups").groupBy("digest").agg(*latest)
         keys = ["digest"]
         collisions = self._log("collisions")
         if not collisions.isEmpty():
@@ -125,9 +126,12 @@ class ExactDeduplicator:
         rows = batch.where(F.col("locator").isNotNull()).select("doc_id", "locator", "digest")
         groups = batch.where(F.col("locator").isNull()).select("digest", "group_size", "keeper", "witness")
         witnesses = groups.where(F.col("group_size") > 1).select("digest", "witness")
-        hits = settle(rows.join(witnesses, "digest").where(F.col("locator") != F.col("witness")))
-        for name, entries in (("collisions", self._collisions(hits)), ("groups", groups.drop("witness")), ("rows", rows)):
-            entries.write.mode("append").parquet(f"{self.store}/{name}")
+        # A stateful stream turns adaptive execution off, which is what splits the joins on a hot digest.
+        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            hits = settle(rows.join(witnesses, "digest").where(F.col("locator") != F.col("witness")))
+            logs = {"collisions": self._collisions(hits), "groups": groups.drop("witness"), "rows": rows}
+            for name, entries in logs.items():
+                entries.write.mode("append").parquet(f"{self.store}/{name}")
 
     def _collisions(self, hits: DataFrame) -> DataFrame:
         """The hits whose bytes differ from their witness's, with their own text as ``variant``."""
