@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pricehorizon.llm.arrays import chunks, list_column, runs, shingle_set
 from pricehorizon.llm.components import connected_components
-from pricehorizon.llm.documents import boxed, identified_texts, unboxed
+from pricehorizon.llm.documents import boxed, field, identified_texts, unboxed
 from pricehorizon.llm.lsh_forest import LshForest
 from pricehorizon.llm.steps import settle
 from pricehorizon.runtime import spread
@@ -66,11 +66,16 @@ class NearDuplicates:
         )
 
     def drop(self, documents: DataFrame) -> DataFrame:
-        """One row of each class, that with the smallest id, with its columns unchanged."""
+        """One row of each class, that with the smallest id, with its columns unchanged.
+
+        Of rows that share an id, the one whose text hashes lowest stays. All rows without an id stay.
+        """
         surplus = self.classes(documents).where(~F.col("kept")).select(F.col(self.id_col).alias("doc_id"))
-        rows = boxed(documents, self.id_col).join(settle(surplus), "doc_id", "anti")
-        numbered = rows.withColumn("repeat", F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id")))
-        return unboxed(numbered.where((F.col("repeat") == 1) | F.col("doc_id").isNull()), {})
+        rows, has_id = boxed(documents, self.id_col), F.col("doc_id").isNotNull()
+        repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64(field(self.text_col))))
+        # Spark applies this limit before the shuffle too, so each task passes on one row of an id.
+        once = rows.where(has_id).withColumn("repeat", repeat).where(F.col("repeat") == 1).drop("repeat")
+        return unboxed(once.join(settle(surplus), "doc_id", "anti").unionByName(rows.where(~has_id)), {})
 
     def _components(self, placed: DataFrame, texts: DataFrame) -> DataFrame:
         texts = settle(texts.join(placed.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"]))

@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 # Names that the operators also use for their own working columns.
 CLASHING = {"document": 1, "spans": 2, "lines": 3, "kept": 4, "identity": 5, "digest": 6, "a.b": 7}
 
+# Under these settings a table of a few hundred kilobytes is joined as a very large one would be.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+}
+
 
 def table(spark, rows, schema="doc_id long, text string"):
     return spark.createDataFrame(list(rows), schema)
@@ -23,6 +31,10 @@ def keeps_clashing_columns(rows):
     return all(row[name] == value for row in rows for name, value in CLASHING.items())
 
 
+def most_rows_in_a_task(rows):
+    return max(Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect()).values())
+
+
 def words(seed, count, vocabulary=1_000_000):
     draw = random.Random(seed)
     return [f"w{draw.randrange(vocabulary)}" for _ in range(count)]

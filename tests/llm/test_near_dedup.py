@@ -10,6 +10,7 @@ from tests.llm.support import (
     edited,
     grouped,
     keeps_clashing_columns,
+    most_rows_in_a_task,
     prose,
     shingles,
     similarity_classes,
@@ -47,6 +48,14 @@ def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
     assert sorted(row.doc_id or 0 for row in kept) == [0, 0, 1, 3, 4, 5, 6] and keeps_clashing_columns(kept)
 
 
+def test_rows_without_an_id_stay_spread_and_repeats_of_an_id_shrink_before_the_shuffle(spark):
+    rows = [(None if at % 2 else 7, prose(at % 4, 30)) for at in range(800)]
+    kept, kept_in_reverse = (NearDuplicates().drop(table(spark, order).repartition(8)) for order in (rows, rows[::-1]))
+    assert kept.count() == 401 and most_rows_in_a_task(kept) < 200
+    assert kept.where("doc_id = 7").collect() == kept_in_reverse.where("doc_id = 7").collect()
+    assert "row_number(), 1, Partial" in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_table(spark):
     assert NearDuplicates().drop(table(spark, [])).collect() == []
 
