@@ -32,10 +32,10 @@ def remove_repeated_lines(
     lines = settle(_line_digests(identified_texts(documents, id_col, text_col), min_chars))
     holders = lines.select("digest", "doc_id").distinct().groupBy("digest")
     counted = holders.agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
-    # Stored, so that the join reads two plain shuffles, whose hot partitions Spark splits.
+    # Both aggregates are stored, so that each join reads two plain shuffles, whose hot partitions Spark splits.
     common = settle(counted.where(F.col("documents") >= min_documents).drop("documents"))
     surplus = lines.join(common, "digest").where(F.col("doc_id") != F.col("keeper"))
-    dropped = surplus.groupBy("doc_id").agg(F.collect_set("position").alias("dropped"))
+    dropped = settle(surplus.groupBy("doc_id").agg(F.collect_set("position").alias("dropped")))
 
     rows = boxed(documents, id_col).join(dropped, "doc_id", "left")
     rows = rows.withColumn("lines", F.split(or_empty(field(text_col)), "\n"))

@@ -1,5 +1,13 @@
 from pricehorizon.llm.line_dedup import remove_repeated_lines
-from tests.llm.support import keeps_clashing_columns, table, with_clashing_columns
+from pricehorizon.llm.steps import session_settings
+from tests.llm.support import (
+    AS_IF_LARGE,
+    keeps_clashing_columns,
+    most_rows_in_a_task,
+    prose,
+    table,
+    with_clashing_columns,
+)
 
 NOTICE = "Subscribe to the newsletter of this café"
 
@@ -43,5 +51,11 @@ def test_other_column_names_and_a_column_named_like_a_result(spark):
     assert result.asDict() == {"id": 1, "body": "x\ny", "n_lines": 2, "n_dropped": 0}
 
 
+def test_very_many_rows_without_an_id_do_not_meet_in_one_task(spark):
+    rows = [(None if at % 4 else at, f"{NOTICE}\n{prose(at, 40)}") for at in range(2000)]
+    with session_settings(spark, AS_IF_LARGE):
+        assert most_rows_in_a_task(remove_repeated_lines(table(spark, rows).repartition(8))) < 750
+
+
 def test_empty_table(spark):
     assert cleaned(spark, []) == {}
