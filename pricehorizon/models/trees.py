@@ -18,7 +18,7 @@ from pricehorizon.models.leaf_limit import limit_leaves
 from pricehorizon.models.learner import Learner, fit_together
 from pricehorizon.operators.features import FEATURE_NAMES
 from pricehorizon.operators.splits import Period
-from pricehorizon.runtime import shared_folder, small_table, work_folder
+from pricehorizon.runtime import materialize, small_table, work_folder
 
 SELECTED_FEATURES = 15
 
@@ -45,10 +45,13 @@ def _examples(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _in_fixed_order(examples: DataFrame, size: int) -> DataFrame:
-    """MLlib draws its samples by partition and position, so both are made to depend on the content alone."""
+    """MLlib draws its samples by partition and position, so both are made to depend on the content alone.
+
+    The result is stored. Otherwise each of a fit's thousands of tasks would carry the plan that led to it.
+    """
     tasks = max(min(math.ceil(size / _MIN_TASK_ROWS), _PLENTY_OF_TASKS), math.ceil(size / _MAX_TASK_ROWS))
     keyed = examples.withColumn("_content", F.xxhash64(_VECTOR, TARGET_RETURN))
-    return keyed.repartition(tasks, "_content").sortWithinPartitions("_content").drop("_content")
+    return materialize(keyed.repartition(tasks, "_content").sortWithinPartitions("_content").drop("_content"))
 
 
 @dataclass(frozen=True)
@@ -73,6 +76,8 @@ class BoostedModel(TreeModel):
 
     def first_trees(self, count: int) -> "BoostedModel":
         """The booster cut off after ``count`` trees."""
+        if count == self.ensemble.getNumTrees:
+            return self
         jvm, whole = SparkContext._jvm, self.ensemble._java_obj
         parts = whole.trees()[:count], whole.treeWeights()[:count]
         shorter = jvm.org.apache.spark.ml.regression.GBTRegressionModel(whole.uid(), *parts, whole.numFeatures())
@@ -88,8 +93,6 @@ class _TreeLearner(Learner):
         """The MLlib estimator with this learner's settings."""
 
     def fit(self, period: Period) -> TreeModel:
-        # MLlib checkpoints its residuals only when the session has a checkpoint folder.
-        shared_folder(period.table.sparkSession)
         estimator = self.estimator().setParams(featuresCol=_VECTOR, labelCol=TARGET_RETURN, predictionCol=_PREDICTION)
         examples = _in_fixed_order(_examples(period.rows, self.features), period.size)
         return TreeModel(self.features, estimator.fit(examples))
