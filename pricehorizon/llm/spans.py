@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricehorizon.llm.documents import boxed
+from pricehorizon.llm.steps import settle
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -20,7 +21,8 @@ def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
 def with_spans(documents: DataFrame, id_col: str, spans: DataFrame) -> DataFrame:
     """The boxed documents, each with the ordered and possibly empty array of its merged ``spans``."""
     listed = F.sort_array(F.collect_list(F.struct("start", "end")))
-    by_document = merge_spans(spans, ["doc_id"]).groupBy("doc_id").agg(listed.alias("spans"))
+    # Stored, so that the join reads two plain shuffles and Spark can split the rows of a hot or null id.
+    by_document = settle(merge_spans(spans, ["doc_id"]).groupBy("doc_id").agg(listed.alias("spans")))
     rows = boxed(documents, id_col).join(by_document, "doc_id", "left")
     return rows.withColumn("spans", F.coalesce("spans", F.array()))
 

@@ -64,7 +64,7 @@ class RepeatedPassages:
 
         The remaining words keep the whitespace that follows them, and a text without repeats is unchanged.
         """
-        rows = with_spans(documents, self.id_col, settle(self.find(documents)))
+        rows = with_spans(documents, self.id_col, self.find(documents))
         text, is_cut = or_empty(field(self.text_col)), F.size("spans") > 0
         rows = rows.withColumn("words", F.when(is_cut, F.regexp_extract_all(text, F.lit(f"{WORD}[{WHITESPACE}]*"), 0)))
         parts = between_spans(F.col("spans"), F.size("words"), lambda *part: F.array_join(F.slice("words", *part), ""))

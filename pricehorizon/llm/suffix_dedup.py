@@ -51,7 +51,7 @@ def remove_duplicate_bytes(
     """
     texts = identified_texts(documents, id_col, text_col).selectExpr("doc_id AS owner", "text", "1L AS copies")
     spans = _repeated_spans(texts, min_bytes, min_bytes * 3 // 4, pieces_per_anchor).toDF("doc_id", "start", "end")
-    rows = with_spans(documents, id_col, settle(spans)).withColumn("bytes", utf8(field(text_col)))
+    rows = with_spans(documents, id_col, spans).withColumn("bytes", utf8(field(text_col)))
     parts = between_spans(F.col("spans"), F.length("bytes"), lambda *part: F.substring("bytes", *part).cast("string"))
     rows = rows.withColumn("kept", F.array_join(parts, ""))
     return unboxed(
