@@ -102,3 +102,9 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
 def list_column(rows: Sequence[np.ndarray]) -> pa.ListArray:
     """An Arrow list column from one array for each of one or more rows."""
     return pa.ListArray.from_arrays(starts_of([len(row) for row in rows]).astype(np.int32), np.concatenate(rows))
+
+
+def binary_column(values: np.ndarray, edges: np.ndarray) -> pa.LargeBinaryArray:
+    """The bytes of ``values`` between consecutive ``edges`` as an Arrow column, without a copy."""
+    buffers = [None, pa.py_buffer(edges.astype(np.int64) * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)

@@ -1,16 +1,27 @@
 """Column expressions and projections that the corpus operators share."""
 
+import os
 import string
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricehorizon.sources.folders import InputError
+
 # What separates words: the space and the ASCII controls from tab to carriage return.
 WHITESPACE = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def vocabulary_path(file_name: str) -> str:
+    """Where a tokenizer's file lies by default: in the folder that ``TOKENIZER_DIR`` names."""
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder or not os.path.isfile(path := os.path.join(folder, file_name)):
+        raise InputError(f"Cannot find {file_name}: set TOKENIZER_DIR to its folder, or pass the file's path.")
+    return path
+
+
 def or_empty(text: Column | str) -> Column:
     """The text, with null read as empty."""
     return F.coalesce(text, F.lit(""))
