@@ -1,18 +1,22 @@
-"""Ready-made reports on the ``documents`` table of a data folder, one row per document."""
+"""Ready-made reports on the ``documents``, ``benchmark`` and ``embeddings`` tables of a data folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricehorizon.llm.byte_pairs import BytePairEncoder
 from pricehorizon.llm.documents import WORD, sha256
 from pricehorizon.llm.exact_dedup import ExactDeduplicator
+from pricehorizon.llm.importance import ImportanceSampler
 from pricehorizon.llm.language import LanguageProfiles
 from pricehorizon.llm.line_dedup import remove_repeated_lines
 from pricehorizon.llm.mixing import Mixture, cyclic_weights
 from pricehorizon.llm.near_dedup import NearDuplicates
+from pricehorizon.llm.packing import SequencePacker
 from pricehorizon.llm.piece_lattice import Vocabulary
 from pricehorizon.llm.segmentation import sample_segmentations
 from pricehorizon.llm.substring_dedup import RepeatedPassages
 from pricehorizon.llm.suffix_dedup import remove_duplicate_bytes
+from pricehorizon.llm.whitening import Whitening
 from pricehorizon.runtime import work_folder
 from pricehorizon.sources.tables import table_path
 
@@ -86,3 +90,36 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two distinct SentencePiece encodings of each document with their scores, each decoded again."""
     return sample_segmentations(read_documents(spark, data_dir), Vocabulary.load())
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark's texts, and its rank if it is in the quarter that is drawn."""
+    documents = read_documents(spark, data_dir)
+    sampler = ImportanceSampler.learn(documents, spark.read.parquet(table_path(data_dir, "benchmark")))
+    return sampler.draw(documents).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the sequences of 2,048 tokens, with a checksum of its ids."""
+    packer = SequencePacker(BytePairEncoder.load())
+    pieces = packer.cut(read_documents(spark, data_dir))
+    return packer.place(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding along each of the first 32 components. A deviation too large for a long is null."""
+    embeddings = spark.read.parquet(table_path(data_dir, "embeddings")).select("vec_id", "embedding")
+    whitening = Whitening.fit(embeddings)
+    explained = F.lit(whitening.explained.tolist()).cast("array<double>")
+    by_component = whitening.transform(embeddings).select(
+        "vec_id", F.col("deviation").try_cast("long"), F.posexplode("whitened").alias("place", "whitened")
+    )
+    return by_component.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(whitening.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, "place").alias("explained"),
+        F.lit(whitening.identity_error(embeddings)).alias("identity_error"),
+    )
