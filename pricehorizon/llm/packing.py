@@ -23,7 +23,7 @@ from pricehorizon.llm.documents import utf8
 from pricehorizon.llm.steps import settle, settle_as_table
 from pricehorizon.runtime import spread
 
-_TEXT_BYTES_PER_CHUNK = 4 << 20
+_TEXT_BYTES_PER_CHUNK = 8 << 20
 _PLACES = "piece_id long, length long, sequence_id long, offset long, is_leftover boolean"
 
 
