@@ -3,9 +3,9 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from statistics import fmean
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pricehorizon.columns import MONTH, TARGET_RETURN
 from pricehorizon.functions.arithmetic import price_after
 from pricehorizon.operators.scoring import with_outcomes
 from pricehorizon.operators.splits import Fold, Period, fold_members
-from pricehorizon.runtime import run_together
+from pricehorizon.runtime import CONCURRENT_ACTIONS, run_together
 
 # With more rows per core than this, one fit keeps a cluster busy on its own.
 _SATURATING_ROWS = 100_000
@@ -30,6 +30,9 @@ class Model(Protocol):
 class Learner(ABC):
     """A way of fitting a model, pooled over all panels, to the target return."""
 
+    # Whether fitting several periods in one call saves passes over the rows.
+    shares_passes: ClassVar[bool] = True
+
     @abstractmethod
     def fit_each(self, periods: Sequence[Period]) -> list[Model]:
         """One model for each non-empty period of one table, sharing as much work as the learner can."""
@@ -56,6 +59,16 @@ class CrossFit:
     model: Model
 
 
+class Deferred:
+    """Stands in for a model that is made or loaded only if it is ever used."""
+
+    def __init__(self, make: Callable[[], Model]):
+        self.get = cache(make)
+
+    def __getattr__(self, name: str):
+        return getattr(self.get(), name)
+
+
 class NoModel:
     """Stands in where there was nothing to learn from: it predicts no row."""
 
@@ -70,16 +83,19 @@ class NoChange:
         return rows.withColumn(output, F.lit(0.0))
 
 
-def fit_together(period: Period, fits: Sequence[Callable]) -> list:
-    """Run independent fits on ``period``, side by side if one alone would leave executors idle.
+def concurrent_fits(period: Period) -> int:
+    """How many fits on ``period`` to run at once: several if one alone would leave executors idle.
 
     A tree fit is a long chain of short jobs and caches its own copy of the rows. On small data
     overlapping them hides the waiting; on large data it would only multiply the copies.
     """
-    spark = period.table.sparkSession
-    if period.size > _SATURATING_ROWS * spark.sparkContext.defaultParallelism:
-        return [fit() for fit in fits]
-    return run_together(spark, fits)
+    cores = period.table.sparkSession.sparkContext.defaultParallelism
+    return 1 if period.size > _SATURATING_ROWS * cores else CONCURRENT_ACTIONS
+
+
+def fit_together(period: Period, fits: Sequence[Callable]) -> list:
+    """Run independent fits on ``period``, as many at once as is useful, and return their results in order."""
+    return run_together(period.table.sparkSession, fits, concurrent_fits(period))
 
 
 def fit_if_possible(learner: Learner, period: Period) -> Model:
@@ -105,14 +121,19 @@ def out_of_fold(period: Period, fold_models: Mapping[str, Sequence[Model]]) -> D
     return reduce(DataFrame.unionByName, parts)
 
 
-def baseline_mse(period: Period) -> float:
-    """The mean over the folds, of which there must be some, of the error of predicting the mean fit target."""
+def baseline_errors(period: Period) -> list[float]:
+    """In each of the folds, of which there must be some, the MSE of predicting its mean fit target."""
 
     def error(fold: Fold) -> Column:
         fit, validate = (F.when(part.condition, F.col(TARGET_RETURN)) for part in (fold.fit, fold.validate))
         return F.var_pop(validate) + (F.avg(validate) - F.avg(fit)) ** 2
 
-    return fmean(period.rows.agg(*map(error, period.folds())).first())
+    return list(period.rows.agg(*map(error, period.folds())).first())
+
+
+def baseline_mse(period: Period) -> float:
+    """The unweighted mean of the ``baseline_errors``."""
+    return fmean(baseline_errors(period))
 
 
 def score_folds(period: Period, fold_models: Sequence[Model]) -> DataFrame:

@@ -6,24 +6,25 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark import SparkContext
 from pyspark.ml import Estimator, PredictionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricehorizon.columns import TARGET_RETURN
-from pricehorizon.models.leaf_limit import limit_leaves
+from pricehorizon.models.leaf_limit import first_trees, limit_leaves
 from pricehorizon.models.learner import Learner, fit_together
 from pricehorizon.operators.features import FEATURE_NAMES
-from pricehorizon.operators.splits import Period
+from pricehorizon.operators.splits import Fold, Period
 from pricehorizon.runtime import materialize, small_table, work_folder
 
 SELECTED_FEATURES = 15
 
 _VECTOR = "_features"
 _PREDICTION = "_prediction"
+_VALIDATES = "_validates"
 
 # A fit runs a job per tree level, so small tasks cost more to start than to run. Tasks have the
 # least size until there are plenty of them, and then grow to the greatest.
@@ -35,7 +36,9 @@ _GRADIENT_SCALE = 2
 
 
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """MLlib's trees take no missing values, so the features of an absent series read as 0."""
+    """The features as a vector, unless they are one already. MLlib's trees take no missing value, so null is 0."""
+    if len(features) == 1 and isinstance(rows.schema[features[0]].dataType, VectorUDT):
+        return rows.withColumn(_VECTOR, F.col(features[0]))
     values = ", ".join(f"coalesce(`{name}`, 0D)" for name in features)
     return rows.withColumn(_VECTOR, array_to_vector(F.expr(f"array({values})")))
 
@@ -44,16 +47,22 @@ def _examples(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return _with_vector(rows, features).select(_VECTOR, TARGET_RETURN)
 
 
-def _in_fixed_order(examples: DataFrame, size: int) -> DataFrame:
+def in_fixed_order(examples: DataFrame, size: int) -> DataFrame:
     """MLlib draws its samples by partition and position, so both are made to depend on the content alone.
 
     The result is stored. Otherwise each of a fit's thousands of tasks would carry the plan that led to it.
     """
     tasks = max(min(math.ceil(size / _MIN_TASK_ROWS), _PLENTY_OF_TASKS), math.ceil(size / _MAX_TASK_ROWS))
-    keyed = examples.withColumn("_content", F.xxhash64(_VECTOR, TARGET_RETURN))
+    keyed = examples.withColumn("_content", F.xxhash64(*examples.columns))
     return materialize(keyed.repartition(tasks, "_content").sortWithinPartitions("_content").drop("_content"))
 
 
+def _stored_examples(period: Period, features: Sequence[str]) -> DataFrame:
+    """The period's examples, stored once for all the fits that read them."""
+    key = ("examples", tuple(period.months), tuple(features))
+    return period.shared.get(key, lambda: in_fixed_order(_examples(period.rows, features), period.size))
+
+
 @dataclass(frozen=True)
 class TreeModel:
     """A fitted MLlib ensemble together with the names of its inputs."""
@@ -76,16 +85,13 @@ class BoostedModel(TreeModel):
 
     def first_trees(self, count: int) -> "BoostedModel":
         """The booster cut off after ``count`` trees."""
-        if count == self.ensemble.getNumTrees:
-            return self
-        jvm, whole = SparkContext._jvm, self.ensemble._java_obj
-        parts = whole.trees()[:count], whole.treeWeights()[:count]
-        shorter = jvm.org.apache.spark.ml.regression.GBTRegressionModel(whole.uid(), *parts, whole.numFeatures())
-        return BoostedModel(self.features, self.ensemble._copyValues(GBTRegressionModel(shorter)))
+        return BoostedModel(self.features, first_trees(self.ensemble, count))
 
 
 @dataclass(frozen=True)
 class _TreeLearner(Learner):
+    shares_passes = False
+
     features: Sequence[str] = FEATURE_NAMES
 
     @abstractmethod
@@ -93,9 +99,7 @@ class _TreeLearner(Learner):
         """The MLlib estimator with this learner's settings."""
 
     def fit(self, period: Period) -> TreeModel:
-        estimator = self.estimator().setParams(featuresCol=_VECTOR, labelCol=TARGET_RETURN, predictionCol=_PREDICTION)
-        examples = _in_fixed_order(_examples(period.rows, self.features), period.size)
-        return TreeModel(self.features, estimator.fit(examples))
+        return self._fit(_stored_examples(period, self.features))
 
     def fit_each(self, periods: Sequence[Period]) -> list[TreeModel]:
         if not periods:
@@ -103,6 +107,10 @@ class _TreeLearner(Learner):
         largest = max(periods, key=lambda period: period.size)
         return fit_together(largest, [partial(self.fit, period) for period in periods])
 
+    def _fit(self, examples: DataFrame, **settings) -> TreeModel:
+        columns = {"featuresCol": _VECTOR, "labelCol": TARGET_RETURN, "predictionCol": _PREDICTION}
+        return TreeModel(self.features, self.estimator().setParams(**columns, **settings).fit(examples))
+
 
 @dataclass(frozen=True)
 class Booster(_TreeLearner):
@@ -126,10 +134,21 @@ class Booster(_TreeLearner):
         """The depth to which the trees grow."""
         return min(self.max_depth, (self.max_leaves - 1).bit_length()) if self.max_leaves else self.max_depth
 
-    def fit(self, period: Period) -> BoostedModel:
-        ensemble = super().fit(period).ensemble
-        if self.max_leaves:
-            ensemble = limit_leaves(period.table.sparkSession, ensemble, self.max_leaves)
+    def fit_until_flat(self, fold: Fold, tolerance: float) -> BoostedModel:
+        """The trees of ``fit(fold.fit)`` before the first that lowers the validation error by less than this share.
+
+        Later trees are never grown. MLlib measures the share against an error of at least 0.01.
+        """
+        fit, validate = (
+            _stored_examples(period, self.features).withColumn(_VALIDATES, F.lit(period is fold.validate))
+            for period in (fold.fit, fold.validate)
+        )
+        return self._fit(fit.union(validate), validationIndicatorCol=_VALIDATES, validationTol=tolerance)
+
+    def _fit(self, examples: DataFrame, **settings) -> BoostedModel:
+        ensemble = super()._fit(examples, **settings).ensemble
+        if self.max_leaves and self.max_leaves < 2**self.depth:
+            ensemble = limit_leaves(ensemble, self.max_leaves)
         return BoostedModel(self.features, ensemble)
 
     def estimator(self) -> GBTRegressor:
@@ -164,8 +183,8 @@ DEPTHWISE = Booster()
 LEAFWISE = Booster(min_leaf_rows=20, max_leaves=31)
 
 
-def gain_shares(spark: SparkSession, booster: TreeModel) -> dict[str, float]:
-    """Each feature's share of the squared error that a booster's splits remove, largest first, ties by name.
+def split_gains(spark: SparkSession, booster: TreeModel) -> DataFrame:
+    """For each ``input_no`` that a booster splits on, the squared error that those splits remove, as ``gain``.
 
     The gains are read from the saved trees, because MLlib's own importances weigh every tree
     after the first four times too heavily.
@@ -174,7 +193,13 @@ def gain_shares(spark: SparkSession, booster: TreeModel) -> dict[str, float]:
     booster.ensemble.save(folder)
     scale = F.when(F.col("treeID") == 0, 1).otherwise(_GRADIENT_SCALE**2)
     splits = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").where("split.featureIndex >= 0")
-    gains = dict(splits.groupBy("split.featureIndex").agg(F.sum(F.col("gain") * F.col("rawCount") / scale)).collect())
+    gain = F.sum(F.col("gain") * F.col("rawCount") / scale)
+    return splits.groupBy(F.col("split.featureIndex").alias("input_no")).agg(gain.alias("gain"))
+
+
+def gain_shares(spark: SparkSession, booster: TreeModel) -> dict[str, float]:
+    """Each feature's share of a booster's ``split_gains``, largest first, ties by name."""
+    gains = dict(split_gains(spark, booster).collect())
     total = sum(gains.values()) or 1.0
     shares = {name: gains.get(place, 0.0) / total for place, name in enumerate(booster.features)}
     return dict(sorted(shares.items(), key=lambda item: (-item[1], item[0])))

@@ -6,13 +6,13 @@ collected, so every part is a plain date filter and nothing is ranked or shuffle
 
 import datetime
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricehorizon.columns import MONTH, TARGET_RETURN
-from pricehorizon.runtime import small_table
+from pricehorizon.runtime import Once, small_table
 
 TRAIN_PERCENT = 85
 FOLDS = 5
@@ -45,12 +45,14 @@ class Period:
     """The rows of ``table`` that have a target and lie in a run of months, given with their row counts.
 
     Targets look three months ahead, so the last months before a validation period overlap it.
-    ``gap`` leaves that many months out of every fit that precedes one.
+    ``gap`` leaves that many months out of every fit that precedes one. All parts of a period have the same
+    ``shared`` results, so that fits on the same months can prepare their rows once.
     """
 
     table: DataFrame
     month_rows: Mapping[datetime.date, int]
     gap: int = 0
+    shared: Once = field(default_factory=Once, compare=False, repr=False)
 
     @classmethod
     def of(cls, table: DataFrame, gap: int = 0) -> "Period":
@@ -79,7 +81,7 @@ class Period:
 
     def part(self, start: int, end: int | None = None) -> "Period":
         """The months at positions ``start`` up to, but not including, ``end``."""
-        return Period(self.table, dict(list(self.month_rows.items())[start:end]), self.gap)
+        return Period(self.table, dict(list(self.month_rows.items())[start:end]), self.gap, self.shared)
 
     def before(self, position: int) -> "Period":
         """What a model may learn from when it is tested on the months from ``position`` on."""

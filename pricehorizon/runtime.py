@@ -1,8 +1,9 @@
 """Session set-up, shared scratch space and helpers for running Spark work."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
@@ -74,11 +75,25 @@ def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable]) -> list:
+def run_together(spark: SparkSession, actions: Iterable[Callable], at_once: int = CONCURRENT_ACTIONS) -> list:
     """Run independent Spark actions concurrently and return their results in order."""
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         try:
             return [action.result() for action in running]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+class Once:
+    """Results that concurrent actions share: the first to ask for one computes it, and the others wait."""
+
+    def __init__(self):
+        self._locks, self._results = {}, {}
+
+    def get(self, key: Hashable, compute: Callable):
+        """The result under ``key``. A computation that fails is tried again by the next to ask."""
+        with self._locks.setdefault(key, threading.Lock()):
+            if key not in self._results:
+                self._results[key] = compute()
+            return self._results[key]

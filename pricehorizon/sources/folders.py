@@ -1,4 +1,7 @@
-"""Checks on input and output locations, on any file system that Spark can read."""
+"""Checks on locations and small text files, on any file system that Spark can read."""
+
+import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +49,31 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with the scheme and host of the file system that Spark takes it to be on."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def read_text(spark: SparkSession, location: str) -> str | None:
+    """The content of a small file; None if there is none."""
+    file_system, path = _locate(spark, location)
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file. It gets its name only once it is whole, so a stop never leaves half of it there."""
+    file_system, path = _locate(spark, location)
+    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, path) and not file_system.exists(path):
+        raise OSError(f"Cannot write {location}.")
+
+
 def require_input(spark: SparkSession, location: str, description: str) -> None:
     """Stop with a clear message unless ``location`` exists."""
     if not exists(spark, location):
