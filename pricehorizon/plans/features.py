@@ -6,9 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pricehorizon.columns import MONTH, PANEL
+from pricehorizon.functions import rolling
 from pricehorizon.jobs.features import run_features
 from pricehorizon.jobs.refresh import run_feature_refresh
 from pricehorizon.operators import features
+from pricehorizon.operators.rolling import Rolling, rolling_features
 from pricehorizon.operators.transactions import price_indicators
 from pricehorizon.runtime import work_folder
 from pricehorizon.sources.tables import read_table, table_path
@@ -85,6 +87,16 @@ def range_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _group(spark, data_dir, features.RANGE)
 
 
+def custom_rolling_features(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
+    """Every series' percentile rank, median absolute deviation and largest drawdown within its last months."""
+    functions = [
+        Rolling("pctile", rolling.last_value_rank, months),
+        Rolling("median_deviation", rolling.median_deviation, months),
+        Rolling("max_drawdown", rolling.max_drawdown, months),
+    ]
+    return rolling_features(read_table(spark, data_dir, "raw_panels"), PANEL, functions)
+
+
 def transaction_price_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly price series per product from its shipments, with returns, risk and the three-month label."""
     return price_indicators(read_table(spark, data_dir, "lineitem"), ["l_partkey"], "l_shipdate", "l_extendedprice")

@@ -1,7 +1,7 @@
 """The targets, the features and the cleaned feature table, stated in DuckDB's SQL."""
 
 from pricehorizon.columns import DRIVERS, SERIES
-from pricehorizon.plans.shared_sql import PANELS
+from pricehorizon.plans.shared_sql import PANELS, each_series
 
 _WINDOWS = """
 WINDOW w AS (PARTITION BY panel_id ORDER BY month_start),
@@ -197,3 +197,27 @@ SELECT panel_id AS l_partkey, month_start, price, is_filled, ret AS return_1m, {
        {_TARGETS["target_return_3m"]} AS target_return_3m
 FROM steps {_WINDOWS}
 """
+
+CUSTOM_ROLLING_FEATURES = f"""
+WITH {PANELS},
+long AS (
+    SELECT panel_id, month_start, row_number() OVER (PARTITION BY panel_id ORDER BY month_start) AS place,
+           unnest({list(SERIES)}) AS series, unnest([{each_series("{0}")}]) AS x
+    FROM panels
+),
+members AS (
+    SELECT newest.*, member.x AS y, median(member.x) OVER frame AS middle,
+           max(member.x) OVER (frame ORDER BY member.place) AS peak
+    FROM long AS newest JOIN long AS member USING (panel_id, series)
+    WHERE member.place BETWEEN newest.place - 11 AND newest.place
+    WINDOW frame AS (PARTITION BY panel_id, series, newest.place)
+),
+figures AS (
+    SELECT panel_id, series, month_start, (count_if(y < x) + (count_if(y = x) + 1) / 2) / 12 AS pctile,
+           median(abs(y - middle)) AS median_deviation,
+           CASE WHEN min(y) > 0 THEN max(1 - y / peak) END AS max_drawdown
+    FROM members GROUP BY ALL HAVING count(y) = 12
+)
+SELECT panel_id, series, month_start, pctile, median_deviation, max_drawdown
+FROM long LEFT JOIN figures USING (panel_id, series, month_start)
+"""
