@@ -42,7 +42,7 @@ def autocorrelation(panels: DataFrame, keys: Sequence[str], series: str = PRICE,
     return products.withColumn("acf", acf).withColumn("band", band).drop("product")
 
 
-def _durbin_levinson(acf: np.ndarray) -> list[float]:
+def durbin_levinson(acf: np.ndarray) -> list[float]:
     """The last coefficient of the Yule-Walker solution of each order, from the autocorrelations."""
     partial, coefficients = [1.0], np.empty(0)
     for order in range(1, len(acf)):
@@ -58,7 +58,7 @@ def partial_autocorrelation(autocorrelations: DataFrame, keys: Sequence[str]) ->
 
     @F.pandas_udf("array<double>")
     def partial_of(acf: pd.Series) -> pd.Series:
-        return acf.map(_durbin_levinson)
+        return acf.map(durbin_levinson)
 
     curves = (
         autocorrelations.where("change_count >= 4 AND lag_months < change_count DIV 2")

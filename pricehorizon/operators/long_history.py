@@ -65,6 +65,25 @@ def look_back(
     return inner.unionByName(edges).drop("_block", "_opens", "_closes")
 
 
+def with_positions(blocks: DataFrame, keys: Sequence[str], time: str, mean_of: str) -> DataFrame:
+    """Give each row of ``cut_into_blocks`` its ``position`` from 0, its key's ``length`` and a column's ``mean`` there.
+
+    Every block counts on from the sizes of the blocks before it.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("_block")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sizes = blocks.groupBy(*keys, "_block").agg(F.count("*").alias("size"), F.sum(mean_of).alias("total"))
+    openings = sizes.select(
+        *keys,
+        "_block",
+        (F.sum("size").over(in_order) - F.col("size")).alias("position"),
+        F.sum("size").over(whole).alias("length"),
+        (F.sum("total").over(whole) / F.sum("size").over(whole)).alias("mean"),
+    )
+    in_block = F.row_number().over(Window.partitionBy(*keys, "_block").orderBy(time)) - 1
+    return blocks.join(openings, [*keys, "_block"]).withColumn("position", F.col("position") + in_block).drop("_block")
+
+
 def carry_forward(blocks: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
     """Give each row of ``cut_into_blocks`` the key's last ``value`` so far: ``filled_value``, dated ``filled_from``.
 

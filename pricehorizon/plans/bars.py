@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricehorizon.columns import MONTH
 from pricehorizon.functions.arithmetic import relative_change
+from pricehorizon.jobs.bar_diagnostics import run_bar_diagnostics
 from pricehorizon.operators import bars
 from pricehorizon.operators.bars import CLOSE, TICKER, TIME
 from pricehorizon.operators.monthly import month_on_month
 from pricehorizon.operators.similarity import correlated_pairs
+from pricehorizon.runtime import work_folder
 from pricehorizon.sources.tables import read_table
 
 
@@ -40,6 +42,11 @@ def price_bars_asof_equity(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.study_bars_asof(_bars(spark, data_dir), read_table(spark, data_dir, "series_catalog"))
 
 
+def diagnose_bar_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit-root tests, autocorrelation and partial autocorrelation over all bars of each source."""
+    return run_bar_diagnostics(spark, data_dir, work_folder(spark, "bar-diagnostics"))
+
+
 def approx_bar_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quick quartiles and tail quantiles of every source's closes, within 0.1% in rank."""
     return bars.sketched_quantiles(_bars(spark, data_dir))
