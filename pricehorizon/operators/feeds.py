@@ -163,14 +163,19 @@ def aligned_months(entries: DataFrame, months: DataFrame, series: Sequence[str]
     return cells.groupBy(*STUDY, "first_day", MONTH).agg(*cells_by_series(series))
 
 
-def monthly_panels(entries: DataFrame, months: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
-    """Each study's ``series`` on a complete monthly calendar, filled forward.
+def filled_months(aligned: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
+    """``aligned_months`` on a complete calendar, filled forward; ``is_added`` marks a month without observations.
 
     A month that starts before the study does still opens the calendar, but it is not returned
     and nothing is filled from it.
     """
-    cells = rewrite_columns(aligned_months(entries, months, series), series, f"if({IN_STUDY}, {{0}}, NULL)")
-    return complete_months(forward_fill(cells, STUDY, series), STUDY).where(IN_STUDY).select(*STUDY, MONTH, *series)
+    cells = rewrite_columns(aligned, series, f"if({IN_STUDY}, {{0}}, NULL)")
+    return complete_months(forward_fill(cells, STUDY, series), STUDY).where(IN_STUDY)
+
+
+def monthly_panels(entries: DataFrame, months: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
+    """Each study's ``series`` on a complete monthly calendar, filled forward."""
+    return filled_months(aligned_months(entries, months, series), series).select(*STUDY, MONTH, *series)
 
 
 def catalog_panels(entries: DataFrame, months: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Resolving repeated and corrected rows."""
+"""Resolving repeated and corrected rows, and comparing two versions of a table."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricehorizon.columns import NOISE_SPAN
+
 
 def latest_versions(rows: DataFrame, keys: Sequence[str], version: str, values: Sequence[str]) -> DataFrame:
     """One row per key with the ``values`` of its greatest ``version``, even where they are null.
@@ -13,3 +15,25 @@ def latest_versions(rows: DataFrame, keys: Sequence[str], version: str, values:
     so a key with very many copies shrinks before the shuffle.
     """
     return rows.groupBy(*keys).agg(*[F.expr(f"max_by(`{name}`, `{version}`) AS `{name}`") for name in values])
+
+
+def changes_between(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every key of either version with its values afterwards, which are all numbers, and its ``change_kind``.
+
+    A row is updated if a value became or stopped being null, or moved by more than floating-point noise.
+    """
+
+    def differs(old: Column, new: Column) -> Column:
+        moved = F.abs(new - old) > NOISE_SPAN * F.greatest(F.lit(1.0), F.abs(old))
+        return F.coalesce(moved, F.isnull(old) != F.isnull(new))
+
+    values = [name for name in after.columns if name not in keys]
+    old = before.select(*keys, F.array(*values).alias("_old"))
+    kind = (
+        F.when(F.isnull("_old"), "inserted")
+        .when(F.isnull("_stays"), "deleted")
+        .when(F.array_contains(F.zip_with("_old", F.array(*values), differs), True), "updated")
+        .otherwise("unchanged")
+    )
+    both = after.withColumn("_stays", F.lit(True)).join(old, list(keys), "full")
+    return both.select(*keys, *values, kind.alias("change_kind"))

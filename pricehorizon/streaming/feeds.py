@@ -75,7 +75,11 @@ def live_indicator_board(bars: DataFrame, output_dir: str) -> LiveTable:
 
 
 def live_panels(bars: DataFrame, observations: DataFrame, entries: DataFrame, output_dir: str) -> LiveTable:
-    """Every study's filled monthly panel from both feeds. Either may run ahead; ``entries`` are static."""
-    store = PanelStore(bars.sparkSession, output_dir)
-    merge = partial(store.merge, entries=materialize(entries))
+    """Every study's filled monthly panel from both feeds, of which either may run ahead.
+
+    The catalog's ``entries`` are read once per start. Stored panels that they change are redone at once.
+    """
+    store, entries = PanelStore(bars.sparkSession, output_dir), materialize(entries)
+    store.follow(entries)
+    merge = partial(store.merge, entries=entries)
     return LiveTable(store.panels, both_feeds(bars, observations), merge, bookkeeping=(OBSERVED,))
