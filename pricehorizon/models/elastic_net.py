@@ -81,8 +81,12 @@ class _Problem:
 
     def error_on(self, mean_products: np.ndarray) -> float:
         """The mean squared error of the current solution on other rows."""
-        residual = np.append(self.weights, [-1.0, self.intercept])
-        return max(0.0, float(residual @ mean_products @ residual))
+        return _mean_squared_error(self.weights, self.intercept, mean_products)
+
+
+def _mean_squared_error(weights: np.ndarray, intercept: float, mean_products: np.ndarray) -> float:
+    residual = np.append(weights, [-1.0, intercept])
+    return max(0.0, float(residual @ mean_products @ residual))
 
 
 @dataclass(frozen=True)
@@ -106,6 +110,10 @@ class LinearModel:
         """``predict`` for a matrix of feature values inside a task."""
         return self.intercept + self.scaling.apply(values) @ self.weights
 
+    def mean_squared_error(self, moments: Moments) -> float:
+        """The error on the rows that ``moments`` describes."""
+        return _mean_squared_error(self.weights, self.intercept, moments.mean_products(self.scaling))
+
     def coefficients(self) -> list[tuple[str, float]]:
         """The intercept and every feature's weight, by name."""
         return [("intercept", self.intercept), *zip(self.scaling.features, self.weights.tolist())]

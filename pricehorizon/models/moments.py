@@ -72,6 +72,13 @@ class Moments:
         """The number of present values in each column."""
         return np.diag(self.products)[len(self.center) :]
 
+    def of_features(self, places: Sequence[int]) -> "Moments":
+        """The moments of the features at these places alone, with the label."""
+        width = len(self.center)
+        kept = np.array([*places, width - 1])
+        both = np.concatenate([kept, width + kept])
+        return Moments(self.center[kept], self.low[kept], self.high[kept], self.products[np.ix_(both, both)])
+
     def scaling(self, features: Sequence[str]) -> Scaling:
         """The scaling that these rows define."""
         width = len(features)

@@ -176,11 +176,22 @@ def add_features(panels: DataFrame, keys: Sequence[str], features: Sequence[Feat
     return rows.selectExpr(*panels.columns, *[item.name for item in features if item.name in known])
 
 
-def _columns_by_series(present: Sequence[str], series: Sequence[str]) -> dict[frozenset[str], list[str]]:
-    """The series and feature columns among ``present``, grouped by the series they are made from."""
+def _series_behind(series: Sequence[str]) -> dict[str, frozenset[str]]:
     made_from = {MONTH: frozenset()} | {name: frozenset([name]) for name in series}
     for feature in FEATURES:
         made_from[feature.name] = frozenset().union(*map(made_from.get, feature.inputs))
+    return made_from
+
+
+def features_made_from(series: str, features: Sequence[str] = FEATURE_NAMES) -> list[str]:
+    """Those of ``features`` that a series enters, directly or through other features."""
+    made_from = _series_behind(SERIES)
+    return [name for name in features if series in made_from.get(name, ())]
+
+
+def _columns_by_series(present: Sequence[str], series: Sequence[str]) -> dict[frozenset[str], list[str]]:
+    """The series and feature columns among ``present``, grouped by the series they are made from."""
+    made_from = _series_behind(series)
     groups: dict[frozenset[str], list[str]] = {}
     for name in present:
         if made_from.get(name):
