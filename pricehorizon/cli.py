@@ -11,16 +11,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from pricehorizon.jobs import (
+    ablation,
     added_series,
+    bar_diagnostics,
     baseline,
     end_to_end,
     explore,
     features,
     ingest,
+    learner_search,
     per_panel,
     point_in_time,
     refresh,
     scoring,
+    source_drivers,
     streams,
     training,
 )
@@ -54,7 +58,12 @@ JOBS: dict[str, Callable] = {
     "explore-files": explore.run_file_exploration,
     "explore-catalog": added_series.run_catalog_exploration,
     "evaluate-series": added_series.run_series_evaluation,
+    "diagnose-bars": bar_diagnostics.run_bar_diagnostics,
+    "source-model": source_drivers.run_source_model,
+    "ablate-drivers": ablation.run_driver_ablation,
+    "search-learners": learner_search.run_learner_search,
     "train": training.run_training,
+    "train-resumably": training.run_resumable_training,
     "forecast": training.run_forecast,
     "save-models": scoring.run_suite_fit,
     "score-files": scoring.run_file_scoring,
@@ -67,6 +76,7 @@ JOBS: dict[str, Callable] = {
     "panel-elastic-nets": per_panel.run_panel_elastic_nets,
     "upsert-macro": refresh.run_macro_upsert,
     "refresh-panels": refresh.run_panel_refresh,
+    "panel-changes": refresh.run_panel_changes,
     "refresh-features": refresh.run_feature_refresh,
     "stream": streams.run_stream,
     "export": run_export,
@@ -79,6 +89,9 @@ _OPTIONS = {
     "aliases": {"type": json.loads, "help": 'header names to read as series, such as {"Brent": "oil"}'},
     "series": {"nargs": "+", "metavar": "NAME", "help": "the series of a panel; default: the usual twelve"},
     "models": {"help": "the folder that save-models wrote"},
+    "store": {"help": "the folder that keeps finished fits from run to run"},
+    "only_first": {"action": "store_true", "help": "end after the first booster; a later run goes on from there"},
+    "penalty": {"type": float, "help": "the weight of the squared coefficients; default 1"},
     "gap": {"type": int, "help": "months to leave out before each validation or holdout period; default 0"},
     "stage": {"choices": list(end_to_end.STAGES), "help": "run only this stage"},
     "year": {"type": int, "help": "the calendar year to forecast"},
@@ -95,12 +108,14 @@ def _add_recipe_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--trials", type=int, default=Budget.trials, help="settings to try per booster")
     command.add_argument("--trees", type=int, nargs=2, default=trees, metavar=("FEWEST", "MOST"))
     command.add_argument("--families", type=int, default=Budget.families, help="fits per fold that the trials share")
+    command.add_argument("--waves", type=int, default=Budget.waves, help="waves of pilot fits that choose the families")
     command.add_argument("--untuned", action="store_true", help="use the boosters' default settings without a search")
     command.add_argument("--correction-weight", type=float, help="a fixed momentum weight in place of its search")
 
 
 def _pop_recipe(options: dict) -> Recipe:
-    budget = Budget(options.pop("trials"), Range(*options.pop("trees"), log=True), options.pop("families"))
+    sizes = {name: options.pop(name) for name in ("trials", "families", "waves")}
+    budget = Budget(trees=Range(*options.pop("trees")), **sizes)
     return Recipe(None if options.pop("untuned") else budget, correction_weight=options.pop("correction_weight", None))
 
 
@@ -118,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
                 _add_recipe_options(command)
             elif option.name in _OPTIONS:
                 required = option.default is option.empty
-                command.add_argument(f"--{option.name}", required=required, **_OPTIONS[option.name])
+                command.add_argument(f"--{option.name.replace('_', '-')}", required=required, **_OPTIONS[option.name])
     return parser
 
 
