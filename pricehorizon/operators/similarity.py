@@ -3,13 +3,17 @@
 The correlation of two centred series is the cosine of their angle, so random hyperplanes put
 close series into the same hash bucket (Charikar, 2002). Only series that share buckets are
 compared, and each of those exactly: a reported pair is always right, but a pair can be missed.
+
+Gaps blur that angle, and every series would need more signatures in order to meet a gappy one. Series
+therefore fall into classes by their coverage. The classes that would cost more to hash than to compare
+with all series are compared, in tiles and on exactly their own months, and none of their pairs is missed.
 """
 
 import functools
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import batched, count
+from dataclasses import dataclass, replace
+from itertools import accumulate, batched, count
 
 import numpy as np
 import pandas as pd
@@ -21,6 +25,7 @@ from pricehorizon.functions.months import month_number
 from pricehorizon.functions.statistics import pair_statistics, varies
 from pricehorizon.operators.monthly import complete_months
 from pricehorizon.operators.skew import salted_join
+from pricehorizon.operators.tiled_correlation import close_pairs
 from pricehorizon.runtime import materialize, spread
 
 # Every row of a bucket meets all the others, so a bucket is split early.
@@ -28,8 +33,11 @@ _MEMBERS_PER_SALT = 200
 _SERIES_AT_ONCE = 200
 # Unrelated series often share one bucket by chance, and seldom two.
 _MEETINGS = 2
-# Sparser series are hashed as if they had this share of their months; the bands would grow without bound.
-_LEAST_COVERAGE = 0.45
+_COVERAGE_CLASSES = 20
+# Below this coverage too few stretches have enough values for a signature, so such series always go to the tiles.
+_HASHABLE_COVERAGE = 0.5
+# One more band of signatures costs a series about as much as meeting this many others in tiles.
+COMPARISONS_PER_BAND = 50
 
 
 @dataclass(frozen=True)
@@ -37,15 +45,15 @@ class _Hashing:
     """Hashes signatures of ``bits`` bits from overlapping stretches of months.
 
     Series cover different years, so the stretches are laid such that any ``min_months`` contain one.
-    ``least_coverage`` is that of the sparsest series, which any other must still be able to meet.
+    ``least_coverage`` is that of the sparsest series hashed, which any other must still be able to meet.
     """
 
     min_months: int
     min_correlation: float
     recall: float
-    bits: int
-    least_coverage: float
     seed: int
+    bits: int = 0
+    least_coverage: float = 1.0
 
     @property
     def step(self) -> int:
@@ -61,7 +69,7 @@ class _Hashing:
         Months that only one of two series has shrink their cosine by the root of both coverages. In
         return they need longer to share ``min_months``, and so have more stretches in common.
         """
-        shared = max(coverage, _LEAST_COVERAGE) * max(self.least_coverage, _LEAST_COVERAGE)
+        shared = coverage * self.least_coverage
         meets = (1 - math.acos(self.min_correlation * math.sqrt(shared)) / math.pi) ** self.bits
         stretches = (self.min_months / shared - self.span) / self.step
         expected = next(mean for mean in count(1, 0.1) if 1 - _poisson_below(_MEETINGS, mean) >= self.recall)
@@ -97,9 +105,25 @@ def _poisson_below(limit: int, mean: float) -> float:
 
 
 def _coverage(values: str) -> Column:
-    """The share of a history's values that another follows. Scattered gaps lower it; one long gap hardly does."""
+    """The share of a history's months that have a value or, if that is less, of its values that another follows."""
     followed = F.filter(values, lambda value, place: value.isNotNull() & F.get(values, place + 1).isNotNull())
-    return (F.size(followed) + 1) / F.size(F.array_compact(values))
+    present = F.size(F.array_compact(values))
+    return F.least((F.size(followed) + 1) / present, present / F.size(values))
+
+
+def _cheapest_hashing(distinct: DataFrame, hashing: _Hashing, comparisons_per_band: float) -> _Hashing:
+    """Hash down to the coverage at which the bands and the series left for the tiles cost least together."""
+    by_class = distinct.groupBy(F.floor(F.col("coverage") * _COVERAGE_CLASSES)).agg(F.min("coverage"), F.count("*"))
+    coverages, sizes = zip(*sorted(row[1:] for row in by_class.collect()) or [(1.0, 0)])
+    # Enough bits to keep the buckets nearly empty.
+    bits = math.ceil(math.log2(max(sum(sizes), 2))) + 5
+    options = [replace(hashing, bits=bits, least_coverage=coverage) for coverage in (*coverages, 1.0)]
+    costs = [
+        (comparisons_per_band * option.bands(option.least_coverage) + sparser, option)
+        for option, sparser in zip(options, accumulate(sizes, initial=0))
+        if option.least_coverage >= _HASHABLE_COVERAGE
+    ]
+    return min(costs, key=lambda priced: priced[0])[1]
 
 
 def _histories(monthly: DataFrame, key: str, value: str, min_months: int) -> DataFrame:
@@ -117,8 +141,8 @@ def _histories(monthly: DataFrame, key: str, value: str, min_months: int) -> Dat
     )
 
 
-def _candidates(distinct: DataFrame, hashing: _Hashing) -> DataFrame:
-    """Pairs of histories that share buckets, and each history that several series have, paired with itself."""
+def _hashed_candidates(distinct: DataFrame, hashing: _Hashing) -> DataFrame:
+    """Pairs of histories that share buckets."""
     hashed = spread(distinct.select("history_no", "first", "values", "coverage"), ["history_no"]).mapInPandas(
         hashing.buckets, "history_no bigint, stretch int, buckets array<bigint>"
     )
@@ -130,9 +154,8 @@ def _candidates(distinct: DataFrame, hashing: _Hashing) -> DataFrame:
         spread_by="history_no_a",
         rows_per_salt=_MEMBERS_PER_SALT,
     )
-    copied = distinct.where("copies > 1").selectExpr("history_no AS history_no_a", "history_no AS history_no_b")
-    met = meetings.where("history_no_a < history_no_b").groupBy(*copied.columns).count()
-    return met.where(F.col("count") >= _MEETINGS).drop("count").unionByName(copied)
+    met = meetings.where("history_no_a < history_no_b").groupBy("history_no_a", "history_no_b").count()
+    return met.where(F.col("count") >= _MEETINGS).drop("count")
 
 
 def _compare(candidates: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -157,12 +180,12 @@ def correlated_pairs(
     min_correlation: float = 0.9,
     recall: float = 0.95,
     seed: int = 42,
+    comparisons_per_band: float = COMPARISONS_PER_BAND,
 ) -> DataFrame:
     """Pairs ``key_a < key_b`` whose monthly values correlate at least so much over at least so many months.
 
-    ``recall`` is the chance of finding a pair that only just qualifies, as long as gaps leave its
-    series about half their months; closer or longer pairs fare better. Series with identical
-    histories are hashed and compared as one.
+    ``recall`` is the chance of finding a pair that only just qualifies, whatever its gaps; closer or longer
+    pairs fare better. Series with identical histories are hashed and compared as one.
     """
     histories = materialize(_histories(monthly, key, value, min_months))
     distinct = materialize(
@@ -170,11 +193,14 @@ def correlated_pairs(
         .agg(F.first("first").alias("first"), F.first("values").alias("values"), F.count("*").alias("copies"))
         .withColumns({"history_no": F.monotonically_increasing_id(), "coverage": _coverage("values")})
     )
-    series, least_coverage = distinct.agg(F.count("*"), F.min("coverage")).first()
-    # Enough bits to keep the buckets nearly empty.
-    bits = math.ceil(math.log2(max(series, 2))) + 5
-    hashing = _Hashing(min_months, min_correlation, recall, bits, least_coverage or 1.0, seed)
-    pairs = _compare(_candidates(distinct, hashing), distinct).where(
+    hashing = _cheapest_hashing(distinct, _Hashing(min_months, min_correlation, recall, seed), comparisons_per_band)
+    is_hashed = F.col("coverage") >= hashing.least_coverage
+    candidates = (
+        _hashed_candidates(distinct.where(is_hashed), hashing)
+        .union(close_pairs(distinct.where(~is_hashed), distinct, min_months, min_correlation))
+        .union(distinct.where("copies > 1").select("history_no", "history_no"))
+    )
+    pairs = _compare(candidates, distinct).where(
         (F.col("pair_count") >= min_months) & (F.col("correlation") >= min_correlation)
     )
     owners = salted_join(histories.select(key, "fingerprint"), distinct, ["fingerprint"], spread_by=key)
