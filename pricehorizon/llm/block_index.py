@@ -1,12 +1,18 @@
 """An index of fixed blocks of words, probed with every rolling window of the same length.
 
 There is a probe for every word of the corpus, too many to be rows. They cross the shuffle packed
-into compressed arrays, about six bytes each. Every partition first reads its share of the index,
+into compressed parcels, about six bytes each. Every partition first reads its share of the index,
 whose size the number of partitions bounds, and then streams its probes past it.
+
+With very many partitions, a chunk of text would have next to nothing for each. Parcels then go to a
+group of partitions first, where those of many chunks are repacked for the group's members.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,32 +25,45 @@ from pricehorizon.llm.steps import partitions_for
 
 _TEXT_BYTES_PER_PARTITION = 32 << 20
 _TEXT_BYTES_PER_CHUNK = 4 << 20
+_ENTRIES_AT_ONCE = 1 << 19
 _ENTRY = np.dtype([("key", "<u4"), ("position", "<i4"), ("doc_id", "<i8")])
-# An index entry at this position only says that its key is crowded.
-_CROWDED = -1
+_PARCELS = "partition int, is_probe boolean, entries binary, shares binary"
+# An index entry at this position only says that its key is hot.
+_HOT = -1
 
 
 @dataclass(frozen=True)
 class BlockIndex:
-    """Blocks of ``block_words``. One with more than ``max_references`` places is crowded and is not paired."""
+    """Blocks of ``block_words``. A key that one chunk probes more than ``max_references`` times is hot.
+
+    Parcels go straight to their partition as long as there are no more than ``direct_partitions``.
+    """
 
     block_words: int
     max_references: int
+    direct_partitions: int
 
     def probe(self, texts: DataFrame) -> DataFrame:
-        """``doc_id`` and ``position`` of each window that hashes like an earlier block, with that block's place.
+        """``doc_id`` and ``position`` of each window that hashes like an earlier block, with the earliest one's place.
 
-        A window that hits a crowded block has one row, whose ``source_id`` and ``source_position`` are null.
+        ``is_crowded`` tells that the key has further blocks. Every window of a hot key has a row, if need be
+        with a null ``source_id`` and ``source_position``, and its source need not be the earliest of all.
         """
         partitions = partitions_for(texts, F.length("text"), _TEXT_BYTES_PER_PARTITION)
-        # Sorted, a task that is run again after a loss forms the same chunks and sends the same parcels.
-        packed = texts.sortWithinPartitions("doc_id").mapInArrow(
-            lambda rows: self._pack(rows, partitions), "share int, is_probe boolean, entries binary"
-        )
-        dealt = packed.repartitionById(partitions, "share").sortWithinPartitions("is_probe")
-        return dealt.mapInArrow(self._look_up, "doc_id long, position int, source_id long, source_position int")
+        route = Route(partitions, 1 if partitions <= self.direct_partitions else math.isqrt(partitions) + 1)
 
-    def _pack(self, batches: Iterable[pa.RecordBatch], partitions: int) -> Iterator[pa.RecordBatch]:
+        def delivered(parcels: DataFrame) -> DataFrame:
+            return parcels.repartitionById(partitions, "partition").sortWithinPartitions("is_probe")
+
+        # Sorted, a task that is run again after a loss forms the same chunks and sends the same parcels.
+        parcels = texts.sortWithinPartitions("doc_id").mapInArrow(lambda rows: self.pack(rows, route), _PARCELS)
+        if route.group_size > 1:
+            parcels = delivered(parcels).mapInArrow(route.repack, _PARCELS)
+        hits = "doc_id long, position int, source_id long, source_position int, is_crowded boolean"
+        return delivered(parcels).mapInArrow(_look_up, hits)
+
+    def pack(self, batches: Iterable[pa.RecordBatch], route: "Route") -> Iterator[pa.RecordBatch]:
+        """The parcels of blocks and of probes for each chunk of texts."""
         for chunk in chunks(batches, _TEXT_BYTES_PER_CHUNK, max_rows=10_000):
             words = (word_hashes(text.split()) for text in chunk["text"].to_pylist())
             windows = [rolling_hashes(hashed, self.block_words) for hashed in words]
@@ -52,79 +71,117 @@ class BlockIndex:
             entries = np.empty(len(hashes), _ENTRY)
             entries["key"], entries["position"] = hashes, ranges(np.zeros_like(counts), counts)
             entries["doc_id"] = np.repeat(chunk["doc_id"].to_numpy(), counts)
-            shares = ((hashes >> 32) * partitions >> 32).astype(np.min_scalar_type(partitions))
+            shares, salt = ((hashes >> 32) * route.partitions >> 32).astype(np.int32), int(hashes.sum() >> 34)
 
-            # A key that is frequent even within this chunk would swamp its partition. Its probes go to a
-            # partition of this chunk's choosing, and both partitions are told that the key is crowded.
+            # A hot key would swamp its partition. Its repeats go to a partition of this chunk's choosing, and
+            # both partitions are told so and get its first window here as a block.
             order = np.argsort(hashes)
             first, repeats = runs(hashes[order])
-            is_hot = repeats > 4 * self.max_references
-            hot, examples = order[np.repeat(is_hot, repeats)], order[first[is_hot]]
-            homes, detour = shares[examples], int(hashes.sum()) % partitions
-            shares[hot] = (shares[hot].astype(np.int64) + detour) % partitions
+            is_hot = repeats > self.max_references
+            hot = order[np.repeat(is_hot, repeats)]
+            examples = np.minimum.reduceat(hot, runs(hashes[hot])[0])
+            homes, detours = shares[examples], (shares[examples] + salt) % route.partitions
+            shares[hot], shares[examples] = detours.repeat(repeats[is_hot]), homes
             markers = entries[examples]
-            markers["position"] = _CROWDED
+            markers["doc_id"], markers["position"] = np.iinfo(np.int64).min, _HOT
 
             is_block = entries["position"] % self.block_words == 0
             is_block[hot] = False
-            index_shares = np.concatenate([shares[is_block], homes, shares[examples]])
-            yield _parcels(np.concatenate([entries[is_block], markers, markers]), index_shares, is_probe=False)
-            yield _parcels(entries, shares, is_probe=True)
+            blocks = np.concatenate([entries[is_block], *[markers, entries[examples]] * 2])
+            yield route.parcels(blocks, np.concatenate([shares[is_block], homes, homes, detours, detours]), False, salt)
+            yield route.parcels(entries, shares, True, salt)
 
-    def _look_up(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks, index = [np.empty(0, _ENTRY)], None
-        for batch in batches:
-            for is_probe, parcel in zip(batch["is_probe"].to_pylist(), batch["entries"]):
-                if not is_probe:
-                    blocks.append(_unpack(parcel.as_py()))
-                    continue
-                index = index or _Share(np.concatenate(blocks), self.max_references)
-                yield index.hits(_unpack(parcel.as_py()))
+
+@dataclass(frozen=True)
+class Route:
+    """The way to ``partitions`` that form groups of ``group_size``; with groups of one it is direct."""
+
+    partitions: int
+    group_size: int = 1
+
+    def parcels(self, entries: np.ndarray, shares: np.ndarray, is_probe: bool, salt: int = 0) -> pa.RecordBatch:
+        """One row for each group that has a share of the entries, addressed to the member that ``salt`` picks."""
+        groups = (shares // self.group_size).astype(np.min_scalar_type(self.partitions // self.group_size))
+        order = np.argsort(groups, kind="stable")
+        first, counts = runs(groups[order])
+        lowest = groups[order[first]].astype(np.int32) * self.group_size
+        onward = _packed(shares[order], first, counts) if self.group_size > 1 else pa.nulls(len(first), pa.binary())
+        return pa.record_batch(
+            {
+                "partition": lowest + salt % np.minimum(self.partitions - lowest, self.group_size),
+                "is_probe": np.full(len(first), is_probe),
+                "entries": _packed(entries.take(order), first, counts),
+                "shares": onward,
+            }
+        )
+
+    def repack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pass a group's entries on, each to the member whose share it is."""
+        for is_probe, entries, onward in _opened(batches):
+            shares = np.concatenate([_unpacked(packed, np.dtype(np.int32)) for packed in onward])
+            yield Route(self.partitions).parcels(entries, shares, is_probe)
 
 
 class _Share:
-    """One partition's blocks, sorted by key."""
+    """One partition's keys, each with its earliest block."""
 
-    def __init__(self, blocks: np.ndarray, max_references: int):
-        self.blocks = blocks.take(np.lexsort((blocks["position"], blocks["key"])))
-        self.first, self.counts = runs(self.blocks["key"])
-        self.keys = self.blocks["key"][self.first]
-        self.blocks["position"][self.first[self.counts > max_references]] = _CROWDED
-        self.counts[self.blocks["position"][self.first] == _CROWDED] = 1
+    def __init__(self, blocks: np.ndarray):
+        blocks = blocks.take(np.lexsort((blocks["position"], blocks["doc_id"], blocks["key"])))
+        first, counts = runs(blocks["key"])
+        markers = np.add.reduceat(blocks["position"] == _HOT, first)
+        self.keys, self.earliest = blocks["key"][first], blocks.take(first + markers)
+        self.is_crowded, self.is_hot = counts > 1, markers > 0
 
     def hits(self, probes: np.ndarray) -> pa.RecordBatch:
         slots = np.searchsorted(self.keys, probes["key"])
         found = np.flatnonzero(slots < len(self.keys))
         found = found[self.keys[slots[found]] == probes["key"][found]]
-        counts = self.counts[slots[found]]
-        probes, blocks = probes.take(found.repeat(counts)), self.blocks.take(ranges(self.first[slots[found]], counts))
-        crowded = blocks["position"] == _CROWDED
+        probes, slots = probes.take(found), slots[found]
+        blocks = self.earliest.take(slots)
         same_text = blocks["doc_id"] == probes["doc_id"]
         earlier = np.where(same_text, blocks["position"] < probes["position"], blocks["doc_id"] < probes["doc_id"])
         pairs = {
             "doc_id": probes["doc_id"],
             "position": probes["position"],
-            "source_id": pa.array(blocks["doc_id"], mask=crowded),
-            "source_position": pa.array(blocks["position"], mask=crowded),
+            "source_id": pa.array(blocks["doc_id"], mask=~earlier),
+            "source_position": pa.array(blocks["position"], mask=~earlier),
+            "is_crowded": self.is_crowded[slots],
         }
-        return pa.record_batch(pairs).filter(crowded | earlier)
-
-
-def _parcels(entries: np.ndarray, shares: np.ndarray, is_probe: bool) -> pa.RecordBatch:
-    """One row for each partition. The entries' first bytes come together, then their second, which packs well."""
-    order = np.argsort(shares, kind="stable")
-    first, counts = runs(shares[order])
-    table, compressor = entries.take(order).view(np.uint8).reshape(-1, _ENTRY.itemsize), zstandard.ZstdCompressor(1)
-    parcels = [compressor.compress(table[at : at + count].T.tobytes()) for at, count in zip(first, counts)]
-    return pa.record_batch(
-        {
-            "share": shares[order[first]].astype(np.int32),
-            "is_probe": np.full(len(first), is_probe),
-            "entries": pa.array(parcels, pa.binary()),
-        }
-    )
-
-
-def _unpack(parcel: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(parcel), np.uint8).reshape(_ENTRY.itemsize, -1)
-    return np.frombuffer(planes.T.tobytes(), _ENTRY)
+        return pa.record_batch(pairs).filter(earlier | self.is_hot[slots])
+
+
+def _look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    blocks, index = [np.empty(0, _ENTRY)], None
+    for is_probe, entries, _ in _opened(batches):
+        if is_probe:
+            index = index or _Share(np.concatenate(blocks))
+            yield index.hits(entries)
+        else:
+            blocks.append(entries)
+
+
+def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bool, np.ndarray, list]]:
+    """Many parcels of one kind at a time: the kind, their entries together, and their packed shares."""
+    rows = (row for batch in batches for row in zip(*batch.drop_columns("partition").to_pydict().values()))
+    for is_probe, parcels in groupby(rows, itemgetter(0)):
+        entries, shares, size = [], [], 0
+        for _, packed, onward in parcels:
+            if size >= _ENTRIES_AT_ONCE:
+                yield is_probe, np.concatenate(entries), shares
+                entries, shares, size = [], [], 0
+            entries.append(_unpacked(packed, _ENTRY))
+            shares.append(onward)
+            size += len(entries[-1])
+        yield is_probe, np.concatenate(entries), shares
+
+
+def _packed(values: np.ndarray, first: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Each run of values compressed. Their first bytes come together, then their second, which packs well."""
+    table, compressor = values.view(np.uint8).reshape(-1, values.itemsize), zstandard.ZstdCompressor(1)
+    planes = (table[at : at + count].T.tobytes() for at, count in zip(first, counts))
+    return pa.array(map(compressor.compress, planes), pa.binary())
+
+
+def _unpacked(packed: bytes, kind: np.dtype) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(kind.itemsize, -1)
+    return np.frombuffer(planes.T.tobytes(), kind)

@@ -59,6 +59,15 @@ def identified_texts(documents: DataFrame, id_col: str, text_col: str) -> DataFr
     return named.where(F.col("doc_id").isNotNull())
 
 
+def require_one_text_per_id(texts: DataFrame) -> DataFrame:
+    """``identified_texts`` unchanged, unless an id has two texts, of which one would be cut at the other's places."""
+    content = F.xxhash64("text")
+    by_id = texts.groupBy("doc_id").agg((F.min(content) != F.max(content)).alias("differs"))
+    if clash := by_id.where("differs").first():
+        raise InputError(f"The id {clash.doc_id} belongs to different texts.")
+    return texts
+
+
 def boxed(documents: DataFrame, id_col: str) -> DataFrame:
     """``doc_id`` and the whole row as the struct ``document``, where its names can clash with nothing."""
     return documents.select(F.col(id_col).cast("long").alias("doc_id"), F.struct("*").alias("document"))

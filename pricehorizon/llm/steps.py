@@ -34,8 +34,10 @@ def settle(rows: DataFrame) -> DataFrame:
 
     A job of many steps then needs local disk for its largest step, not for all of them together.
     """
+    # Spark reads this setting when a DataFrame is made, not when it is run.
     with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
-        return materialize(rows)
+        releasing = rows.select("*")
+    return materialize(releasing)
 
 
 def settle_as_table(rows: DataFrame) -> DataFrame:

@@ -1,11 +1,15 @@
 """Removing passages that repeat an earlier one, found through fixed-block anchors.
 
 Every text is indexed in non-overlapping blocks of half a window, so any window of an earlier text
-holds a whole block. Every rolling window of that length probes the index. Hits are gathered along
-their diagonals and extended, by comparing the words themselves, to maximal exact repeats.
+holds a whole block. Every rolling window of that length probes the index. A hit is paired with
+the earliest such block, and hits are gathered along their diagonals and extended, by comparing the
+words themselves, to maximal exact repeats.
 
-Pairing every hit of a crowded block with all its places would be quadratic. Those hits are
-lengthened to whole windows first, each of which needs only one earlier place.
+A crowded block also has later places, around which the text may go on differently. Pairing a hit with
+all of them would be quadratic. So as a last resort, the whole windows around those hits that no repeat
+has settled are matched by their hashes, and extended in the same way.
+
+The texts cross a shuffle twice: to take the words around the hits, and for the final cut.
 """
 
 import re
@@ -21,12 +25,22 @@ from pyspark.sql import functions as F
 
 from pricehorizon.llm.arrays import chunks, rolling_hashes, word_hashes
 from pricehorizon.llm.block_index import BlockIndex
-from pricehorizon.llm.documents import WHITESPACE, WORD, field, identified_texts, or_empty, unboxed
+from pricehorizon.llm.documents import (
+    WHITESPACE,
+    WORD,
+    field,
+    identified_texts,
+    or_empty,
+    require_one_text_per_id,
+    unboxed,
+)
 from pricehorizon.llm.spans import between_spans, covered, merge_spans, with_spans
 from pricehorizon.llm.steps import settle, settle_as_table
 
 # Hits on one diagonal are compared together within stretches of this many words.
 _STRETCH_WORDS = 128
+# In an excerpt, this stands for a word that was not taken. No word is spelt so.
+_BLANK = b"\t"
 
 
 @dataclass(frozen=True)
@@ -35,12 +49,14 @@ class RepeatedPassages:
 
     Words are compared as they are, and the first occurrence always stays. A null text has no words.
     Repeated rows are one document, so neither is earlier and both get the same result. A row without
-    an id is neither searched nor cut. Texts of any length are searched whole. An empty table gives an
-    empty result. ``max_references`` chooses between two exact ways and does not affect what is removed.
+    an id is neither searched nor cut, and an id with two different texts is an error. Texts of any length are
+    searched whole; a worker needs about 25 times the size of the longest. An empty table gives an empty
+    result. ``max_references`` and ``direct_partitions`` steer the ``BlockIndex`` and do not affect what is removed.
     """
 
     min_words: int = 20
-    max_references: int = 4
+    max_references: int = 16
+    direct_partitions: int = 2048
     id_col: str = "doc_id"
     text_col: str = "text"
 
@@ -49,13 +65,13 @@ class RepeatedPassages:
 
         A passage with many earlier occurrences is not listed against all of them.
         """
-        texts = identified_texts(documents, self.id_col, self.text_col)
-        block_words = (self.min_words + 1) // 2
-        hits = BlockIndex(block_words, self.max_references).probe(texts)
-        paired, crowded = _split_crowded(_stretches(hits, block_words), self.max_references)
-        lengthened = _stretches(self._window_hits(crowded, texts), self.min_words)
-        repeats = self._extend(paired.unionByName(settle(lengthened)), texts)
-        return merge_spans(repeats, ["doc_id", "source_id", "shift"]).select(
+        texts = require_one_text_per_id(identified_texts(documents, self.id_col, self.text_col))
+        index = BlockIndex((self.min_words + 1) // 2, self.max_references, self.direct_partitions)
+        stretches = settle(self._mark_surplus(_stretches(index.probe(texts), index.block_words)))
+        excerpts = self._excerpts(stretches, texts)
+        repeats = settle(self._extend(stretches.dropna(subset="source_id").where("NOT is_surplus"), excerpts))
+        lengthened = settle(_stretches(self._window_hits(stretches, repeats, excerpts), self.min_words))
+        return merge_spans(repeats.union(self._extend(lengthened, excerpts)), ["doc_id", "source_id", "shift"]).select(
             "doc_id", "start", "end", "source_id", (F.col("start") + F.col("shift")).alias("source_start")
         )
 
@@ -82,46 +98,71 @@ class RepeatedPassages:
         """How far a window can reach beyond a block that it holds."""
         return self.min_words // 2
 
-    def _window_hits(self, crowded: DataFrame, texts: DataFrame) -> DataFrame:
-        """Pair each whole window around a crowded hit with an earlier window that hashes alike.
+    def _mark_surplus(self, stretches: DataFrame) -> DataFrame:
+        """Add ``is_surplus`` for a stretch whose words a longer one compares anyway.
+
+        A passage that many texts share falls into their blocks in many ways, so it lies on many diagonals.
+        """
+        same_words = Window.partitionBy("doc_id", F.floor(F.col("start") / _STRETCH_WORDS))
+        by_length = same_words.orderBy(F.col("start") - F.col("end"), "source_id", "shift")
+        paired = F.when(F.isnotnull("source_id"), _place("doc_id", margin=self._margin))
+        longer = F.collect_list(paired).over(by_length.rowsBetween(Window.unboundedPreceding, -1))
+        holds = F.exists(longer, lambda other: (other["start"] <= F.col("start")) & (other["end"] >= F.col("end")))
+        return stretches.withColumn("is_surplus", holds)
+
+    def _excerpts(self, stretches: DataFrame, texts: DataFrame) -> DataFrame:
+        """One row per text with a stretch: its words joined by spaces, with blanks for those that no step needs."""
+        sides = F.array(_place("doc_id", margin=self._margin), _place("source_id", F.col("shift"), self._margin))
+        wanted = _by_document(stretches.select(F.inline(sides)).dropna())
+        once = texts.join(wanted, "doc_id").dropDuplicates(["doc_id"])
+        return settle_as_table(once.mapInArrow(_blank_the_rest, "doc_id long, text binary"))
+
+    def _window_hits(self, stretches: DataFrame, repeats: DataFrame, excerpts: DataFrame) -> DataFrame:
+        """Pair each unsettled window around a crowded or surplus hit with an earlier one that hashes alike.
 
         That is the nearest in its own text, which keeps a periodic text on one diagonal, or else the first of all.
+        A window within a known repeat is neither in doubt nor the first of its kind, so it is left out.
         """
-        listed = crowded.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("stretches"))
+        own = F.when(F.col("is_crowded") | F.col("is_surplus"), _place("doc_id", margin=self._margin))
+        source = F.when(F.col("is_surplus"), _place("source_id", F.col("shift"), self._margin))
+        doubtful = stretches.select(F.inline(F.array(own, source)), F.lit(False).alias("is_repeat")).dropna()
+        listed = _by_document(doubtful.union(repeats.select("doc_id", "start", "end", F.lit(True))))
         schema = "key long, doc_id long, position int, nearest int"
-        windows = settle_as_table(texts.join(listed, "doc_id").mapInArrow(self._hash_windows, schema))
+        windows = settle_as_table(excerpts.join(listed, "doc_id").mapInArrow(self._hash_windows, schema))
         within_text = windows.where("nearest >= 0").selectExpr("doc_id", "position", "doc_id", "nearest")
         firsts = windows.where("nearest < 0")
         first_of_all = F.min(F.struct("doc_id", "position")).alias("first")
         places = firsts.groupBy("key").agg(first_of_all, F.count("*").alias("n"))
         earliest = places.where("n > 1").select("key", "first.*").toDF("key", "source_id", "source_position")
         across_texts = firsts.join(settle_as_table(earliest), "key").where("doc_id != source_id")
-        return across_texts.drop("key", "nearest").union(within_text)
+        return across_texts.drop("key", "nearest").union(within_text).withColumn("is_crowded", F.lit(False))
 
     def _hash_windows(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             columns = zip(*(self._windows_around(**row) for row in chunk.to_pylist()))
             yield pa.record_batch(list(map(np.concatenate, columns)), ["key", "doc_id", "position", "nearest"])
 
-    def _windows_around(self, doc_id: int, text: bytes, stretches: list[dict]) -> tuple[np.ndarray, ...]:
-        words, margin = text.split(), self._margin
-        wanted = np.zeros(len(words), bool)
-        for stretch in stretches:
-            wanted[max(stretch["start"] - margin, 0) : stretch["end"] + margin] = True
-        places = np.flatnonzero(wanted).astype(np.int32)
-        keys = rolling_hashes(word_hashes(list(compress(words, wanted.tobytes()))), self.min_words).view(np.int64)
-        unbroken = np.flatnonzero(places[self.min_words - 1 :] - places[: len(keys)] < self.min_words)
-        order = unbroken[np.argsort(keys[unbroken], kind="stable")]
+    def _windows_around(self, doc_id: int, text: bytes, places: list[dict]) -> tuple[np.ndarray, ...]:
+        words = text.split(b" ")
+        is_doubtful, is_settled = np.zeros((2, len(words)), bool)
+        for place in places:
+            last_start = min(place["end"], len(words)) - self.min_words
+            (is_settled if place["is_repeat"] else is_doubtful)[max(place["start"], 0) : max(last_start + 1, 0)] = True
+        is_open = is_doubtful & ~is_settled
+        needed = np.convolve(is_open, np.ones(self.min_words, bool))[: len(words)]
+        keys = rolling_hashes(word_hashes(list(compress(words, needed.tobytes()))), self.min_words).view(np.int64)
+        keys, places = keys[is_open[needed][: len(keys)]], np.flatnonzero(is_open).astype(np.int32)
+        order = np.argsort(keys, kind="stable")
         keys, places, nearest = keys[order], places[order], np.full(len(order), -1, np.int32)
         np.copyto(nearest[1:], places[:-1], where=keys[1:] == keys[:-1])
         return keys, np.full(len(keys), doc_id), places, nearest
 
-    def _extend(self, stretches: DataFrame, texts: DataFrame) -> DataFrame:
+    def _extend(self, stretches: DataFrame, excerpts: DataFrame) -> DataFrame:
         """Compare the words in and around each stretch with its source's, and keep the long equal runs."""
         start = F.greatest(F.col("start") - self._margin, -F.col("shift"), F.lit(0))
         widened = stretches.withColumns({"start": start, "end": F.col("end") + self._margin})
-        places = widened.withColumns({"own": _place("doc_id", F.lit(0)), "source": _place("source_id", F.col("shift"))})
-        passages = _passages(places.select(F.explode(F.array("own", "source")).alias("place")).distinct(), texts)
+        places = widened.withColumns({"own": _place("doc_id"), "source": _place("source_id", F.col("shift"))})
+        passages = _passages(places.select(F.inline(F.array("own", "source"))), excerpts)
         for side in ("own", "source"):
             places = places.join(passages.toDF(side, f"{side}_words"), side)
         compared = places.select("doc_id", "source_id", "shift", "start", "own_words", "source_words")
@@ -133,7 +174,7 @@ class RepeatedPassages:
             found = [
                 (row, *run.span())
                 for row, (own, source) in enumerate(zip(batch["own_words"], batch["source_words"]))
-                for run in long_run.finditer(bytes(map(eq, own.as_py().split(), source.as_py().split())))
+                for run in long_run.finditer(_agreement(own.as_py(), source.as_py()))
             ]
             rows, starts, ends = np.array(found, np.int32).reshape(-1, 3).T
             offsets, diagonals = batch["start"].to_numpy()[rows], batch.select(["doc_id", "source_id", "shift"])
@@ -144,38 +185,46 @@ def _stretches(hits: DataFrame, words: int) -> DataFrame:
     """Gather hits of ``words`` words by diagonal; ``shift`` leads from a position to its source's."""
     shift, stretch = F.col("source_position") - F.col("position"), F.floor(F.col("position") / _STRETCH_WORDS)
     gathered = hits.groupBy("doc_id", "source_id", shift.alias("shift"), stretch.alias("stretch"))
-    return gathered.agg(F.min("position").alias("start"), (F.max("position") + words).alias("end")).drop("stretch")
+    edges = F.min("position").alias("start"), (F.max("position") + words).alias("end")
+    return gathered.agg(*edges, F.max("is_crowded").alias("is_crowded")).drop("stretch")
 
 
-def _split_crowded(stretches: DataFrame, max_references: int) -> tuple[DataFrame, DataFrame]:
-    """The stretches to extend as they are, and the spans whose hits must be lengthened first.
+def _place(doc_id: str, shift: Column | int = 0, margin: int = 0) -> Column:
+    start, end = F.col("start") + shift - margin, F.col("end") + shift + margin
+    return F.struct(F.col(doc_id).alias("doc_id"), start.alias("start"), end.alias("end"))
 
-    A passage that many texts share falls into their blocks in many ways, so a stretch can lie on many
-    diagonals although none of its blocks is crowded. It is then lengthened together with its sources.
-    """
-    same_words = Window.partitionBy("doc_id", F.floor(F.col("start") / _STRETCH_WORDS))
-    is_crowded = F.isnull("source_id") | (F.count("source_id").over(same_words) >= max_references)
-    marked = settle(stretches.withColumn("is_crowded", is_crowded))
-    both_sides = F.array(_place("doc_id", F.lit(0)), _place("source_id", F.col("shift")))
-    crowded = marked.where("is_crowded").select(F.inline(both_sides)).dropna().distinct()
-    return marked.where("not is_crowded").drop("is_crowded"), crowded
 
+def _by_document(places: DataFrame) -> DataFrame:
+    return places.distinct().groupBy("doc_id").agg(F.collect_list(F.struct(*places.columns)).alias("places"))
 
-def _place(doc_id: str, shift: Column) -> Column:
-    return F.struct(F.col(doc_id).alias("doc_id"), *((F.col(edge) + shift).alias(edge) for edge in ("start", "end")))
+
+def _blank_the_rest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches):
+        excerpts = []
+        for text, places in zip(chunk["text"].to_pylist(), chunk["places"].to_pylist()):
+            words = text.split()[: max(place["end"] for place in places)]
+            taken = [_BLANK] * len(words)
+            for wanted in (slice(max(place["start"], 0), place["end"]) for place in places):
+                taken[wanted] = words[wanted]
+            excerpts.append(b" ".join(taken))
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "text": excerpts})
 
 
-def _passages(places: DataFrame, texts: DataFrame) -> DataFrame:
+def _passages(places: DataFrame, excerpts: DataFrame) -> DataFrame:
     """The words at each ``place``, joined by spaces. A text is split once for all its places."""
-    wanted = places.groupBy(F.col("place.doc_id").alias("doc_id")).agg(F.collect_list("place").alias("places"))
-    once = texts.join(wanted, "doc_id").dropDuplicates(["doc_id"])
-    return settle(once.mapInArrow(_excerpts, "place struct<doc_id: long, start: int, end: int>, words binary"))
+    wanted = excerpts.join(_by_document(places), "doc_id")
+    return settle_as_table(wanted.mapInArrow(_cut_out, f"place {places.schema.simpleString()}, words binary"))
 
 
-def _excerpts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         passages = []
         for text, places in zip(chunk["text"].to_pylist(), chunk["places"].to_pylist()):
-            words = text.split()
+            words = text.split(b" ")
             passages += [b" ".join(words[place["start"] : place["end"]]) for place in places]
         yield pa.record_batch({"place": chunk["places"].flatten(), "words": passages})
+
+
+def _agreement(own: bytes, source: bytes) -> bytes:
+    """A byte for each word of two passages: 1 where they agree. Blanks agree with nothing."""
+    return bytes(map(eq, own.replace(_BLANK, b"").split(b" "), source.split(b" ")))
