@@ -19,14 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricehorizon.llm.arrays import chunks, rolling_hashes, runs, starts_of, true_runs
-from pricehorizon.llm.documents import field, identified_texts, short_digest, unboxed, utf8
+from pricehorizon.llm.documents import field, identified_texts, require_one_text_per_id, short_digest, unboxed, utf8
 from pricehorizon.llm.spans import between_spans, covered, merge_spans, with_spans
 from pricehorizon.llm.steps import settle
 from pricehorizon.llm.suffix_array import permuted_lcp, suffix_array
 from pricehorizon.runtime import spread
 
 SHARD_BYTES = 1 << 20
-PIECES_PER_ANCHOR = 512
+PIECES_PER_ANCHOR = 64
+_BYTES_AT_ONCE = 1 << 17
 # In a shard, 0 ends the whole and this symbol ends each piece; bytes are the symbols above it.
 _SEPARATOR = 1
 
@@ -46,10 +47,12 @@ def remove_duplicate_bytes(
     ``kept_bytes``. In the new text, a character that a cut went through reads as U+FFFD.
 
     A null text is empty. Repeated rows are occurrences of each other. A row without an id is neither
-    searched nor cut. A long text is spread over many shards. An empty table gives an empty result.
+    searched nor cut, and an id with two different texts is an error. A long text is read in bounded slices and
+    spread over many shards. An empty table gives an empty result.
     ``pieces_per_anchor`` bounds the shards and does not affect the result.
     """
-    texts = identified_texts(documents, id_col, text_col).selectExpr("doc_id AS owner", "text", "1L AS copies")
+    texts = require_one_text_per_id(identified_texts(documents, id_col, text_col))
+    texts = texts.selectExpr("doc_id AS owner", "text", "1L AS copies")
     spans = _repeated_spans(texts, min_bytes, min_bytes * 3 // 4, pieces_per_anchor).toDF("doc_id", "start", "end")
     rows = with_spans(documents, id_col, spans).withColumn("bytes", utf8(field(text_col)))
     parts = between_spans(F.col("spans"), F.length("bytes"), lambda *part: F.substring("bytes", *part).cast("string"))
@@ -98,10 +101,17 @@ def _pieces_of_shared_anchors(texts: DataFrame, window: int, slack: int) -> Data
     return settle(each_cut.withColumn("text", F.substring("text", F.col("offset") + 1, F.col("length"))).drop("length"))
 
 
+def _slices(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[tuple[pa.RecordBatch, int, list[bytes]]]:
+    """Rows, an offset and their texts from there on. A long text comes in slices that each hold their own windows."""
+    for chunk in chunks(batches, _BYTES_AT_ONCE):
+        texts = chunk["text"].to_pylist()
+        for start in range(0, max(map(len, texts)), _BYTES_AT_ONCE):
+            yield chunk, start, [text[start : start + _BYTES_AT_ONCE + window - 1] for text in texts]
+
+
 def _cut(batches: Iterable[pa.RecordBatch], window: int, slack: int) -> Iterator[pa.RecordBatch]:
     """Each piece's place, anchor, a hash of its bytes, and at least how many sites the anchor has in it."""
-    for chunk in chunks(batches, max_bytes=1 << 17):
-        texts = chunk["text"].to_pylist()
+    for chunk, skipped, texts in _slices(batches, window):
         joined, edges = b"".join(texts), starts_of([len(text) for text in texts])
         hashes = rolling_hashes(np.frombuffer(joined, np.uint8), window - slack)
         sites = _lowest_nearby(hashes, slack)
@@ -120,7 +130,7 @@ def _cut(batches: Iterable[pa.RecordBatch], window: int, slack: int) -> Iterator
         yield pa.record_batch(
             {
                 "owner": chunk["owner"].take(rows),
-                "offset": (starts - edges[rows]).astype(np.int32),
+                "offset": (skipped + starts - edges[rows]).astype(np.int32),
                 "length": (ends - starts).astype(np.int32),
                 "anchor": hashes[sites[starts]].view(np.int64),
                 "variant": np.array(variants, np.uint32).view(np.int32),

@@ -71,15 +71,19 @@ def similarity_classes(texts, threshold):
     return smallest_reachable(texts, links)
 
 
-def without_repeated_bytes(texts, width):
+def repeated_bytes(texts, width):
     encoded = [(text or "").encode() for text in texts]
     counts = Counter(text[at : at + width] for text in encoded for at in range(len(text) - width + 1))
     return [
-        bytes(_outside(text, [at for at in range(len(text) - width + 1) if counts[text[at : at + width]] > 1], width))
+        _covered(text, [at for at in range(len(text) - width + 1) if counts[text[at : at + width]] > 1], width)
         for text in encoded
     ]
 
 
+def without_repeated_bytes(texts, width):
+    return [bytes(_outside((text or "").encode(), gone)) for text, gone in zip(texts, repeated_bytes(texts, width))]
+
+
 def without_repeated_words(texts, width):
     seen, kept = set(), {}
     for doc_id, text in sorted(texts.items()):
@@ -88,7 +92,7 @@ def without_repeated_words(texts, width):
             if (window := tuple(parts[at : at + width])) in seen:
                 repeats.append(at)
             seen.add(window)
-        kept[doc_id] = _outside(parts, repeats, width)
+        kept[doc_id] = _outside(parts, _covered(parts, repeats, width))
     return kept
 
 
@@ -99,8 +103,12 @@ def grouped(rows, name):
     return groups
 
 
-def _outside(items, starts, width):
+def _covered(items, starts, width):
     removed = bytearray(len(items))
     for start in starts:
         removed[start : start + width] = b"\1" * width
+    return removed
+
+
+def _outside(items, removed):
     return [item for item, gone in zip(items, removed) if not gone]

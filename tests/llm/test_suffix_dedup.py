@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -10,7 +11,14 @@ from hypothesis import strategies as st
 from pricehorizon.llm.queries import read_documents, suffix_array_dedup
 from pricehorizon.llm.suffix_array import permuted_lcp, suffix_array
 from pricehorizon.llm.suffix_dedup import remove_duplicate_bytes
-from tests.llm.support import keeps_clashing_columns, prose, table, with_clashing_columns, without_repeated_bytes
+from tests.llm.support import (
+    keeps_clashing_columns,
+    prose,
+    repeated_bytes,
+    table,
+    with_clashing_columns,
+    without_repeated_bytes,
+)
 
 
 def check_against_sorting(values):
@@ -78,4 +86,5 @@ def test_report_equals_brute_force(spark, small_data):
     expected = without_repeated_bytes([row.text for row in documents], 400)
     report = sorted(suffix_array_dedup(spark, small_data).collect())
     assert [row.kept_sha256 for row in report] == [hashlib.sha256(kept).hexdigest() for kept in expected]
-    assert any(row.n_removed for row in report) and all(bool(row.n_removed) == bool(row.n_spans) for row in report)
+    spans = [len(re.findall(b"\1+", removed)) for removed in repeated_bytes([row.text for row in documents], 400)]
+    assert [row.n_spans for row in report] == spans and any(spans)
