@@ -4,9 +4,11 @@ Documents with equal sets are reduced to one first. Each leaf of the forest is t
 task, which emits a spanning set of links, never all pairs. Leaves are small, so a large region spans
 several. Where such a region still holds more than one class, it is settled exactly: documents with
 too many shingles of their own are ruled out, and those outside the largest class meet all the rest.
+They do so without their texts. Two sets differ exactly where their departures from a third do, so each
+brings only the few hashes in which it departs from the majority of its crowd.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -22,8 +24,8 @@ from pricehorizon.llm.lsh_forest import LshForest
 from pricehorizon.llm.steps import settle
 from pricehorizon.runtime import spread
 
-# In a tile, a text counts as one document for every so many shingles.
-_SHINGLES_PER_SEAT = 512
+# In a tile, a text counts as one document for every so many departures.
+_DEPARTURES_PER_SEAT = 512
 _COLUMNS_AT_ONCE = 4096
 
 
@@ -36,8 +38,8 @@ class NearDuplicates:
     rarely. ``leaf_size`` and ``tile_size`` bound the documents in a task and do not affect the result.
 
     A null or wordless text is linked to nothing, and so is a row without an id. A pair exactly at the
-    threshold is linked. Repeated rows are one document. Texts of any length are compared whole. An
-    empty table gives an empty result.
+    threshold is linked. Repeated rows are one document. Texts of any length are compared whole; a worker
+    needs about 25 times the size of the longest. An empty table gives an empty result.
     """
 
     similarity: float = 0.8
@@ -80,11 +82,11 @@ class NearDuplicates:
     def _components(self, placed: DataFrame, texts: DataFrame) -> DataFrame:
         texts = settle(texts.join(placed.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"]))
         leaves = placed.select(F.col("leaf").alias("block"), "doc_id").dropna().distinct()
-        components = connected_components(self._confirm(leaves, texts))
+        components = connected_components(self._confirm(leaves.join(texts, "doc_id"), self._compare_texts))
         crowds = _unsettled_crowds(placed, components)
         if crowds.isEmpty():
             return components
-        late_links = self._confirm(self._tile_pairs(self._contenders(crowds, texts)), texts)
+        late_links = self._confirm(self._tile_pairs(self._contenders(crowds, texts)), _compare_departures)
         return connected_components(components.union(late_links))
 
     def _reaches(self, shared, union):
@@ -92,40 +94,52 @@ class NearDuplicates:
         threshold = Fraction(self.similarity).limit_denominator(10**6)
         return shared * threshold.denominator >= union * threshold.numerator
 
-    def _confirm(self, blocks: DataFrame, texts: DataFrame) -> DataFrame:
+    def _compare_texts(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The sizes of the documents' sets and of all their intersections."""
+        sets = [shingle_set(text, self.shingle_words) for text in block["text"].to_pylist()]
+        return np.array([len(shingles) for shingles in sets]), _overlaps(sets)
+
+    def _confirm(self, blocks: DataFrame, compare: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
         """Links that connect, within each block of documents, all that similar pairs connect."""
 
         def spanning_links(block: pa.Table) -> pa.Table:
             block = block.sort_by("doc_id")
-            sets = [shingle_set(text, self.shingle_words) for text in block["text"].to_pylist()]
-            sizes, shared = np.array([len(shingles) for shingles in sets]), _overlaps(sets)
-            ids = block["doc_id"].to_numpy()
+            ids, (sizes, shared) = block["doc_id"].to_numpy(), compare(block)
             smallest = ids[_first_reachable(self._reaches(shared, np.add.outer(sizes, sizes) - shared))]
             return pa.table({"doc_id": ids, "smallest": smallest}).filter(ids != smallest)
 
-        members = spread(blocks.join(texts, "doc_id"), ["block"])
-        return members.groupBy("block").applyInArrow(spanning_links, "doc_id long, smallest long")
+        return spread(blocks, ["block"]).groupBy("block").applyInArrow(spanning_links, "doc_id long, smallest long")
 
     def _contenders(self, crowds: DataFrame, texts: DataFrame) -> DataFrame:
-        """The members that share enough with their crowd, with their ``size`` and their ``own`` shingles."""
+        """The members that share enough with their crowd, with their ``size``, ``own`` shingles and ``departures``.
+
+        Fewer shingles than twice those of its longest text can be held by most of a crowd.
+        """
 
         def shingled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in chunks(batches):
                 sets = [shingle_set(text, self.shingle_words) for text in chunk["text"].to_pylist()]
                 yield chunk.drop_columns("text").append_column("shingles", list_column(sets))
 
-        members = crowds.join(texts, "doc_id").select("crowd", "doc_id", "component", "text")
-        members = settle(members.mapInArrow(shingled, "crowd long, doc_id long, component long, shingles array<long>"))
-        holders = members.select("crowd", "doc_id", F.explode("shingles").alias("shingle")).groupBy("crowd", "shingle")
-        unshared = holders.agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id")).where("holders = 1")
-        own = unshared.groupBy("crowd", "doc_id").agg(F.count("*").alias("own"))
-        sized = members.withColumn("size", F.size("shingles").cast("long")).drop("shingles")
-        counted = sized.join(own, ["crowd", "doc_id"], "left").fillna({"own": 0})
-        return settle(counted.where(self._reaches(F.col("size") - F.col("own"), F.col("size"))))
+        counted = crowds.join(settle(crowds.groupBy("crowd").agg(F.count("*").alias("members"))), "crowd")
+        schema = "crowd long, members long, doc_id long, component long, shingles array<long>"
+        with_texts = counted.join(texts, "doc_id").select("crowd", "members", "doc_id", "component", "text")
+        members = settle(with_texts.mapInArrow(shingled, schema))
+        held = members.withColumn("shingle", F.explode("shingles")).groupBy("crowd", "members", "shingle")
+        held = held.agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
+        notable = settle(held.where("holders = 1 OR 2 * holders > members"))
+        own = notable.where("holders = 1").groupBy("crowd", "doc_id").agg(F.count("*").alias("own"))
+        usual = settle(notable.where("holders > 1").groupBy("crowd").agg(F.collect_list("shingle").alias("usual")))
+
+        sized = members.withColumn("size", F.size("shingles").cast("long")).join(own, ["crowd", "doc_id"], "left")
+        contenders = sized.fillna({"own": 0}).where(self._reaches(F.col("size") - F.col("own"), F.col("size")))
+        departures = F.concat(F.array_except("shingles", "usual"), F.array_except("usual", "shingles"))
+        departing = contenders.join(usual, "crowd", "left").withColumn("departures", F.coalesce(departures, "shingles"))
+        return settle(departing.drop("shingles", "usual"))
 
     def _tile_pairs(self, contenders: DataFrame) -> DataFrame:
         """Blocks of two tiles in which each contender outside its crowd's main class meets every other."""
-        seats = F.sum(F.ceil(F.col("size") / _SHINGLES_PER_SEAT)).alias("seats")
+        seats = F.sum(F.floor(F.size("departures") / _DEPARTURES_PER_SEAT) + 1).alias("seats")
         classes = contenders.groupBy("crowd", "component").agg(seats, *(F.min(n).alias(n) for n in ("size", "own")))
         crowds = classes.groupBy("crowd").agg(
             F.max(F.struct("seats", "component"))["component"].alias("main"),
@@ -141,9 +155,16 @@ class NearDuplicates:
         in_main, others, draw = F.col("component") == F.col("main"), F.col("other_tiles"), F.xxhash64("doc_id")
         tile = F.when(in_main, others + F.pmod(draw, "main_tiles")).otherwise(F.pmod(draw, others))
         partners = F.sequence(F.lit(0), F.when(in_main, others).otherwise(others + F.col("main_tiles")) - 1)
-        seated = rows.select("crowd", "doc_id", tile.alias("tile"), F.explode(partners).alias("partner"))
+        seated = rows.select("*", tile.alias("tile"), F.explode(partners).alias("partner"))
         block = F.xxhash64("crowd", F.least("tile", "partner"), F.greatest("tile", "partner"))
-        return seated.select(block.alias("block"), "doc_id")
+        return seated.select(block.alias("block"), "doc_id", "size", "departures")
+
+
+def _compare_departures(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The sizes of the documents' whole sets and of all their intersections, from their departures alone."""
+    sizes, departures = block["size"].to_numpy(), list(block["departures"].to_numpy())
+    agreeing = sizes - [len(shingles) for shingles in departures]
+    return sizes, np.add.outer(agreeing, agreeing) // 2 + _overlaps(departures)
 
 
 def _unsettled_crowds(placed: DataFrame, components: DataFrame) -> DataFrame:
