@@ -16,14 +16,19 @@ from pricehorizon.llm.piece_lattice import Vocabulary
 from pricehorizon.llm.queries import read_documents
 from pricehorizon.llm.segmentation import sample_segmentations
 from pricehorizon.runtime import get_session, work_folder
-from pricehorizon.sources.folders import is_finished
+from pricehorizon.sources.folders import exists, write_text
+from pricehorizon.sources.tables import table_files
 
 # Prose in a learned language scores 0.7 or more; another language or encoded data scores about 0.3.
 MIN_LANGUAGE_SCORE = 0.6
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and those far from every language that the labelled rows teach."""
+    """Drop texts without letters and those far from every language that the labelled rows teach.
+
+    So null and empty texts go, while a null label or id is no obstacle. A long text is judged whole, repeated
+    rows share their fate, and a text that two languages fit equally well stays.
+    """
     profiles = LanguageProfiles.learn(docs)
     judged = profiles.identify(_with_whole_row(docs))
     known = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
@@ -31,24 +36,37 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove long lines that five or more documents share. Every row stays, with its new text and length."""
+    """Remove long lines that five or more documents share. Every row stays, with its new text and length.
+
+    The largest id keeps such a line. Repeated rows count once, a row without an id is left alone, and a null
+    text comes back empty.
+    """
     cleaned = _restored(remove_repeated_lines(_with_whole_row(docs)), docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*map(_named, docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of copies and near copies."""
+    """Keep one document of each class of copies and near copies: that with the smallest id, once.
+
+    A pair exactly at the threshold is one class. Texts without words and rows without an id all stay.
+    """
     return NearDuplicates().drop(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw as many words as came in, from sources weighted 1, 2, 3, 1, ... A row may come up to three times."""
+    """Draw as many words as came in, from sources weighted 1, 2, 3, 1, ... A row may come up to three times.
+
+    Null is a source of its own. A seeded hash orders documents of equal size, and repeated rows are drawn together.
+    """
     mixed = Mixture(cyclic_weights(docs)).apply(_with_whole_row(docs, "source"))
     return _restored(mixed, docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample two SentencePiece encodings of every row and check that they decode to its text."""
+    """Sample two SentencePiece encodings of every row and check that they decode to its text.
+
+    Null reads as empty, a long text is encoded whole, and further columns are not passed on.
+    """
     return sample_segmentations(docs, Vocabulary.load())
 
 
@@ -65,22 +83,30 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the documents in ``sf_dir`` and return the last one's result.
 
     Each stage writes the folder of its name below ``output_dir``, by default a new place in the shared
-    folder. Stages that an earlier run finished there are not run again.
+    folder. Stages that an earlier run finished there from the same input files are not run again.
 
     Null and empty texts go in the first stage, as does everything if no row has a language. Nulls in
     other columns, long texts, ties and repeated rows are treated as each operator describes. Further
     columns of any name reach the last stage unchanged, and an empty table gives an empty result.
     """
-    output_dir = output_dir or work_folder(spark, "corpus")
+    # Only the last stage needs the vocabulary, but a missing one should stop the first.
+    Vocabulary.load()
+    output_dir, version = output_dir or work_folder(spark, "corpus"), _input_version(spark, sf_dir)
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         folder = f"{output_dir}/{name}"
-        if not is_finished(spark, folder):
+        if not exists(spark, marker := f"{folder}/_made_from_{version}"):
             stage(spark, docs, sf_dir).write.mode("overwrite").parquet(folder)
+            write_text(spark, marker, sf_dir)
         docs = spark.read.parquet(folder)
     return docs
 
 
+def _input_version(spark: SparkSession, sf_dir: str) -> str:
+    """A digest of the names, sizes and dates of the documents' files."""
+    return table_files(spark, sf_dir, "documents").agg(F.hex(F.bit_xor(F.xxhash64("file", "revision")))).first()[0]
+
+
 def _with_whole_row(docs: DataFrame, *also: str) -> DataFrame:
     """What an operator reads, with the rest of the row put aside where no result column can replace it."""
     return docs.select("doc_id", "text", *also, F.struct("*").dropFields("text").alias("rest"))

@@ -1,6 +1,7 @@
-"""Preparing a text corpus for language-model training: language, duplicates, mixing and tokens.
+"""Preparing a corpus for language-model training: language, duplicates, selection, mixing, tokens and embeddings.
 
-Operators take a table of documents with an integer id column and a text column. An id names one
-document, so rows that share an id should be copies of each other. Further columns may have any
-names; where a result has a column of the same name, it replaces the input's.
+Text operators take a table of documents with an integer id column and a text column. An id names one
+document, so rows that share an id should be copies of each other; the operators that cut texts stop with
+an error if they are not. Further columns may have any names; where a result has a column of the same name,
+it replaces the input's.
 """

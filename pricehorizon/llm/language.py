@@ -6,6 +6,7 @@ frequent the shorter comes first, then the one with the smaller code points. A d
 from a language is the sum of how far each n-gram of its profile is out of place in the language's.
 """
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricehorizon.llm.arrays import chunk_slices, chunks, runs
+from pricehorizon.llm.arrays import CHUNK_BYTES, chunk_slices, chunks, runs
 from pricehorizon.llm.documents import field, unboxed, utf8
 
 UNDETERMINED = "und"
@@ -22,6 +23,8 @@ UNDETERMINED = "und"
 # An n-gram is handled as one number, with this many bits for each code point.
 _POINT_BITS = 21
 _SPACE = ord(" ")
+# A slice of a long text ends before an ASCII byte that is no letter, so no n-gram crosses it.
+_SLICE = re.compile(rb".{1,%d}[A-Za-z\x80-\xff]*" % CHUNK_BYTES, re.DOTALL)
 
 
 @dataclass(frozen=True)
@@ -63,7 +66,7 @@ class LanguageProfiles:
         The score is 1 when every n-gram is in place and 0 when the language has none of them. Of
         languages equally near, the first by name wins. A null text or one without a letter is
         ``und`` with score 0, as is every text if no language was learned. Repeated rows get the same
-        answer and an empty table gives an empty result.
+        answer, a long text is counted in bounded slices, and an empty table gives an empty result.
         """
 
         @F.arrow_udf("lang_pred string, score double")
@@ -119,6 +122,17 @@ def _count_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _count_grams(texts: list[bytes], owners: np.ndarray) -> tuple[np.ndarray, ...]:
     """Owner, n-gram and count for the n-grams of each owner's texts; an owner's n-grams ascend."""
+    if len(texts) > 1 or len(texts[0]) <= CHUNK_BYTES:
+        return _count_at_once(texts, owners)
+    grams = counts = np.empty(0, np.int64)
+    for part in _SLICE.finditer(texts[0]):
+        _, more_grams, more_counts = _count_at_once([part[0]], owners)
+        grams, places = np.unique(np.concatenate([grams, more_grams]), return_inverse=True)
+        counts = np.bincount(places, np.concatenate([counts, more_counts])).astype(np.int64)
+    return np.full(len(grams), owners[0], np.int64), grams, counts
+
+
+def _count_at_once(texts: list[bytes], owners: np.ndarray) -> tuple[np.ndarray, ...]:
     padded = [" " + text.decode(errors="replace") for text in texts]
     alphabet, symbols = _symbols("".join(padded) + "  ")
     bits = len(alphabet).bit_length()

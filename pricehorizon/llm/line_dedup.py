@@ -10,6 +10,7 @@ from pricehorizon.llm.documents import (
     field,
     identified_texts,
     or_empty,
+    require_one_text_per_id,
     short_digest,
     unboxed,
 )
@@ -26,10 +27,10 @@ def remove_repeated_lines(
     except in the document with the largest id. The other lines keep their order and spelling.
 
     A null or empty text is one empty line and comes back empty. Repeated rows count as one document
-    and each gets the same result. A row without an id is neither counted nor changed. The work is
-    linear in the length of a text. An empty table gives an empty result.
+    and each gets the same result. A row without an id is neither counted nor changed, and an id with two
+    different texts is an error. The work is linear in the length of a text. An empty table gives an empty result.
     """
-    lines = settle(_line_digests(identified_texts(documents, id_col, text_col), min_chars))
+    lines = settle(_line_digests(require_one_text_per_id(identified_texts(documents, id_col, text_col)), min_chars))
     holders = lines.select("digest", "doc_id").distinct().groupBy("digest")
     counted = holders.agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
     # Both aggregates are stored, so that each join reads two plain shuffles, whose hot partitions Spark splits.

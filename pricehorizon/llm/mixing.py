@@ -30,7 +30,8 @@ class Mixture:
     Null is a source like any other, and a source without a positive weight or without words gives
     nothing. A null text has no words and a null id is no obstacle. Documents of equal size are
     ordered by a seeded hash. Repeated rows all count and are sampled as one unit, so each gets the
-    same number of copies. An empty table gives an empty result. Reruns agree on any partitioning.
+    same number of copies. A long text is counted in one scan and drawn whole. An empty table gives an
+    empty result. Reruns agree on any partitioning.
     """
 
     weights: DataFrame

@@ -1,6 +1,5 @@
 """A SentencePiece vocabulary, and the lattice of all ways to cut texts into its pieces."""
 
-import os
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,6 +9,7 @@ import pyarrow.compute as pc
 import sentencepiece
 
 from pricehorizon.llm.arrays import runs, starts_of
+from pricehorizon.llm.documents import vocabulary_path
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 _SPACE_MARK = "\u2581"
@@ -35,7 +35,7 @@ class Vocabulary:
         It must have byte fallback and leave text as it is, so that decoding is exact. A unigram
         model's scores are log-probabilities. A BPE model's are only ranks, which Zipf's law turns into such.
         """
-        model = sentencepiece.SentencePieceProcessor(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+        model = sentencepiece.SentencePieceProcessor(path or vocabulary_path(DEFAULT_MODEL))
         byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         lossless = model.normalize(_FRAGILE_TEXT).replace(_SPACE_MARK, " ") == " " + _FRAGILE_TEXT
         if not lossless or not all(map(model.is_byte, byte_ids)):

@@ -53,5 +53,12 @@ def test_a_second_run_resumes_from_the_finished_stages(spark, finished_run):
     assert sorted(finished_run.rglob("*.parquet")) == before
 
 
+def test_changed_input_is_processed_anew_and_a_tie_goes_to_the_smaller_id(spark, tmp_path):
+    assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path / "old", []), str(tmp_path)).isEmpty()
+    rows = [(doc_id, "It is the same short text.", "en", "web") for doc_id in (5, 3)]
+    encoded = corpus_pipeline.run(spark, write_corpus(spark, tmp_path / "new", rows), str(tmp_path))
+    assert [row.doc_id for row in encoded.collect()] == [3]
+
+
 def test_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
