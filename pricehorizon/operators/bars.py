@@ -6,12 +6,13 @@ One source may hold a large share of all bars, so nothing here gathers a source
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from pricehorizon.functions import indicators
+from pricehorizon.functions import indicators, rolling
 from pricehorizon.functions.arithmetic import finite_only
 from pricehorizon.functions.statistics import sample_deviation, varies
 from pricehorizon.operators.distribution import QUARTILES, binned_density, exact_quantiles
 from pricehorizon.operators.feeds import MARKET
 from pricehorizon.operators.long_history import asof_join, carry_forward, cut_into_blocks, look_back
+from pricehorizon.operators.rolling import Rolling, rolling_over_blocks
 from pricehorizon.operators.skew import key_loads, salted_join
 from pricehorizon.operators.versions import latest_versions
 from pricehorizon.runtime import materialize
@@ -57,6 +58,15 @@ def rolling_indicators(bars: DataFrame) -> DataFrame:
     return look_back(_current_blocks(bars), TICKER, TIME, INDICATOR_REACH, with_indicators)
 
 
+def rolling_risk(bars: DataFrame, rows: int = 12) -> DataFrame:
+    """The median absolute deviation and the largest drawdown of every current bar's last ``rows`` closes."""
+    functions = [
+        Rolling("median_deviation", rolling.median_deviation, rows),
+        Rolling("max_drawdown", rolling.max_drawdown, rows),
+    ]
+    return rolling_over_blocks(_current_blocks(bars), TICKER, TIME, CLOSE, functions)
+
+
 def filled_closes(bars: DataFrame) -> DataFrame:
     """Every current bar with its own or the last earlier close, and the time that close came from."""
     filled = carry_forward(_current_blocks(bars), TICKER, TIME, CLOSE)

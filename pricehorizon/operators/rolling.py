@@ -1,10 +1,10 @@
-"""The caller's own rolling functions, applied to every series of every panel."""
+"""The caller's own rolling functions, applied to every series of every panel or to histories of any length."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from pricehorizon.columns import MONTH
@@ -12,6 +12,7 @@ from pricehorizon.functions.arithmetic import finite_only
 from pricehorizon.functions.indicators import timeline
 from pricehorizon.functions.rolling import FrameFunction, if_complete, rolling_apply, rolling_frame
 from pricehorizon.operators.features import Feature, over_time
+from pricehorizon.operators.long_history import look_back
 from pricehorizon.operators.profile import numeric_series
 from pricehorizon.runtime import spread
 
@@ -35,20 +36,33 @@ def rolling_features(panels: DataFrame, keys: Sequence[str], functions: Sequence
     The panels are shuffled once, while they are still wide. Functions of one length share their frames,
     and each is planned once for all series. A result that is not finite becomes null.
     """
-    names = [*keys, "series", MONTH, *(item.name for item in functions)]
-    if not functions or len({name.lower() for name in names}) < len(names):
-        raise ValueError("Give one or more rolling functions whose names differ from each other and from the keys.")
-    series, lengths = numeric_series(panels, keys), sorted({item.rows for item in functions})
+    series, results = numeric_series(panels, keys), _results(functions, [*keys, "series", MONTH])
     values = finite_only(panels.select(*keys, MONTH, *[F.col(name).cast("double") for name in series]), series)
-    frames = [
-        F.struct(
-            F.lit(name).alias("series"),
-            *[rolling_frame(F.col(name), timeline(keys), rows).alias(f"_last_{rows}") for rows in lengths],
-        )
-        for name in series
-    ]
+    frames = [F.struct(F.lit(name).alias("series"), *_frames(functions, name, timeline(keys))) for name in series]
     framed = spread(values, keys).select(*keys, MONTH, F.array(*frames).alias("_frames"))
-    results = [
-        if_complete(F.col(f"_last_{item.rows}"), item.rows, item.function).alias(item.name) for item in functions
-    ]
     return finite_only(framed.select(*keys, MONTH, F.inline("_frames")).select(*keys, "series", MONTH, *results))
+
+
+def rolling_over_blocks(
+    blocks: DataFrame, keys: Sequence[str], time: str, value: str, functions: Sequence[Rolling]
+) -> DataFrame:
+    """The same for one ``value`` of the result of ``cut_into_blocks``, where a key may be too large for one task."""
+    results = _results(functions, [*keys, time])
+
+    def derive(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        return rows.select("*", *_frames(functions, value, window))
+
+    framed = look_back(blocks, keys, time, max(item.rows for item in functions) - 1, derive)
+    return finite_only(framed.select(*keys, time, *results))
+
+
+def _frames(functions: Sequence[Rolling], value: str, window: WindowSpec) -> list[Column]:
+    lengths = sorted({item.rows for item in functions})
+    return [rolling_frame(F.col(value), window, rows).alias(f"_last_{rows}") for rows in lengths]
+
+
+def _results(functions: Sequence[Rolling], keys: Sequence[str]) -> list[Column]:
+    names = [name.lower() for name in (*keys, *(item.name for item in functions))]
+    if not functions or len(set(names)) < len(names):
+        raise ValueError("Give one or more rolling functions whose names differ from each other and from the keys.")
+    return [if_complete(F.col(f"_last_{item.rows}"), item.rows, item.function).alias(item.name) for item in functions]

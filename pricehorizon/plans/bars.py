@@ -27,6 +27,11 @@ def bar_rolling_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.rolling_indicators(_bars(spark, data_dir))
 
 
+def bar_rolling_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bar's median absolute deviation and largest drawdown within its source's last twelve bars."""
+    return bars.rolling_risk(_bars(spark, data_dir))
+
+
 def bar_return_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad ticks and shocks: returns more than three deviations from their source's mean."""
     return bars.return_outliers(_bars(spark, data_dir))

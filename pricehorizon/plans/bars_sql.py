@@ -62,3 +62,16 @@ SELECT p.study_id, p.bar_ts, p.close_price, e.bar_ts AS equity_ts, e.close_price
 FROM (SELECT * FROM study_bars WHERE series = 'price') p
 ASOF LEFT JOIN (SELECT * FROM study_bars WHERE series = 'equity') e ON p.study_id = e.study_id AND p.bar_ts >= e.bar_ts
 """
+
+BAR_ROLLING_RISK = f"""
+WITH {BARS},
+framed AS (
+    SELECT source_id, bar_ts, CASE WHEN count(close_price) OVER w = 12 THEN list(close_price) OVER w END AS closes
+    FROM bars WINDOW w AS (PARTITION BY source_id ORDER BY bar_ts ROWS 11 PRECEDING)
+)
+SELECT source_id, bar_ts,
+       list_median([abs(x - list_median(closes)) FOR x IN closes]) AS median_deviation,
+       CASE WHEN list_min(closes) > 0 THEN list_max([1 - x / list_max(closes[:i]) FOR x, i IN closes]) END
+           AS max_drawdown
+FROM framed
+"""

@@ -9,8 +9,8 @@ from pricehorizon.columns import MONTH, PANEL
 from pricehorizon.functions import rolling
 from pricehorizon.functions.indicators import timeline
 from pricehorizon.operators.features import MOMENTUM, RANGE, add_features
-from pricehorizon.operators.long_history import cut_into_blocks, look_back
-from pricehorizon.operators.rolling import Rolling, rolling_features
+from pricehorizon.operators.long_history import cut_into_blocks
+from pricehorizon.operators.rolling import Rolling, rolling_features, rolling_over_blocks
 from pricehorizon.plans.features import custom_rolling_features
 from tests.support import INF, NAN, assert_same_rows, frame, panel_records, random_walk, table
 
@@ -63,12 +63,11 @@ def test_a_rolling_function_is_a_feature_like_any_other(panels):
 
 
 def test_a_long_history_gives_the_same_in_blocks(spark):
-    def derive(rows, window):
-        return rows.withColumn("fall", rolling.rolling_apply(F.col("x"), window, 8, rolling.max_drawdown))
-
-    ticks = spark.range(600).selectExpr("id % 2 AS source", "id AS time", "2 + sin(id) AS x")
-    in_blocks = look_back(cut_into_blocks(ticks, ["source"], "time", block_rows=20), ["source"], "time", 7, derive)
-    assert_same_rows(frame(in_blocks), frame(derive(ticks, timeline(["source"], "time"))))
+    ticks, window = spark.range(600).selectExpr("id % 2 AS key", "id", "2 + sin(id) AS x"), timeline(["key"], "id")
+    functions = [Rolling("fall", rolling.max_drawdown, 30), Rolling("weighted", weighted_by_age, 3)]
+    in_blocks = rolling_over_blocks(cut_into_blocks(ticks, ["key"], "id", block_rows=20), ["key"], "id", "x", functions)
+    whole = {item.name: rolling.rolling_apply(F.col("x"), window, item.rows, item.function) for item in functions}
+    assert_same_rows(frame(in_blocks), frame(ticks.withColumns(whole).drop("x")))
 
 
 def test_the_query_starts_no_python_worker(spark, small_data, capsys):
