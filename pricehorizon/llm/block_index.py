@@ -20,12 +20,14 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricehorizon.llm.arrays import chunks, ranges, rolling_hashes, runs, word_hashes
+from pricehorizon.llm.arrays import chunks, ranges, rolling_hashes, runs, scramble, starts_of, true_runs
 from pricehorizon.llm.steps import partitions_for
 
 _TEXT_BYTES_PER_PARTITION = 32 << 20
 _TEXT_BYTES_PER_CHUNK = 4 << 20
 _ENTRIES_AT_ONCE = 1 << 19
+# A table by this many bits of the key rules out most windows before any sorting, and most probes before any search.
+_COUNTED_BITS, _FILTER_BITS = 18, 22
 _ENTRY = np.dtype([("key", "<u4"), ("position", "<i4"), ("doc_id", "<i8")])
 _PARCELS = "partition int, is_probe boolean, entries binary, shares binary"
 # An index entry at this position only says that its key is hot.
@@ -65,9 +67,7 @@ class BlockIndex:
     def pack(self, batches: Iterable[pa.RecordBatch], route: "Route") -> Iterator[pa.RecordBatch]:
         """The parcels of blocks and of probes for each chunk of texts."""
         for chunk in chunks(batches, _TEXT_BYTES_PER_CHUNK, max_rows=10_000):
-            words = (word_hashes(text.split()) for text in chunk["text"].to_pylist())
-            windows = [rolling_hashes(hashed, self.block_words) for hashed in words]
-            counts, hashes = np.array([len(found) for found in windows]), np.concatenate(windows)
+            counts, hashes = _window_hashes(chunk["text"].to_pylist(), self.block_words)
             entries = np.empty(len(hashes), _ENTRY)
             entries["key"], entries["position"] = hashes, ranges(np.zeros_like(counts), counts)
             entries["doc_id"] = np.repeat(chunk["doc_id"].to_numpy(), counts)
@@ -75,7 +75,9 @@ class BlockIndex:
 
             # A hot key would swamp its partition. Its repeats go to a partition of this chunk's choosing, and
             # both partitions are told so and get its first window here as a block.
-            order = np.argsort(hashes)
+            slots = entries["key"] >> (32 - _COUNTED_BITS)
+            suspects = np.flatnonzero((np.bincount(slots) > self.max_references)[slots])
+            order = suspects[np.argsort(hashes[suspects])]
             first, repeats = runs(hashes[order])
             is_hot = repeats > self.max_references
             hot = order[np.repeat(is_hot, repeats)]
@@ -131,8 +133,11 @@ class _Share:
         markers = np.add.reduceat(blocks["position"] == _HOT, first)
         self.keys, self.earliest = blocks["key"][first], blocks.take(first + markers)
         self.is_crowded, self.is_hot = counts > 1, markers > 0
+        self.may_hold = np.zeros(1 << _FILTER_BITS, bool)
+        self.may_hold[self.keys >> (32 - _FILTER_BITS)] = True
 
     def hits(self, probes: np.ndarray) -> pa.RecordBatch:
+        probes = probes.take(np.flatnonzero(self.may_hold[probes["key"] >> (32 - _FILTER_BITS)]))
         slots = np.searchsorted(self.keys, probes["key"])
         found = np.flatnonzero(slots < len(self.keys))
         found = found[self.keys[slots[found]] == probes["key"][found]]
@@ -150,6 +155,22 @@ class _Share:
         return pa.record_batch(pairs).filter(earlier | self.is_hot[slots])
 
 
+def _window_hashes(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The number of windows in each text, and the hashes of them all.
+
+    A hit is only a lead, so a word is hashed by its length and its first and last eight bytes, which needs no loop.
+    """
+    joined = b" ".join([*texts, b" " * 8])
+    data, eights = np.frombuffer(joined, np.uint8), np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+    starts, ends = true_runs((data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r"))))
+    lengths = (ends - starts).astype(np.uint64)
+    beyond_word = 64 - 8 * np.minimum(lengths, 8)
+    head, tail = eights[starts] << beyond_word, eights[np.maximum(ends - 8, starts)] << beyond_word
+    first_words = np.searchsorted(starts, starts_of([len(text) + 1 for text in texts]))
+    counts = np.maximum(np.diff(first_words) - width + 1, 0)
+    return counts, rolling_hashes(scramble(scramble(head + lengths) + tail), width)[ranges(first_words[:-1], counts)]
+
+
 def _look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     blocks, index = [np.empty(0, _ENTRY)], None
     for is_probe, entries, _ in _opened(batches):

@@ -36,9 +36,12 @@ from pricehorizon.llm.documents import (
 )
 from pricehorizon.llm.spans import between_spans, covered, merge_spans, with_spans
 from pricehorizon.llm.steps import settle, settle_as_table
+from pricehorizon.runtime import spread
 
 # Hits on one diagonal are compared together within stretches of this many words.
 _STRETCH_WORDS = 128
+# Places that start within one run of this many words are fetched and hashed as one.
+_REGION_WORDS = 32
 # In an excerpt, this stands for a word that was not taken. No word is spelt so.
 _BLANK = b"\t"
 
@@ -67,7 +70,7 @@ class RepeatedPassages:
         """
         texts = require_one_text_per_id(identified_texts(documents, self.id_col, self.text_col))
         index = BlockIndex((self.min_words + 1) // 2, self.max_references, self.direct_partitions)
-        stretches = settle(self._mark_surplus(_stretches(index.probe(texts), index.block_words)))
+        stretches = settle_as_table(self._mark_surplus(_stretches(index.probe(texts), index.block_words)))
         excerpts = self._excerpts(stretches, texts)
         repeats = settle(self._extend(stretches.dropna(subset="source_id").where("NOT is_surplus"), excerpts))
         lengthened = settle(_stretches(self._window_hits(stretches, repeats, excerpts), self.min_words))
@@ -99,21 +102,19 @@ class RepeatedPassages:
         return self.min_words // 2
 
     def _mark_surplus(self, stretches: DataFrame) -> DataFrame:
-        """Add ``is_surplus`` for a stretch whose words a longer one compares anyway.
+        """Add ``is_surplus`` for a stretch that hardly reaches beyond those which start before it.
 
         A passage that many texts share falls into their blocks in many ways, so it lies on many diagonals.
         """
-        same_words = Window.partitionBy("doc_id", F.floor(F.col("start") / _STRETCH_WORDS))
-        by_length = same_words.orderBy(F.col("start") - F.col("end"), "source_id", "shift")
-        paired = F.when(F.isnotnull("source_id"), _place("doc_id", margin=self._margin))
-        longer = F.collect_list(paired).over(by_length.rowsBetween(Window.unboundedPreceding, -1))
-        holds = F.exists(longer, lambda other: (other["start"] <= F.col("start")) & (other["end"] >= F.col("end")))
-        return stretches.withColumn("is_surplus", holds)
+        in_order = Window.partitionBy("doc_id", "stretch").orderBy("start")
+        paired_end = F.when(F.isnotnull("source_id"), F.col("end"))
+        reached = F.max(paired_end).over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + self._margin
+        return stretches.withColumn("is_surplus", F.coalesce(F.col("end") <= reached, F.lit(False)))
 
     def _excerpts(self, stretches: DataFrame, texts: DataFrame) -> DataFrame:
         """One row per text with a stretch: its words joined by spaces, with blanks for those that no step needs."""
         sides = F.array(_place("doc_id", margin=self._margin), _place("source_id", F.col("shift"), self._margin))
-        wanted = _by_document(stretches.select(F.inline(sides)).dropna())
+        wanted = _by_document(_regions(stretches, sides))
         once = texts.join(wanted, "doc_id").dropDuplicates(["doc_id"])
         return settle_as_table(once.mapInArrow(_blank_the_rest, "doc_id long, text binary"))
 
@@ -125,7 +126,7 @@ class RepeatedPassages:
         """
         own = F.when(F.col("is_crowded") | F.col("is_surplus"), _place("doc_id", margin=self._margin))
         source = F.when(F.col("is_surplus"), _place("source_id", F.col("shift"), self._margin))
-        doubtful = stretches.select(F.inline(F.array(own, source)), F.lit(False).alias("is_repeat")).dropna()
+        doubtful = _regions(stretches, F.array(own, source)).withColumn("is_repeat", F.lit(False))
         listed = _by_document(doubtful.union(repeats.select("doc_id", "start", "end", F.lit(True))))
         schema = "key long, doc_id long, position int, nearest int"
         windows = settle_as_table(excerpts.join(listed, "doc_id").mapInArrow(self._hash_windows, schema))
@@ -184,9 +185,11 @@ class RepeatedPassages:
 def _stretches(hits: DataFrame, words: int) -> DataFrame:
     """Gather hits of ``words`` words by diagonal; ``shift`` leads from a position to its source's."""
     shift, stretch = F.col("source_position") - F.col("position"), F.floor(F.col("position") / _STRETCH_WORDS)
-    gathered = hits.groupBy("doc_id", "source_id", shift.alias("shift"), stretch.alias("stretch"))
+    # A diagonal's hits come from all partitions, so nothing could be gathered before the shuffle.
+    together = spread(hits.withColumns({"shift": shift, "stretch": stretch}), ["doc_id", "stretch"])
+    gathered = together.groupBy("doc_id", "stretch", "source_id", "shift")
     edges = F.min("position").alias("start"), (F.max("position") + words).alias("end")
-    return gathered.agg(*edges, F.max("is_crowded").alias("is_crowded")).drop("stretch")
+    return gathered.agg(*edges, F.max("is_crowded").alias("is_crowded"))
 
 
 def _place(doc_id: str, shift: Column | int = 0, margin: int = 0) -> Column:
@@ -194,8 +197,14 @@ def _place(doc_id: str, shift: Column | int = 0, margin: int = 0) -> Column:
     return F.struct(F.col(doc_id).alias("doc_id"), start.alias("start"), end.alias("end"))
 
 
+def _regions(stretches: DataFrame, places: Column) -> DataFrame:
+    """A few places that together cover all those in each stretch's array."""
+    nearby = stretches.select(F.inline(places)).dropna().groupBy("doc_id", F.floor(F.col("start") / _REGION_WORDS))
+    return nearby.agg(F.min("start").alias("start"), F.max("end").alias("end")).select("doc_id", "start", "end")
+
+
 def _by_document(places: DataFrame) -> DataFrame:
-    return places.distinct().groupBy("doc_id").agg(F.collect_list(F.struct(*places.columns)).alias("places"))
+    return places.groupBy("doc_id").agg(F.collect_list(F.struct(*places.columns)).alias("places"))
 
 
 def _blank_the_rest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,7 +221,7 @@ def _blank_the_rest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _passages(places: DataFrame, excerpts: DataFrame) -> DataFrame:
     """The words at each ``place``, joined by spaces. A text is split once for all its places."""
-    wanted = excerpts.join(_by_document(places), "doc_id")
+    wanted = excerpts.join(_by_document(places.distinct()), "doc_id")
     return settle_as_table(wanted.mapInArrow(_cut_out, f"place {places.schema.simpleString()}, words binary"))
 
 
