@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-CONCURRENT_ACTIONS = 20
+CONCURRENT_ACTIONS = 25
 
 # Recommended for any session; no result depends on them.
 SESSION_SETTINGS = {

@@ -58,7 +58,7 @@ def test_all_fits_of_a_fold_share_its_stored_examples(noisy):
     with mock.patch.object(trees, "in_fixed_order", wraps=trees.in_fixed_order) as store:
         tuning = tune(Booster(["f"]), {"learning_rate": Range(0.1, 0.9)}, noisy, Budget(4, Range(1, 2), 2, waves=2))
     assert len(tuning.pilots) == 4 and len(tuning.trials) == 4
-    assert sorted(call.args[1] for call in store.call_args_list) == [100, 100, 200, 300, 400, 500, 600]
+    assert sorted(call.args[1] for call in store.call_args_list) == [100, 200, 300, 300, 400, 500, 600]
 
 
 @pytest.mark.parametrize("ranges", [DEPTHWISE_RANGES, LEAFWISE_RANGES])
@@ -82,7 +82,7 @@ def test_later_waves_move_towards_what_the_earlier_ones_found(noisy):
 
 
 def test_the_first_wave_covers_every_part_of_every_range():
-    places = np.array(propose([], 6, 5, random.Random(1)))
+    places = np.array(propose([], 6, list(LEAFWISE_RANGES), random.Random(1)))
     assert (np.sort(places * 6 // 1, axis=0).T == np.arange(6)).all()
 
 
