@@ -15,6 +15,7 @@ from pricehorizon.sources.folders import InputError
 from pricehorizon.sources.tables import read_table, write_table
 
 PANELS = "panels"
+INPUTS = ("studies", "series_catalog", "market_bars", "macro_observations")
 OUTPUTS = (PANELS, "skipped_series", "missing_values")
 
 log = logging.getLogger(__name__)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricehorizon.columns import SERIES, doubles
 from pricehorizon.functions.arithmetic import finite_only
-from pricehorizon.sources.folders import require_input
+from pricehorizon.sources.folders import exists, require_input
 
 SCHEMAS = {
     "studies": "study_id bigint, title string, start_date date, end_date date",
@@ -51,6 +51,12 @@ def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return listed.selectExpr("path AS file", "concat(unix_millis(modificationTime), '-', length) AS revision")
 
 
+def last_changed(spark: SparkSession, data_dir: str, names: Sequence[str]) -> int:
+    """When a file of these tables was last written, in epoch milliseconds; 0 if there is none."""
+    paths = [path for name in names if exists(spark, path := table_path(data_dir, name))]
+    return spark.read.load(paths, format="binaryFile").selectExpr("max(unix_millis(modificationTime))").first()[0] or 0
+
+
 def read_files(spark: SparkSession, name: str, files: Sequence[str]) -> DataFrame:
     """Some files of an input table, ready for use."""
     return finite_only(spark.read.schema(SCHEMAS[name]).parquet(*files))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from pricehorizon.jobs import refresh
+from pricehorizon.jobs import end_to_end, refresh
 from pricehorizon.jobs.panel_store import PanelStore
 from pricehorizon.jobs.streams import run_stream
 from pricehorizon.operators.versions import changes_between
@@ -16,6 +16,8 @@ from tests.support import (
     frame,
     moment,
     month,
+    panel_records,
+    random_walk,
     sql_frame,
     stop_before_writing,
     table,
@@ -103,6 +105,23 @@ def test_a_restarted_stream_follows_the_catalog_without_new_rows(spark, desk):
     desk.assert_current()
 
 
+def test_the_features_of_a_removed_panel_are_deleted(spark, tmp_path):
+    for version, panels in enumerate([(1, 2), (2,)]):
+        records = [record for panel in panels for record in panel_records(panel, price=random_walk(panel, 20))]
+        inputs = write_inputs(spark, tmp_path / str(version), raw_panels=records)
+        refreshed = refresh.run_feature_refresh(spark, table_path(inputs, "raw_panels"), str(tmp_path))
+    assert tuples(refreshed.select("panel_id", "change_kind").distinct()) == [(2, "unchanged")]
+
+
+def test_a_whole_run_ingests_again_after_the_catalog_has_changed(spark, desk, monkeypatch):
+    all_pending = end_to_end.unfinished_stages
+    monkeypatch.setattr(end_to_end, "unfinished_stages", lambda *given: all_pending(*given)[:1])
+    for catalog in (CATALOG, CATALOG[1:]):
+        desk.set_up(STUDIES, catalog)
+        first_pending = end_to_end.run_stages(spark, desk.folder, desk.folder)
+    assert_same_rows(frame(first_pending), sql_frame(desk.folder, INGEST_MONTHLY_PANELS))
+
+
 def test_noise_is_no_change_but_a_null_is(spark):
     def version(*records):
         return small_table(spark, records, "id int, x double, y double")
