@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricehorizon.jobs.ingest import read_entries
 from pricehorizon.models.elastic_net import LinearModel
 from pricehorizon.sources.tables import stream_table
 from pricehorizon.streaming.accuracy import live_accuracy
+from pricehorizon.streaming.catalog import WatchedCatalog
 from pricehorizon.streaming.feeds import live_indicator_board, live_monthly_closes, live_panels
 from pricehorizon.streaming.panels import live_file_months, live_forecasts, live_return_alerts
 
@@ -25,16 +25,17 @@ def run_stream(spark: SparkSession, input_dir: str, output_dir: str, table: str,
     """Keep a stored table current from the files that land in the input tables' folders.
 
     Catches up and stops, unless ``every`` gives a pause between batches. A later run resumes where
-    this one ended. ``newest_forecasts`` scores with the linear model saved in the output folder.
+    this one ended. ``newest_forecasts`` scores with the linear model saved in the output folder, and
+    ``current_panels`` also follows changes of the studies and the catalog.
     """
     keep_current, streamed = LIVE_TABLES[table]
     inputs = [stream_table(spark, input_dir, name) for name in streamed]
     if keep_current is live_panels:
-        inputs.append(read_entries(spark, input_dir))
+        inputs.append(WatchedCatalog(spark, input_dir))
     if keep_current is live_forecasts:
         inputs.append(LinearModel.load(spark, output_dir))
     live = keep_current(*inputs, output_dir)
     if every is None:
         return live.catch_up()
-    live.start(processingTime=every).awaitTermination()
+    live.attend(live.start(processingTime=every))
     return live.table.read()

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricehorizon.jobs.ingest import read_entries
 from pricehorizon.plans.inputs import split_features, stored_linear_model
 from pricehorizon.runtime import work_folder
 from pricehorizon.streaming.accuracy import live_accuracy
+from pricehorizon.streaming.catalog import WatchedCatalog
 from pricehorizon.streaming.feeds import live_indicator_board, live_monthly_closes, live_panels
 from pricehorizon.streaming.panels import live_file_months, live_forecasts, live_return_alerts
 from pricehorizon.streaming.replay import replay_table
@@ -23,7 +23,7 @@ def stream_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ingest as a stream over both feeds: every study's filled monthly panel."""
     bars, observations = (_replay(spark, data_dir, name) for name in ("market_bars", "macro_observations"))
-    return live_panels(bars, observations, read_entries(spark, data_dir), work_folder(spark, "stream")).catch_up()
+    return live_panels(bars, observations, WatchedCatalog(spark, data_dir), work_folder(spark, "stream")).catch_up()
 
 
 def stream_latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:

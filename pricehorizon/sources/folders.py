@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 # Spark writes this file last, after every task's output is in place.
 FINISHED_MARKER = "_SUCCESS"
+# Until then, the output waits in this folder.
+STAGING_FOLDER = "_temporary"
 
 
 class InputError(Exception):
@@ -29,6 +31,12 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{FINISHED_MARKER}")
 
 
+def is_being_written(spark: SparkSession, location: str) -> bool:
+    """Whether a Spark write into ``location`` has begun and not ended."""
+    file_system, path = _locate(spark, location)
+    return file_system.isDirectory(path) and exists(spark, f"{location}/{STAGING_FOLDER}")
+
+
 def finished_at(spark: SparkSession, folder: str) -> int | None:
     """When the write into ``folder`` finished, in epoch milliseconds; None if it has not."""
     file_system, marker = _locate(spark, f"{folder}/{FINISHED_MARKER}")

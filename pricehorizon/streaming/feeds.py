@@ -1,7 +1,5 @@
 """Streams over the market and macro feeds."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,8 +11,8 @@ from pricehorizon.operators.bars import BAR, CLOSE, INDICATOR_REACH, TICKER, TIM
 from pricehorizon.operators.feeds import both_feeds
 from pricehorizon.operators.monthly import monthly_means
 from pricehorizon.operators.versions import latest_versions
-from pricehorizon.runtime import materialize
 from pricehorizon.sources.stored_table import StoredTable
+from pricehorizon.streaming.catalog import WatchedCatalog
 from pricehorizon.streaming.live_table import LiveTable
 
 
@@ -74,12 +72,21 @@ def live_indicator_board(bars: DataFrame, output_dir: str) -> LiveTable:
     return LiveTable(board, bars.select(*BAR, CLOSE, "loaded_at"), merge)
 
 
-def live_panels(bars: DataFrame, observations: DataFrame, entries: DataFrame, output_dir: str) -> LiveTable:
+def live_panels(bars: DataFrame, observations: DataFrame, catalog: WatchedCatalog, output_dir: str) -> LiveTable:
     """Every study's filled monthly panel from both feeds, of which either may run ahead.
 
-    The catalog's ``entries`` are read once per start. Stored panels that they change are redone at once.
+    The panels also follow the studies and the catalog while the stream runs. The studies that a change reaches
+    are rebuilt from the stored observations, before the next batch or, if the feeds are quiet, without one.
     """
-    store, entries = PanelStore(bars.sparkSession, output_dir), materialize(entries)
-    store.follow(entries)
-    merge = partial(store.merge, entries=entries)
-    return LiveTable(store.panels, both_feeds(bars, observations), merge, bookkeeping=(OBSERVED,))
+    store, followed = PanelStore(bars.sparkSession, output_dir), None
+
+    def follow_catalog() -> None:
+        nonlocal followed
+        if (entries := catalog.poll()) is not followed:
+            store.follow(entries)
+            followed = entries
+
+    def merge(batch: str, loads: DataFrame) -> None:
+        store.merge(batch, loads, followed)
+
+    return LiveTable(store.panels, both_feeds(bars, observations), merge, (OBSERVED,), upkeep=follow_catalog)

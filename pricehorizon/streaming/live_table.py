@@ -1,13 +1,16 @@
 """Running a stream into a stored table."""
 
+import threading
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pricehorizon.sources.stored_table import StoredTable
 
+UPKEEP_SECONDS = 30
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -15,15 +18,21 @@ class LiveTable:
 
     The stream's checkpoint lies beside the table. A batch that is replayed after a stop has its
     old name, which the stored tables recognise, so no row is lost or applied twice.
+
+    ``upkeep`` applies changes that come from outside the stream. It runs at the start, before every batch and
+    regularly during ``attend``, but never at the same time as a batch.
     """
 
     table: StoredTable
     stream: DataFrame
     merge: Callable[[str, DataFrame], None]
     bookkeeping: tuple[str, ...] = ()
+    upkeep: Callable[[], None] = lambda: None
+    _writing: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False, compare=False)
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the stream; ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
+        self._keep_up()
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self._apply)
         if trigger:
             writer = writer.trigger(**trigger)
@@ -34,10 +43,24 @@ class LiveTable:
         self.start(availableNow=True).awaitTermination()
         return self.table.read().drop(*self.bookkeeping)
 
+    def attend(self, query: StreamingQuery, seconds: int = UPKEEP_SECONDS) -> None:
+        """Wait for a started stream to end, with upkeep every so many ``seconds``. A failed upkeep stops it."""
+        try:
+            while not query.awaitTermination(seconds):
+                self._keep_up()
+        finally:
+            query.stop()
+
+    def _keep_up(self) -> None:
+        with self._writing:
+            self.upkeep()
+
     def _apply(self, rows: DataFrame, batch_id: int) -> None:
         rows.persist()
         try:
             if rows.count():
-                self.merge(f"batch{batch_id}", rows)
+                with self._writing:
+                    self.upkeep()
+                    self.merge(f"batch{batch_id}", rows)
         finally:
             rows.unpersist()

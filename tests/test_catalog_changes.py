@@ -1,5 +1,8 @@
 """Stored panels follow the studies and the catalog: after any change they equal a fresh ingest."""
 
+import queue
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pricehorizon.jobs import end_to_end, refresh
@@ -8,7 +11,9 @@ from pricehorizon.jobs.streams import run_stream
 from pricehorizon.operators.versions import changes_between
 from pricehorizon.plans.feeds_sql import INGEST_MONTHLY_PANELS
 from pricehorizon.runtime import small_table
-from pricehorizon.sources.tables import table_path
+from pricehorizon.sources.tables import stream_table, table_path
+from pricehorizon.streaming.catalog import WatchedCatalog
+from pricehorizon.streaming.feeds import live_panels
 from tests.support import (
     Stop,
     assert_same_rows,
@@ -105,6 +110,45 @@ def test_a_restarted_stream_follows_the_catalog_without_new_rows(spark, desk):
     desk.assert_current()
 
 
+def test_a_running_stream_follows_the_catalog_while_its_feeds_are_quiet(spark, desk, monkeypatch):
+    rebuilt, follow = queue.Queue(), PanelStore.follow
+    monkeypatch.setattr(PanelStore, "follow", lambda store, entries: rebuilt.put(follow(store, entries)))
+    desk.set_up(STUDIES, CATALOG)
+    feeds = [stream_table(spark, desk.folder, name) for name in ("market_bars", "macro_observations")]
+    live = live_panels(*feeds, WatchedCatalog(spark, desk.folder), desk.folder)
+    query = live.start(processingTime="1 second")
+    with ThreadPoolExecutor(1) as pool:
+        attending = pool.submit(live.attend, query, seconds=1)
+        try:
+            query.processAllAvailable()
+            assert rebuilt.get_nowait() == 3
+            desk.set_up(STUDIES, [*CATALOG[1:], (3, "oil", "macro", "BRENT"), (3, "gold", "market", "NEW")])
+            assert rebuilt.get(timeout=120) == 2
+            desk.assert_current()
+            write_inputs(spark, desk.folder, market_bars=[bar("NEW", 20, 3.0)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        attending.result()
+    desk.assert_current()
+
+
+def test_a_catalog_in_the_middle_of_a_replacement_is_not_taken_as_empty(spark, desk, tmp_path):
+    desk.set_up(STUDIES, CATALOG)
+    watched = WatchedCatalog(spark, desk.folder)
+    first, folder = watched.entries, tmp_path / "series_catalog.parquet"
+    assert watched.poll() is first
+    folder.rename(tmp_path / "earlier_catalog")
+    assert watched.poll() is first
+    folder.mkdir()
+    assert watched.poll() is first
+    desk.set_up(STUDIES, CATALOG[:1])
+    (folder / "_temporary").mkdir()
+    assert watched.poll() is first and first.count() == len(CATALOG)
+    desk.set_up(STUDIES, [])
+    assert watched.poll().isEmpty()
+
+
 def test_the_features_of_a_removed_panel_are_deleted(spark, tmp_path):
     for version, panels in enumerate([(1, 2), (2,)]):
         records = [record for panel in panels for record in panel_records(panel, price=random_walk(panel, 20))]
