@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pricehorizon.llm.steps import settle
+from pricehorizon.llm.steps import settle, settle_as_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("lower"))
     edges = settle(ends.where(F.col("node") != F.col("lower")))
     while True:
-        parents = settle(edges.groupBy("node").agg(F.min("lower").alias("parent")))
+        parents = settle_as_table(edges.groupBy("node").agg(F.min("lower").alias("parent")))
         handed_over = F.col("lower") != F.col("parent")
         hooked = edges.join(parents, "node").join(parents.toDF("parent", "grandparent"), "parent", "left")
         progress = Observation()

@@ -41,7 +41,11 @@ def settle(rows: DataFrame) -> DataFrame:
 
 
 def settle_as_table(rows: DataFrame) -> DataFrame:
-    """``settle`` for very many narrow rows, which take far less room as Parquet. The table outlives the job."""
+    """``settle`` for very many narrow rows, which take far less room as Parquet. The table outlives the job.
+
+    A loop of joins needs it once per pass. A checkpoint inherits its plan's size estimate, which each join
+    multiplies until planning spends minutes on the huge numbers, whereas a table has its true size.
+    """
     with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
         return write_table(rows, work_folder(rows.sparkSession, "step"), "rows")
 

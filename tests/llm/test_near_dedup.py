@@ -74,3 +74,9 @@ def test_components_of_a_shuffled_path_a_hub_and_loops(spark):
     found = dict(connected_components(table(spark, links, "one long, other long")).collect())
     expected = smallest_reachable({node for link in links for node in link}, links)
     assert found == {node: smallest for node, smallest in expected.items() if node != smallest}
+
+
+def test_size_estimates_do_not_compound_over_the_passes(spark):
+    path = random.Random(2).sample(range(60), 60)
+    found = connected_components(table(spark, zip(path, path[1:]), "one long, other long"))
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**200
