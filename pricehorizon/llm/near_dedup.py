@@ -3,8 +3,8 @@
 Documents with equal sets are reduced to one first. Each leaf of the forest is then confirmed in one
 task, which emits a spanning set of links, never all pairs. Leaves are small, so a large region spans
 several. Where such a region still holds more than one class, it is settled exactly: documents with
-too many shingles of their own are ruled out, and those outside the largest class meet all the rest.
-They do so without their texts. Two sets differ exactly where their departures from a third do, so each
+too many shingles of their own are ruled out, and the rest are divided further by their rarest shingles.
+They meet without their texts. Two sets differ exactly where their departures from a third do, so each
 brings only the few hashes in which it departs from the majority of its crowd.
 """
 
@@ -19,13 +19,12 @@ from pyspark.sql import functions as F
 
 from pricehorizon.llm.arrays import chunks, list_column, runs, shingle_set
 from pricehorizon.llm.components import connected_components
+from pricehorizon.llm.crowd_tiles import CrowdTiler
 from pricehorizon.llm.documents import boxed, field, identified_texts, unboxed
 from pricehorizon.llm.lsh_forest import LshForest
 from pricehorizon.llm.steps import settle
 from pricehorizon.runtime import spread
 
-# In a tile, a text counts as one document for every so many departures.
-_DEPARTURES_PER_SEAT = 512
 _COLUMNS_AT_ONCE = 4096
 
 
@@ -86,8 +85,8 @@ class NearDuplicates:
         crowds = _unsettled_crowds(placed, components)
         if crowds.isEmpty():
             return components
-        late_links = self._confirm(self._tile_pairs(self._contenders(crowds, texts)), _compare_departures)
-        return connected_components(components.union(late_links))
+        blocks = CrowdTiler(self.tile_size, self._reaches).blocks(self._contenders(crowds, texts))
+        return connected_components(components.union(self._confirm(blocks, _compare_departures)))
 
     def _reaches(self, shared, union):
         """Whether ``shared / union`` is at the threshold or above, in whole numbers, for arrays or columns."""
@@ -111,7 +110,7 @@ class NearDuplicates:
         return spread(blocks, ["block"]).groupBy("block").applyInArrow(spanning_links, "doc_id long, smallest long")
 
     def _contenders(self, crowds: DataFrame, texts: DataFrame) -> DataFrame:
-        """The members that share enough with their crowd, with their ``size``, ``own`` shingles and ``departures``.
+        """The members that share enough with their crowd, with their ``size`` and how they depart from it.
 
         Fewer shingles than twice those of its longest text can be held by most of a crowd.
         """
@@ -133,31 +132,9 @@ class NearDuplicates:
 
         sized = members.withColumn("size", F.size("shingles").cast("long")).join(own, ["crowd", "doc_id"], "left")
         contenders = sized.fillna({"own": 0}).where(self._reaches(F.col("size") - F.col("own"), F.col("size")))
-        departures = F.concat(F.array_except("shingles", "usual"), F.array_except("usual", "shingles"))
-        departing = contenders.join(usual, "crowd", "left").withColumn("departures", F.coalesce(departures, "shingles"))
-        return settle(departing.drop("shingles", "usual"))
-
-    def _tile_pairs(self, contenders: DataFrame) -> DataFrame:
-        """Blocks of two tiles in which each contender outside its crowd's main class meets every other."""
-        seats = F.sum(F.floor(F.size("departures") / _DEPARTURES_PER_SEAT) + 1).alias("seats")
-        classes = contenders.groupBy("crowd", "component").agg(seats, *(F.min(n).alias(n) for n in ("size", "own")))
-        crowds = classes.groupBy("crowd").agg(
-            F.max(F.struct("seats", "component"))["component"].alias("main"),
-            F.ceil(F.max("seats") / self.tile_size).alias("main_tiles"),
-            F.ceil((F.sum("seats") - F.max("seats")) / self.tile_size).alias("other_tiles"),
-            F.min("size").alias("least_size"),
-            F.min("own").alias("least_own"),
-        )
-        rows = contenders.join(settle(crowds.where(F.col("other_tiles") > 0)), "crowd")
-        least_union = F.greatest(F.col("size") + F.col("least_own"), F.col("least_size") + F.col("own"))
-        rows = rows.where(self._reaches(F.col("size") - F.col("own"), least_union))
-
-        in_main, others, draw = F.col("component") == F.col("main"), F.col("other_tiles"), F.xxhash64("doc_id")
-        tile = F.when(in_main, others + F.pmod(draw, "main_tiles")).otherwise(F.pmod(draw, others))
-        partners = F.sequence(F.lit(0), F.when(in_main, others).otherwise(others + F.col("main_tiles")) - 1)
-        seated = rows.select("*", tile.alias("tile"), F.explode(partners).alias("partner"))
-        block = F.xxhash64("crowd", F.least("tile", "partner"), F.greatest("tile", "partner"))
-        return seated.select(block.alias("block"), "doc_id", "size", "departures")
+        majority = F.coalesce("usual", F.array())
+        departures = {"extra": F.array_except("shingles", majority), "lacking": F.array_except(majority, "shingles")}
+        return settle(contenders.join(usual, "crowd", "left").withColumns(departures).drop("shingles", "usual"))
 
 
 def _compare_departures(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
