@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricehorizon.columns import HORIZON, MONTH, PRICE, TARGET_RETURN
@@ -15,9 +15,9 @@ from pricehorizon.operators.features import TARGETS, add_features, over_time
 from pricehorizon.operators.feeds import ENTRY, SOURCE, STUDY
 from pricehorizon.operators.scoring import accuracy, with_outcomes
 from pricehorizon.operators.skew import salted_join
-from pricehorizon.operators.sparse_inputs import INPUTS, number_inputs, with_input_vectors
+from pricehorizon.operators.sparse_inputs import INPUTS, listed_inputs, number_inputs, with_listed_vectors
 from pricehorizon.operators.splits import Split
-from pricehorizon.runtime import materialize, run_together, small_table
+from pricehorizon.runtime import materialize, small_table
 from pricehorizon.sources.tables import write_table
 
 _WEIGHTS = "feed string, source_id string, study_count bigint, weight double, intercept double"
@@ -26,17 +26,19 @@ _FIT = "train_rows bigint, input_count int, penalty double, steps int, weight_er
 log = logging.getLogger(__name__)
 
 
-def source_momentum(cells: DataFrame, listings: DataFrame, size: int) -> DataFrame:
+def source_momentum(listings: DataFrame, months: DataFrame, size: int) -> DataFrame:
     """Every study month with a label, and as its ``inputs`` the three-month return of each source that it lists.
 
-    ``cells`` are filled panels in long form, and ``listings`` give each catalog entry its source's ``input_no``.
+    ``listings`` give each catalog entry its source's ``input_no``, and ``months`` are the sources' monthly totals.
+    Nothing is shuffled once the histories have reached their study.
     """
-    prices = cells.where(F.col("series") == PRICE).select(*STUDY, MONTH, F.col("value").alias(PRICE))
-    labelled = add_features(prices, STUDY, TARGETS).where(F.isnotnull(TARGET_RETURN))
-    under_one_name = listings.groupBy(*STUDY, "input_no").agg(F.min("series").alias("series"))
-    levels = cells.join(under_one_name, list(ENTRY))
-    returns = add_features(levels, ENTRY, [over_time("moved", growth, "value", HORIZON)])
-    return with_input_vectors(labelled, returns.withColumn("value", F.col("moved")), [*STUDY, MONTH], size)
+    is_first_name = F.col("series") == F.min("series").over(Window.partitionBy(*STUDY, "input_no"))
+    under_one_name = listings.withColumn("input_no", F.when(is_first_name, F.col("input_no")))
+    cells = feeds.catalog_panels(under_one_name, months, ["input_no"])
+    returns = add_features(cells, ENTRY, [over_time("moved", growth, "value", HORIZON)])
+    moves = returns.withColumns({PRICE: F.when(F.col("series") == PRICE, F.col("value")), "value": F.col("moved")})
+    prices = moves.groupBy(*STUDY, MONTH).agg(F.max(PRICE).alias(PRICE), listed_inputs())
+    return with_listed_vectors(add_features(prices, STUDY, TARGETS).where(F.isnotnull(TARGET_RETURN)), size)
 
 
 def run_source_model(spark: SparkSession, input_dir: str, output_dir: str, penalty: float = 1.0) -> DataFrame:
@@ -46,16 +48,10 @@ def run_source_model(spark: SparkSession, input_dir: str, output_dir: str, penal
     the fit converged, the held-out ``metrics`` and ``weights``. Returns the weights, one row per source.
     """
     entries = materialize(read_entries(spark, input_dir))
-    panels = feeds.catalog_panels(entries, feeds.source_months(read_feeds(spark, input_dir)))
-    cells, inputs = run_together(
-        spark,
-        [
-            lambda: materialize(panels),
-            lambda: write_table(number_inputs(entries.select(*SOURCE)), output_dir, "input_numbers"),
-        ],
-    )
+    months = feeds.source_months(read_feeds(spark, input_dir))
+    inputs = write_table(number_inputs(entries.select(*SOURCE)), output_dir, "input_numbers")
     listings, size = materialize(salted_join(entries, inputs, SOURCE, spread_by="study_id")), inputs.count()
-    split = Split.of(write_table(source_momentum(cells, listings, size), output_dir, "model_input"))
+    split = Split.of(write_table(source_momentum(listings, months, size), output_dir, "model_input"))
     if not split.train.size:
         log.warning("The panels have no training rows; no model was fitted.")
         return write_table(small_table(spark, [], _WEIGHTS), output_dir, "weights")

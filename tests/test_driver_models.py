@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricehorizon.columns import DRIVERS, MONTH
 from pricehorizon.jobs.ablation import run_driver_ablation
 from pricehorizon.jobs.ingest import read_entries, read_feeds
-from pricehorizon.jobs.source_drivers import run_source_model
+from pricehorizon.jobs.source_drivers import run_source_model, source_momentum
 from pricehorizon.models.elastic_net import ElasticNet
 from pricehorizon.models.learner import forecast, score_folds
 from pricehorizon.models.ridge import Ridge
@@ -86,3 +86,10 @@ def test_thousands_of_sparse_inputs_are_fitted_without_forming_pairs(spark):
     expected = brute_force.ridge(design.to_numpy(), frame(rows.orderBy("row"))["label"].to_numpy(), 1.0)
     assert model.converged and 0 < model.getOrDefault("steps") < 100
     np.testing.assert_allclose(model.getOrDefault("weights"), expected[1:], atol=1e-5)
+
+
+def test_the_source_inputs_are_made_in_the_task_of_their_study(spark, awkward_data, capsys):
+    listings = read_entries(spark, awkward_data).withColumn("input_no", F.length("source_id"))
+    source_momentum(listings, feeds.source_months(read_feeds(spark, awkward_data)), 99).explain()
+    last_stage = capsys.readouterr().out.partition("Exchange")[0]
+    assert "Join" not in last_stage and "Generate" in last_stage
