@@ -90,12 +90,13 @@ class HistoryDiagnostics:
         """
         keys, series = list(self.keys), [*self.keys, "form", "length"]
         values = materialize(self._both_forms(rows))
-        longest = values.groupBy(*keys, "form").count().agg(F.max("count")).first()[0] or 0
+        lengths = values.groupBy(*keys, "form").count()
+        longest, size = (figure or 0 for figure in lengths.agg(F.max("count"), F.sum("count")).first())
         blocks = cut_into_blocks(values, [*keys, "form"], self.time, block_rows=self.tile_rows)
-        tiles = self._tiles(with_positions(blocks, [*keys, "form"], self.time, mean_of="value"))
+        tiles = self._tiles(with_positions(blocks, [*keys, "form"], self.time, mean_of="value", size=size))
 
         schema = f"{tiles.select(*series).schema.toDDL()}, tile bigint, summary binary"
-        by_tile = spread(tiles, [*series, "tile"]).groupBy(*series, "tile")
+        by_tile = spread(tiles, [*series, "tile"], size).groupBy(*series, "tile")
         summaries = by_tile.applyInArrow(lambda tile: self._summarise(tile), schema)
         parts = math.ceil(longest / self.tile_rows)
         while parts > self.fan_in:
@@ -114,6 +115,7 @@ class HistoryDiagnostics:
 
         levels = finite_only(rows.select(*self.keys, self.time, F.col(self.value).cast("double").alias("level")))
         blocks = cut_into_blocks(levels, self.keys, self.time, block_rows=self.tile_rows)
+        blocks = spread(blocks, [*self.keys, "_block"], rows.count())
         forms = finite_only(look_back(blocks, self.keys, self.time, 1, with_change), FORMS)
         return forms.unpivot([*self.keys, self.time], FORMS, "form", "value").where(F.isnotnull("value"))
 

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pricehorizon.runtime import materialize
+from pricehorizon.runtime import materialize, spread
 
 BLOCK_ROWS = 5_000
 
@@ -65,10 +65,11 @@ def look_back(
     return inner.unionByName(edges).drop("_block", "_opens", "_closes")
 
 
-def with_positions(blocks: DataFrame, keys: Sequence[str], time: str, mean_of: str) -> DataFrame:
+def with_positions(blocks: DataFrame, keys: Sequence[str], time: str, mean_of: str, size: int = 0) -> DataFrame:
     """Give each row of ``cut_into_blocks`` its ``position`` from 0, its key's ``length`` and a column's ``mean`` there.
 
     Every block counts on from the sizes of the blocks before it.
+    Given the number of rows as ``size``, what one task sorts does not grow with it.
     """
     in_order = Window.partitionBy(*keys).orderBy("_block")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -81,7 +82,8 @@ def with_positions(blocks: DataFrame, keys: Sequence[str], time: str, mean_of: s
         (F.sum("total").over(whole) / F.sum("size").over(whole)).alias("mean"),
     )
     in_block = F.row_number().over(Window.partitionBy(*keys, "_block").orderBy(time)) - 1
-    return blocks.join(openings, [*keys, "_block"]).withColumn("position", F.col("position") + in_block).drop("_block")
+    opened = spread(blocks, [*keys, "_block"], size).join(openings, [*keys, "_block"])
+    return opened.withColumn("position", F.col("position") + in_block).drop("_block")
 
 
 def carry_forward(blocks: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
