@@ -9,6 +9,7 @@ from pricehorizon.columns import HORIZON, MONTH, PRICE, TARGET_RETURN
 from pricehorizon.functions import indicators
 from pricehorizon.operators.features import add_features, over_time
 from pricehorizon.operators.monthly import complete_months, monthly_means
+from pricehorizon.runtime import spread
 
 # Means of equal amounts of money can differ in their last bits; a smaller span counts as flat.
 _FLAT_SPAN = 1e-6
@@ -24,6 +25,7 @@ _INDICATORS = (
 def price_indicators(transactions: DataFrame, keys: Sequence[str], time: str, amount: str) -> DataFrame:
     """Each key's mean amount per month, filled over empty months, with returns, risk and the three-month label."""
     usable = transactions.dropna(subset=[*keys, time, amount])
-    months = complete_months(monthly_means(usable, keys, time, amount), keys)
+    # Empty months are added after the shuffle, so its bytes understate what a task then has to sort.
+    months = complete_months(spread(monthly_means(usable, keys, time, amount), keys, transactions.count()), keys)
     prices = months.selectExpr(*keys, MONTH, f"mean_value AS {PRICE}", "is_added AS is_filled")
     return add_features(prices, keys, _INDICATORS)

@@ -2,6 +2,7 @@
 
 from pricehorizon import runtime
 from pricehorizon.operators.long_history import with_positions
+from pricehorizon.operators.transactions import price_indicators
 from tests.support import tuples
 
 
@@ -11,3 +12,10 @@ def test_positions_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     placed = with_positions(blocks, ["key"], "at", "value", size=1000)
     assert placed.rdd.getNumPartitions() == 20
     assert tuples(placed, "at", "position") == [(at, at // 2) for at in range(1000)]
+
+
+def test_transaction_months_are_filled_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "TASK_ROWS", 50)
+    sales = spark.range(1000).selectExpr("id DIV 2 AS key", "make_date(2020 + id % 2, 1, 1) AS day", "1D AS amount")
+    prices = price_indicators(sales, ["key"], "day", "amount")
+    assert prices.rdd.getNumPartitions() == 20 and prices.count() == 500 * 13
