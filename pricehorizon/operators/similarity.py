@@ -17,6 +17,7 @@ from itertools import accumulate, batched, count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ from pricehorizon.runtime import materialize, spread
 # Every row of a bucket meets all the others, so a bucket is split early.
 _MEMBERS_PER_SALT = 200
 _SERIES_AT_ONCE = 200
+# Buckets are gathered in shards of about this many members, few enough for 32 bits to tell them apart.
+_SHARD_MEMBERS = 2_000_000
 # Unrelated series often share one bucket by chance, and seldom two.
 _MEETINGS = 2
 _COVERAGE_CLASSES = 20
@@ -141,19 +144,46 @@ def _histories(monthly: DataFrame, key: str, value: str, min_months: int) -> Dat
     )
 
 
+def _parcels(hashed: Iterator[pd.DataFrame], shards: int) -> Iterator[pd.DataFrame]:
+    """Deal the ``buckets`` of each batch out as one row per shard, with its members and their keys packed."""
+    for batch in hashed:
+        if batch.empty:
+            continue
+        sizes = batch["buckets"].map(len).to_numpy()
+        stretches = pd.util.hash_array(batch["stretch"].to_numpy(np.int64)).repeat(sizes)
+        keys = pd.util.hash_array(stretches ^ np.concatenate(batch["buckets"].tolist()).astype(np.uint64))
+        members, targets = batch["history_no"].to_numpy(np.int64).repeat(sizes), (keys >> 32) % shards
+        order = targets.argsort(kind="stable")
+        groups = np.split(order, np.flatnonzero(np.diff(targets[order])) + 1)
+        parcels = [(int(targets[at[0]]), members[at].tobytes(), keys[at].astype(np.uint32).tobytes()) for at in groups]
+        yield pd.DataFrame(parcels, columns=["shard", "members", "keys"])
+
+
+def _shared_buckets(parcels: pa.Table) -> pa.Table:
+    """The buckets of one shard that have several members. Two whose keys collide only make more candidates."""
+    keys = np.frombuffer(b"".join(parcels["keys"].to_pylist()), np.uint32)
+    members = np.frombuffer(b"".join(parcels["members"].to_pylist()), np.int64)[keys.argsort()]
+    keys, sizes = np.unique(keys, return_counts=True)
+    is_shared = sizes > 1
+    offsets = np.append(0, sizes[is_shared].cumsum()).astype(np.int32)
+    buckets = keys[is_shared].astype(np.int64) + (parcels["shard"][0].as_py() << 32)
+    return pa.table({"bucket": buckets, "members": pa.ListArray.from_arrays(offsets, members[is_shared.repeat(sizes)])})
+
+
 def _hashed_candidates(distinct: DataFrame, hashing: _Hashing) -> DataFrame:
-    """Pairs of histories that share buckets."""
-    hashed = spread(distinct.select("history_no", "first", "values", "coverage"), ["history_no"]).mapInPandas(
-        hashing.buckets, "history_no bigint, stretch int, buckets array<bigint>"
-    )
-    members = materialize(hashed).select("history_no", "stretch", F.explode("buckets").alias("bucket"))
-    meetings = salted_join(
-        members.withColumnRenamed("history_no", "history_no_a"),
-        members.withColumnRenamed("history_no", "history_no_b"),
-        ["stretch", "bucket"],
-        spread_by="history_no_a",
-        rows_per_salt=_MEMBERS_PER_SALT,
+    """Pairs of histories that share buckets. Most buckets have one member and end in their shard."""
+    stretches = distinct.agg(F.sum(F.size("values") / hashing.step + 2)).first()[0] or 1
+    shards = math.ceil(stretches * hashing.bands(hashing.least_coverage) / _SHARD_MEMBERS)
+    parcels = spread(distinct.select("history_no", "first", "values", "coverage"), ["history_no"]).mapInPandas(
+        lambda histories: _parcels(hashing.buckets(histories), shards), "shard int, members binary, keys binary"
     )
+    by_shard = spread(parcels, ["shard"]).groupBy("shard")
+    shared = materialize(by_shard.applyInArrow(_shared_buckets, "bucket bigint, members array<bigint>"))
+    a, b = (F.explode("members").alias(f"history_no_{side}") for side in "ab")
+    is_crowded = F.size("members") > _MEMBERS_PER_SALT
+    sides = (shared.where(is_crowded).select("bucket", side) for side in (a, b))
+    in_crowds = salted_join(*sides, ["bucket"], spread_by="history_no_a", rows_per_salt=_MEMBERS_PER_SALT)
+    meetings = shared.where(~is_crowded).select("members", a).select("history_no_a", b).union(in_crowds.drop("bucket"))
     met = meetings.where("history_no_a < history_no_b").groupBy("history_no_a", "history_no_b").count()
     return met.where(F.col("count") >= _MEETINGS).drop("count")
 

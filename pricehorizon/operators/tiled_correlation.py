@@ -1,11 +1,13 @@
 """Correlating a chosen set of series with all series, on exactly the months that each pair shares.
 
-Both sides are dealt into tiles of bounded size. Within a pair of tiles, products of the value and presence
+Both sides are dealt into few blocks of bounded size, since a series is sent once per block of the other side.
+A task cuts its two blocks into tiles. Within a pair of tiles, products of the value and presence
 matrices give every pair's sums over its own common months at once, and only close pairs leave the task.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,9 @@ from pricehorizon.runtime import spread
 
 TILE_SERIES = 1024
 
+# A block is one tile until a side has a few of them, and then grows to the most tiles.
+_FEW_BLOCKS, _MOST_TILES = 4, 32
+
 # Sums of products lose digits, so a pair this near to the limit, or this near to constant, is passed on too.
 _DOUBT = 1e-7
 
@@ -27,16 +32,20 @@ def close_pairs(
 
     Both tables are stored and hold a ``history_no``, the ``first`` month's number and the ``values`` from there on.
     """
-    counts = [max(math.ceil(side.count() / tile_series), 1) for side in (chosen, histories)]
+    counts = [_block_count(side.count(), tile_series) for side in (chosen, histories)]
 
     def dealt(side: DataFrame, own: int) -> DataFrame:
-        tiles = [F.explode(F.sequence(F.lit(0), F.lit(count - 1))) for count in counts]
-        tiles[own] = F.pmod(F.xxhash64("history_no"), counts[own]).cast("int")
-        placed = side.select("history_no", "first", "values", tiles[0].alias("row"), tiles[1].alias("column"))
+        blocks = [F.explode(F.sequence(F.lit(0), F.lit(count - 1))) for count in counts]
+        blocks[own] = F.pmod(F.xxhash64("history_no"), counts[own]).cast("int")
+        placed = side.select("history_no", "first", "values", blocks[0].alias("row"), blocks[1].alias("column"))
         return spread(placed, ["row", "column"]).groupBy("row", "column")
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        places = _close_places(*_on_one_calendar(left, right), min_months, min_correlation)
+        matrices, close = list(_on_one_calendar(left, right)), [np.empty((0, 2), int)]
+        for starts in product(*(range(0, len(matrix), tile_series) for matrix in matrices)):
+            tiles = (matrix[start : start + tile_series] for matrix, start in zip(matrices, starts))
+            close.append(np.column_stack(_close_places(*tiles, min_months, min_correlation)) + starts)
+        places = np.concatenate(close).T
         one, other = (side["history_no"].to_numpy()[found] for side, found in zip((left, right), places))
         return pa.table({"history_no_a": np.minimum(one, other), "history_no_b": np.maximum(one, other)})
 
@@ -44,6 +53,11 @@ def close_pairs(
     return pairs.where("history_no_a < history_no_b").distinct()
 
 
+def _block_count(series: int, tile_series: int) -> int:
+    tiles = max(math.ceil(series / tile_series), 1)
+    return max(min(tiles, _FEW_BLOCKS), math.ceil(tiles / _MOST_TILES))
+
+
 def _on_one_calendar(*tiles: pa.Table) -> Iterator[np.ndarray]:
     """Each tile as a matrix with a row per series and a column per month that all tiles reach; NaN marks a gap.
 
