@@ -37,6 +37,9 @@ IN_STUDY = f"{MONTH} >= first_day"
 # A catalog entry fans out to every month of its source, so few entries make a source hot.
 ENTRIES_PER_SALT = 64
 
+# Tasks that hold studies are sized as if each had this many months, those of the default range.
+_STUDY_MONTHS = 300
+
 _TOTALS = ("value_total", "value_count", "adjusted_total", "adjusted_count")
 
 
@@ -74,9 +77,13 @@ def current_observations(feed: DataFrame) -> DataFrame:
     return latest_versions(feed, OBSERVATION, "loaded_at", ["value", "adjusted", "loaded_at"])
 
 
-def by_source_month(feed: DataFrame) -> DataFrame:
-    """A feed's rows with their month, partitioned so that nothing within a source's month needs a shuffle."""
-    return spread(feed.withColumn(MONTH, month_of("observed_at")), [*SOURCE, MONTH], feed.count())
+def by_source_month(feed: DataFrame, size: int | None = None) -> DataFrame:
+    """A feed's rows with their month, partitioned so that nothing within a source's month needs a shuffle.
+
+    The rows are counted unless their number is given as ``size``.
+    """
+    size = feed.count() if size is None else size
+    return spread(feed.withColumn(MONTH, month_of("observed_at")), [*SOURCE, MONTH], size)
 
 
 def period_totals(observations: DataFrame, *period: Column | str) -> DataFrame:
@@ -112,8 +119,9 @@ def _chosen(figure: str, totals: str = "") -> str:
 
 def source_months(feed: DataFrame) -> DataFrame:
     """Each source's monthly totals and its choice of values, straight from the rows of a feed."""
-    current = latest_versions(by_source_month(feed), [*OBSERVATION, MONTH], "loaded_at", ["value", "adjusted"])
-    return mark_adjusted(spread(monthly_totals(current), SOURCE))
+    size = feed.count()
+    current = latest_versions(by_source_month(feed, size), [*OBSERVATION, MONTH], "loaded_at", ["value", "adjusted"])
+    return mark_adjusted(spread(monthly_totals(current), SOURCE, size))
 
 
 def catalog_entries(catalog: DataFrame, studies: DataFrame) -> DataFrame:
@@ -158,7 +166,10 @@ def _entry_histories(
         return f"if({is_whole}, cell.{figure}, {of_days})"
 
     sources = _source_histories(months, carried)
-    joined = salted_join(entries, sources, SOURCE, spread_by="study_id", how=how, rows_per_salt=ENTRIES_PER_SALT)
+    size = entries.select(*STUDY).distinct().count() * _STUDY_MONTHS
+    joined = salted_join(
+        entries, sources, SOURCE, spread_by="study_id", how=how, rows_per_salt=ENTRIES_PER_SALT, size=size
+    )
     loaded = F.expr(f"filter(history, cell -> ({is_whole}) OR ({is_reached} AND size({loaded_days}) > 0))")
     histories = joined.withColumn("history", loaded).selectExpr(
         *entries.columns,
@@ -166,7 +177,7 @@ def _entry_histories(
         f"transform(history, cell -> {in_range('count', '0L')}) AS value_count",
         f"transform(history, cell -> try_divide({in_range('total', '0D')}, {in_range('count', '0L')})) AS mean_value",
     )
-    return spread(histories, STUDY)
+    return spread(histories, STUDY, size)
 
 
 def entry_cells(entries: DataFrame, months: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
