@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricehorizon.columns import MONTH, SERIES, doubles
 from pricehorizon.operators import feeds
 from pricehorizon.operators.profile import missing_values
-from pricehorizon.runtime import materialize, run_together
+from pricehorizon.runtime import held, run_together
 from pricehorizon.sources.csv_folders import write_csv
 from pricehorizon.sources.folders import InputError
 from pricehorizon.sources.tables import read_table, write_table
@@ -54,14 +54,14 @@ def run_ingest(spark: SparkSession, input_dir: str, output_dir: str, series: Seq
     ``missing_values`` per study and series. Returns the panels.
     """
     series, entries = column_names(series), read_entries(spark, input_dir)
-    months = materialize(feeds.source_months(read_feeds(spark, input_dir)))
-    panels, _ = run_together(
-        spark,
-        [
-            lambda: write_csv(feeds.monthly_panels(entries, months, series), output_dir, PANELS),
-            lambda: write_table(feeds.silent_entries(entries, months), output_dir, "skipped_series"),
-        ],
-    )
+    with held(feeds.source_months(read_feeds(spark, input_dir))) as months:
+        panels, _ = run_together(
+            spark,
+            [
+                lambda: write_csv(feeds.monthly_panels(entries, months, series), output_dir, PANELS),
+                lambda: write_table(feeds.silent_entries(entries, months), output_dir, "skipped_series"),
+            ],
+        )
     write_table(missing_values(panels, feeds.STUDY), output_dir, "missing_values")
     log.info("Wrote %s below %s.", ", ".join(OUTPUTS), output_dir)
     return panels
