@@ -19,6 +19,9 @@ from pricehorizon.sources.tables import write_table
 FEATURES = "features"
 OUTPUTS = (FEATURES, "row_counts")
 
+# A feature row is about 1.4 kB of text, so the CSV of more panel rows than this is gzipped.
+PLAIN_CSV_ROWS = 50_000
+
 # A sender's own column names, each with the series it stands for.
 Aliases = Mapping[str, str] | None
 
@@ -42,12 +45,13 @@ def read_features(spark: SparkSession, features_path: str, key: str = "panel_id"
 def run_features(spark: SparkSession, panels_path: str, output_dir: str, key: str = "panel_id") -> DataFrame:
     """Derive the targets and features of every panel and clean the rows.
 
-    Writes ``features`` (CSV) and ``row_counts``. Returns the feature table.
+    Writes ``features`` (CSV, gzipped if it is large) and ``row_counts``. Returns the feature table.
     """
     panels = read_panels(spark, panels_path, key)
     written = Observation()
     counted = feature_table(panels, [key]).observe(written, F.count("*").alias("rows"))
-    table, rows_read = run_together(spark, [lambda: write_csv(counted, output_dir, FEATURES), panels.count])
+    rows_read = panels.count()
+    table = write_csv(counted, output_dir, FEATURES, compress=rows_read > PLAIN_CSV_ROWS)
     counts = (rows_read, written.get["rows"])
     write_table(small_table(spark, [counts], "rows_read bigint, rows_written bigint"), output_dir, "row_counts")
     log.info("Read %d panel rows and wrote %d feature rows.", *counts)

@@ -15,12 +15,15 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 # Reading text back: it may span lines, and only with another null marker does "" stay an empty string.
 _EXACT_TEXT = {"multiLine": True, "nullValue": "\0"}
 
+# Digits gain little from the slower levels.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
-def write_csv(rows: DataFrame, output_dir: str, name: str, date: str = MONTH) -> DataFrame:
-    """Write the CSV folder ``name`` below ``output_dir`` and return it as read from there."""
+
+def write_csv(rows: DataFrame, output_dir: str, name: str, date: str = MONTH, compress: bool = False) -> DataFrame:
+    """Write the CSV folder ``name`` below ``output_dir``, plain or gzipped, and return it as read from there."""
     path = f"{output_dir}/{name}"
     dated = rows.selectExpr(date, f"* EXCEPT ({date})")
-    dated.write.mode("overwrite").options(**_DIALECT).csv(path)
+    dated.write.mode("overwrite").options(**_DIALECT, **(_GZIP if compress else {})).csv(path)
     has_text = any(kind == "string" for _, kind in rows.dtypes)
     reader = rows.sparkSession.read.schema(dated.schema).options(**_DIALECT, **(_EXACT_TEXT if has_text else {}))
     return reader.csv(path).selectExpr(*rows.columns)
