@@ -48,3 +48,11 @@ def test_a_worker_stops_going_through_its_imports_after_every_pass(spark):
         return len(gc.get_objects())
 
     assert spark.sparkContext.parallelize([0], 1).map(tracked_objects).first() < 50_000
+
+
+def test_leaves_are_cut_back_before_the_trees_reach_the_jvm(period, monkeypatch):
+    monkeypatch.setattr(trees, "_BLOCK_VALUES", 4000)
+    with mock.patch.object(trees, "limit_leaves") as node_by_node:
+        model = replace(BOOSTER, max_leaves=5).fit(period)
+    node_by_node.assert_not_called()
+    assert [tree.numNodes for tree in model.ensemble.trees] == [9, 9]
