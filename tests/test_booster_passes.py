@@ -56,3 +56,13 @@ def test_leaves_are_cut_back_before_the_trees_reach_the_jvm(period, monkeypatch)
         model = replace(BOOSTER, max_leaves=5).fit(period)
     node_by_node.assert_not_called()
     assert [tree.numNodes for tree in model.ensemble.trees] == [9, 9]
+
+
+def test_a_single_block_needs_no_job_per_tree(spark, period):
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        assert replace(BOOSTER, trees=60).fit(period).ensemble.getNumTrees == 60
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup(tag)) < 60
