@@ -66,3 +66,12 @@ def test_a_single_block_needs_no_job_per_tree(spark, period):
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     assert 0 < len(context.statusTracker().getJobIdsForGroup(tag)) < 60
+
+
+def test_one_block_and_several_give_the_same_trees(period, monkeypatch):
+    booster = replace(BOOSTER, row_share=0.8, feature_share=0.6)
+    with mock.patch.object(GBTRegressor, "fit", side_effect=AssertionError):
+        one = booster.fit(period)
+        monkeypatch.setattr(trees, "_BLOCK_VALUES", 4000)
+        several = booster.fit(period)
+    assert tuples(one.predict(period.rows, "guess")) == tuples(several.predict(period.rows, "guess"))
