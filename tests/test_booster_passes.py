@@ -75,3 +75,12 @@ def test_one_block_and_several_give_the_same_trees(period, monkeypatch):
         monkeypatch.setattr(trees, "_BLOCK_VALUES", 4000)
         several = booster.fit(period)
     assert tuples(one.predict(period.rows, "guess")) == tuples(several.predict(period.rows, "guess"))
+
+
+def test_fits_on_the_same_months_bin_their_rows_once(period, monkeypatch):
+    monkeypatch.setattr(trees, "_BLOCK_VALUES", 4000)
+    with mock.patch.object(binned_boosting, "_blocks", wraps=binned_boosting._blocks) as blocks:
+        first, other, again = (replace(BOOSTER, max_depth=depth).fit(period) for depth in (1, 2, 1))
+    assert blocks.call_count == 1
+    errors = [model.errors_by_trees(period.rows)[-1] for model in (first, other, again)]
+    assert errors[1] < errors[0] == pytest.approx(errors[2])
