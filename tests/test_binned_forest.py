@@ -46,3 +46,11 @@ def test_every_tree_has_its_own_bootstrap_of_all_rows(spark, period, tmp_path):
     assert {tree.depth for tree in model.ensemble.trees} == {4}
     loaded = load_model(spark, description, str(tmp_path))
     np.testing.assert_array_equal(predictions(loaded, period), predictions(model, period))
+
+
+def test_blocks_predict_held_out_months_as_well_as_mllib(period):
+    train, test = period.part(0, 9), period.part(9)
+    expected, found = predictions(FOREST.fit(train), test), predictions(as_if_large(FOREST, train), test)
+    actual = np.array(tuples(test.rows, "id", TARGET_RETURN))[:, 1]
+    assert np.corrcoef(found, expected)[0, 1] > 0.97
+    assert rmse(found - actual) < 1.02 * rmse(expected - actual)
