@@ -54,3 +54,10 @@ def test_blocks_predict_held_out_months_as_well_as_mllib(period):
     actual = np.array(tuples(test.rows, "id", TARGET_RETURN))[:, 1]
     assert np.corrcoef(found, expected)[0, 1] > 0.97
     assert rmse(found - actual) < 1.02 * rmse(expected - actual)
+
+
+def test_neither_later_outcomes_nor_the_partitions_change_the_forest(period):
+    inflated = F.expr(f"if(month({MONTH}) > 9, 1000 * {TARGET_RETURN}, {TARGET_RETURN})")
+    tampered = Period.of(period.table.withColumn(TARGET_RETURN, inflated).repartition(5))
+    first, second = (as_if_large(replace(FOREST, trees=3), rows.part(0, 9)) for rows in (period, tampered))
+    np.testing.assert_array_equal(predictions(first, period), predictions(second, period))
