@@ -61,3 +61,11 @@ def test_neither_later_outcomes_nor_the_partitions_change_the_forest(period):
     tampered = Period.of(period.table.withColumn(TARGET_RETURN, inflated).repartition(5))
     first, second = (as_if_large(replace(FOREST, trees=3), rows.part(0, 9)) for rows in (period, tampered))
     np.testing.assert_array_equal(predictions(first, period), predictions(second, period))
+
+
+def test_trees_that_exceed_one_pass_grow_in_turns_to_the_same_forest(period):
+    forest = replace(FOREST, trees=3, max_depth=2)
+    together = as_if_large(forest, period)
+    with mock.patch("pricehorizon.models.binned_forest._PASS_BINS", 2 * 4 * 32):
+        in_turns = as_if_large(forest, period)
+    np.testing.assert_array_equal(predictions(in_turns, period), predictions(together, period))
